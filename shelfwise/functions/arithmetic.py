@@ -22,3 +22,8 @@ def root_mean_square(error: Column) -> Column:
 def dot_product(left: Column, right: Column, length: int) -> Column:
     """The dot product of two arrays, written out so that it stays in generated code."""
     return sum((left[i] * right[i] for i in range(1, length)), left[0] * right[0])
+
+
+def grade(score: Column, digits: int) -> Column:
+    """Sorts like ``score`` rounded to ``digits`` decimals, without ``round``'s decimal detour."""
+    return F.rint(score * 10.0**digits)

@@ -99,12 +99,13 @@ def _count_partners(lists: pa.Table, n: int) -> pa.Table:
     row = np.asarray(owned.value_parent_indices())
     owner = np.repeat(np.arange(len(row)), lengths[row])
     partner = (np.cumsum(lengths) - lengths)[row[owner]] + places_in_runs(owner)
-    pairs = codes[lengths.sum() + owner] * len(keys) + codes[partner]
-    pairs, n_ordinary = np.unique(pairs[pairs % (len(keys) + 1) != 0], return_counts=True)
+    left, right = codes[lengths.sum() :][owner], codes[partner]
+    pairs, n_ordinary = np.unique((left * len(keys) + right)[left != right], return_counts=True)
 
     product, other = np.divmod(pairs, len(keys))
     n_hubs = np.bitwise_count(hubs[product] & hubs[other]).astype(np.int64)
-    order = np.lexsort((-(n_ordinary + n_hubs), product))
+    n_users = n_ordinary + n_hubs
+    order = np.argsort(product * (n_users.max(initial=0) + 1) - n_users, kind="stable")
     kept = order[(places_in_runs(product) < n) | split[product]]
     return pa.table(
         {

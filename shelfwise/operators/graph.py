@@ -1,27 +1,29 @@
 """The graph in which every rating links a user and a product.
 
-Nodes are named by ``side`` and ``key_text``. Every round is checkpointed, so a lost executor
-costs one round at most.
+Nodes are named by ``side`` and ``key_text``. Every step of a loop is written to the shared folder,
+so a lost executor costs one step at most.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.scaling import broadcast_if_small, lookup, materialize
+from shelfwise.scaling import broadcast_if_small, lookup, materialize, materialize_as_table
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every node's ``component``, named by its smallest product, with the component's size."""
-    links = materialize(ratings.select("username", "asins").distinct())
-    # Tying all of a user's products to one of them leaves a graph of products only.
-    anchors = materialize(links.groupBy("username").agg(F.min("asins").alias("node")))
-    edges = lookup(links, anchors, "username").select("node", F.col("asins").alias("other"))
-
-    users = anchors.select(F.lit("user").alias("side"), F.col("username").alias("key_text"), "node")
-    products = links.select(F.lit("product"), "asins", "asins").toDF(*users.columns).distinct()
-    nodes = materialize(_follow(users.unionByName(products), "node", _roots(edges)))
+    pairs = materialize(ratings.select("username", "asins").distinct())
+    tier = (-F.floor(F.log2(F.count("*")))).alias("tier")
+    products = materialize(pairs.groupBy("asins").agg(F.struct(tier, "asins").alias("node")))
+    links = lookup(pairs, products, "asins")
+    # Tying all of a user's products to the most popular one leaves a graph of products only.
+    users = materialize(links.groupBy("username").agg(F.min("node").alias("node")))
+    edges = lookup(links.withColumnRenamed("node", "other"), users, "username")
+
+    nodes = users.select(F.lit("user"), "*").union(products.select(F.lit("product"), "*"))
+    nodes = materialize(_follow(nodes.toDF("side", "key_text", "node"), "node", _roots(edges)))
     is_product = F.col("side") == "product"
     components = nodes.groupBy("node").agg(
         F.min(F.when(is_product, F.col("key_text"))).alias("component"),
@@ -34,12 +36,12 @@ def connected_components(ratings: DataFrame) -> DataFrame:
 def graph_core(ratings: DataFrame, min_links: int = 4) -> DataFrame:
     """The largest set of nodes that each have ``min_links`` links within the set.
 
-    Returns the members with all their ``n_links`` and their ``n_core_links``. Each round drops
+    Returns the members with all their ``n_links`` and their ``n_core_links``. Each step drops
     the nodes with too few links and lowers only their partners' counts.
     """
     node = ["side", "key_text"]
-    ends = [(F.lit("user"), F.col("username")), (F.lit("product"), F.col("asins"))]
-    both_ways = F.stack(F.lit(2), *ends[0], *ends[1], *ends[1], *ends[0])
+    user, product = (F.lit("user"), F.col("username")), (F.lit("product"), F.col("asins"))
+    both_ways = F.stack(F.lit(2), *user, *product, *product, *user)
     arcs = materialize(
         ratings.select("username", "asins")
         .distinct()
@@ -69,17 +71,12 @@ def _roots(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of ``edges`` to a ``target`` that is the same throughout a component.
 
     Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    luckiest of itself and its partners, so the graph shrinks by a constant share per round,
-    whatever its diameter.
+    luckiest of itself and its partners, so the graph shrinks by a constant share per step,
+    whatever its diameter. Popular products are luckier, so they swallow their partners at once.
     """
     merges = []
-    for round_number in count():
-        ordered = edges.select(F.least("node", "other"), F.greatest("node", "other"))
-        ordered = ordered.toDF("node", "other").where(F.col("node") != F.col("other"))
-        edges = materialize(ordered.distinct())
-        if edges.isEmpty():
-            break
-        luckier = F.least(_ticket("node", round_number), _ticket("other", round_number))
+    while not (edges := materialize_as_table(_simplified(edges))).isEmpty():
+        luckier = F.least(_ticket("node", len(merges)), _ticket("other", len(merges)))
         merge = materialize(
             edges.select(F.explode(F.array("node", "other")).alias("node"), luckier.alias("ticket"))
             .groupBy("node")
@@ -87,15 +84,21 @@ def _roots(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         edges = _follow(_follow(edges, "node", merge), "other", merge)
-    roots = merges.pop() if merges else edges.toDF("node", "target")
-    for merge in reversed(merges):
-        roots = materialize(_follow(merge, "target", roots))
-    return roots
+    if not merges:
+        return edges.toDF("node", "target")
+    return reduce(lambda later, merge: _follow(merge, "target", later), reversed(merges))
 
 
-def _ticket(column: str, round_number: int) -> Column:
-    lot = F.xxhash64(F.lit(round_number), column)
-    return F.struct(lot.alias("lot"), F.col(column).alias("holder"))
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once, whatever its direction, and no loops."""
+    ordered = edges.select(F.least("node", "other"), F.greatest("node", "other"))
+    return ordered.toDF("node", "other").where(F.col("node") != F.col("other")).distinct()
+
+
+def _ticket(column: str, step: int) -> Column:
+    node = F.col(column)
+    lot = F.xxhash64(F.lit(step), node)
+    return F.struct(node.tier.alias("tier"), lot.alias("lot"), node.alias("holder"))
 
 
 def _follow(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

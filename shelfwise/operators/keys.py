@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import string_hash
-from shelfwise.scaling import lookup, with_position
+from shelfwise.scaling import lookup, materialize, with_position
 
 # The column that holds each kind of key.
 REVIEW_KEYS = {"user": "reviews_username", "product": "asins"}
@@ -41,7 +41,7 @@ def hash_keys(reviews: DataFrame) -> DataFrame:
     ``n_sharing`` counts the keys of that kind with that hash; above 1 it marks a collision.
     """
     keys = stack_keys(reviews, REVIEW_KEYS | {"listing": "id"}).distinct()
-    hashed = keys.withColumn("key_id", string_hash(F.col("key_text")))
+    hashed = materialize(keys.withColumn("key_id", string_hash(F.col("key_text"))))
     sharing = hashed.groupBy("kind", "key_id").agg(F.count("*").alias("n_sharing"))
     return lookup(hashed, sharing, ["kind", "key_id"]).select(*hashed.columns, "n_sharing")
 

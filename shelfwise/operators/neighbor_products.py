@@ -3,28 +3,28 @@
 A product's ``score`` is the mean of the neighbors' liked ratings of it, weighted by similarity.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import weighted_mean
-from shelfwise.functions.hashing import fingerprint
 from shelfwise.operators.catalog import in_catalog, with_names
 from shelfwise.operators.interests import Interests
 from shelfwise.operators.neighbors import OTHER_USERS, NeighborIndex, NeighborSettings
-from shelfwise.scaling import lookup, materialize, task_count, top_per_group
+from shelfwise.operators.shortlists import best_by, settle_on_shortlists
+from shelfwise.scaling import lookup, materialize, task_count
 
-SCORE_DIGITS = 6
 # Lengths of the successive shortlists, as multiples of the number of products wanted.
-SHORTLIST_FACTORS = (4, 32)
-# Below this many pairs of a neighbor's vote and a query, shortlists save less than they cost.
+SHORTLIST_FACTORS = (5, 40)
+# Below this many pairs of a query and a neighbor's vote, shortlists save less than they cost.
 FEW_BALLOTS = 2_000_000
 
 
 def neighbor_scores(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
-    """``score`` and ``n_votes`` of every product that any neighbor of a ``query_user`` liked."""
+    """``n_votes`` and ``score`` of every product that any neighbor of a ``query_user`` liked."""
     neighbors = materialize(neighbors)
-    ballots = neighbors.join(_votes(neighbors, liked), "username")
-    return _scores(ballots).select("query_user", "asins", "n_votes", "score")
+    return _score_in_full(neighbors, _votes(neighbors, liked)).drop("n_neighbors")
 
 
 def recommend_from_neighbors(
@@ -46,18 +46,21 @@ def recommend_from_neighbors(
     waiting = materialize(neighbors.select("query_user", "username", "similarity"))
     votes = materialize(in_catalog(_votes(waiting, liked), catalog))
     if seen is not None:
-        seen = seen.select(F.col("username").alias("query_user"), "asins").distinct()
-    settled = []
+        seen = seen.select(F.col("username").alias("query_user"), "asins")
+    picks = []
     for factor in SHORTLIST_FACTORS:
         if not _worth_shortlisting(waiting, votes, factor * n):
             break
-        picks, waiting = _settle_on_shortlists(waiting, votes, seen, n, factor * n)
-        settled.append(picks)
-    best = _best(_scores(_spread(waiting).join(votes, "username")), seen, n)
-    for picks in settled:
-        best = best.unionByName(picks)
+        settled, waiting = settle_on_shortlists(waiting, votes, seen, n, factor * n)
+        picks.append(settled)
+
+    scores = _score_in_full(waiting, votes).drop("n_votes")
+    if seen is not None:
+        theirs = lookup(seen, waiting.select("query_user").distinct(), "query_user", "left_semi")
+        scores = scores.join(theirs.distinct(), ["query_user", "asins"], "left_anti")
+    picks.append(best_by("score", scores, "query_user", n))
     columns = [F.col("query_user").alias("username"), "rank", "asins", "score", "n_neighbors"]
-    return with_names(best.select(*columns), catalog)
+    return with_names(reduce(DataFrame.unionByName, picks).select(*columns), catalog)
 
 
 def recommend_unseen_to_all(
@@ -72,20 +75,17 @@ def recommend_unseen_to_all(
 
 def with_backers(recommendations: DataFrame, neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     """Explain each recommendation by ``liked_by``, the sorted neighbors who liked the product."""
-    circle = neighbors.select(F.col("username").alias("backer"), "query_user").toDF(
-        "backer", "username"
-    )
+    circles = neighbors.select("query_user", "username").toDF("username", "backer")
     likes = _votes(neighbors, liked).select(F.col("username").alias("backer"), "asins")
     return (
-        recommendations.join(circle, "username")
-        .join(likes, ["backer", "asins"])
+        lookup(recommendations.join(circles, "username"), likes, ["backer", "asins"])
         .groupBy(*recommendations.columns)
         .agg(F.sort_array(F.collect_list("backer")).alias("liked_by"))
     )
 
 
 def _votes(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
-    """Per neighbor and liked product: the number of ratings, ``n_votes``, and their mean."""
+    """Per neighbor and liked product: the ratings' number, ``n_votes``, and mean, ``stars``."""
     voters = neighbors.select("username").distinct()
     return (
         lookup(liked, voters, "username", "left_semi")
@@ -94,76 +94,21 @@ def _votes(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     )
 
 
-def _scores(ballots: DataFrame) -> DataFrame:
-    return ballots.groupBy("query_user", "asins").agg(
-        weighted_mean(F.col("stars"), F.col("similarity") * F.col("n_votes")).alias("score"),
-        F.sum("n_votes").alias("n_votes"),
-        F.count("*").alias("n_neighbors"),
-    ).where(F.col("score").isNotNull())
-
-
-def _standing(score: str) -> Column:
-    """Sorts products from best to worst."""
-    return F.struct((-F.round(score, SCORE_DIGITS)).alias("shortfall"), "asins")
-
-
-def _top(rows: DataFrame, group: str, score: str, n: int) -> DataFrame:
-    return top_per_group(rows, group, [F.round(score, SCORE_DIGITS).desc(), "asins"], n)
-
-
-def _best(scores: DataFrame, seen: DataFrame | None, n: int) -> DataFrame:
-    if seen is not None:
-        scores = scores.join(seen, ["query_user", "asins"], "left_anti")
-    return _top(scores, "query_user", "score", n)
-
-
-def _spread(neighbors: DataFrame) -> DataFrame:
-    return neighbors.repartition(task_count(neighbors.sparkSession), "query_user")
+def _score_in_full(neighbors: DataFrame, votes: DataFrame) -> DataFrame:
+    score = weighted_mean(F.col("stars"), F.col("similarity") * F.col("n_votes"))
+    return (
+        neighbors.repartition(task_count(neighbors.sparkSession), "query_user")
+        .transform(lookup, votes, "username")
+        .groupBy("query_user", "asins")
+        .agg(F.sum("n_votes"), score, F.count("*"))
+        .toDF("query_user", "asins", "n_votes", "score", "n_neighbors")
+        .where(F.col("score").isNotNull())
+    )
 
 
 def _worth_shortlisting(neighbors: DataFrame, votes: DataFrame, length: int) -> bool:
-    seats = neighbors.groupBy("username").agg(F.count("*").alias("seats"))
+    """Whether full scoring is much work, and the typical neighbor has many votes."""
+    seats = neighbors.groupBy("username").agg(F.count("*").cast("double").alias("seats"))
     loads = seats.join(votes.groupBy("username").count(), "username")
-    n_seats, n_ballots = loads.agg(
-        F.sum("seats"), F.sum(F.col("seats").cast("double") * F.col("count"))
-    ).first()
+    n_seats, n_ballots = loads.agg(F.sum("seats"), F.sum(F.col("seats") * F.col("count"))).first()
     return n_ballots is not None and n_ballots > max(FEW_BALLOTS, n_seats * length / 2)
-
-
-def _settle_on_shortlists(
-    neighbors: DataFrame, votes: DataFrame, seen: DataFrame | None, n: int, length: int
-) -> tuple[DataFrame, DataFrame]:
-    """Return the final picks of the queries that a shortlist settles, and the others' neighbors.
-
-    No product scores above its *ceiling*, the most stars that one neighbor gave it. Queries with
-    the same set of neighbors, a *panel*, share a shortlist of the ``length`` best ceilings. It
-    settles a query if it holds all the panel's products, or if the query's last pick stands no
-    worse than the last ceiling, for then nothing off the list can do better.
-    """
-    members = F.sort_array(F.collect_list("username").over(Window.partitionBy("query_user")))
-    seated = materialize(_spread(neighbors).withColumn("panel", fingerprint(members)))
-    seats = seated.select("panel", "username").distinct()
-    favorites = _top(votes, "username", "stars", length)
-    ceilings = (
-        lookup(seats, favorites, "username")
-        .groupBy("panel", "asins")
-        .agg(F.max("stars").alias("ceiling"))
-    )
-    shortlists = materialize(_top(ceilings, "panel", "ceiling", length))
-    panel_votes = shortlists.join(seats, "panel").join(votes, ["username", "asins"])
-    picks = materialize(_best(_scores(seated.join(panel_votes, ["panel", "username"])), seen, n))
-
-    bars = shortlists.where(F.col("rank") == length).select("panel", _standing("ceiling").alias("bar"))
-    last_picks = picks.where(F.col("rank") == n).select(
-        "query_user", _standing("score").alias("last")
-    )
-    unsettled = materialize(
-        lookup(seated.select("query_user", "panel").distinct(), bars, "panel")
-        .join(last_picks, "query_user", "left")
-        .where(F.col("last").isNull() | (F.col("last") > F.col("bar")))
-        .select("query_user")
-    )
-    return (
-        picks.join(unsettled, "query_user", "left_anti"),
-        materialize(neighbors.join(unsettled, "query_user", "left_semi")),
-    )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arithmetic import grade
 from shelfwise.functions.hashing import bucket_of
 from shelfwise.scaling import fits_broadcast, materialize, task_count, top_per_group
 from shelfwise.search.measures import RootOverlap, SparseCosine
@@ -98,7 +99,7 @@ def nearest_users(
     pairs = user_similarity(queries, vectors).withColumnRenamed(settings.measure, "similarity")
     if not settings.include_self:
         pairs = pairs.where(F.col("query_user") != F.col("username"))
-    order = [F.round("similarity", MEASURES[settings.measure].digits).desc(), "username"]
+    order = [grade(F.col("similarity"), MEASURES[settings.measure].digits).desc(), "username"]
     nearest = top_per_group(pairs, "query_user", order, settings.k)
     return nearest.select("query_user", "rank", "username", "similarity")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import shared_folder
+from shelfwise.session import scratch_location, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -18,6 +18,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that Spark learns the table's true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop of self-joins, that number gains
+    digits exponentially until planning takes longer than the work.
+    """
+    spark = frame.sparkSession
+    location = scratch_location(spark, "step")
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage should have, however few bytes it reads."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

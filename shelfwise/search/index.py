@@ -10,8 +10,12 @@ from shelfwise.search.cells import Boxes, Cells, sample
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import score_tiles
 
-# The items, and the queries, that one tile is meant to hold.
-TILE_ROWS = 8192
+# The items and the queries that one tile is meant to hold.
+BLOCK_ITEMS = 8192
+SHARD_QUERIES = 2048
+# Grouping the items pays off only with more rows than this on both sides, and more pairs.
+FEW_ROWS = 512
+FEW_PAIRS = 2**27
 TUNING_SAMPLE = 1024
 
 
@@ -33,12 +37,11 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """Exactly the ``k`` best items of each query, leaving out the ``excluded`` pairs.
 
-        If either side fits one tile, one pass over the other side does it. Otherwise a query's
-        most promising cell sets the score to beat, and the query then visits only the cells
-        whose bounding box allows that score.
+        A small search is a single pass. Otherwise a query's most promising cell sets the score
+        to beat, and the query then visits only the cells whose bounding box allows that score.
         """
         queries, n_queries = _prepared(queries)
-        if min(n_queries, self._n_items) <= TILE_ROWS:
+        if min(n_queries, self._n_items) <= FEW_ROWS or n_queries * self._n_items <= FEW_PAIRS:
             return _best(self._score_as_one_cell(queries, n_queries, k, excluded), k)
 
         cells = self._grouped_for(queries, n_queries)
@@ -63,7 +66,7 @@ class VectorIndex:
         if not self._measure.scale_free:
             raise ValueError("Nearby cells hold the best items only for a scale-free measure.")
         queries, n_queries = _prepared(queries)
-        if min(n_queries, self._n_items) <= n_cells**2:
+        if min(n_queries, self._n_items) <= FEW_ROWS:
             return _best(self._score_as_one_cell(queries, n_queries, k, None), k)
         probes = self._grouped_for(queries, n_queries).promising(queries, n_cells)
         return _best(self._score(probes, k, None), k)
@@ -74,21 +77,22 @@ class VectorIndex:
             measure = self._measure.tuned_to(sample(queries, "query", n_queries, TUNING_SAMPLE))
             self._cells = Cells(self._items, self._n_items, measure)
             self._items = materialize(self._cells.place(self._items))
-            self._blocks = materialize(_parts_per_cell(self._items, "blocks"))
+            self._blocks = materialize(_parts_per_cell(self._items, BLOCK_ITEMS, "blocks"))
         return self._cells
 
     def _score(self, probes: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
+        shards = _parts_per_cell(probes, SHARD_QUERIES, "shards")
         # One row per cell, so at most MAX_CELLS + 1.
-        grid = F.broadcast(materialize(_parts_per_cell(probes, "shards").join(self._blocks, "cell")))
+        grid = F.broadcast(materialize(shards.join(F.broadcast(self._blocks), "cell")))
         probes, items = probes.join(grid, "cell"), self._items.join(grid, "cell")
         return score_tiles(probes, items, self._measure, k, excluded)
 
     def _score_as_one_cell(
         self, queries: DataFrame, n_queries: int, k: int, excluded: DataFrame | None
     ) -> DataFrame:
-        blocks = max(1, math.ceil(self._n_items / TILE_ROWS))
-        to_fill_tasks = min(2 * task_count(queries.sparkSession) // blocks, n_queries // 512)
-        shards = max(1, math.ceil(n_queries / TILE_ROWS), to_fill_tasks)
+        blocks = max(1, math.ceil(self._n_items / BLOCK_ITEMS))
+        to_fill_tasks = min(2 * task_count(queries.sparkSession) // blocks, n_queries // FEW_ROWS)
+        shards = max(1, math.ceil(n_queries / SHARD_QUERIES), to_fill_tasks)
         grid = {"cell": F.lit(0), "blocks": F.lit(blocks), "shards": F.lit(shards)}
         probes, items = queries.withColumns(grid), self._items.withColumns(grid)
         return score_tiles(probes, items, self._measure, k, excluded)
@@ -99,8 +103,8 @@ def _prepared(queries: DataFrame) -> tuple[DataFrame, int]:
     return queries.withColumn("floor", F.lit(-math.inf)), queries.count()
 
 
-def _parts_per_cell(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+def _parts_per_cell(rows: DataFrame, part_size: int, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias(name))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -49,10 +49,11 @@ class RootOverlap(Measure):
     """
 
     def scores(self, queries: Vectors, items: Vectors) -> np.ndarray:
-        present = items.with_values(np.ones_like(items.values))
-        norms = queries.with_values(np.sqrt(queries.values)).dot(present)
-        norms *= items.row_sums(np.sqrt(items.values))
-        return queries.dot(items) / np.sqrt(norms.clip(min=np.finfo(float).tiny))
+        roots = items.with_values(items.row_sums(np.sqrt(items.values))[items.rows])
+        norms = queries.with_values(np.sqrt(queries.values)).dot(roots)
+        scores = queries.dot(items)
+        scores /= np.sqrt(norms.clip(min=np.finfo(float).tiny, out=norms), out=norms)
+        return scores
 
     def item_points(self, items: Vectors) -> np.ndarray:
         roots = items.row_sums(np.sqrt(items.values))

@@ -48,19 +48,19 @@ class Vectors:
 
     def dot(self, other: "Vectors") -> np.ndarray:
         """The matrix of dot products between these vectors and ``other``."""
-        dims = np.unique(self.dims)
+        dims = np.sort(pc.unique(self.dims))
         first, *rest = np.split(dims, range(DIMS_AT_ONCE, len(dims), DIMS_AT_ONCE))
         products = self._columns(first) @ other._columns(first).T
         for part in rest:
             products += self._columns(part) @ other._columns(part).T
         return products
 
-    def _columns(self, sorted_dims: np.ndarray) -> np.ndarray:
-        column = np.searchsorted(sorted_dims, self.dims).clip(max=len(sorted_dims) - 1)
-        wanted = sorted_dims[column] == self.dims
-        matrix = np.zeros((self.size, len(sorted_dims)))
-        matrix[self.rows[wanted], column[wanted]] = self.values[wanted]
-        return matrix
+    def _columns(self, dims: np.ndarray) -> np.ndarray:
+        spare = len(dims)
+        columns = pc.index_in(self.dims, pa.array(dims)).fill_null(spare)
+        matrix = np.zeros((self.size, spare + 1))
+        matrix[self.rows, np.asarray(columns)] = self.values
+        return matrix[:, :spare]
 
 
 def places_in_runs(sorted_groups: np.ndarray) -> np.ndarray:
