@@ -30,7 +30,10 @@ def estimate_most_rated(ratings: DataFrame, n: int = POOL_SIZE, error: float = 0
     partial = ratings.groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger")).agg(
         F.expr(f"approx_top_k_accumulate(asins, {tracked})").alias("sketch")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouping by a constant skips empty partitions, on which combining would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n})")).alias("asins", "est_ratings")
     estimates = materialize(merged.select(top))
     if estimates.count() < n:

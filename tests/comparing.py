@@ -1,10 +1,12 @@
 """Comparing results regardless of row order and floating-point noise."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TABLES = ("reviews", "review_files", "review_feed", "answers", "target_users")
@@ -14,23 +16,41 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: flo
     """Both sides hold the same rows, equally often."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     found, wanted = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
-    for found_row, wanted_row in zip(found, wanted):
+    for found_row, wanted_row in zip(found, wanted, strict=False):
         assert _close(found_row, wanted_row, tolerance), f"{found_row!r} != {wanted_row!r}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """A result has the columns, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         expected = database.sql(statement)
-        actual = database.from_arrow(frame.toArrow())
+        actual = database.from_arrow(result)
         assert actual.columns == expected.columns
         assert actual.types == expected.types
         assert_rows(*(side.to_arrow_table().to_pylist() for side in (actual, expected)))
 
 
+def ranked(scores: Mapping[str, float], n: int, digits: int = 12) -> list[tuple[int, str, float]]:
+    """Rank, key and score of the ``n`` best scores; ties after rounding go to the smaller key."""
+    best = sorted(scores, key=lambda key: (-round(scores[key], digits), key))[:n]
+    return [(rank, key, scores[key]) for rank, key in enumerate(best, 1)]
+
+
+def features_by_key(side: DataFrame) -> dict[str, np.ndarray]:
+    """The users or the products of a factor model."""
+    return {row[0]: np.array(row.features) for row in side.collect()}
+
+
+def best_vector(partners: list[np.ndarray], targets: Iterable, regularization: float) -> np.ndarray:
+    """The ridge regression that gives one user's factors."""
+    matrix = np.array(partners)
+    penalty = regularization * len(matrix) * np.eye(matrix.shape[1])
+    return np.linalg.solve(matrix.T @ matrix + penalty, matrix.T @ np.array(list(targets)))
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())
@@ -44,7 +64,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
-        return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
+        pairs = zip(left, right, strict=False)
+        return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in pairs)
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
