@@ -56,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     published = Store(spark, options["output"]).snapshot()
-    print(f"{published.location} at commit {published.number}: {', '.join(published.tables)}")
+    tables = ", ".join(sorted(published.tables))
+    print(f"{published.location} at commit {published.number}: {tables}")
 
 
 def build_parser() -> argparse.ArgumentParser:

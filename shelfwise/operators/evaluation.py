@@ -4,17 +4,16 @@ A *split* is a ratings table with the ``split`` column of ``split_ratings``.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from shelfwise.functions.arithmetic import root_mean_square
 from shelfwise.operators.factorization import AlsSettings, FactorModel, TrainingSet
 from shelfwise.operators.ratings import held_out_part, training_part, user_means
 from shelfwise.scaling import lookup, materialize
+from shelfwise.session import run_together
 
 DEFAULT_GRID = tuple(
     AlsSettings(rank=rank, regularization=regularization)
@@ -74,7 +73,7 @@ def model_errors(model: FactorModel, split: DataFrame) -> DataFrame:
 
 
 def search_parameters(
-    split: DataFrame, grid: Sequence[AlsSettings] = DEFAULT_GRID, parallelism: int = 3
+    split: DataFrame, grid: Sequence[AlsSettings] = DEFAULT_GRID
 ) -> tuple[FactorModel, DataFrame]:
     """Fit every setting of ``grid``; return the best model and one row of errors per setting.
 
@@ -89,15 +88,13 @@ def search_parameters(
         model = replace(model, factors=materialize(model.factors))
         return model, model_errors(model, split).first()
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(trial), settings) for settings in grid]
-        trials = [run.result() for run in runs]
+    trials = run_together(spark, trial, grid)
     best, _ = min(trials, key=lambda outcome: outcome[1].test_rmse or 0)
     rows = [
         (model.settings.rank, float(model.settings.regularization), *errors, model is best)
         for model, errors in trials
     ]
-    return best, spark.createDataFrame(rows, TRIAL_SCHEMA)
+    return best, spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1)
 
 
 def recall_report(recommendations: DataFrame, split: DataFrame) -> DataFrame:
@@ -107,8 +104,9 @@ def recall_report(recommendations: DataFrame, split: DataFrame) -> DataFrame:
     Every user with one gets ``n_relevant``, the list ``recommended``, ``n_recommended``,
     ``n_hits`` and ``recall``.
     """
+    held_out = held_out_part(split).select("username", "asins", "rating")
     relevant = (
-        lookup(held_out_part(split).drop("mean_rating"), user_means(training_part(split)), "username")
+        lookup(held_out, user_means(training_part(split)), "username")
         .where(F.col("rating") >= F.col("mean_rating"))
         .select("username", "asins")
         .distinct()

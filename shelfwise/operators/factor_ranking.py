@@ -1,6 +1,7 @@
 """Exact top lists from a factor model, without scoring every user against every product."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import in_catalog
 from shelfwise.operators.factorization import FactorModel
@@ -17,13 +18,15 @@ def recommend_products(
     users: DataFrame | None = None,
     catalog: DataFrame | None = None,
     seen: DataFrame | None = None,
+    min_ratings: int = 1,
 ) -> DataFrame:
     """Each user's ``n`` highest-scoring products: ``username``, ``rank``, ``asins``, ``score``.
 
     Where given, only ``users`` are served, only products in ``catalog`` compete, and the pairs in
-    ``seen`` do not. Users whom the model does not know get no rows.
+    ``seen`` do not. A product needs ``min_ratings`` training ratings; those with very few tend to
+    get extreme scores. Users whom the model does not know get no rows.
     """
-    served, offered = model.users, model.products
+    served, offered = model.users, model.products.where(F.col("n_ratings") >= min_ratings)
     if users is not None:
         served = served.join(users.select("username").distinct(), "username", "left_semi")
     if catalog is not None:

@@ -117,7 +117,7 @@ class TrainingSet:
                 F.col("key_text").alias(key), F.col("position").cast("int").alias(side)
             )
             numbered = lookup(numbered, ids, key).drop(key)
-        return materialize(numbered)
+        return numbered
 
     def _fit_with_mllib(self, settings: AlsSettings) -> DataFrame:
         # The blocking seeds the start vectors, so it follows the data and not the cluster.
@@ -172,21 +172,16 @@ def _solve_side(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSet
 
     other = "asins" if key == "username" else "username"
     x = F.col("features")
+    gram = F.array([F.sum(x[i] * x[j]) for i in range(rank) for j in range(i, rank)])
+    target = F.array([F.sum(x[i] * F.col("normalized")) for i in range(rank)])
     sums = (
         lookup(ratings, fixed.select(other, "features"), other)
         .groupBy(key)
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.array(*(F.sum(x[i] * x[j]) for i in range(rank) for j in range(i, rank))).alias("gram"),
-            F.array(*(F.sum(x[i] * F.col("normalized")) for i in range(rank))).alias("target"),
-        )
+        .agg(F.count("*").alias("n_ratings"), gram.alias("gram"), target.alias("target"))
     )
     return sums.select(key, "n_ratings", solve("gram", "target", "n_ratings").alias("features"))
 
 
 def _stack_sides(users: DataFrame, products: DataFrame) -> DataFrame:
-    users, products = (
-        vectors.select(F.lit(side).alias("side"), F.col(key).alias("key_text"), "n_ratings", "features")
-        for vectors, (side, key) in zip((users, products), RATING_KEYS.items(), strict=True)
-    )
-    return users.unionByName(products)
+    stacked = users.select(F.lit("user"), "*").union(products.select(F.lit("product"), "*"))
+    return stacked.toDF("side", "key_text", "n_ratings", "features")

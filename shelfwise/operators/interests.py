@@ -9,6 +9,7 @@ from shelfwise.functions.arithmetic import weighted_mean
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.ratings import liked_ratings
 from shelfwise.scaling import lookup, materialize, sorted_lists
+from shelfwise.session import run_together
 
 TALLY_KEYS = ("username", "rating", "category")
 
@@ -26,8 +27,8 @@ class Interests:
     def build(cls, ratings: DataFrame, catalog: DataFrame) -> "Interests":
         """Derive the tables, computing once those that are read many times."""
         ratings = ratings.select("username", "asins", "rating")
-        catalog = materialize(catalog)
-        liked = materialize(liked_ratings(ratings).drop("mean_rating"))
+        liked = liked_ratings(ratings).drop("mean_rating")
+        catalog, liked = run_together(ratings.sparkSession, materialize, [catalog, liked])
         return cls(ratings, catalog, liked, materialize(interest_vectors(liked, catalog)))
 
 

@@ -23,7 +23,7 @@ FEW_BALLOTS = 2_000_000
 
 def neighbor_scores(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     """``n_votes`` and ``score`` of every product that any neighbor of a ``query_user`` liked."""
-    neighbors = materialize(neighbors)
+    neighbors = _weights(neighbors)
     return _score_in_full(neighbors, _votes(neighbors, liked)).drop("n_neighbors")
 
 
@@ -43,7 +43,7 @@ def recommend_from_neighbors(
     quadratically. Most queries are therefore settled on a shortlist that provably holds their
     winners, and only the others are scored in full.
     """
-    waiting = materialize(neighbors.select("query_user", "username", "similarity"))
+    waiting = _weights(neighbors)
     votes = materialize(in_catalog(_votes(waiting, liked), catalog))
     if seen is not None:
         seen = seen.select(F.col("username").alias("query_user"), "asins")
@@ -84,6 +84,12 @@ def with_backers(recommendations: DataFrame, neighbors: DataFrame, liked: DataFr
     )
 
 
+def _weights(neighbors: DataFrame) -> DataFrame:
+    """Only a neighbor with a positive similarity has a say."""
+    weighty = neighbors.where(F.col("similarity") > 0)
+    return materialize(weighty.select("query_user", "username", "similarity"))
+
+
 def _votes(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     """Per neighbor and liked product: the ratings' number, ``n_votes``, and mean, ``stars``."""
     voters = neighbors.select("username").distinct()
@@ -102,7 +108,6 @@ def _score_in_full(neighbors: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy("query_user", "asins")
         .agg(F.sum("n_votes"), score, F.count("*"))
         .toDF("query_user", "asins", "n_votes", "score", "n_neighbors")
-        .where(F.col("score").isNotNull())
     )
 
 

@@ -46,8 +46,9 @@ class NeighborIndex:
     """Interest vectors prepared once for exact neighbor searches of any size."""
 
     def __init__(self, vectors: DataFrame, settings: NeighborSettings = DEFAULT_NEIGHBORS):
+        packed = _packed(vectors, "username")
         self._settings = settings
-        self._index = PeerIndex(_packed(vectors, "username"), MEASURES[settings.measure], settings.k)
+        self._index = PeerIndex(packed, MEASURES[settings.measure], settings.k)
 
     def nearest(self, queries: DataFrame | None = None) -> DataFrame:
         """The neighbors of the query vectors, or of every indexed user."""

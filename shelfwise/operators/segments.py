@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import DEFAULT_SEED, fingerprint
-from shelfwise.scaling import lookup, materialize, with_position
+from shelfwise.scaling import lookup, materialize, task_count, with_position
+from shelfwise.session import run_together
 
 # Beyond this many categories, the rarer ones share the axes of k-means.
 MAX_AXES = 1024
+# K-means finds only a local optimum, so the best of this many starts is kept.
+STARTS = 3
 
 
 @dataclass(frozen=True)
@@ -29,35 +32,32 @@ class Segmentation:
 def segment_users(
     vectors: DataFrame, n_segments: int = 8, seed: int = DEFAULT_SEED
 ) -> Segmentation:
-    """Group users by their mix of interests, that is, their vector scaled to length 1.
+    """Group users by their *mix* of interests, that is, their vector scaled to length 1.
 
-    Each distinct mix is clustered once, weighted by its users. No segment is empty; there are
-    fewer than ``n_segments`` only if there are fewer mixes.
+    No segment is empty; there are fewer than ``n_segments`` only if there are fewer mixes.
     """
     users = materialize(_mixes(vectors))
-    mixes = users.groupBy("mix", "entries").agg(F.count("*").alias("n_users"))
-    entries = materialize(mixes.select("mix", "n_users", F.inline("entries")))
-    segments = _cluster(entries, n_segments, seed)
-    while True:
-        placed = entries.join(segments, "mix")
+    mixes = materialize(users.groupBy("mix", "entries").agg(F.count("*").alias("n_users")))
+    placed = _cluster(users, mixes, n_segments, seed)
+    while placed is not None:
+        placed = materialize(placed)
         means = materialize(_means(placed))
-        distances = materialize(_distances(placed, means))
-        segments = _fill_an_empty_segment(distances, n_segments)
-        if segments is None:
-            members = lookup(users, distances, "mix")
-            return Segmentation(members.select("username", "top_category", "segment", "distance"), means)
+        distances = _distances(placed, means)
+        placed = _fill_an_empty_segment(placed, distances, n_segments)
+    members = lookup(users, distances, "mix")
+    return Segmentation(members.select("username", "top_category", "segment", "distance"), means)
 
 
 def _mixes(vectors: DataFrame) -> DataFrame:
     """Per user: ``top_category``, the unit vector's ``entries`` and their fingerprint ``mix``."""
-    # Dividing by the total first makes multiples of a vector come out equal, bit for bit.
-    of_user = Window.partitionBy("username").orderBy("category").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    shares = vectors.withColumn("share", F.col("n") / F.sum("n").over(of_user))
+    in_order = Window.partitionBy("username").orderBy("category")
+    of_user = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length = F.sqrt(F.sum(F.col("share") * F.col("share")).over(of_user))
     return (
-        shares.withColumn("value", F.col("share") / length)
+        vectors.repartition(task_count(vectors.sparkSession), "username")
+        # Dividing by the total first makes multiples of a vector come out equal, bit for bit.
+        .withColumn("share", F.col("n") / F.sum("n").over(of_user))
+        .withColumn("value", F.col("share") / length)
         .groupBy("username")
         .agg(
             F.min(F.struct(-F.col("n"), "category"))["category"].alias("top_category"),
@@ -67,13 +67,27 @@ def _mixes(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(entries: DataFrame, n_segments: int, seed: int) -> DataFrame:
-    """The ``segment`` of each ``mix``."""
-    mixes = entries.select("mix").distinct()
+def _cluster(users: DataFrame, mixes: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    """Add each mix's ``segment``."""
     if n_segments == 1 or mixes.count() <= n_segments:
         segment = (F.col("position") % n_segments).cast("int").alias("segment")
-        return with_position(mixes, ["mix"]).select("mix", segment)
+        return with_position(mixes, ["mix"]).select(*mixes.columns, segment)
+    features = materialize(_features(mixes))
+    # One point per user and not a weight per mix, since k-means ignores weights when it seeds.
+    points = materialize(lookup(users, features, "mix").select("features"))
+
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=n_segments, seed=seed + start, maxIter=50, tol=1e-3)
+        return k_means.setPredictionCol("segment").fit(points)
+
+    models = run_together(users.sparkSession, fit, range(STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return mixes.join(best.transform(features).select("mix", "segment"), "mix")
+
 
+def _features(mixes: DataFrame) -> DataFrame:
+    """Each ``mix`` as an MLlib vector."""
+    entries = mixes.select("mix", F.inline("entries"))
     categories = with_position(entries.groupBy("category").count(), [F.desc("count"), "category"])
     n_axes = min(categories.count(), MAX_AXES)
     axes = categories.select("category", (F.col("position") % n_axes).cast("int").alias("axis"))
@@ -81,52 +95,55 @@ def _cluster(entries: DataFrame, n_segments: int, seed: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(n_axes - 1)),
         lambda axis: F.coalesce(F.try_element_at("sparse", axis), F.lit(0.0)),
     )
-    points = materialize(
+    return (
         lookup(entries, axes, "category")
-        .repartition("mix")
-        .groupBy("mix", "n_users", "axis")
+        .repartition(task_count(mixes.sparkSession), "mix")
+        .groupBy("mix", "axis")
         .agg(F.sum("value").alias("value"))
-        .groupBy("mix", "n_users")
+        .groupBy("mix")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("sparse"))
-        .select("mix", "n_users", array_to_vector(dense).alias("features"))
-    )
-    k_means = KMeans(
-        k=n_segments, seed=seed, maxIter=50, tol=1e-3, weightCol="n_users", predictionCol="segment"
+        .select("mix", array_to_vector(dense).alias("features"))
     )
-    return k_means.fit(points).transform(points).select("mix", "segment")
 
 
 def _means(placed: DataFrame) -> DataFrame:
-    mixes = placed.select("segment", "mix", "n_users").distinct()
-    sizes = mixes.groupBy("segment").agg(F.sum("n_users").alias("n_users"))
-    totals = placed.groupBy("segment", "category").agg(
-        F.sum(F.col("value") * F.col("n_users")).alias("total")
+    sizes = placed.groupBy("segment").agg(F.sum("n_users").alias("n_users"))
+    totals = (
+        placed.select("segment", "n_users", F.inline("entries"))
+        .groupBy("segment", "category")
+        .agg(F.sum(F.col("value") * F.col("n_users")).alias("total"))
     )
     mean = (F.col("total") / F.col("n_users")).alias("mean")
     return totals.join(F.broadcast(sizes), "segment").select("segment", "n_users", "category", mean)
 
 
 def _distances(placed: DataFrame, means: DataFrame) -> DataFrame:
-    """Each mix's ``segment`` and ``distance``, from its own entries and the mean's length."""
+    """Each mix's ``distance``, from its own entries and what remains of the mean's length."""
     mean_square = F.col("mean") * F.col("mean")
-    lengths = means.groupBy("segment").agg(F.sum(mean_square).alias("all_squares"))
+    wholes = means.groupBy("segment").agg(
+        F.sum(mean_square).alias("all_squares"), F.count("*").alias("n_categories")
+    )
     gap = F.col("value") - F.col("mean")
-    elsewhere = F.greatest(F.max("all_squares") - F.sum(mean_square), F.lit(0.0))
+    remains = F.greatest(F.max("all_squares") - F.sum(mean_square), F.lit(0.0))
+    elsewhere = F.when(F.count("*") < F.max("n_categories"), remains).otherwise(0.0)
     return (
-        lookup(placed, means.drop("n_users"), ["segment", "category"])
-        .join(F.broadcast(lengths), "segment")
+        placed.select("mix", "segment", F.inline("entries"))
+        .transform(lookup, means, ["segment", "category"])
+        .join(F.broadcast(wholes), "segment")
         .groupBy("mix", "segment")
         .agg(F.sqrt(F.sum(gap * gap) + elsewhere).alias("distance"))
     )
 
 
-def _fill_an_empty_segment(distances: DataFrame, n_segments: int) -> DataFrame | None:
+def _fill_an_empty_segment(
+    placed: DataFrame, distances: DataFrame, n_segments: int
+) -> DataFrame | None:
     """Move the worst-served mix to a segment that k-means left empty; None if there is none."""
-    sizes = dict(distances.groupBy("segment").count().collect())
+    sizes = dict(placed.groupBy("segment").count().collect())
     empty = [segment for segment in range(n_segments) if segment not in sizes]
-    crowded = [segment for segment, size in sizes.items() if size > 1]
-    if not (empty and crowded):
+    shared = [segment for segment, size in sizes.items() if size > 1]
+    if not (empty and shared):
         return None
-    outlier = distances.where(F.col("segment").isin(crowded)).orderBy(F.desc("distance"), "mix")
-    moved = F.when(F.col("mix") == F.lit(outlier.first().mix), empty[0]).otherwise(F.col("segment"))
-    return distances.select("mix", moved.alias("segment"))
+    movable = distances.where(F.col("segment").isin(shared))
+    is_outlier = F.col("mix") == F.lit(movable.orderBy(F.desc("distance"), "mix").first().mix)
+    return placed.withColumn("segment", F.when(is_outlier, empty[0]).otherwise(F.col("segment")))

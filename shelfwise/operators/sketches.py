@@ -12,8 +12,8 @@ from shelfwise.operators.popularity import POOL_SIZE
 from shelfwise.operators.ratings import user_means
 from shelfwise.scaling import lookup, materialize, top_overall
 
-# A frequent-items sketch that tracks m items errs by at most this many rows in m.
-FREQUENT_ITEMS_ERROR = 3.5
+# A frequent-items sketch that tracks m items misjudges or omits at most this many rows in m.
+FREQUENT_ITEMS_ERROR = 7
 SKETCH_MERGERS = 64
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14

@@ -14,17 +14,19 @@ from shelfwise.operators.neighbors import (
 from shelfwise.operators.ratings import liked_ratings
 from shelfwise.operators.segments import segment_users
 from shelfwise.plans.export import ReviewExport
-from shelfwise.plans.intake import take_in_reviews
+from shelfwise.plans.intake import DEFAULT_RULES, IntakeRules, take_in_reviews
 from shelfwise.sources.store import Store
 
 
-def build_interest_profiles(spark: SparkSession, review_files: str, output: str) -> DataFrame:
+def build_interest_profiles(
+    spark: SparkSession, review_files: str, output: str, rules: IntakeRules = DEFAULT_RULES
+) -> DataFrame:
     """From review CSV files to every user's mean rating and counts of liked categories.
 
     Publishes the loaded and the rejected input, ``liked_ratings`` and the returned ``profiles``.
     """
     with Store(spark, output).commit() as draft:
-        intake = take_in_reviews(draft, review_files)
+        intake = take_in_reviews(draft, review_files, rules)
         draft.replace("liked_ratings", liked_ratings(intake.ratings))
         tallies = rating_tallies(intake.ratings, intake.catalog)
         return draft.replace("profiles", interest_profiles(tallies))

@@ -7,14 +7,22 @@ from shelfwise.operators.catalog import build_catalog, extract_products
 from shelfwise.operators.interests import Interests, interest_vectors
 from shelfwise.operators.ratings import extract_ratings, liked_ratings
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.review_csv import well_formed
+from shelfwise.sources.store import Store
+from shelfwise.sources.tables import is_parquet, read_table
 
 
 class ReviewExport:
-    """A Parquet table of raw ``reviews`` and the tables derived from it, all of them lazy."""
+    """Raw ``reviews`` and the tables derived from them, all of them lazy.
+
+    ``location`` is a Parquet table, or the output of ``convert_review_files``.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.reviews = read_table(spark, location, schemas.REVIEWS)
+        if not is_parquet(location) and "records" in (stored := Store(spark, location).snapshot()):
+            self.reviews = well_formed(stored.read("records")).drop("file_id")
+        else:
+            self.reviews = read_table(spark, location, schemas.REVIEWS)
 
     @property
     def ratings(self) -> DataFrame:
@@ -37,7 +45,7 @@ class ReviewExport:
         return interest_vectors(self.liked, self.catalog)
 
     @property
-    def reviewers(self) -> DataFrame:
+    def users(self) -> DataFrame:
         """The ``username`` of every review, usable or not."""
         return self.reviews.select(F.col("reviews_username").alias("username"))
 

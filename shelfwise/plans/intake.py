@@ -15,7 +15,18 @@ from shelfwise.sources.review_csv import list_files, malformed, read_records, we
 from shelfwise.sources.store import Draft, Store
 from shelfwise.sources.tables import read_table
 
-USED_FIELDS = ("reviews_username", "asins", "reviews_rating", "product_name", "primary_categories")
+USED_FIELDS = ("asins", "reviews_rating", "product_name", "primary_categories")
+
+
+@dataclass(frozen=True)
+class IntakeRules:
+    """Which field is the user key, and whether a bad record stops the job or is set aside."""
+
+    user_column: str = "reviews_username"
+    strict: bool = False
+
+
+DEFAULT_RULES = IntakeRules()
 
 
 class InvalidInputError(ValueError):
@@ -43,58 +54,53 @@ def convert_review_files(spark: SparkSession, review_files: str, output: str) ->
 
 
 def load_review_files(
-    spark: SparkSession, review_files: str, output: str, strict: bool = False
+    spark: SparkSession, review_files: str, output: str, rules: IntakeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Load review CSV files into ratings and a catalog, and account for every file.
 
     Publishes ``ratings``, ``catalog``, ``rejected_records`` and the returned ``file_report``.
-    If ``strict``, a bad record stops the job and nothing is published.
     """
     with Store(spark, output).commit() as draft:
-        intake = take_in_reviews(draft, review_files, strict)
-        report = _file_report(list_files(spark, review_files), intake.records)
+        intake = take_in_reviews(draft, review_files, rules)
+        report = _file_report(list_files(spark, review_files), intake.records, rules.user_column)
         return draft.replace("file_report", report)
 
 
-def take_in_reviews(draft: Draft, review_files: str, strict: bool = False) -> Intake:
+def take_in_reviews(draft: Draft, review_files: str, rules: IntakeRules = DEFAULT_RULES) -> Intake:
     """Parse the files once, and write ``ratings``, ``catalog`` and ``rejected_records``."""
-    records = materialize(_checked(read_records(draft.spark, review_files)))
+    records = materialize(_checked(read_records(draft.spark, review_files), rules.user_column))
     rejected = records.where(F.col("reasons").isNotNull())
-    if strict and (bad := rejected.select("file_id", "reasons").first()):
+    if rules.strict and (bad := rejected.select("file_id", "reasons").first()):
         raise InvalidInputError(f"File {bad.file_id} has a bad record: {', '.join(bad.reasons)}")
-    draft.replace(
-        "rejected_records", rejected.select("file_id", "reasons", "malformed_text", "review.*")
-    )
-    reviews = well_formed(records)
-    return Intake(
-        records,
-        draft.replace("ratings", extract_ratings(reviews)),
-        draft.replace("catalog", build_catalog(extract_products(reviews))),
+    draft.replace_all(
+        ratings=extract_ratings(well_formed(records), user_column=rules.user_column),
+        catalog=build_catalog(extract_products(well_formed(records))),
+        rejected_records=rejected.select("file_id", "reasons", "malformed_text", "review.*"),
     )
+    return Intake(records, draft.read("ratings"), draft.read("catalog"))
 
 
 def take_in_answers(draft: Draft, answers: str) -> DataFrame:
     """Write ``rejected_answers`` and ``seed_ratings``, and return the latter."""
     lines = read_table(draft.spark, answers, schemas.ANSWERS)
-    draft.replace("rejected_answers", invalid_answers(lines))
-    return draft.replace("seed_ratings", seed_ratings(lines))
+    draft.replace_all(seed_ratings=seed_ratings(lines), rejected_answers=invalid_answers(lines))
+    return draft.read("seed_ratings")
 
 
-def _checked(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame, user_column: str) -> DataFrame:
     """Keep the used fields of every record, and ``reasons`` and the whole ``review`` if bad."""
-    faults = rating_faults() | listing_faults()
+    faults = rating_faults(user_column) | listing_faults()
     is_malformed = F.col("malformed_text").isNotNull()
     is_invalid = ~is_malformed & has_fault(faults)
     reasons = F.when(is_malformed, F.lit(["malformed"])).when(is_invalid, all_faults(faults))
     review = F.when(is_invalid, F.struct(*schemas.REVIEW_COLUMNS))
-    return records.select(
-        "file_id", *USED_FIELDS, "malformed_text", reasons.alias("reasons"), review.alias("review")
-    )
+    kept = ["file_id", user_column, *USED_FIELDS, "malformed_text"]
+    return records.select(*kept, reasons.alias("reasons"), review.alias("review"))
 
 
-def _file_report(files: DataFrame, records: DataFrame) -> DataFrame:
+def _file_report(files: DataFrame, records: DataFrame, user_column: str) -> DataFrame:
     whole = F.col("malformed_text").isNull()
-    unrated = has_fault(rating_faults())
+    unrated = has_fault(rating_faults(user_column))
     listed_product = F.when(whole & ~has_fault(listing_faults()), F.col("asins"))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),

@@ -86,11 +86,12 @@ def publish_hybrid_recommendations(
     output: str,
     settings: AlsSettings = DEFAULT_ALS,
     n: int = 10,
+    min_ratings: int = 10,
 ) -> DataFrame:
     """Publish a blend of both recommenders for everybody who has reviewed or answered.
 
-    Each recommender learns from all ratings and proposes ``n`` unrated products. Popular products
-    fill the places that stay open.
+    Each recommender learns from all ratings and proposes ``n`` unrated products, the factor model
+    only those with ``min_ratings``. Popular products fill the places that stay open.
     """
     export = ReviewExport(spark, reviews)
     lines = read_table(spark, answers, schemas.ANSWERS)
@@ -100,9 +101,11 @@ def publish_hybrid_recommendations(
     with Store(spark, output).commit() as draft:
         model = fit_factors(normalize_ratings(ratings), settings).write(draft)
         proposals = {
-            "factors": recommend_products(model, n, catalog=catalog, seen=ratings),
+            "factors": recommend_products(
+                model, n, catalog=catalog, seen=ratings, min_ratings=min_ratings
+            ),
             "neighbors": recommend_unseen_to_all(interests, n=n),
         }
-        everybody = export.reviewers.unionByName(lines.select("username"))
+        everybody = export.users.unionByName(lines.select("username"))
         blend = blend_recommendations(proposals, popular_unseen(everybody, ratings, catalog, n), n)
         return draft.replace("recommendations", with_names(blend, catalog))

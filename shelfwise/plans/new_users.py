@@ -19,7 +19,7 @@ from shelfwise.operators.ratings import (
     training_part,
     union_ratings,
 )
-from shelfwise.plans.intake import take_in_answers, take_in_reviews
+from shelfwise.plans.intake import DEFAULT_RULES, IntakeRules, take_in_answers, take_in_reviews
 from shelfwise.scaling import materialize
 from shelfwise.sources.store import Store
 
@@ -30,6 +30,7 @@ def build_questionnaire(
     output: str,
     size: int = QUESTIONS,
     seed: int = DEFAULT_SEED,
+    rules: IntakeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Draw a questionnaire from the 100 most rated products of review CSV files.
 
@@ -37,7 +38,7 @@ def build_questionnaire(
     marking the drawn products.
     """
     with Store(spark, output).commit() as draft:
-        intake = take_in_reviews(draft, review_files)
+        intake = take_in_reviews(draft, review_files, rules)
         pool = draft.replace("pool", named_pool(intake.ratings, intake.catalog))
         drawn = draft.replace("questionnaire", draw_questionnaire(pool, size, seed))
     asked = drawn.select("asins", F.lit(True).alias("asked"))
@@ -51,6 +52,7 @@ def run_model_recommender(
     output: str,
     settings: AlsSettings = DEFAULT_ALS,
     n: int = 10,
+    rules: IntakeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """From review CSV files and answers to the factor model's best products for each new user.
 
@@ -58,7 +60,7 @@ def run_model_recommender(
     ``factors``, the ``held_out_predictions`` and the returned ``recommendations``.
     """
     with Store(spark, output).commit() as draft:
-        intake = take_in_reviews(draft, review_files)
+        intake = take_in_reviews(draft, review_files, rules)
         seeds = take_in_answers(draft, answers)
         pool = named_pool(intake.ratings, intake.catalog)
         draft.replace("questionnaire", draw_questionnaire(pool, seed=settings.seed))
@@ -77,6 +79,7 @@ def run_neighbor_recommender(
     output: str,
     settings: NeighborSettings = DEFAULT_NEIGHBORS,
     n: int = 10,
+    rules: IntakeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """From review CSV files and answers to the products that each new user's neighbors liked.
 
@@ -84,7 +87,7 @@ def run_neighbor_recommender(
     the returned ``recommendations``.
     """
     with Store(spark, output).commit() as draft:
-        intake = take_in_reviews(draft, review_files)
+        intake = take_in_reviews(draft, review_files, rules)
         seeds = take_in_answers(draft, answers)
         interests = Interests.build(union_ratings(intake.ratings, seeds), intake.catalog)
         queries = query_vectors(interests.vectors, seeds)

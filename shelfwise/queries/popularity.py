@@ -46,9 +46,9 @@ def seed_product_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_unseen_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every reviewer and waiting user, the ten most rated products they have not rated."""
+    """For every known or waiting user, the ten most rated products they have not rated."""
     shop = Shop(spark, data_dir)
-    users = shop.reviewers.unionByName(shop.waiting_users.select("username"))
+    users = shop.users.unionByName(shop.waiting_users.select("username"))
     return popularity.popular_unseen(users, shop.ratings, shop.catalog)
 
 

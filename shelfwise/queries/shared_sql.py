@@ -13,9 +13,10 @@ TRAINS = "left(md5('42:' || username || ':' || asins), 4) < 'cccd'"
 
 def ratings_of(table: str, *extra: str) -> str:
     """The ratings in a table of reviews."""
-    columns = ["reviews_username AS username", "asins", "TRY_CAST(reviews_rating AS DOUBLE) AS rating"]
     return f"""
-    SELECT {", ".join([*columns, *extra])} FROM {table}
+    SELECT reviews_username AS username, asins,
+           {", ".join(["TRY_CAST(reviews_rating AS DOUBLE) AS rating", *extra])}
+    FROM {table}
     WHERE reviews_username IS NOT NULL AND asins IS NOT NULL AND {IS_RATING}"""
 
 

@@ -103,7 +103,7 @@ def with_position(frame: DataFrame, order: Ordering, within: Sequence[str] = ())
     run = ["_part", *within]
     runs = numbered.groupBy(*run).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
     rows_before = F.sum("rows").over(Window.partitionBy(*within).orderBy("_part")) - F.col("rows")
-    shifts = runs.select(*run, (rows_before - F.col("first")).alias("_shift"))
+    shifts = materialize(runs.select(*run, (rows_before - F.col("first")).alias("_shift")))
     position = (F.col("_serial") + F.col("_shift")).alias("position")
     return numbered.join(F.broadcast(shifts), run).select(*frame.columns, position)
 
@@ -114,7 +114,12 @@ def sorted_lists(frame: DataFrame, group: str, entry: Column, name: str) -> Data
     Equal entries are counted first and repeated only in the finished row, so a group's task
     gathers each distinct entry once.
     """
-    runs = frame.groupBy(group, entry.alias("entry")).count()
-    gathered = F.sort_array(F.collect_list(F.struct("entry", "count")))
-    expanded = F.transform(gathered, lambda run: F.array_repeat(run.entry, run["count"].cast("int")))
-    return runs.groupBy(group).agg(F.flatten(expanded).alias(name))
+    runs = F.sort_array(F.collect_list(F.struct("entry", "copies")))
+    expanded = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.entry, run.copies)))
+    return (
+        frame.groupBy(group, entry.alias("entry"))
+        .agg(F.count("*").cast("int").alias("copies"))
+        .repartition(task_count(frame.sparkSession), group)
+        .groupBy(group)
+        .agg(expanded.alias(name))
+    )

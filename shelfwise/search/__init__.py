@@ -2,7 +2,7 @@
 
 Items are grouped into cells of similar vectors (``cells``). Each query is shuffled only to the
 cells that can hold one of its winners (``index``) and scored there in tiles of bounded size
-(``tiles``), by one of the ``measures``. ``peers`` applies this to finding a table's own look-alikes.
+(``tiles``), by one of the ``measures``. ``peers`` uses this to find a table's own look-alikes.
 
 A vector is a column ``values``; a sparse one also has the integer coordinates ``dims``.
 """

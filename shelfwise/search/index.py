@@ -51,7 +51,8 @@ class VectorIndex:
             excluded = materialize(excluded)
         first_probes = cells.promising(queries)
         first = materialize(self._score(first_probes, k, excluded))
-        floors = first.where(F.col("place") == k).groupBy("query").agg(F.max("grade").alias("floor"))
+        last_places = first.where(F.col("place") == k)
+        floors = last_places.groupBy("query").agg(F.max("grade").alias("floor"))
         waiting = (
             first_probes.withColumnRenamed("cell", "visited")
             .drop("floor")

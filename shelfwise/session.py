@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -48,3 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder, for output that the caller gave no home."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def run_together[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
+) -> list[Result]:
+    """Run independent Spark actions side by side, so that one fills the other's idle cores."""
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]

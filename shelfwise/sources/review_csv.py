@@ -14,35 +14,41 @@ from pyspark.sql import functions as F
 
 from shelfwise.scaling import spread_scan
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import BYTES_PER_BATCH, read_table, stream_table
+from shelfwise.sources.tables import STREAM_OPTIONS, is_parquet, read_table, stream_table
 
 RECORD_SCHEMA = f"{schemas.REVIEWS}, malformed_text string"
-RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed_text"}
+RECORD_OPTIONS = {
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "malformed_text",
+    # A record with more fields than this stops the job instead of being set aside.
+    "maxColumns": "1000000",
+}
 # Left to detect the line ends, Spark would rewrite CRLF inside quoted fields as LF.
 FILE_OPTIONS = {**RECORD_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n"}
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD_PATTERN = rf"(?:\A﻿)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+RECORD_PATTERN = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """All records of the review files at ``location``, malformed ones included."""
-    if _holds_deliveries(location):
+    if is_parquet(location):
         return parse_deliveries(spread_scan(read_table(spark, location, schemas.REVIEW_FILES)))
     return _file_records(spark.read.schema(RECORD_SCHEMA).options(**FILE_OPTIONS).csv(location))
 
 
 def stream_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of review files as they arrive. A file never spans two micro-batches."""
-    if _holds_deliveries(location):
+    if is_parquet(location):
         return parse_deliveries(stream_table(spark, location, schemas.REVIEW_FILES))
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return _file_records(reader.options(**FILE_OPTIONS).csv(location))
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**FILE_OPTIONS, **STREAM_OPTIONS)
+    return _file_records(reader.csv(location))
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``file_id`` of every review file at ``location``, even of those without records."""
-    if _holds_deliveries(location):
+    if is_parquet(location):
         return read_table(spark, location, schemas.REVIEW_FILES).select("file_id")
     paths = spark.read.text(location).inputFiles()
     return spark.createDataFrame([(path,) for path in paths], "file_id string")
@@ -67,10 +73,6 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where(F.col("malformed_text").isNotNull()).select("file_id", "malformed_text")
 
 
-def _holds_deliveries(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
-
-
 def _file_records(scan: DataFrame) -> DataFrame:
     """Clear away the CRs that remain when files with CRLF line ends are split at LF."""
     *leading, last = schemas.REVIEW_COLUMNS

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.session import run_together
 from shelfwise.sources.folder import Folder
 
 # An upserted table is rewritten whole once reading it would have to merge this many folders.
@@ -59,7 +60,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next commit while it is being written. Reads already see its changes.
 
-    Every write returns the written rows as read back, so they are never computed twice.
+    Writing a table returns the written rows as read back, so they are never computed twice.
     """
 
     def __init__(self, base: Snapshot):
@@ -70,6 +71,10 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table."""
         return self._write(name, rows, keys=(), earlier=[])
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several independent tables, writing them side by side."""
+        run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
         return self._write(name, rows, keys=(), earlier=self._folders(name))
@@ -131,7 +136,7 @@ class Store:
             return draft.replace(name, rows)
 
     def unused_folders(self) -> list[str]:
-        """The data of replaced tables and stopped runs, for a retention job to remove."""
+        """The data of replaced tables and stopped runs, removable while no job is running."""
         tables = self.snapshot().tables.values()
         used = {folder for table in tables for folder in table["folders"]}
         stored = Folder(self.spark, f"{self.location}/data").names()

@@ -4,8 +4,17 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Bounds the work of one micro-batch, and with it the share that a hot key can give one task.
-BYTES_PER_BATCH = 2**30
+STREAM_OPTIONS = {
+    # Bounds the work of one micro-batch, and with it the share that a hot key can give one task.
+    "maxBytesPerTrigger": str(2**30),
+    # By default, Spark ignores a file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+}
+
+
+def is_parquet(location: str) -> bool:
+    """Whether the name of a file or folder marks it as a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -18,5 +27,5 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     # A file stream refuses the plain path of a single file, but takes a pattern matching it.
     parent, slash, name = location.rstrip("/").rpartition("/")
     literal_name = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS)
     return reader.parquet(f"{parent}{slash}{{{literal_name}}}")

@@ -63,8 +63,8 @@ def follow_new_users(
     if "vectors" not in store.snapshot():
         export = ReviewExport(spark, reviews)
         with store.commit() as draft:
-            catalog = draft.replace("catalog", export.catalog)
-            draft.replace("vectors", interest_vectors(draft.replace("liked", export.liked), catalog))
+            draft.replace_all(catalog=export.catalog, liked=export.liked)
+            draft.replace("vectors", interest_vectors(draft.read("liked"), draft.read("catalog")))
     catalog, liked = store.read("catalog"), store.read("liked")
     index = NeighborIndex(store.read("vectors"), settings)
 

@@ -25,10 +25,11 @@ SCHEMAS = {
 }
 
 # U+FF5E sorts before U+1F600 by code point, but after it by UTF-16 unit.
-ODD_KEYS = ["", " ", "Aa", "BB", "aa", "aa ", "é", "é", "～", "\U0001f600", 'a,"b"']
-ODD_RATINGS = ["", "five", "NaN", "Infinity", "1e999", "4d", "4\n", "\t4", "4,5", "0", "10", " +4.0 "]
+ODD_KEYS = ["", " ", "Aa", "BB", "aa", "aa ", "é", "e\u0301", "\uff5e", "\U0001f600", 'a,"b"']
+ODD_RATINGS = ["", "x", "NaN", "Infinity", "1e999", "4d", "4\n", "\t4", "4,5", "0", "10", " +4.0 "]
 ODD_CATEGORIES = ["", ",", ",a", "a,", "a,,b", "a,a", "a, b", "A"]
-ODD_DATES = ["", "2025-02-30", "2025-1-5", "2024-02-29", "2025-01-0912", "2025-03-01T23:00:00-05:00"]
+ODD_DATES = ["", "2025-02-30", "2025-1-5", "2024-02-29", "2025-01-0912", "2025-03-01T23:00-05:00"]
+ODD_TEXTS = ['so "happy",\r\nyes\\', "not pleased", "sad, 悲しい", "!", None]
 ODD_ANSWERS = ["", "0", "6", "4.5", "3.0", " 4", "5\n", "+5", "005", "-1", "abc", None]
 
 
@@ -97,11 +98,11 @@ def odd_tables() -> dict[str, list[tuple]]:
             either(1 / 3, ["guest"], [*users, *newcomers, None]),
             either(1 / 3, ["P0"], [*products, *newcomers, None]),
             either(0.15, [*ODD_RATINGS, None], ["1", "2.5", "3", "4", "4.5", "5", "5"]),
-            either(0.3, ["", "\U0001f600", "～", None], ["Widget"]),
+            either(0.3, ["", "\U0001f600", "\uff5e", None], ["Widget"]),
             either(0.3, [*ODD_CATEGORIES, None], ["a", "b", "c,d", "e", "f,a", "g"]),
             id=rng.choice(["Aa", "BB", None]),
             reviews_date=either(0.5, [*ODD_DATES, None], ["2025-01-02T00:00:00.000Z"]),
-            reviews_text=rng.choice(['so "happy",\r\nyes\\', "not pleased", "sad, 悲しい", "!", None]),
+            reviews_text=rng.choice(ODD_TEXTS),
         )
 
     def with_copies(rows):
@@ -110,13 +111,14 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     def random_file(**style):
         records = [random_review() for _ in range(120)]
-        return csv_text([*records[:60], (), ("short",), (*records[0], "long"), *records[60:]], **style)
+        records[60:60] = [(), ("short",), (*records[0], "long")]
+        return csv_text(records, **style)
 
     resent = random_file()
     files = [
         resent,
         resent,
-        "﻿" + random_file(line_end="\r\n", quoting=csv.QUOTE_ALL).rstrip(),
+        "\ufeff" + random_file(line_end="\r\n", quoting=csv.QUOTE_ALL).rstrip(),
         "\r\n" + random_file(line_end="\r\n"),
         csv_text([]),
         "",
@@ -132,7 +134,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         )
         for _ in range(160)
     ]
-    loners = [review("zero", "P1", "0"), review("island", "islet", "3", None), review("mute", "P1", "")]
+    loners = [
+        review("zero", "P1", "0"),
+        review("island", "islet", "3", None),
+        review("mute", "P1", ""),
+    ]
     return {
         "reviews": with_copies([random_review() for _ in range(900)] + loners),
         "review_files": [(number, minute(number), text) for number, text in enumerate(files)],

@@ -15,7 +15,7 @@ from tests.shops import ODD_KEYS, RATINGS
     "limits",
     [
         pytest.param({"PAGE_SIZE": 20}, id="hubs"),
-        pytest.param({"PAGE_SIZE": 10, "MAX_HUBS": 2, "PAIRS_PER_SHARD": 150}, id="pages and splits"),
+        pytest.param({"PAGE_SIZE": 10, "MAX_HUBS": 2, "PAIRS_PER_SHARD": 150}, id="all at once"),
         pytest.param({"PAIRS_PER_SHARD": 150}, id="splits only"),
     ],
 )
@@ -34,4 +34,4 @@ def test_counts_are_exact(table, monkeypatch, limits):
 
     rows = [(user, product, 5) for user, liked in lists.items() for product in liked]
     found = co_likes.co_liked_products(table(rows + rows[::3], RATINGS), n=4)
-    assert_rows(found, [(product, *row) for product in counts for row in ranked(counts[product], 4)])
+    assert_rows(found, [(key, *row) for key in counts for row in ranked(counts[key], 4)])

@@ -53,7 +53,8 @@ def offered(known, user, rated):
 
 def errors(known, rows):
     scorable = rows[rows.username.isin(known.users) & rows.asins.isin(known.products)]
-    predictions = [known.users[row.username] @ known.products[row.asins] for row in scorable.itertuples()]
+    pairs = zip(scorable.username, scorable.asins, strict=True)
+    predictions = [known.users[user] @ known.products[product] for user, product in pairs]
     return predictions - scorable.normalized
 
 
@@ -99,7 +100,7 @@ def test_all_users_get_products_they_have_not_rated(known, result):
 def test_a_products_audience_has_not_rated_it(known, result):
     expected = []
     for product, vector in known.products.items():
-        strangers = {u: taste for u, taste in known.users.items() if (u, product) not in known.rated}
+        strangers = {u: known.users[u] for u in known.users if (u, product) not in known.rated}
         expected += [(product, *row) for row in top_ten(vector, strangers)]
     assert_rows(result("als_product_audience"), expected, TOLERANCE)
 

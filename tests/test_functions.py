@@ -70,7 +70,8 @@ def test_only_trailing_empty_categories_are_dropped(evaluate):
 
 def test_ratings_are_finite_ascii_decimals(evaluate):
     good = ["4", "4.", ".5", "+4", "-1", "04.00", " 4.5  ", "0", "10", "4e0", "1E-2"]
-    bad = ["", " ", ".", "five", "NaN", "Infinity", "1e999", "4,5", "4d", "0x1p2", "4\n", "\t4", "５"]
+    bad = ["", " ", ".", "five", "NaN", "Infinity", "1e999", "4,5", "4d", "0x1p2"]
+    bad += ["4\n", "\t4", "\uff15"]
     assert evaluate(is_finite_decimal, good + bad) == {text: text in good for text in good + bad}
 
 

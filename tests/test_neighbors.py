@@ -46,7 +46,7 @@ def random_vectors(size):
         liked = rng.choices(categories, [1 / (i + 1) for i in range(24)], k=rng.randint(1, 6))
         varied = {category: math.ceil(rng.paretovariate(1.5) - 0.8) for category in liked}
         vectors[f"u{number}"] = varied if number % 3 else {"": 1}
-    return vectors | {"\U0001f600": {"rare": 2}, "～": {"rare": 2}, "": {"rare": 1}, "x": {"x": 1}}
+    return vectors | {"\U0001f600": {"rare": 2}, "\uff5e": {"rare": 2}, "": {"rare": 1}, "x": {"x": 1}}
 
 
 def entries(vectors):
@@ -93,8 +93,8 @@ def test_recommendations_by_hand(table, tiny):
     neighbors = nearest_users(queries, tiny.vectors, NeighborSettings(k=3))
     columns = ["rank", "product_name", "score"]
     best = recommend_from_neighbors(neighbors, tiny.liked, tiny.catalog).select(columns)
-    expected = [(1, "Battery", 5), (2, "Stand", 5), (3, "Reader", 4.349908), (4, "Tablet", 4.253311)]
-    assert_rows(best, expected, 1e-6)
+    tied = [(1, "Battery", 5), (2, "Stand", 5)]
+    assert_rows(best, [*tied, (3, "Reader", 4.349908), (4, "Tablet", 4.253311)], 1e-6)
     unseen = recommend_from_neighbors(neighbors, tiny.liked, tiny.catalog, seen=tiny.ratings)
     assert_rows(unseen.select(columns), [(1, "Stand", 5)])
 
@@ -154,7 +154,8 @@ def test_shortlists_give_what_full_scoring_gives(table, monkeypatch, exclude_see
     for query, weight in weights.items():
         votes = defaultdict(list)
         for voter, product, rating in liked:
-            if voter in weight and product != "P1" and not (exclude_seen and (query, product) in seen):
+            barred = product == "P1" or (exclude_seen and (query, product) in seen)
+            if voter in weight and not barred:
                 votes[product].append((voter, rating))
         scores = {
             product: sum(weight[v] * r for v, r in cast) / sum(weight[v] for v, _ in cast)

@@ -24,7 +24,12 @@ def test_an_unnamed_product_leaves_a_gap_in_the_pool(tiny_ratings, tiny_catalog)
 @pytest.mark.parametrize("best_sellers", [1, 8, 5000])
 def test_users_who_rated_the_best_sellers_get_the_next_products(table, best_sellers):
     products = [f"P{i:04d}" for i in range(1300)]
-    rated = {"all": products, "most": products[:-2], "many": products[:1100], "few": products[1:9:2]}
+    rated = {
+        "all": products,
+        "most": products[:-2],
+        "many": products[:1100],
+        "few": products[1:9:2],
+    }
     rows = [(user, product, 3) for user, theirs in rated.items() for product in theirs]
     counts = Counter(product for _, product, _ in rows)
     expected = [
@@ -96,7 +101,8 @@ def test_category_audiences_are_close_to_the_true_numbers(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     tables = Shop(spark, data_dir)
     rows = tables.ratings.toPandas()
-    rows["liker"] = rows.username.where(rows.rating >= rows.groupby("username").rating.transform("mean"))
+    means = rows.groupby("username").rating.transform("mean")
+    rows["liker"] = rows.username.where(rows.rating >= means)
     rows = rows.merge(tables.catalog.toPandas())
     groups = rows.assign(category=rows.categories.map(set)).explode("category").groupby("category")
     found = queries.approx_category_audience(spark, data_dir).collect()
@@ -115,4 +121,5 @@ def test_activity_quantiles_sit_at_their_positions(spark, sample_shop):
         counts = np.sort(rows["username" if row.side == "user" else "asins"].value_counts())
         assert (row.n_keys, row.max_ratings) == (len(counts), counts[-1])
         positions = np.flatnonzero(counts == row.est_ratings) + 1
-        assert np.abs(positions - len(counts) * row.percentile / 100).min() <= len(counts) / 1000 + 1
+        wanted = len(counts) * row.percentile / 100
+        assert np.abs(positions - wanted).min() <= len(counts) / 1000 + 1

@@ -37,7 +37,7 @@ def test_awkward_fields_survive_the_round_trip(spark, deliver):
     location = deliver(
         csv_text(records[:100]),
         csv_text(records[100:200], "\r\n"),
-        "﻿" + csv_text(records[200:300], "\r\n", csv.QUOTE_ALL).removesuffix("\r\n"),
+        "\ufeff" + csv_text(records[200:300], "\r\n", csv.QUOTE_ALL).removesuffix("\r\n"),
         "\r\n\n" + csv_text(records[300:]) + "\n\r\n",
     )
     assert_rows(read_records(spark, location).drop("file_id"), [(*r, None) for r in records])
@@ -51,9 +51,11 @@ def test_long_texts_are_read_whole(spark, deliver):
 
 def test_wrong_field_counts_are_set_aside_even_if_few_columns_are_read(spark, deliver):
     first, last = review("ann", "P1", "5"), review("bob", "P2", "4")
-    records = read_records(spark, deliver(csv_text([first, first[:-1], (*first, "x"), (" ",), last])))
+    text = csv_text([first, first[:-1], (*first, "x"), (" ",), [""] * 30_001, last])
+    records = read_records(spark, deliver(text))
     assert_rows(well_formed(records).select("asins"), [("P1",), ("P2",)])
-    assert sorted(row.malformed_text.count(",") for row in malformed(records).collect()) == [0, 22, 24]
+    commas = [row.malformed_text.count(",") for row in malformed(records).collect()]
+    assert sorted(commas) == [0, 22, 24, 30_000]
 
 
 def test_a_quote_inside_an_unquoted_field_is_ordinary(spark, deliver):

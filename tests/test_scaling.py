@@ -36,8 +36,8 @@ def test_a_user_with_a_third_of_all_ratings_is_split_over_tasks(spark, configure
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
-    rows = spark.range(1000).withColumn("group", F.lit("hot"))
-    best = top_per_group(rows.withColumn("group", F.col("id") % 2), "group", [F.desc("id")], 2)
+    rows = spark.range(1000).withColumn("group", F.col("id") % 2)
+    best = top_per_group(rows, "group", [F.desc("id")], 2)
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(best))
     assert_rows(best, [(999, 1, 1), (997, 1, 2), (998, 0, 1), (996, 0, 2)])
 
@@ -63,7 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(
-    "name", ["ratings_extract", "most_rated_products", "user_interest_vectors", "category_top_products"]
+    "name",
+    ["ratings_extract", "most_rated_products", "user_interest_vectors", "category_top_products"],
 )
 def test_table_queries_stay_in_the_jvm_and_skip_the_review_texts(spark, odd_shop, name):
     plan = final_plan(QUERIES[name](spark, odd_shop))

@@ -67,7 +67,7 @@ def test_most_pairs_are_never_scored(dense_table, monkeypatch):
 
     def counting(probes, items, *others):
         sizes = dict(items.groupBy("cell").count().collect())
-        scored.extend(sizes[cell] * count for cell, count in probes.groupBy("cell").count().collect())
+        scored.extend(sizes[cell] * n for cell, n in probes.groupBy("cell").count().collect())
         return score_tiles(probes, items, *others)
 
     monkeypatch.setattr(index, "score_tiles", counting)

@@ -13,7 +13,8 @@ from tests.shops import VECTORS
 
 def test_users_sit_in_the_segment_with_the_nearest_mean(spark, sample_shop, tmp_path):
     shop = Shop(spark, sample_shop)
-    counts = shop.vectors.toPandas().pivot(index="username", columns="category", values="n").fillna(0)
+    vectors = shop.vectors.toPandas()
+    counts = vectors.pivot(index="username", columns="category", values="n").fillna(0)
     unit = counts.div(np.linalg.norm(counts, axis=1), axis=0)
     members = publish_segments(spark, shop.location("reviews"), str(tmp_path)).toPandas()
     members = members.set_index("username").sort_index()
@@ -43,8 +44,8 @@ def test_multiples_of_a_vector_are_one_mix(table):
 
 
 def test_segments_that_clustering_left_empty_are_filled(table, monkeypatch):
-    def lump_together(entries, *_):
-        return entries.select("mix", F.lit(1).alias("segment")).distinct()
+    def lump_together(users, mixes, *_):
+        return mixes.withColumn("segment", F.lit(1))
 
     monkeypatch.setattr(segments, "_cluster", lump_together)
     vectors = table([(f"u{i}", f"c{i % 5}", 1) for i in range(20)], VECTORS)
