@@ -17,6 +17,7 @@ from shelfwise.sources.store import Store
 from shelfwise.streaming import answers, review_feed, review_files
 
 JOBS = (
+    intake.convert_review_files,
     intake.load_review_files,
     new_users.build_questionnaire,
     new_users.run_model_recommender,

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.scaling import broadcast_if_small, lookup, materialize, materialize_as_table
 
+NODE = ["side", "key_text"]
+PARTNER = ["partner_side", "partner"]
+# A cascade is searched for chains at this step, and again whenever the steps have doubled.
+LONG_CASCADE = 8
+
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every node's ``component``, named by its smallest product, with the component's size."""
     pairs = materialize(ratings.select("username", "asins").distinct())
     tier = (-F.floor(F.log2(F.count("*")))).alias("tier")
     products = materialize(pairs.groupBy("asins").agg(F.struct(tier, "asins").alias("node")))
-    links = lookup(pairs, products, "asins")
+    links = lookup(pairs, broadcast_if_small(products), "asins")
     # Tying all of a user's products to the most popular one leaves a graph of products only.
     users = materialize(links.groupBy("username").agg(F.min("node").alias("node")))
     edges = lookup(links.withColumnRenamed("node", "other"), users, "username")
@@ -39,34 +44,51 @@ def graph_core(ratings: DataFrame, min_links: int = 4) -> DataFrame:
     Returns the members with all their ``n_links`` and their ``n_core_links``. Each step drops
     the nodes with too few links and lowers only their partners' counts.
     """
-    node = ["side", "key_text"]
     user, product = (F.lit("user"), F.col("username")), (F.lit("product"), F.col("asins"))
-    both_ways = F.stack(F.lit(2), *user, *product, *product, *user)
-    arcs = materialize(
-        ratings.select("username", "asins")
-        .distinct()
-        .select(both_ways.alias(*node, "partner_side", "partner"))
-    )
+    both_ways = F.stack(F.lit(2), *user, *product, *product, *user).alias(*NODE, *PARTNER)
+    arcs = materialize(ratings.select("username", "asins").distinct().select(both_ways))
     nodes = materialize(
-        arcs.groupBy(*node).agg(F.count("*").alias("n_links"), F.count("*").alias("n_core_links"))
+        arcs.groupBy(NODE).agg(F.count("*").alias("n_links"), F.count("*").alias("n_core_links"))
     )
     strong = F.col("n_core_links") >= min_links
-    while not (weak := nodes.where(~strong).select(*node)).isEmpty():
-        losses = arcs.join(broadcast_if_small(weak), node).select(
-            F.col("partner_side").alias("side"),
-            F.col("partner").alias("key_text"),
-            F.lit(-1).alias("n_core_links"),
-        )
+    step = 0
+    while not nodes.where(~strong).isEmpty():
+        step += 1
+        if step >= LONG_CASCADE and step.bit_count() == 1:
+            nodes = _unravel_chains(nodes, arcs, min_links)
+        weak = broadcast_if_small(nodes.where(~strong).select(NODE))
+        losses = arcs.join(weak, NODE).select(*PARTNER, F.lit(-1)).toDF(*NODE, "n_core_links")
         nodes = materialize(
             nodes.where(strong)
             .unionByName(losses, allowMissingColumns=True)
-            .groupBy(*node)
+            .groupBy(NODE)
             .agg(F.max("n_links").alias("n_links"), F.sum("n_core_links").alias("n_core_links"))
             .where(F.col("n_links").isNotNull())
         )
     return nodes
 
 
+def _unravel_chains(nodes: DataFrame, arcs: DataFrame, min_links: int) -> DataFrame:
+    """Zero the core links of whole chains that would otherwise lose one node per step.
+
+    A node with no link to spare falls with any of its partners, so a connected set of such
+    nodes falls as soon as one of them does.
+    """
+    brittle = nodes.where(F.col("n_core_links") <= min_links)
+    between = lookup(arcs, brittle.select(NODE), NODE, "left_semi")
+    between = lookup(between, brittle.select(NODE).toDF(*PARTNER), PARTNER, "left_semi")
+    node, other = (
+        F.struct(F.lit(0), *end).cast("struct<tier: int, side: string, key_text: string>")
+        for end in (NODE, PARTNER)
+    )
+    roots = _roots(between.select(node.alias("node"), other.alias("other")))
+    chains = materialize(_follow(brittle.withColumn("node", node), "node", roots))
+    falls = chains.groupBy("node").agg((F.min("n_core_links") < min_links).alias("falls"))
+    remaining = F.when(F.col("falls"), 0).otherwise(F.col("n_core_links")).alias("n_core_links")
+    judged = lookup(chains, falls, "node").select(*NODE, "n_links", remaining)
+    return materialize_as_table(nodes.where(F.col("n_core_links") > min_links).unionByName(judged))
+
+
 def _roots(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of ``edges`` to a ``target`` that is the same throughout a component.
 

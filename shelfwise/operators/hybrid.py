@@ -1,15 +1,47 @@
 """Blending the ranked lists of several recommenders into one."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.catalog import with_names
+from shelfwise.operators.factor_ranking import recommend_products
+from shelfwise.operators.factorization import FactorModel
+from shelfwise.operators.interests import Interests
+from shelfwise.operators.neighbor_products import recommend_unseen_to_all
+from shelfwise.operators.popularity import popular_unseen
 from shelfwise.scaling import top_per_group
+from shelfwise.session import run_together
 
 # The usual constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 RANK_DAMPING = 60
+MIN_RATINGS = 10
+
+
+def recommend_hybrid(
+    users: DataFrame,
+    interests: Interests,
+    model: FactorModel,
+    n: int = 10,
+    min_ratings: int = MIN_RATINGS,
+) -> DataFrame:
+    """Blend both recommenders' ``n`` best unrated products; popular ones fill up for ``users``.
+
+    The factor model proposes only products with ``min_ratings`` training ratings.
+    """
+    ratings, catalog = interests.ratings, interests.catalog
+    recommenders = [
+        partial(recommend_products, model, catalog=catalog, seen=ratings, min_ratings=min_ratings),
+        partial(recommend_unseen_to_all, interests),
+        partial(popular_unseen, users, ratings, catalog),
+    ]
+    factors, neighbors, popular = run_together(
+        users.sparkSession, lambda recommend: recommend(n=n), recommenders
+    )
+    blend = blend_recommendations({"factors": factors, "neighbors": neighbors}, popular, n)
+    return with_names(blend, catalog)
 
 
 def blend_recommendations(

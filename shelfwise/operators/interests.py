@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arithmetic import weighted_mean
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.ratings import liked_ratings
-from shelfwise.scaling import lookup, materialize, sorted_lists
+from shelfwise.scaling import broadcast_if_small, lookup, materialize, sorted_lists
 from shelfwise.session import run_together
 
 TALLY_KEYS = ("username", "rating", "category")
@@ -61,7 +61,7 @@ def interest_vectors(liked: DataFrame, catalog: DataFrame) -> DataFrame:
 def vectors_of(users: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The interest vectors of ``users``, without computing anybody else's."""
     theirs = lookup(ratings, users.select("username").distinct(), "username", "left_semi")
-    return interest_vectors(liked_ratings(theirs), catalog)
+    return interest_vectors(liked_ratings(materialize(theirs)), catalog)
 
 
 def interest_maps(vectors: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def interest_profiles(tallies: DataFrame) -> DataFrame:
 
 
 def _liked_counts(tallies: DataFrame) -> DataFrame:
-    means = (
+    means = materialize(
         tallies.where(F.col("category").isNull())
         .groupBy("username")
         .agg(
@@ -125,7 +125,7 @@ def _liked_counts(tallies: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(tallies, means, "username")
+        lookup(tallies, broadcast_if_small(means), "username")
         .where(F.col("rating") >= F.col("mean_rating"))
         .groupBy("username", "n_ratings", "mean_rating", "category")
         .agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ from shelfwise.operators.shortlists import best_by, settle_on_shortlists
 from shelfwise.scaling import lookup, materialize, task_count
 
 # Lengths of the successive shortlists, as multiples of the number of products wanted.
-SHORTLIST_FACTORS = (5, 40)
+SHORTLIST_FACTORS = (3, 30)
 # Below this many pairs of a query and a neighbor's vote, shortlists save less than they cost.
 FEW_BALLOTS = 2_000_000
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import with_details, with_names
-from shelfwise.operators.ratings import user_means
+from shelfwise.operators.ratings import with_user_mean
 from shelfwise.scaling import (
     lookup,
     materialize,
@@ -39,7 +39,7 @@ def named_pool(ratings: DataFrame, catalog: DataFrame, n: int = POOL_SIZE) -> Da
 def category_top_products(ratings: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products of every category that have the most liked ratings."""
     counts = (
-        lookup(ratings, user_means(ratings), "username")
+        with_user_mean(ratings)
         .groupBy("asins")
         .agg(
             F.count_if(F.col("rating") >= F.col("mean_rating")).alias("n_liked"),

@@ -14,7 +14,7 @@ from shelfwise.functions.validation import (
     listing_faults,
     rating_faults,
 )
-from shelfwise.scaling import lookup, sorted_lists
+from shelfwise.scaling import broadcast_if_small, lookup, materialize, sorted_lists
 
 TRAIN_SHARE = 0.8
 
@@ -70,17 +70,23 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_user_mean(ratings: DataFrame) -> DataFrame:
+    """Add the user's ``mean_rating`` to every rating. Computes the means at once."""
+    means = materialize(user_means(ratings).drop("n_ratings"))
+    return lookup(ratings, broadcast_if_small(means), "username")
+
+
 def normalize_ratings(ratings: DataFrame) -> DataFrame:
     """Add ``mean_rating`` and ``normalized``, the rating divided by it, so that strict and
     generous raters share a scale. Users whose mean is 0 are dropped.
     """
-    scalable = _with_user_mean(ratings).where(F.col("mean_rating") != 0)
+    scalable = with_user_mean(ratings).where(F.col("mean_rating") != 0)
     return scalable.withColumn("normalized", F.try_divide("rating", "mean_rating"))
 
 
 def liked_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings at or above their user's ``mean_rating``."""
-    return _with_user_mean(ratings).where(F.col("rating") >= F.col("mean_rating"))
+    return with_user_mean(ratings).where(F.col("rating") >= F.col("mean_rating"))
 
 
 def split_ratings(
@@ -133,7 +139,3 @@ def rating_history_pages(ratings: DataFrame, page_size: int = 1000) -> DataFrame
         .groupBy("username", page, "mean_rating")
         .agg(F.sort_array(F.collect_list(F.struct("asins", "rating", "n_copies"))).alias("ratings"))
     )
-
-
-def _with_user_mean(ratings: DataFrame) -> DataFrame:
-    return lookup(ratings, user_means(ratings).drop("n_ratings"), "username")

@@ -95,7 +95,7 @@ def _with_votes(shortlists: DataFrame, votes: DataFrame) -> DataFrame:
 def _rated_on_shortlist(seen: DataFrame, queries: DataFrame, shortlists: DataFrame) -> DataFrame:
     listed = shortlists.select("panel", F.explode("shortlist.asins").alias("asins"))
     return (
-        lookup(seen, queries.select("query_user", "panel"), "query_user")
+        lookup(seen, broadcast_if_small(queries.select("query_user", "panel")), "query_user")
         .transform(lookup, listed, ["panel", "asins"], "left_semi")
         .groupBy("query_user")
         .agg(F.collect_set("asins").alias("rated"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.keys import key_activity
 from shelfwise.operators.popularity import POOL_SIZE
-from shelfwise.operators.ratings import user_means
-from shelfwise.scaling import lookup, materialize, top_overall
+from shelfwise.operators.ratings import with_user_mean
+from shelfwise.scaling import materialize, top_overall
 
 # A frequent-items sketch that tracks m items misjudges or omits at most this many rows in m.
 FREQUENT_ITEMS_ERROR = 7
@@ -47,7 +47,7 @@ def estimate_most_rated(ratings: DataFrame, n: int = POOL_SIZE, error: float = 0
 
 def estimate_category_audience(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category: the exact ``n_ratings``, and about how many users rate and like it."""
-    judged = with_details(lookup(ratings, user_means(ratings), "username"), catalog)
+    judged = with_details(with_user_mean(ratings), catalog)
     mentions = judged.select(
         F.explode(F.array_distinct("categories")).alias("category"),
         # The sketch would skip an empty name, but not its hash.

@@ -1,5 +1,7 @@
 """The stored review export, as most jobs start from it."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shelfwise.sources.tables import is_parquet, read_table
 
 
 class ReviewExport:
-    """Raw ``reviews`` and the tables derived from them, all of them lazy.
+    """Raw ``reviews`` and the tables derived from them.
 
     ``location`` is a Parquet table, or the output of ``convert_review_files``.
     """
@@ -24,27 +26,27 @@ class ReviewExport:
         else:
             self.reviews = read_table(spark, location, schemas.REVIEWS)
 
-    @property
+    @cached_property
     def ratings(self) -> DataFrame:
         """The typed ratings."""
         return extract_ratings(self.reviews)
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         """One row per listed product."""
         return build_catalog(extract_products(self.reviews))
 
-    @property
+    @cached_property
     def liked(self) -> DataFrame:
         """The ratings at or above their user's mean."""
         return liked_ratings(self.ratings)
 
-    @property
+    @cached_property
     def vectors(self) -> DataFrame:
         """Every user's interest vector."""
         return interest_vectors(self.liked, self.catalog)
 
-    @property
+    @cached_property
     def users(self) -> DataFrame:
         """The ``username`` of every review, usable or not."""
         return self.reviews.select(F.col("reviews_username").alias("username"))

@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.catalog import with_names
 from shelfwise.operators.evaluation import actual_vs_predicted, search_parameters
 from shelfwise.operators.factor_ranking import recommend_products
 from shelfwise.operators.factorization import DEFAULT_ALS, AlsSettings, FactorModel, fit_factors
-from shelfwise.operators.hybrid import blend_recommendations
+from shelfwise.operators.hybrid import MIN_RATINGS, recommend_hybrid
 from shelfwise.operators.interests import Interests
-from shelfwise.operators.neighbor_products import recommend_unseen_to_all
 from shelfwise.operators.onboarding import seed_ratings
-from shelfwise.operators.popularity import popular_unseen
 from shelfwise.operators.ratings import (
     normalize_ratings,
     split_ratings,
@@ -86,7 +83,7 @@ def publish_hybrid_recommendations(
     output: str,
     settings: AlsSettings = DEFAULT_ALS,
     n: int = 10,
-    min_ratings: int = 10,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Publish a blend of both recommenders for everybody who has reviewed or answered.
 
@@ -97,15 +94,8 @@ def publish_hybrid_recommendations(
     lines = read_table(spark, answers, schemas.ANSWERS)
     ratings = materialize(union_ratings(export.ratings, seed_ratings(lines)).drop("source"))
     interests = Interests.build(ratings, export.catalog)
-    catalog = interests.catalog
+    everybody = export.users.unionByName(lines.select("username"))
     with Store(spark, output).commit() as draft:
         model = fit_factors(normalize_ratings(ratings), settings).write(draft)
-        proposals = {
-            "factors": recommend_products(
-                model, n, catalog=catalog, seen=ratings, min_ratings=min_ratings
-            ),
-            "neighbors": recommend_unseen_to_all(interests, n=n),
-        }
-        everybody = export.users.unionByName(lines.select("username"))
-        blend = blend_recommendations(proposals, popular_unseen(everybody, ratings, catalog, n), n)
-        return draft.replace("recommendations", with_names(blend, catalog))
+        blend = recommend_hybrid(everybody, interests, model, n, min_ratings)
+        return draft.replace("recommendations", blend)

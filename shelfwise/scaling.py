@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwise.session import scratch_location, shared_folder
 
@@ -60,16 +61,19 @@ def lookup(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether a materialized table of scalar columns is small enough to broadcast."""
+    """Measure whether a materialized table is small enough to broadcast."""
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    for field in frame.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it fits; a larger one is joined by shuffle."""
+    """Mark a materialized table for broadcast if it fits; a larger one is joined by shuffle.
+
+    Without the mark, Spark may broadcast the other side, whose compressed files look smaller.
+    """
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 

@@ -49,7 +49,7 @@ class VectorIndex:
             self._boxes = cells.boxes(self._items.join(F.broadcast(self._blocks), "cell"))
         if excluded is not None:
             excluded = materialize(excluded)
-        first_probes = cells.promising(queries)
+        first_probes = materialize(cells.promising(queries))
         first = materialize(self._score(first_probes, k, excluded))
         last_places = first.where(F.col("place") == k)
         floors = last_places.groupBy("query").agg(F.max("grade").alias("floor"))

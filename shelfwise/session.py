@@ -5,17 +5,20 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the call site of every column expression triples the calls into the JVM.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression multiplies the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams remember every message id, which is too much state for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,11 +29,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``settings``, and the recommended ones where none is configured."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with ``settings``. The SQL defaults apply where nothing is configured."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = builder.getOrCreate()
+    for key in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, SQL_DEFAULTS[key])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

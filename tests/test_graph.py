@@ -71,3 +71,13 @@ def test_losing_one_member_unravels_a_whole_chain(table, anchored):
     expected = core_of(links, 2)
     assert len(expected) == (4 if anchored else 0)
     assert_rows(graph_core(table(links, LINKS), min_links=2), expected)
+
+
+def test_a_cascade_of_hundreds_spares_closed_rings(table):
+    band = [(f"u{i}", f"p{i + step}") for i in range(600) for step in range(4)]
+    ring = [(f"ring{i}", f"r{(i + step) % 30}") for i in range(30) for step in range(4)]
+    block = [(user, product) for user in "abcd" for product in ("p0", "p1", "p2", "x")]
+    links = band + ring + block
+    expected = core_of(links, 4)
+    assert len(expected) == 68
+    assert_rows(graph_core(table(links, LINKS)), expected)
