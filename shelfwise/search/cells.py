@@ -94,7 +94,7 @@ class Cells:
         return self._with_cells(queries, choose).drop("visited")
 
     def boxes(self, placed: DataFrame) -> Boxes:
-        """Measure every cell's box over all its items, which carry ``cell`` and ``blocks``."""
+        """Measure every cell's box over all its items, which carry ``cell`` and ``block``."""
         axes = self.measure.axes
 
         def box_of(block: pa.Table) -> pa.Table:
@@ -104,8 +104,7 @@ class Cells:
             return pa.table({"cell": cell, "axis": np.arange(axes), **corners})
 
         sides = (
-            placed.withColumn("block", bucket_of(F.col("blocks"), "item"))
-            .groupBy("cell", "block")
+            placed.groupBy("cell", "block")
             .applyInArrow(box_of, "cell long, axis long, low double, high double")
             .groupBy("cell", "axis")
             .agg(F.min("low").alias("low"), F.max("high").alias("high"))

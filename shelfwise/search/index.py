@@ -1,6 +1,7 @@
 """The top-k join itself."""
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from shelfwise.scaling import materialize, task_count, top_per_group
 from shelfwise.search.cells import Boxes, Cells, sample
 from shelfwise.search.measures import Measure
-from shelfwise.search.tiles import score_tiles
+from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
 
 # The items and the queries that one tile is meant to hold.
 BLOCK_ITEMS = 8192
 SHARD_QUERIES = 2048
 # Grouping the items pays off only with more rows than this on both sides, and more pairs.
 FEW_ROWS = 512
-FEW_PAIRS = 2**27
+FEW_PAIRS = 2**29
 TUNING_SAMPLE = 1024
 
 
@@ -30,37 +31,14 @@ class VectorIndex:
         self._items = materialize(items)
         self._n_items = self._items.count()
         self._measure = measure
-        self._cells: Cells | None = None
-        self._blocks: DataFrame | None = None
-        self._boxes: Boxes | None = None
+        self._grouped: _GroupedItems | None = None
 
     def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
-        """Exactly the ``k`` best items of each query, leaving out the ``excluded`` pairs.
-
-        A small search is a single pass. Otherwise a query's most promising cell sets the score
-        to beat, and the query then visits only the cells whose bounding box allows that score.
-        """
+        """Exactly the ``k`` best items of each query, without the ``excluded`` pairs."""
         queries, n_queries = _prepared(queries)
         if min(n_queries, self._n_items) <= FEW_ROWS or n_queries * self._n_items <= FEW_PAIRS:
             return _best(self._score_as_one_cell(queries, n_queries, k, excluded), k)
-
-        cells = self._grouped_for(queries, n_queries)
-        if self._boxes is None:
-            self._boxes = cells.boxes(self._items.join(F.broadcast(self._blocks), "cell"))
-        if excluded is not None:
-            excluded = materialize(excluded)
-        first_probes = materialize(cells.promising(queries))
-        first = materialize(self._score(first_probes, k, excluded))
-        last_places = first.where(F.col("place") == k)
-        floors = last_places.groupBy("query").agg(F.max("grade").alias("floor"))
-        waiting = (
-            first_probes.withColumnRenamed("cell", "visited")
-            .drop("floor")
-            .join(floors, "query", "left")
-            .withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-        )
-        second = self._score(materialize(cells.within_reach(waiting, self._boxes)), k, excluded)
-        return _best(first.unionByName(second), k)
+        return _best(self._group_for(queries, n_queries).contenders(queries, k, excluded), k)
 
     def search_nearby(self, queries: DataFrame, k: int, n_cells: int) -> DataFrame:
         """About the ``k`` best items of each query: the best in its ``n_cells`` nearest cells."""
@@ -69,24 +47,15 @@ class VectorIndex:
         queries, n_queries = _prepared(queries)
         if min(n_queries, self._n_items) <= FEW_ROWS:
             return _best(self._score_as_one_cell(queries, n_queries, k, None), k)
-        probes = self._grouped_for(queries, n_queries).promising(queries, n_cells)
-        return _best(self._score(probes, k, None), k)
+        grouped = self._group_for(queries, n_queries)
+        return _best(grouped.score(grouped.cells.promising(queries, n_cells), k, None), k)
 
-    def _grouped_for(self, queries: DataFrame, n_queries: int) -> Cells:
-        """Group the items into cells when the first search needs it."""
-        if self._cells is None:
+    def _group_for(self, queries: DataFrame, n_queries: int) -> "_GroupedItems":
+        """Group the items when the first search needs it, in a way that suits its queries."""
+        if self._grouped is None:
             measure = self._measure.tuned_to(sample(queries, "query", n_queries, TUNING_SAMPLE))
-            self._cells = Cells(self._items, self._n_items, measure)
-            self._items = materialize(self._cells.place(self._items))
-            self._blocks = materialize(_parts_per_cell(self._items, BLOCK_ITEMS, "blocks"))
-        return self._cells
-
-    def _score(self, probes: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-        shards = _parts_per_cell(probes, SHARD_QUERIES, "shards")
-        # One row per cell, so at most MAX_CELLS + 1.
-        grid = F.broadcast(materialize(shards.join(F.broadcast(self._blocks), "cell")))
-        probes, items = probes.join(grid, "cell"), self._items.join(grid, "cell")
-        return score_tiles(probes, items, self._measure, k, excluded)
+            self._grouped = _GroupedItems(self._items, Cells(self._items, self._n_items, measure))
+        return self._grouped
 
     def _score_as_one_cell(
         self, queries: DataFrame, n_queries: int, k: int, excluded: DataFrame | None
@@ -95,8 +64,49 @@ class VectorIndex:
         to_fill_tasks = min(2 * task_count(queries.sparkSession) // blocks, n_queries // FEW_ROWS)
         shards = max(1, math.ceil(n_queries / SHARD_QUERIES), to_fill_tasks)
         grid = {"cell": F.lit(0), "blocks": F.lit(blocks), "shards": F.lit(shards)}
-        probes, items = queries.withColumns(grid), self._items.withColumns(grid)
-        return score_tiles(probes, items, self._measure, k, excluded)
+        items = in_blocks(self._items.withColumns(grid))
+        skips = None if excluded is None else skip_lists(excluded, items)
+        return score_tiles(queries.withColumns(grid), items, self._measure, k, skips)
+
+
+class _GroupedItems:
+    """Items in their cells. What is broadcast here has one row per cell, and cells are capped."""
+
+    def __init__(self, items: DataFrame, cells: Cells):
+        placed = materialize(cells.place(items))
+        self.cells = cells
+        self._blocks = F.broadcast(materialize(_parts_per_cell(placed, BLOCK_ITEMS, "blocks")))
+        self._items = in_blocks(placed.join(self._blocks, "cell"))
+
+    def contenders(self, queries: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
+        """Matches that include every query's best ``k``.
+
+        A query's most promising cell sets the score to beat. It then visits only the other cells
+        whose bounding box allows that score.
+        """
+        skips = None if excluded is None else materialize(skip_lists(excluded, self._items))
+        first_probes = materialize(self.cells.promising(queries))
+        first = materialize(self.score(first_probes, k, skips))
+        last_places = first.where(F.col("place") == k)
+        floors = last_places.groupBy("query").agg(F.max("grade").alias("floor"))
+        waiting = (
+            first_probes.withColumnRenamed("cell", "visited")
+            .drop("floor")
+            .join(floors, "query", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+        )
+        other_probes = materialize(self.cells.within_reach(waiting, self._boxes))
+        return first.unionByName(self.score(other_probes, k, skips))
+
+    def score(self, probes: DataFrame, k: int, skips: DataFrame | None) -> DataFrame:
+        """Each probe's best ``k`` in every block of its ``cell``."""
+        shards = F.broadcast(materialize(_parts_per_cell(probes, SHARD_QUERIES, "shards")))
+        probes = probes.join(shards, "cell").join(self._blocks, "cell")
+        return score_tiles(probes, self._items.join(shards, "cell"), self.cells.measure, k, skips)
+
+    @cached_property
+    def _boxes(self) -> Boxes:
+        return self.cells.boxes(self._items)
 
 
 def _prepared(queries: DataFrame) -> tuple[DataFrame, int]:

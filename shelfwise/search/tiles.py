@@ -19,24 +19,32 @@ TILE = ("cell", "block", "shard")
 SCORES_AT_ONCE = 2**20
 
 
+def in_blocks(items: DataFrame) -> DataFrame:
+    """Give each item a ``block``, out of the number of ``blocks`` in its cell."""
+    return items.withColumn("block", bucket_of(F.col("blocks"), "item")).drop("blocks")
+
+
+def skip_lists(excluded: DataFrame, items: DataFrame) -> DataFrame:
+    """Gather excluded pairs into one list, ``skip``, per query and block, which bounds it."""
+    return (
+        lookup(excluded, items.select("item", "cell", "block"), "item")
+        .groupBy("query", "cell", "block")
+        .agg(F.collect_set("item").alias("skip"))
+    )
+
+
 def score_tiles(
-    probes: DataFrame, items: DataFrame, measure: Measure, k: int, excluded: DataFrame | None
+    probes: DataFrame, items: DataFrame, measure: Measure, k: int, skips: DataFrame | None
 ) -> DataFrame:
     """Each probe's ``k`` best items in every block of its cell.
 
-    Both sides carry their ``cell`` with its numbers of ``blocks`` and ``shards``. A probe ignores
-    scores below its ``floor``, and the pairs of ``query`` and ``item`` in ``excluded``. Returns
-    ``query``, ``item``, ``score``, the rounded score ``grade``, and the ``place`` in the tile.
+    Both sides carry their ``cell`` and its number of ``shards``; probes also its number of
+    ``blocks``. A probe ignores scores below its ``floor``, and the items in its ``skips``.
+    Returns ``query``, ``item``, ``score``, the rounded score ``grade``, and the ``place``.
     """
-    items = items.withColumn("block", bucket_of(F.col("blocks"), "item"))
     probes = probes.withColumn("shard", bucket_of(F.col("shards"), "query"))
     probes = probes.withColumn("block", _each_of("blocks"))
-    if excluded is not None:
-        skips = (
-            lookup(excluded, items.select("item", "cell", "block"), "item")
-            .groupBy("query", "cell", "block")
-            .agg(F.collect_set("item").alias("skip"))
-        )
+    if skips is not None:
         probes = probes.join(skips, ["query", "cell", "block"], "left")
     items = items.withColumn("shard", _each_of("shards"))
 

@@ -14,7 +14,8 @@ from tests.comparing import assert_rows
 from tests.running import QUERIES, final_plan
 
 
-def test_a_user_with_a_third_of_all_ratings_is_split_over_tasks(spark, configure):
+def test_a_user_with_a_third_of_all_ratings_is_split_over_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
