@@ -21,6 +21,7 @@ from shelfwise.sources.store import Draft, Snapshot
 
 # MLlib keeps all ratings of a key in one block, and a block in one task's memory.
 BLOCK_RATINGS = 2_000_000
+MAX_KEY_RATINGS = 5 * BLOCK_RATINGS
 MAX_INT_ID = 2**31 - 1
 
 
@@ -98,11 +99,11 @@ class TrainingSet:
     def __init__(self, ratings: DataFrame):
         self._ratings = materialize(ratings.select("username", "asins", "normalized"))
         self._keys = with_position(key_activity(self._ratings), ["key_text"], within=["side"])
-        last_id, busiest, ends = self._keys.agg(
+        last_id, busiest, both_sides = self._keys.agg(
             F.max("position"), F.max("n_ratings"), F.sum("n_ratings")
         ).first()
-        self._size = (ends or 0) // 2
-        suits_mllib = self._size > 0 and last_id <= MAX_INT_ID and busiest <= BLOCK_RATINGS
+        self._size = (both_sides or 0) // 2
+        suits_mllib = self._size > 0 and last_id <= MAX_INT_ID and busiest <= MAX_KEY_RATINGS
         self._numbered = self._number_ratings() if suits_mllib else None
 
     def fit(self, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:

@@ -17,7 +17,8 @@ from shelfwise.sources.tables import is_parquet, read_table
 class ReviewExport:
     """Raw ``reviews`` and the tables derived from them.
 
-    ``location`` is a Parquet table, or the output of ``convert_review_files``.
+    ``location`` is a Parquet table, or the output of ``convert_review_files``. The first use of
+    ``liked`` or ``vectors`` computes the users' means; everything else stays lazy.
     """
 
     def __init__(self, spark: SparkSession, location: str):

@@ -40,9 +40,7 @@ def task_count(spark: SparkSession) -> int:
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Shuffle a file scan only if it has too few splits to keep every core busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def lookup(

@@ -25,17 +25,21 @@ RECORD_OPTIONS = {
     "maxColumns": "1000000",
 }
 # Left to detect the line ends, Spark would rewrite CRLF inside quoted fields as LF.
-FILE_OPTIONS = {**RECORD_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n"}
+FILE_OPTIONS = {**RECORD_OPTIONS, "header": "true", "lineSep": "\n"}
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD_PATTERN = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """All records of the review files at ``location``, malformed ones included."""
+def read_records(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
+    """All records of the review files at ``location``, malformed ones included.
+
+    Turn ``multi_line`` off if no field holds a line break; many tasks can then share a large file.
+    """
     if is_parquet(location):
         return parse_deliveries(spread_scan(read_table(spark, location, schemas.REVIEW_FILES)))
-    return _file_records(spark.read.schema(RECORD_SCHEMA).options(**FILE_OPTIONS).csv(location))
+    reader = spark.read.schema(RECORD_SCHEMA).options(**FILE_OPTIONS)
+    return _file_records(reader.csv(location, multiLine=multi_line))
 
 
 def stream_records(spark: SparkSession, location: str) -> DataFrame:
@@ -43,7 +47,7 @@ def stream_records(spark: SparkSession, location: str) -> DataFrame:
     if is_parquet(location):
         return parse_deliveries(stream_table(spark, location, schemas.REVIEW_FILES))
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**FILE_OPTIONS, **STREAM_OPTIONS)
-    return _file_records(reader.csv(location))
+    return _file_records(reader.csv(location, multiLine=True))
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:

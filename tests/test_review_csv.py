@@ -69,3 +69,13 @@ def test_files_without_records_are_still_listed(spark, deliver):
     files = list_files(spark, location)
     assert files.count() == 3
     assert read_records(spark, location).join(files, "file_id").count() == 1
+
+
+def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    written = [review(f"u{i}", 'a,"b"', "5") for i in range(500)]
+    (tmp_path / "large.csv").write_bytes(csv_text([*written, ("short",), ()], "\r\n").encode())
+    records = read_records(spark, str(tmp_path), multi_line=False)
+    assert records.rdd.getNumPartitions() > 4
+    assert_rows(well_formed(records).drop("file_id"), written)
+    assert malformed(records).count() == 1
