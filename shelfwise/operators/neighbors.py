@@ -20,7 +20,7 @@ from shelfwise.search.peers import PeerIndex, pack_vectors
 MEASURES = {"root_overlap": RootOverlap(), "cosine": SparseCosine()}
 # Up to this many queries, comparing each with every user is cheaper than building an index.
 FEW_QUERIES = 64
-NEARBY_CELLS = 12
+RECALL = 0.96
 
 
 @dataclass(frozen=True)
@@ -106,14 +106,15 @@ def nearest_users(
 
 
 def approximate_cosine_neighbors(
-    vectors: DataFrame, k: int = 10, nearby_cells: int = NEARBY_CELLS
+    vectors: DataFrame, k: int = 10, recall: float = RECALL
 ) -> DataFrame:
     """About the ``k`` nearest other users of everybody, with their true cosine.
 
-    A user is compared only with those in the ``nearby_cells`` nearest groups of like vectors.
+    A user is compared only with the nearest groups of like vectors: as many as it takes to find
+    the share ``recall`` of the true neighbors.
     """
     index = PeerIndex(_packed(vectors, "username"), MEASURES["cosine"], k)
-    return as_neighbors(index.peers(nearby_cells=nearby_cells))
+    return as_neighbors(index.peers(recall=recall))
 
 
 def as_neighbors(peers: DataFrame) -> DataFrame:

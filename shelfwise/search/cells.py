@@ -46,7 +46,8 @@ class Cells:
 
     def __init__(self, items: DataFrame, n_items: int, measure: Measure):
         count = min(math.isqrt(n_items), MAX_CELLS, MAX_CENTRE_NUMBERS // measure.axes)
-        points = measure.item_points(sample(items, "item", n_items, count * SAMPLE_PER_CELL))
+        drawn = sample(items, "item", n_items, count * SAMPLE_PER_CELL)
+        points = measure.item_points(Vectors.of(drawn.toArrow()))
         self.measure = measure
         self.centres = points[:count]
         extents = -np.sort(-_extents(points), axis=0)
@@ -71,7 +72,6 @@ class Cells:
         """Send each query to its ``count`` nearest cells, or to the rim if length matters."""
         if not self.measure.scale_free:
             return queries.withColumn("cell", F.lit(RIM).cast("long"))
-        count = min(count, len(self.centres))
 
         def choose(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             closeness = self._closeness(self.measure.query_points(Vectors.of(batch)))
@@ -80,6 +80,17 @@ class Cells:
 
         return self._with_cells(queries, choose)
 
+    def needed_for(self, recall: float, solved: pa.Table) -> int:
+        """How many nearest cells hold the share ``recall`` of the ``solved`` queries' winners.
+
+        Each row has a query's vector and the ``cells`` of its true best items.
+        """
+        closeness = self._closeness(self.measure.query_points(Vectors.of(solved)))
+        ranks = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1
+        cells = solved["cells"].combine_chunks()
+        found_at = ranks[np.asarray(cells.value_parent_indices()), np.asarray(cells.flatten())]
+        return int(np.quantile(found_at, recall, method="higher")) if len(found_at) else 1
+
     def within_reach(self, queries: DataFrame, boxes: Boxes) -> DataFrame:
         """Send each query to every cell, but the one ``visited``, that may reach its ``floor``."""
 
@@ -142,12 +153,12 @@ class Cells:
         return frame.mapInArrow(route, StructType([*frame.schema, StructField("cell", LongType())]))
 
 
-def sample(frame: DataFrame, key: str, n_rows: int, size: int) -> Vectors:
-    """The vectors of up to ``size`` rows, drawn by a hash of ``key``."""
+def sample(frame: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """Up to ``size`` of a table's ``n_rows``, drawn and ordered by a hash of ``key``."""
     tickets = 2**48
     ticket = bucket_of(tickets, key)
     lucky = frame.where(ticket < tickets * min(1, 2 * size / n_rows))
-    return Vectors.of(lucky.orderBy(ticket).limit(size).drop(key).toArrow())
+    return lucky.orderBy(ticket).limit(size)
 
 
 def _extents(points: np.ndarray) -> np.ndarray:

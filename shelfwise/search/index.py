@@ -10,6 +10,7 @@ from shelfwise.scaling import materialize, task_count, top_per_group
 from shelfwise.search.cells import Boxes, Cells, sample
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
+from shelfwise.search.vectors import Vectors
 
 # The items and the queries that one tile is meant to hold.
 BLOCK_ITEMS = 8192
@@ -17,7 +18,7 @@ SHARD_QUERIES = 2048
 # Grouping the items pays off only with more rows than this on both sides, and more pairs.
 FEW_ROWS = 512
 FEW_PAIRS = 2**29
-TUNING_SAMPLE = 1024
+QUERY_SAMPLE = 400
 
 
 class VectorIndex:
@@ -40,20 +41,29 @@ class VectorIndex:
             return _best(self._score_as_one_cell(queries, n_queries, k, excluded), k)
         return _best(self._group_for(queries, n_queries).contenders(queries, k, excluded), k)
 
-    def search_nearby(self, queries: DataFrame, k: int, n_cells: int) -> DataFrame:
-        """About the ``k`` best items of each query: the best in its ``n_cells`` nearest cells."""
+    def search_nearby(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """The ``k`` best items in each query's nearest cells.
+
+        A sample of the queries is solved exactly, to learn how many cells it takes to find the
+        share ``recall`` of the true best items.
+        """
         if not self._measure.scale_free:
             raise ValueError("Nearby cells hold the best items only for a scale-free measure.")
         queries, n_queries = _prepared(queries)
         if min(n_queries, self._n_items) <= FEW_ROWS:
             return _best(self._score_as_one_cell(queries, n_queries, k, None), k)
         grouped = self._group_for(queries, n_queries)
-        return _best(grouped.score(grouped.cells.promising(queries, n_cells), k, None), k)
+        trial = materialize(sample(queries, "query", n_queries, QUERY_SAMPLE))
+        winners = _best(self._score_as_one_cell(trial, QUERY_SAMPLE, k, None), k)
+        solved = grouped.cells_of(winners).join(trial, "query").toArrow()
+        probes = grouped.cells.promising(queries, grouped.cells.needed_for(recall, solved))
+        return _best(grouped.score(probes, k, None), k)
 
     def _group_for(self, queries: DataFrame, n_queries: int) -> "_GroupedItems":
         """Group the items when the first search needs it, in a way that suits its queries."""
         if self._grouped is None:
-            measure = self._measure.tuned_to(sample(queries, "query", n_queries, TUNING_SAMPLE))
+            typical = sample(queries, "query", n_queries, QUERY_SAMPLE)
+            measure = self._measure.tuned_to(Vectors.of(typical.toArrow()))
             self._grouped = _GroupedItems(self._items, Cells(self._items, self._n_items, measure))
         return self._grouped
 
@@ -70,7 +80,7 @@ class VectorIndex:
 
 
 class _GroupedItems:
-    """Items in their cells. What is broadcast here has one row per cell, and cells are capped."""
+    """Items in their cells. Only a sample, or one row per cell, is ever broadcast here."""
 
     def __init__(self, items: DataFrame, cells: Cells):
         placed = materialize(cells.place(items))
@@ -104,6 +114,11 @@ class _GroupedItems:
         probes = probes.join(shards, "cell").join(self._blocks, "cell")
         return score_tiles(probes, self._items.join(shards, "cell"), self.cells.measure, k, skips)
 
+    def cells_of(self, matches: DataFrame) -> DataFrame:
+        """Per query, the ``cells`` of the items in a sample's ``matches``."""
+        located = self._items.join(F.broadcast(matches), "item")
+        return located.groupBy("query").agg(F.collect_list("cell").alias("cells"))
+
     @cached_property
     def _boxes(self) -> Boxes:
         return self.cells.boxes(self._items)

@@ -38,19 +38,19 @@ class PeerIndex:
         queries: DataFrame | None = None,
         *,
         include_self: bool = False,
-        nearby_cells: int | None = None,
+        recall: float = 1,
     ) -> DataFrame:
         """The best peers of ``queries``, or of all members: ``key, rank, peer, score, grade``.
 
-        The result is exact unless ``nearby_cells`` confines the search to that many cells.
+        The result is exact unless a ``recall`` below 1 lets the search miss some best peers.
         """
         queries = self._members if queries is None else self._with_shapes(queries)
         shapes = queries.drop("key").distinct().withColumnRenamed("shape", "query")
         wanted = self._k if include_self else self._k + 1
-        if nearby_cells is None:
+        if recall == 1:
             matches = self._index.search(shapes, wanted)
         else:
-            matches = self._index.search_nearby(shapes, wanted, nearby_cells)
+            matches = self._index.search_nearby(shapes, wanted, recall)
 
         match = F.struct("rank", F.col("item").alias("peer"), "score", "grade")
         lists = matches.groupBy(F.col("query").alias("shape")).agg(
