@@ -1,6 +1,6 @@
 """Grouping items into cells of similar vectors, and choosing the cells that a query visits.
 
-There are about as many cells as items in a cell, up to a limit that keeps the cells' centres
+There are about as many cells as items in a cell, up to a limit that keeps the cells' centers
 and bounding boxes small enough to send to every task.
 """
 
@@ -22,7 +22,7 @@ from shelfwise.search.vectors import Vectors
 # The cell of the outermost items, which hold most winners unless the measure is scale free.
 RIM = -1
 MAX_CELLS = 2**14
-MAX_CENTRE_NUMBERS = 2**20
+MAX_CENTER_NUMBERS = 2**20
 SAMPLE_PER_CELL = 16
 LLOYD_STEPS = 5
 # The rim begins beyond this many sampled points by length, or along either end of any axis.
@@ -42,19 +42,19 @@ class Boxes:
 
 
 class Cells:
-    """Cell centres learned from a bounded sample. The sample affects speed, not exact results."""
+    """Cell centers learned from a bounded sample. The sample affects speed, not exact results."""
 
     def __init__(self, items: DataFrame, n_items: int, measure: Measure):
-        count = min(math.isqrt(n_items), MAX_CELLS, MAX_CENTRE_NUMBERS // measure.axes)
+        count = min(math.isqrt(n_items), MAX_CELLS, MAX_CENTER_NUMBERS // measure.axes)
         drawn = sample(items, "item", n_items, count * SAMPLE_PER_CELL)
         points = measure.item_points(Vectors.of(drawn.toArrow()))
         self.measure = measure
-        self.centres = points[:count]
+        self.centers = points[:count]
         extents = -np.sort(-_extents(points), axis=0)
         self.rim_limits = extents[min(RIM_BY_AXIS, len(points)) - 1].copy()
         self.rim_limits[0] = extents[min(RIM_BY_LENGTH, len(points) // 4), 0]
         for _ in range(LLOYD_STEPS):
-            self._move_centres(points)
+            self._move_centers(points)
 
     def place(self, items: DataFrame) -> DataFrame:
         """Add each item's ``cell``."""
@@ -126,19 +126,19 @@ class Cells:
         return Boxes(cells[:, 0], low, high)
 
     def _closeness(self, points: np.ndarray) -> np.ndarray:
-        """Orders the centres, for each point, as the negated distance does."""
-        return points @ self.centres.T - np.einsum("ij,ij->i", self.centres, self.centres) / 2
+        """Orders the centers, for each point, as the negated distance does."""
+        return points @ self.centers.T - np.einsum("ij,ij->i", self.centers, self.centers) / 2
 
-    def _move_centres(self, points: np.ndarray) -> None:
+    def _move_centers(self, points: np.ndarray) -> None:
         parts = np.array_split(points, math.ceil(len(points) / self._rows_at_once()))
         nearest = np.concatenate([self._closeness(part).argmax(axis=1) for part in parts])
-        sums = np.zeros_like(self.centres)
+        sums = np.zeros_like(self.centers)
         np.add.at(sums, nearest, points)
         used, sizes = np.unique(nearest, return_counts=True)
-        self.centres = sums[used] / sizes[:, None]
+        self.centers = sums[used] / sizes[:, None]
 
     def _rows_at_once(self) -> int:
-        return SCORES_AT_ONCE // max(self.centres.shape)
+        return SCORES_AT_ONCE // max(self.centers.shape)
 
     def _with_cells(self, frame: DataFrame, choose: Choice) -> DataFrame:
         """Repeat each row once for every ``cell`` that ``choose`` pairs it with."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.scaling import materialize, task_count, top_per_group
-from shelfwise.search.cells import Boxes, Cells, sample
+from shelfwise.search.cells import RIM, Boxes, Cells, sample
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
 from shelfwise.search.vectors import Vectors
@@ -45,7 +45,8 @@ class VectorIndex:
         """The ``k`` best items in each query's nearest cells.
 
         A sample of the queries is solved exactly, to learn how many cells it takes to find the
-        share ``recall`` of the true best items.
+        share ``recall`` of the true best items. A query that finds fewer than ``k`` items there
+        is searched exactly, so no list is cut short.
         """
         if not self._measure.scale_free:
             raise ValueError("Nearby cells hold the best items only for a scale-free measure.")
@@ -57,7 +58,12 @@ class VectorIndex:
         winners = _best(self._score_as_one_cell(trial, QUERY_SAMPLE, k, None), k)
         solved = grouped.cells_of(winners).join(trial, "query").toArrow()
         probes = grouped.cells.promising(queries, grouped.cells.needed_for(recall, solved))
-        return _best(grouped.score(probes, k, None), k)
+        found = materialize(_best(grouped.score(probes, k, None), k))
+
+        short = materialize(queries.join(found.where(F.col("rank") == k), "query", "left_anti"))
+        if short.isEmpty():
+            return found
+        return found.join(short, "query", "left_anti").unionByName(self.search(short, k))
 
     def _group_for(self, queries: DataFrame, n_queries: int) -> "_GroupedItems":
         """Group the items when the first search needs it, in a way that suits its queries."""
@@ -83,10 +89,10 @@ class _GroupedItems:
     """Items in their cells. Only a sample, or one row per cell, is ever broadcast here."""
 
     def __init__(self, items: DataFrame, cells: Cells):
-        placed = materialize(cells.place(items))
         self.cells = cells
-        self._blocks = F.broadcast(materialize(_parts_per_cell(placed, BLOCK_ITEMS, "blocks")))
-        self._items = in_blocks(placed.join(self._blocks, "cell"))
+        self._placed = materialize(cells.place(items))
+        self._blocks = _parts_per_cell(self._placed, BLOCK_ITEMS, "blocks")
+        self._items = in_blocks(self._placed.join(self._blocks, "cell"))
 
     def contenders(self, queries: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
         """Matches that include every query's best ``k``.
@@ -96,8 +102,11 @@ class _GroupedItems:
         """
         skips = None if excluded is None else materialize(skip_lists(excluded, self._items))
         first_probes = materialize(self.cells.promising(queries))
-        first = materialize(self.score(first_probes, k, skips))
-        last_places = first.where(F.col("place") == k)
+        if self._rim_index is None:
+            first = materialize(self.score(first_probes, k, skips))
+        else:
+            first = materialize(self._rim_index.search(queries, k, excluded))
+        last_places = first.where(F.col("rank") == k)
         floors = last_places.groupBy("query").agg(F.max("grade").alias("floor"))
         waiting = (
             first_probes.withColumnRenamed("cell", "visited")
@@ -110,7 +119,7 @@ class _GroupedItems:
 
     def score(self, probes: DataFrame, k: int, skips: DataFrame | None) -> DataFrame:
         """Each probe's best ``k`` in every block of its ``cell``."""
-        shards = F.broadcast(materialize(_parts_per_cell(probes, SHARD_QUERIES, "shards")))
+        shards = _parts_per_cell(probes, SHARD_QUERIES, "shards")
         probes = probes.join(shards, "cell").join(self._blocks, "cell")
         return score_tiles(probes, self._items.join(shards, "cell"), self.cells.measure, k, skips)
 
@@ -123,6 +132,15 @@ class _GroupedItems:
     def _boxes(self) -> Boxes:
         return self.cells.boxes(self._items)
 
+    @cached_property
+    def _rim_index(self) -> VectorIndex | None:
+        """Every query visits the rim, so a rim of many blocks gets cells and a rim of its own."""
+        on_rim = F.col("cell") == RIM
+        n_rim, n_others = self._placed.agg(F.count_if(on_rim), F.count_if(~on_rim)).first()
+        if not 2 * BLOCK_ITEMS < n_rim < n_others:
+            return None
+        return VectorIndex(self._placed.where(on_rim).drop("cell"), self.cells.measure)
+
 
 def _prepared(queries: DataFrame) -> tuple[DataFrame, int]:
     queries = materialize(queries)
@@ -130,7 +148,8 @@ def _prepared(queries: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _parts_per_cell(rows: DataFrame, part_size: int, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias(name))
+    parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias(name))
+    return F.broadcast(materialize(parts))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -40,7 +40,7 @@ def score_tiles(
 
     Both sides carry their ``cell`` and its number of ``shards``; probes also its number of
     ``blocks``. A probe ignores scores below its ``floor``, and the items in its ``skips``.
-    Returns ``query``, ``item``, ``score``, the rounded score ``grade``, and the ``place``.
+    Returns ``query``, ``item``, ``score``, the rounded score ``grade``, and ``rank`` in the tile.
     """
     probes = probes.withColumn("shard", bucket_of(F.col("shards"), "query"))
     probes = probes.withColumn("block", _each_of("blocks"))
@@ -49,7 +49,7 @@ def score_tiles(
     items = items.withColumn("shard", _each_of("shards"))
 
     query_type = probes.schema["query"].dataType.simpleString()
-    schema = f"query {query_type}, item string, score double, grade double, place long"
+    schema = f"query {query_type}, item string, score double, grade double, rank long"
     tiles = _by_tile(probes).cogroup(_by_tile(items))
     return tiles.applyInArrow(lambda left, right: _best_in_tile(measure, k, left, right), schema)
 
@@ -91,7 +91,7 @@ def _best_in_tile(measure: Measure, k: int, probes: pa.Table, items: pa.Table) -
             "item": items["item"].take(columns),
             "score": scores,
             "grade": scores.round(measure.digits),
-            "place": places,
+            "rank": places,
         }
     )
 

@@ -46,7 +46,8 @@ def random_vectors(size):
         liked = rng.choices(categories, [1 / (i + 1) for i in range(24)], k=rng.randint(1, 6))
         varied = {category: math.ceil(rng.paretovariate(1.5) - 0.8) for category in liked}
         vectors[f"u{number}"] = varied if number % 3 else {"": 1}
-    return vectors | {"\U0001f600": {"rare": 2}, "\uff5e": {"rare": 2}, "": {"rare": 1}, "x": {"x": 1}}
+    twins = dict.fromkeys(["\U0001f600", "\uff5e"], {"rare": 2})
+    return vectors | twins | {"": {"rare": 1}, "x": {"x": 1}}
 
 
 def entries(vectors):

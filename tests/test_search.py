@@ -53,6 +53,25 @@ def test_dot_products_with_exclusions(table, dense_table):
     assert_rows(found.drop("grade"), best_of(scores, 5, excluded))
 
 
+@pytest.mark.usefixtures("small_tiles")
+def test_a_large_rim_is_searched_through_an_index_of_its_own(table, dense_table, monkeypatch):
+    indexed, make_cells = [], index.Cells
+
+    def recording(items, n_items, measure):
+        indexed.append(n_items)
+        return make_cells(items, n_items, measure)
+
+    monkeypatch.setattr(index, "Cells", recording)
+    queries, items = np.split(np.random.default_rng(6).normal(size=(1560, 4)), [60])
+    scores = queries @ items.T
+    excluded = set(enumerate(scores.argmax(axis=1).tolist()))
+    pairs = table([map(str, pair) for pair in excluded], "query string, item string")
+    search = VectorIndex(dense_table(items, "item"), DotProduct(4))
+    found = search.search(dense_table(queries, "query"), 5, pairs)
+    assert_rows(found.drop("grade"), best_of(scores, 5, excluded))
+    assert indexed[0] == 1500 and indexed[1] < 500
+
+
 @pytest.mark.usefixtures("small_tiles")
 def test_cosine_peers_leave_out_only_the_vector_itself(dense_table):
     matrix = factors(np.random.default_rng(2), 450)

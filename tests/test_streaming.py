@@ -1,7 +1,5 @@
 """Streams reach the one-batch result through many batches, crashes and replays."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
