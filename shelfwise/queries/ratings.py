@@ -20,6 +20,18 @@ SELECT username, asins, {sql.string_hash_of("username")} AS user_id,
 FROM ratings"""
 
 
+def listing_ratings_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings with the listing record in the user's place, for exports without names."""
+    by_listing = ratings.extract_ratings(Shop(spark, data_dir).reviews, user_column="id")
+    return keys.with_hashed_ids(by_listing).withColumnRenamed("username", "id")
+
+
+LISTING_RATINGS_EXTRACT_SQL = f"""
+SELECT id, asins, TRY_CAST(reviews_rating AS DOUBLE) AS rating,
+       {sql.string_hash_of("id")} AS user_id, {sql.string_hash_of("asins")} AS product_id
+FROM reviews WHERE id IS NOT NULL AND asins IS NOT NULL AND {sql.IS_RATING}"""
+
+
 def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that give no rating or no product row, with every reason; quarantines them."""
     rejected = Shop(spark, data_dir).run(audits.quarantine_reviews, "reviews")
