@@ -1,5 +1,7 @@
 """Streams reach the one-batch result through many batches, crashes and replays."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,14 +64,15 @@ def test_nothing_is_lost_or_doubled(interrupted_results, odd_shop, name):
     assert_matches_sql(interrupted_results[name].result(), STATEMENTS[name], odd_shop)
 
 
-def test_a_running_stream_picks_up_csv_files_from_a_folder(spark, tmp_path):
+def test_a_running_stream_picks_up_csv_files_however_old(spark, tmp_path):
     inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "output"))
     inbox.mkdir()
     stream = follow_review_files(spark, str(inbox), store.location, interval="100 milliseconds")
     try:
-        for name, stars in [("first", "5"), ("second", "2")]:
+        for name, stars, modified in [("new", "5", 1_700_000_000), ("old", "2", 1_600_000_000)]:
             records = [review("ann", "P", stars), review("bob", "P", stars), ("short",)]
             (tmp_path / name).write_text(csv_text(records))
+            os.utime(tmp_path / name, (modified, modified))
             (tmp_path / name).rename(inbox / f"{name}.csv")
             stream.processAllAvailable()
     finally:
