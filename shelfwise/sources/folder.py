@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._make_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -19,7 +20,11 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined inside the JVM, because a call per entry is slow for a stream's many commits.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read(self, name: str) -> str:
         """The text of one file."""

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from shelfwise.session import run_together
 from shelfwise.sources.folder import Folder
 
-# An upserted table is rewritten whole once reading it would have to merge this many folders.
-MAX_UPSERT_FOLDERS = 16
+# A table that is written bit by bit has this many folders rewritten as one, so reads stay cheap.
+FOLDERS_PER_MERGE = 16
 
 
 class Snapshot:
@@ -76,12 +76,24 @@ class Draft(Snapshot):
         run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(name, rows, keys=(), earlier=self._folders(name))
+        """Add ``rows`` to the table.
+
+        Folders merge as a counter's digits carry, so their number grows only logarithmically.
+        """
+        n_appends = self.tables.get(name, {}).get("n_appends", 0) + 1
+        added = self._write(name, rows, keys=(), earlier=self._folders(name))
+        carry = n_appends
+        while carry % FOLDERS_PER_MERGE == 0:
+            folders = self._folders(name)
+            newest = self._scan(name, folders[-FOLDERS_PER_MERGE:])
+            self._write(name, newest, keys=(), earlier=folders[:-FOLDERS_PER_MERGE])
+            carry //= FOLDERS_PER_MERGE
+        self.tables[name]["n_appends"] = n_appends
+        return added
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows``, one per key, in place of the stored rows with the same ``keys``."""
-        if len(self._folders(name)) >= MAX_UPSERT_FOLDERS:
+        if len(self._folders(name)) >= FOLDERS_PER_MERGE:
             self._write(name, self.read(name), keys, earlier=[])
         return self._write(name, rows, keys, earlier=self._folders(name))
 

@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import scaling
-from shelfwise.operators.ratings import normalize_ratings
-from shelfwise.scaling import fits_broadcast, top_per_group, with_position
+from shelfwise.operators.ratings import normalize_ratings, user_means
+from shelfwise.scaling import fits_broadcast, lookup, top_per_group, with_position
 from shelfwise.session import shared_folder
 from tests.comparing import assert_rows
 from tests.running import QUERIES, final_plan
 
 
-def test_a_user_with_a_third_of_all_ratings_is_split_over_tasks(spark, configure, monkeypatch):
+def join_to_fresh_aggregate(ratings):
+    return lookup(ratings, user_means(ratings), "username")
+
+
+@pytest.mark.parametrize("join", [normalize_ratings, join_to_fresh_aggregate])
+def test_a_user_with_a_third_of_all_rows_is_split_over_tasks(spark, configure, monkeypatch, join):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
     configure(
         {
@@ -31,7 +36,7 @@ def test_a_user_with_a_third_of_all_ratings_is_split_over_tasks(spark, configure
         F.md5(F.col("id").cast("string")).alias("asins"),
         (F.col("id") % 5 + 1.0).alias("rating"),
     )
-    tasks = normalize_ratings(ratings).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    tasks = join(ratings).withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert len(tasks) == 60_000
     assert tasks.value_counts().max() < 4_000
 

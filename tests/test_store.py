@@ -57,8 +57,18 @@ def test_appends_accumulate(spark, store):
     assert_rows(store.read("numbers"), [(0,), (0,)])
 
 
+def test_many_appends_are_merged_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    store.publish("numbers", spark.range(1))
+    for number in range(1, 7):
+        with store.commit() as draft:
+            assert_rows(draft.append("numbers", spark.range(number, number + 1)), [(number,)])
+        assert len(draft.tables["numbers"]["folders"]) == 1 + number.bit_count()
+    assert_rows(store.read("numbers"), [(number,) for number in range(7)])
+
+
 def test_upserts_keep_the_newest_row_across_compactions(table, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     expected = {}
     for version in range(6):
         rows = {"always": version, f"key{version % 4}": version}
