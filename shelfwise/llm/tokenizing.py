@@ -38,7 +38,7 @@ class Encoder:
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_plainly:
-            is_cut[:-1] = _sure_splits(data)
+            is_cut[:-1] = _sure_splits(data, bounds)
             for token in self._added:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
                     is_cut[bounds[row] : bounds[row + 1]] = False
@@ -76,13 +76,15 @@ def _splits_plainly(tokenizer: Tokenizer) -> bool:
     return plain.items() <= json.loads(tokenizer.pre_tokenizer.__getstate__()).items()
 
 
-def _sure_splits(data: np.ndarray) -> np.ndarray:
+def _sure_splits(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark the bytes before which the byte-level pattern splits, whatever surrounds them.
 
     It does so before the last white space ahead of a visible character, after it too unless it is
     a space, and between an ASCII letter and any other ASCII character that is no letter.
     """
     visible = data > 0x20
+    # The end of one text must not see the start of the next.
+    visible[bounds[bounds < len(data)]] = False
     for lead in WIDE_SPACE_LEADS:
         visible &= data != lead
     letter = (data | 0x20) - ord("a") < 26
