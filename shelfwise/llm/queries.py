@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.boosting import BoostedTrees
 from shelfwise.llm.decontamination import benchmark_matches
+from shelfwise.llm.impact_search import build_impact_index, fixed_point, search_impact_index
+from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.quality import score_documents, train_quality_model
 from shelfwise.llm.simhash import near_duplicate_groups
 from shelfwise.llm.token_files import ids_crc32, read_token_files, write_token_files
+from shelfwise.llm.url_filter import judge_urls, url_rules
 from shelfwise.scaling import spread_scan
 from shelfwise.session import scratch_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +45,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest fixed-point inner product."""
+    vectors = fixed_point(corpus_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return search_impact_index(build_impact_index(vectors), queries)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block every page, and by which rule."""
+    return judge_urls(corpus_table(spark, data_dir, "pages"), url_rules(spark, URL_RULES))
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u
+LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the token files written for the corpus."""
     return export_tokens(corpus_table(spark, data_dir, "documents"))
