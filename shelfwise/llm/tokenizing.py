@@ -2,6 +2,7 @@
 
 import json
 from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 from shelfwise.llm.batches import as_lists, raw_bytes
 
 REMEMBERED_PIECES = 400_000
-PIECES_PER_CALL = 2048
+# Latin, Greek or Cyrillic letters after at most one space, which the pattern never splits.
+PLAIN_WORD = r"^ ?[^\P{L}\x{0530}-\x{10FFFF}]+$"
 # The first bytes of UTF-8 sequences that may be white space.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -31,6 +33,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._splits_plainly = _splits_plainly(self._tokenizer)
+        self._alphabet = _byte_alphabet()
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.LargeStringArray, end_id: int) -> pa.ListArray:
@@ -57,12 +60,17 @@ class Encoder:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, pieces))
         unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), PIECES_PER_CALL):
-            numbers = unknown[first : first + PIECES_PER_CALL]
-            texts = [pieces[number].decode() for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, encoding in zip(numbers, encodings, strict=True):
-                packed[number] = array("i", encoding.ids).tobytes()
+        texts = distinct.take(pa.array(unknown, pa.int64())).cast(pa.large_string())
+        plain = np.asarray(pc.match_substring_regex(texts, PLAIN_WORD)) & self._splits_plainly
+        # A plain word goes straight to the tokenizer's model, which takes a third of the time.
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        for number, is_plain in zip(unknown, plain.tolist(), strict=True):
+            piece = pieces[number]
+            if is_plain:
+                ids = [token.id for token in merge(charmap_decode(piece, None, self._alphabet)[0])]
+            else:
+                ids = encode([piece.decode()], add_special_tokens=False)[0].ids
+            packed[number] = array("i", ids).tobytes()
         if len(self._known) < REMEMBERED_PIECES:
             self._known.update((pieces[n], packed[n]) for n in unknown if len(pieces[n]) <= 32)
         return pa.array(packed, pa.large_binary())
@@ -76,6 +84,13 @@ def _splits_plainly(tokenizer: Tokenizer) -> bool:
     return plain.items() <= json.loads(tokenizer.pre_tokenizer.__getstate__()).items()
 
 
+def _byte_alphabet() -> str:
+    """How a byte-level model spells each byte: as itself if printable, else from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    stand_ins = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(stand_ins)) for byte in range(0x100))
+
+
 def _sure_splits(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark the bytes before which the byte-level pattern splits, whatever surrounds them.
 
