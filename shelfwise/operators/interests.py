@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import weighted_mean
+from shelfwise.functions.hashing import bucket_of
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.ratings import liked_ratings
-from shelfwise.scaling import broadcast_if_small, lookup, materialize, sorted_lists
+from shelfwise.scaling import lookup, materialize, materialize_lookup, sorted_lists
 from shelfwise.session import run_together
 
 TALLY_KEYS = ("username", "rating", "category")
@@ -46,12 +47,28 @@ def category_mentions(liked: DataFrame, catalog: DataFrame) -> DataFrame:
 def interest_lists(liked: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per user with the sorted ``category_lists`` of all they liked.
 
-    A row grows with its user's history, so no job builds on this report.
+    A row grows with its user's history; :func:`interest_list_pages` has no such limit.
     """
     listed = liked_categories(liked, catalog)
     return sorted_lists(listed, "username", F.col("categories"), "category_lists")
 
 
+def interest_list_pages(liked: DataFrame, catalog: DataFrame, page_size: int = 1000) -> DataFrame:
+    """Every user's ``category_lists`` in rows of about ``page_size`` entries, however many there are.
+
+    An entry is a distinct list of ``categories`` with its ``n_copies``.
+    """
+    listed = liked_categories(liked, catalog)
+    entries = materialize(listed.groupBy("username", "categories").agg(F.count("*").alias("n_copies")))
+    users = entries.groupBy("username").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
+    page = F.sort_array(F.collect_list(F.struct("categories", "n_copies")))
+    return (
+        lookup(entries, users, "username")
+        .groupBy("username", bucket_of(F.col("n_pages"), "categories").alias("page"))
+        .agg(page.alias("category_lists"))
+    )
+
+
 def interest_vectors(liked: DataFrame, catalog: DataFrame) -> DataFrame:
     """How often, ``n``, each category occurs among the products that a user liked."""
     mentions = category_mentions(liked, catalog)
@@ -64,12 +81,6 @@ def vectors_of(users: DataFrame, ratings: DataFrame, catalog: DataFrame) -> Data
     return interest_vectors(liked_ratings(materialize(theirs)), catalog)
 
 
-def interest_maps(vectors: DataFrame) -> DataFrame:
-    """Each user's vector as one map, ``interests``, from category to count."""
-    entries = F.sort_array(F.collect_list(F.struct("category", "n")))
-    return vectors.groupBy("username").agg(F.map_from_entries(entries).alias("interests"))
-
-
 def query_vectors(vectors: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """The vectors of ``users``, or of everybody, with the user as ``query_user``."""
     if users is not None:
@@ -116,7 +127,7 @@ def interest_profiles(tallies: DataFrame) -> DataFrame:
 
 
 def _liked_counts(tallies: DataFrame) -> DataFrame:
-    means = materialize(
+    means = materialize_lookup(
         tallies.where(F.col("category").isNull())
         .groupBy("username")
         .agg(
@@ -125,7 +136,7 @@ def _liked_counts(tallies: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(tallies, broadcast_if_small(means), "username")
+        lookup(tallies, means, "username")
         .where(F.col("rating") >= F.col("mean_rating"))
         .groupBy("username", "n_ratings", "mean_rating", "category")
         .agg(F.sum("n").alias("n"))

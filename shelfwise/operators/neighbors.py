@@ -8,12 +8,18 @@ of interests. Users who share no category are never neighbors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import grade
 from shelfwise.functions.hashing import bucket_of
-from shelfwise.scaling import fits_broadcast, materialize, task_count, top_per_group
+from shelfwise.scaling import (
+    is_broadcast_size,
+    materialize_measured,
+    task_count,
+    top_per_group,
+    total_bytes,
+)
 from shelfwise.search.measures import RootOverlap, SparseCosine
 from shelfwise.search.peers import PeerIndex, pack_vectors
 
@@ -61,43 +67,17 @@ def user_similarity(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 
     The result has up to one row per query and user, so it is meant for a batch of queries.
     """
-    tasks = task_count(vectors.sparkSession)
-    squares = F.col("n").cast("double") * F.col("n")
-    of_query, of_user = Window.partitionBy("query_user"), Window.partitionBy("username")
-    queries = materialize(
-        queries.select(
-            "query_user",
-            "category",
-            F.col("n").cast("double").alias("wish"),
-            F.sum(squares).over(of_query).alias("query_squares"),
-        )
-    )
-    users = vectors.repartition(tasks, "username").withColumns(
-        {"squares": F.sum(squares).over(of_user), "roots": F.sum(F.sqrt("n")).over(of_user)}
-    )
-    if fits_broadcast(queries):
-        shared = users.join(F.broadcast(queries), "category")
-    else:
-        # There are few categories, so each is salted over all tasks.
-        salts = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
-        salted = users.withColumn("salt", bucket_of(tasks, "username"))
-        shared = salted.join(queries.withColumn("salt", salts), ["category", "salt"])
-    overlap = F.sum(F.col("wish") * F.col("n"))
-    return shared.groupBy("query_user", "username").agg(
-        F.count("*").alias("n_shared"),
-        (overlap / F.sqrt(F.sum(F.sqrt("wish")) * F.max("roots"))).alias("root_overlap"),
-        (overlap / F.sqrt(F.max("query_squares") * F.max("squares"))).alias("cosine"),
-    )
+    return _similarities(*_prepared_queries(queries), vectors)
 
 
 def nearest_users(
     queries: DataFrame, vectors: DataFrame, settings: NeighborSettings = DEFAULT_NEIGHBORS
 ) -> DataFrame:
     """Each query's most similar users, ranked by similarity to 9 decimals and then by name."""
-    queries = materialize(queries)
-    if queries.select("query_user").distinct().count() > FEW_QUERIES:
+    queries, size = _prepared_queries(queries)
+    if size.n_queries > FEW_QUERIES:
         return NeighborIndex(vectors, settings).nearest(queries)
-    pairs = user_similarity(queries, vectors).withColumnRenamed(settings.measure, "similarity")
+    pairs = _similarities(queries, size, vectors).withColumnRenamed(settings.measure, "similarity")
     if not settings.include_self:
         pairs = pairs.where(F.col("query_user") != F.col("username"))
     order = [grade(F.col("similarity"), MEASURES[settings.measure].digits).desc(), "username"]
@@ -124,5 +104,38 @@ def as_neighbors(peers: DataFrame) -> DataFrame:
     )
 
 
+def _prepared_queries(queries: DataFrame) -> tuple[DataFrame, Row]:
+    """The queries with their squared lengths, and their ``n_queries`` and ``n_bytes``."""
+    of_query = Window.partitionBy("query_user")
+    queries = queries.select(
+        *("query_user", "category", "n"),
+        F.sum(F.pow("n", 2)).over(of_query).alias("query_squares"),
+        (F.col("category") == F.min("category").over(of_query)).alias("leads"),
+    )
+    size = F.struct(F.count_if("leads").alias("n_queries"), total_bytes(queries).alias("n_bytes"))
+    return materialize_measured(queries, size)
+
+
+def _similarities(queries: DataFrame, size: Row, vectors: DataFrame) -> DataFrame:
+    tasks, of_user = task_count(vectors.sparkSession), Window.partitionBy("username")
+    queries = queries.withColumn("wish", F.col("n").cast("double")).drop("n")
+    users = vectors.repartition(tasks, "username").withColumns(
+        {"squares": F.sum(F.pow("n", 2)).over(of_user), "roots": F.sum(F.sqrt("n")).over(of_user)}
+    )
+    if is_broadcast_size(size.n_bytes or 0):
+        shared = users.join(F.broadcast(queries), "category")
+    else:
+        # There are few categories, so each is salted over all tasks.
+        salts = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+        salted = users.withColumn("salt", bucket_of(tasks, "username"))
+        shared = salted.join(queries.withColumn("salt", salts), ["category", "salt"])
+    overlap = F.sum(F.col("wish") * F.col("n"))
+    return shared.groupBy("query_user", "username").agg(
+        F.count("*").alias("n_shared"),
+        (overlap / F.sqrt(F.sum(F.sqrt("wish")) * F.max("roots"))).alias("root_overlap"),
+        (overlap / F.sqrt(F.max("query_squares") * F.max("squares"))).alias("cosine"),
+    )
+
+
 def _packed(vectors: DataFrame, user_column: str) -> DataFrame:
     return pack_vectors(vectors, user_column, F.xxhash64("category"), F.col("n"))

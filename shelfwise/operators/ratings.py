@@ -1,6 +1,7 @@
 """From raw reviews to ratings, and from ratings to each user's own scale."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,32 @@ from shelfwise.functions.validation import (
     listing_faults,
     rating_faults,
 )
-from shelfwise.scaling import broadcast_if_small, lookup, materialize, sorted_lists
+from shelfwise.scaling import lookup, materialize_lookup, sorted_lists
 
 TRAIN_SHARE = 0.8
 
 
+@dataclass(frozen=True)
+class SplitRules:
+    """How ratings become a factor model's training and held-out sets.
+
+    If ``distinct``, ratings equal in user, product and value count once, on both sides.
+    """
+
+    train_share: float = TRAIN_SHARE
+    split_seed: int = DEFAULT_SEED
+    distinct: bool = False
+
+    def apply(self, ratings: DataFrame) -> DataFrame:
+        """Normalize by the means of all ratings, then split."""
+        split = split_ratings(normalize_ratings(ratings), self.train_share, self.split_seed)
+        split = split.select("username", "asins", "rating", "normalized", "split")
+        return split.distinct() if self.distinct else split
+
+
+DEFAULT_SPLIT = SplitRules()
+
+
 def extract_ratings(
     reviews: DataFrame,
     *,
@@ -72,8 +94,7 @@ def user_means(ratings: DataFrame) -> DataFrame:
 
 def with_user_mean(ratings: DataFrame) -> DataFrame:
     """Add the user's ``mean_rating`` to every rating. Computes the means at once."""
-    means = materialize(user_means(ratings).drop("n_ratings"))
-    return lookup(ratings, broadcast_if_small(means), "username")
+    return lookup(ratings, materialize_lookup(user_means(ratings).drop("n_ratings")), "username")
 
 
 def normalize_ratings(ratings: DataFrame) -> DataFrame:

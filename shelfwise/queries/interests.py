@@ -38,6 +38,12 @@ SELECT username, list(categories ORDER BY categories) AS category_lists
 FROM liked JOIN catalog USING (asins) GROUP BY ALL"""
 
 
+def user_interest_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category lists of everything that a user liked, in rows of bounded size."""
+    shop = Shop(spark, data_dir)
+    return interests.interest_list_pages(shop.liked, shop.catalog)
+
+
 def user_interest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category occurs among the products that each user liked."""
     return Shop(spark, data_dir).vectors

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shelfwise.functions.hashing import bucket_of
 from shelfwise.session import scratch_location, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
@@ -19,6 +20,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, total: Column) -> tuple[DataFrame, int | float]:
+    """:func:`materialize`, and a count or sum over all rows that is taken on the way."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
+def materialize_lookup(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` and :func:`broadcast_if_small` in a single pass."""
+    stored, size = materialize_measured(frame, total_bytes(frame))
+    return F.broadcast(stored) if is_broadcast_size(size) else stored
+
+
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that Spark learns the table's true size.
 
@@ -58,13 +72,23 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether a materialized table is small enough to broadcast."""
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate to about the memory that the rows of ``frame`` take."""
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return F.sum(row_bytes)
+
+
+def is_broadcast_size(n_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return n_bytes <= BROADCAST_BYTES
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure whether a materialized table is small enough to broadcast."""
+    return is_broadcast_size(frame.agg(total_bytes(frame)).first()[0] or 0)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -113,15 +137,17 @@ def with_position(frame: DataFrame, order: Ordering, within: Sequence[str] = ())
 def sorted_lists(frame: DataFrame, group: str, entry: Column, name: str) -> DataFrame:
     """One row per group with the sorted list of all its entries, for reports that ask for one.
 
-    Equal entries are counted first and repeated only in the finished row, so a group's task
-    gathers each distinct entry once.
+    Equal entries are counted, and many tasks gather and sort runs of a group's distinct entries.
+    The group's own task only merges the sorted runs and spells the repeats out.
     """
-    runs = F.sort_array(F.collect_list(F.struct("entry", "copies")))
-    expanded = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.entry, run.copies)))
+    run = bucket_of(task_count(frame.sparkSession), "entry")
+    merged = F.sort_array(F.flatten(F.collect_list("run")))
+    expanded = F.flatten(F.transform(merged, lambda one: F.array_repeat(one.entry, one.copies)))
     return (
         frame.groupBy(group, entry.alias("entry"))
         .agg(F.count("*").cast("int").alias("copies"))
-        .repartition(task_count(frame.sparkSession), group)
+        .groupBy(group, run)
+        .agg(F.sort_array(F.collect_list(F.struct("entry", "copies"))).alias("run"))
         .groupBy(group)
         .agg(expanded.alias(name))
     )
