@@ -9,22 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import weighted_mean
+from shelfwise.functions.hashing import bucket_of
 from shelfwise.operators.catalog import in_catalog, with_names
-from shelfwise.operators.interests import Interests
+from shelfwise.operators.interests import Interests, query_vectors
 from shelfwise.operators.neighbors import OTHER_USERS, NeighborIndex, NeighborSettings
 from shelfwise.operators.shortlists import best_by, settle_on_shortlists
-from shelfwise.scaling import lookup, materialize, task_count
+from shelfwise.scaling import (
+    is_broadcast_size,
+    lookup,
+    materialize,
+    materialize_measured,
+    task_count,
+    total_bytes,
+)
 
 # Lengths of the successive shortlists, as multiples of the number of products wanted.
 SHORTLIST_FACTORS = (3, 30)
 # Below this many pairs of a query and a neighbor's vote, shortlists save less than they cost.
 FEW_BALLOTS = 2_000_000
+# A neighbor's votes are copied so often that each copy joins to about this many rows.
+BALLOTS_PER_SALT = 500_000
 
 
 def neighbor_scores(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     """``n_votes`` and ``score`` of every product that any neighbor of a ``query_user`` liked."""
     neighbors = _weights(neighbors)
-    return _score_in_full(neighbors, _votes(neighbors, liked)).drop("n_neighbors")
+    votes = _votes(neighbors, liked)
+    votes, n_bytes = materialize_measured(votes, total_bytes(votes))
+    return _scores(ballots(neighbors, votes, n_bytes)).drop("n_neighbors")
 
 
 def recommend_from_neighbors(
@@ -44,7 +56,8 @@ def recommend_from_neighbors(
     winners, and only the others are scored in full.
     """
     waiting = _weights(neighbors)
-    votes = materialize(in_catalog(_votes(waiting, liked), catalog))
+    votes = in_catalog(_votes(waiting, liked), catalog)
+    votes, n_bytes = materialize_measured(votes, total_bytes(votes))
     if seen is not None:
         seen = seen.select(F.col("username").alias("query_user"), "asins")
     picks = []
@@ -54,7 +67,7 @@ def recommend_from_neighbors(
         settled, waiting = settle_on_shortlists(waiting, votes, seen, n, factor * n)
         picks.append(settled)
 
-    scores = _score_in_full(waiting, votes).drop("n_votes")
+    scores = _scores(ballots(waiting, votes, n_bytes)).drop("n_votes")
     if seen is not None:
         theirs = lookup(seen, waiting.select("query_user").distinct(), "query_user", "left_semi")
         scores = scores.join(theirs.distinct(), ["query_user", "asins"], "left_anti")
@@ -64,10 +77,14 @@ def recommend_from_neighbors(
 
 
 def recommend_unseen_to_all(
-    interests: Interests, settings: NeighborSettings = OTHER_USERS, n: int = 10
+    interests: Interests,
+    settings: NeighborSettings = OTHER_USERS,
+    n: int = 10,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """For every user with a vector, the neighbors' best products that the user never rated."""
-    neighbors = NeighborIndex(interests.vectors, settings).nearest()
+    """For all ``users``, or everybody, the neighbors' best products that the user never rated."""
+    queries = None if users is None else query_vectors(interests.vectors, users)
+    neighbors = NeighborIndex(interests.vectors, settings).nearest(queries)
     return recommend_from_neighbors(
         neighbors, interests.liked, interests.catalog, n, seen=interests.ratings
     )
@@ -84,6 +101,35 @@ def with_backers(recommendations: DataFrame, neighbors: DataFrame, liked: DataFr
     )
 
 
+def ballots(neighbors: DataFrame, votes: DataFrame, vote_bytes: int) -> DataFrame:
+    """Every query's neighbors with all their ``votes``, spread evenly over the tasks.
+
+    Votes that are too many to broadcast are joined by neighbor. A heavy rater is the neighbor of
+    nearly everybody, so their queries are salted and their votes, but no others, copied per salt.
+    """
+    tasks = task_count(neighbors.sparkSession)
+    if is_broadcast_size(vote_bytes):
+        return neighbors.repartition(tasks, "query_user").join(F.broadcast(votes), "username")
+    # A neighbor with more votes than one task should have is also split by product.
+    slices = F.ceil(F.col("count") / BALLOTS_PER_SALT)
+    salts = F.ceil(F.col("seats") * F.col("count") / slices / BALLOTS_PER_SALT)
+    grid = materialize(
+        _loads(neighbors, votes).select("username", salts.alias("salt"), slices.alias("slice"))
+    )
+    cell = ["username", "salt", "slice"]
+
+    def dealt(rows: DataFrame, key: str, split: str, copied: str) -> DataFrame:
+        return (
+            lookup(rows, grid, "username")
+            .withColumn(split, bucket_of(F.col(split), key))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copied) - 1)))
+            .repartition(tasks, *cell)
+        )
+
+    queries = dealt(neighbors, "query_user", "salt", "slice")
+    return queries.join(dealt(votes, "asins", "slice", "salt").hint("merge"), cell)
+
+
 def _weights(neighbors: DataFrame) -> DataFrame:
     """Only a neighbor with a positive similarity has a say."""
     weighty = neighbors.where(F.col("similarity") > 0)
@@ -100,20 +146,20 @@ def _votes(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     )
 
 
-def _score_in_full(neighbors: DataFrame, votes: DataFrame) -> DataFrame:
+def _scores(ballots: DataFrame) -> DataFrame:
     score = weighted_mean(F.col("stars"), F.col("similarity") * F.col("n_votes"))
-    return (
-        neighbors.repartition(task_count(neighbors.sparkSession), "query_user")
-        .transform(lookup, votes, "username")
-        .groupBy("query_user", "asins")
-        .agg(F.sum("n_votes"), score, F.count("*"))
-        .toDF("query_user", "asins", "n_votes", "score", "n_neighbors")
-    )
+    scores = ballots.groupBy("query_user", "asins").agg(F.sum("n_votes"), score, F.count("*"))
+    return scores.toDF("query_user", "asins", "n_votes", "score", "n_neighbors")
+
+
+def _loads(neighbors: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per neighbor: in how many queries they have ``seats``, and the ``count`` of their votes."""
+    seats = neighbors.groupBy("username").agg(F.count("*").cast("double").alias("seats"))
+    return seats.join(votes.groupBy("username").count(), "username")
 
 
 def _worth_shortlisting(neighbors: DataFrame, votes: DataFrame, length: int) -> bool:
     """Whether full scoring is much work, and the typical neighbor has many votes."""
-    seats = neighbors.groupBy("username").agg(F.count("*").cast("double").alias("seats"))
-    loads = seats.join(votes.groupBy("username").count(), "username")
-    n_seats, n_ballots = loads.agg(F.sum("seats"), F.sum(F.col("seats") * F.col("count"))).first()
+    totals = F.sum("seats"), F.sum(F.col("seats") * F.col("count"))
+    n_seats, n_ballots = _loads(neighbors, votes).agg(*totals).first()
     return n_ballots is not None and n_ballots > max(FEW_BALLOTS, n_seats * length / 2)

@@ -5,10 +5,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import scaling
 from shelfwise.operators import neighbor_products
-from shelfwise.operators.interests import Interests, interest_maps, query_vectors
+from shelfwise.operators.interests import Interests, query_vectors
 from shelfwise.operators.neighbor_products import recommend_from_neighbors
 from shelfwise.operators.neighbors import (
     NeighborIndex,
@@ -63,12 +64,13 @@ def similarities(vectors, query, measure, include_self):
 
 
 def test_vectors_count_the_categories_of_liked_ratings(tiny):
-    assert dict(interest_maps(tiny.vectors).collect()) == {
+    expected = {
         "1": {"Electronics": 2, "Media": 1},
         "2": {"Electronics": 3, "Office": 1},
         "3": {"Electronics": 1, "Health": 1, "Media": 1},
         "4": {"Pets": 1},
     }
+    assert_rows(tiny.vectors, entries(expected))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["salted", "broadcast"])
@@ -173,3 +175,25 @@ def test_shortlists_give_what_full_scoring_gives(table, monkeypatch, exclude_see
         seen=table([*seen, *seen], "username string, asins string") if exclude_seen else None,
     )
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("ballots_per_salt", [150, 1000])
+def test_everybodys_neighbor_is_spread_over_tasks(table, monkeypatch, configure, ballots_per_salt):
+    liked = [("hot", f"P{n:03}", 3 + n / 200) for n in range(400)]
+    liked += [(f"v{n}", f"P{n:03}", 5) for n in range(200)]
+    weights = {f"q{n}": {"hot": 1.0, f"v{n}": 999.0} for n in range(200)}
+    neighbors = table(entries(weights), "query_user string, username string, similarity double")
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(neighbor_products, "SHORTLIST_FACTORS", ())
+    monkeypatch.setattr(neighbor_products, "BALLOTS_PER_SALT", ballots_per_salt)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    joined = neighbor_products.ballots(neighbors, table(liked, RATINGS), vote_bytes=1)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 401 and max(per_task) < sum(per_task) / 4
+
+    catalog = table([(product, "Widget", []) for _, product, _ in liked[:400]], CATALOG)
+    found = recommend_from_neighbors(neighbors, table(liked, RATINGS), catalog, n=2)
+    expected = [(f"q{n}", 1, f"P{n:03}", (4998 + n / 200) / 1000, 2) for n in range(200)]
+    expected += [(f"q{n}", 2, "P399", 4.995, 1) for n in range(200)]
+    assert_rows(found.drop("product_name"), expected)
