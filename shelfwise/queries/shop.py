@@ -39,6 +39,11 @@ class Shop(ReviewExport):
         """The requests of the users who are waiting for recommendations."""
         return read_table(self.spark, self.location("target_users"), schemas.TARGET_USERS)
 
+    @property
+    def feeling_words(self) -> DataFrame:
+        """The shop's list of words that express a feeling."""
+        return read_table(self.spark, self.location("feeling_words"), schemas.FEELING_WORDS)
+
     def run[Result](self, job: Callable[..., Result], *tables: str) -> Result:
         """Run a batch job on the named tables, with a new output location."""
         output = scratch_location(self.spark, job.__name__)

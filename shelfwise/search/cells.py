@@ -47,7 +47,7 @@ class Cells:
     def __init__(self, items: DataFrame, n_items: int, measure: Measure):
         count = min(math.isqrt(n_items), MAX_CELLS, MAX_CENTER_NUMBERS // measure.axes)
         drawn = sample(items, "item", n_items, count * SAMPLE_PER_CELL)
-        points = measure.item_points(Vectors.of(drawn.toArrow()))
+        points = gather_points(drawn, measure.item_points, measure.axes)
         self.measure = measure
         self.centers = points[:count]
         extents = -np.sort(-_extents(points), axis=0)
@@ -161,6 +161,15 @@ def sample(frame: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     return lucky.orderBy(ticket).limit(size)
 
 
+def gather_points(drawn: DataFrame, fold: Callable[[Vectors], np.ndarray], axes: int) -> np.ndarray:
+    """The points of a sample. Executors fold the vectors, so only ``axes`` numbers each arrive."""
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"x": fold(Vectors.of(batch)).ravel()}) for batch in batches)
+
+    return drawn.mapInArrow(folded, "x double").toArrow()["x"].to_numpy().reshape(-1, axes)
+
+
 def _extents(points: np.ndarray) -> np.ndarray:
     """How far out each point lies: by length, then along both ends of every axis."""
     return np.column_stack([np.linalg.norm(points, axis=1), points, -points]).clip(min=0)

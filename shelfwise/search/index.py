@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.scaling import materialize, task_count, top_per_group
-from shelfwise.search.cells import RIM, Boxes, Cells, sample
+from shelfwise.scaling import materialize, materialize_measured, task_count, top_per_group
+from shelfwise.search.cells import RIM, Boxes, Cells, gather_points, sample
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
 from shelfwise.search.vectors import Vectors
@@ -29,8 +29,7 @@ class VectorIndex:
     """
 
     def __init__(self, items: DataFrame, measure: Measure):
-        self._items = materialize(items)
-        self._n_items = self._items.count()
+        self._items, self._n_items = materialize_measured(items, F.count("*"))
         self._measure = measure
         self._grouped: _GroupedItems | None = None
 
@@ -69,7 +68,8 @@ class VectorIndex:
         """Group the items when the first search needs it, in a way that suits its queries."""
         if self._grouped is None:
             typical = sample(queries, "query", n_queries, QUERY_SAMPLE)
-            measure = self._measure.tuned_to(Vectors.of(typical.toArrow()))
+            points = gather_points(typical, self._measure.query_points, self._measure.axes)
+            measure = self._measure.tuned_to(points)
             self._grouped = _GroupedItems(self._items, Cells(self._items, self._n_items, measure))
         return self._grouped
 
@@ -143,8 +143,8 @@ class _GroupedItems:
 
 
 def _prepared(queries: DataFrame) -> tuple[DataFrame, int]:
-    queries = materialize(queries)
-    return queries.withColumn("floor", F.lit(-math.inf)), queries.count()
+    queries, n_queries = materialize_measured(queries, F.count("*"))
+    return queries.withColumn("floor", F.lit(-math.inf)), n_queries
 
 
 def _parts_per_cell(rows: DataFrame, part_size: int, name: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Measure(ABC):
         """For every query point and box, a score that no item in the box exceeds."""
         return points @ high.T
 
-    def tuned_to(self, queries: Vectors) -> "Measure":
+    def tuned_to(self, query_points: np.ndarray) -> "Measure":
         """The same score, with points that bound it best for queries like these."""
         return self
 
@@ -78,6 +78,16 @@ class SparseCosine(Measure):
         return items.unit().folded(self.axes)
 
 
+class SparseDotProduct(Measure):
+    """The dot product of sparse positive vectors; for sets, the size of their overlap."""
+
+    def scores(self, queries: Vectors, items: Vectors) -> np.ndarray:
+        return queries.dot(items)
+
+    def item_points(self, items: Vectors) -> np.ndarray:
+        return items.folded(self.axes)
+
+
 class DenseCosine(Measure):
     """The cosine of short dense vectors, or 0 where one of them is all zeros."""
 
@@ -126,7 +136,8 @@ class DotProduct(Measure):
     def ceilings(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return points.clip(min=0) @ high.T + points.clip(max=0) @ low.T
 
-    def tuned_to(self, queries: Vectors) -> "DotProduct":
-        directions = queries.unit().folded(self.axes)
-        spread, principal_axes = np.linalg.eigh(directions.T @ directions / max(queries.size, 1))
+    def tuned_to(self, query_points: np.ndarray) -> "DotProduct":
+        queries = query_points @ self.basis.T
+        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True).clip(min=1e-100)
+        spread, principal_axes = np.linalg.eigh(directions.T @ directions / max(len(queries), 1))
         return DotProduct(self.axes, principal_axes * np.sqrt(spread.clip(min=1e-6)))

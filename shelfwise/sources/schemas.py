@@ -36,3 +36,4 @@ ANSWERS = (
     "answered_at timestamp"
 )
 TARGET_USERS = "username string, requested_at timestamp"
+FEELING_WORDS = "word string, feeling string"

@@ -22,6 +22,7 @@ SCHEMAS = {
     "review_feed": schemas.REVIEW_FEED,
     "answers": schemas.ANSWERS,
     "target_users": schemas.TARGET_USERS,
+    "feeling_words": schemas.FEELING_WORDS,
 }
 
 # U+FF5E sorts before U+1F600 by code point, but after it by UTF-16 unit.
@@ -78,7 +79,7 @@ def write_table(path: Path, rows, schema: str) -> str:
 
 
 def write_shop(folder: Path, **tables) -> str:
-    """Write all five tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         write_table(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
@@ -147,4 +148,5 @@ def odd_tables() -> dict[str, list[tuple]]:
         ),
         "answers": with_copies([*answers, (1, "quitter", "P0", 1, "no", minute(0))]),
         "target_users": [(name, None) for name in [*users[:20], "Aa", "guest", "nobody", None]],
+        "feeling_words": [("happy", "joy"), ("pleased", "joy"), ("sad", "sadness"), (None, None)],
     }
