@@ -3,16 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.hashing import DEFAULT_SEED, fingerprint
 from shelfwise.scaling import lookup, materialize, task_count, with_position
-from shelfwise.session import run_together
+from shelfwise.session import run_together, scratch_location
 
-# Beyond this many categories, the rarer ones share the axes of k-means.
-MAX_AXES = 1024
 # K-means finds only a local optimum, so the best of this many starts is kept.
 STARTS = 3
 
@@ -72,7 +71,7 @@ def _cluster(users: DataFrame, mixes: DataFrame, n_segments: int, seed: int) ->
     if n_segments == 1 or mixes.count() <= n_segments:
         segment = (F.col("position") % n_segments).cast("int").alias("segment")
         return with_position(mixes, ["mix"]).select(*mixes.columns, segment)
-    features = materialize(_features(mixes))
+    features = _features(mixes)
     # One point per user and not a weight per mix, since k-means ignores weights when it seeds.
     points = materialize(lookup(users, features, "mix").select("features"))
 
@@ -86,24 +85,19 @@ def _cluster(users: DataFrame, mixes: DataFrame, n_segments: int, seed: int) ->
 
 
 def _features(mixes: DataFrame) -> DataFrame:
-    """Each ``mix`` as an MLlib vector."""
+    """Each ``mix`` as a sparse MLlib vector with one axis per category."""
+    spark = mixes.sparkSession
     entries = mixes.select("mix", F.inline("entries"))
-    categories = with_position(entries.groupBy("category").count(), [F.desc("count"), "category"])
-    n_axes = min(categories.count(), MAX_AXES)
-    axes = categories.select("category", (F.col("position") % n_axes).cast("int").alias("axis"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_axes - 1)),
-        lambda axis: F.coalesce(F.try_element_at("sparse", axis), F.lit(0.0)),
-    )
-    return (
-        lookup(entries, axes, "category")
-        .repartition(task_count(mixes.sparkSession), "mix")
-        .groupBy("mix", "axis")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("mix")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("sparse"))
-        .select("mix", array_to_vector(dense).alias("features"))
-    )
+    axes = with_position(entries.select("category").distinct(), ["category"])
+    listed = F.sort_array(F.collect_list(F.struct("position", "value")))
+    sparse = F.struct(F.lit(0), F.lit(axes.count()), listed["position"], listed["value"])
+    layout = VectorUDT.sqlType().simpleString()
+    # No function builds a sparse vector, but Parquet in a vector's layout is read as one.
+    location = scratch_location(spark, "features")
+    placed = lookup(entries, axes, "category").repartition(task_count(spark), "mix")
+    placed.groupBy("mix").agg(sparse.cast(layout).alias("features")).write.parquet(location)
+    schema = StructType.fromDDL("mix binary").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(location)
 
 
 def _means(placed: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.keys import key_activity
-from shelfwise.operators.popularity import POOL_SIZE
+from shelfwise.operators.popularity import POOL_SIZE, rating_counts
 from shelfwise.operators.ratings import with_user_mean
-from shelfwise.scaling import materialize, top_overall
+from shelfwise.scaling import materialize_measured, top_overall
 
 # A frequent-items sketch that tracks m items misjudges or omits at most this many rows in m.
 FREQUENT_ITEMS_ERROR = 7
@@ -35,12 +35,10 @@ def estimate_most_rated(ratings: DataFrame, n: int = POOL_SIZE, error: float = 0
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n})")).alias("asins", "est_ratings")
-    estimates = materialize(merged.select(top))
-    if estimates.count() < n:
-        # Whatever the sketch has forgotten is rare enough for 1 to lie within the error.
-        others = ratings.select("asins", F.lit(1).alias("est_ratings")).distinct()
-        others = others.orderBy("asins").limit(n).join(estimates, "asins", "left_anti")
-        estimates = estimates.unionByName(others)
+    estimates, n_found = materialize_measured(merged.select(top), F.count("*"))
+    if n_found < n:
+        # The sketch forgets products that don't stand out, so these have to be counted.
+        estimates = rating_counts(ratings).withColumnRenamed("n_ratings", "est_ratings")
     ranked = top_overall(estimates, [F.desc("est_ratings"), "asins"], n)
     return ranked.select("rank", "asins", "est_ratings")
 

@@ -51,3 +51,13 @@ def test_segments_that_clustering_left_empty_are_filled(table, monkeypatch):
     vectors = table([(f"u{i}", f"c{i % 5}", 1) for i in range(20)], VECTORS)
     members = segments.segment_users(vectors, n_segments=3).members
     assert {row.segment for row in members.collect()} == {0, 1, 2}
+
+
+def test_every_category_has_an_axis_of_its_own(table):
+    rows = [(f"{category}{i}", category, 1) for category in "AZ" for i in range(1000)]
+    for user, other, n in ((f"u{c}/{n}", f"C{c}", n) for c in range(1023) for n in (1, 2)):
+        rows += [(user, "A", 50), (user, other, n)]
+    members = segments.segment_users(table(rows, VECTORS)).members.toPandas()
+    apart = members.top_category == "Z"
+    assert set(members.segment[apart]).isdisjoint(members.segment[~apart])
+    assert (members.distance**2).sum() < 2.1
