@@ -23,12 +23,11 @@ class IntakeRules:
     """How review files are read.
 
     ``user_column`` is the user key. If ``strict``, a bad record stops the job instead of being
-    set aside. Without ``multi_line``, no field may hold a line break, and large files are split.
+    set aside.
     """
 
     user_column: str = "reviews_username"
     strict: bool = False
-    multi_line: bool = True
 
 
 DEFAULT_RULES = IntakeRules()
@@ -47,15 +46,13 @@ class Intake:
     catalog: DataFrame
 
 
-def convert_review_files(
-    spark: SparkSession, review_files: str, output: str, multi_line: bool = True
-) -> DataFrame:
+def convert_review_files(spark: SparkSession, review_files: str, output: str) -> DataFrame:
     """Convert review CSV files to Parquet, which later jobs can split and read by column.
 
     Publishes all ``records`` and, apart, the ``malformed_records``. Returns the well-formed ones.
     """
     with Store(spark, output).commit() as draft:
-        records = draft.replace("records", read_records(spark, review_files, multi_line))
+        records = draft.replace("records", read_records(spark, review_files))
         draft.replace("malformed_records", malformed(records))
         return well_formed(records)
 
@@ -75,7 +72,7 @@ def load_review_files(
 
 def take_in_reviews(draft: Draft, review_files: str, rules: IntakeRules = DEFAULT_RULES) -> Intake:
     """Parse the files once, and write ``ratings``, ``catalog`` and ``rejected_records``."""
-    parsed = read_records(draft.spark, review_files, rules.multi_line)
+    parsed = read_records(draft.spark, review_files)
     records = materialize(_checked(parsed, rules.user_column))
     rejected = records.where(F.col("reasons").isNotNull())
     if rules.strict and (bad := rejected.select("file_id", "reasons").first()):

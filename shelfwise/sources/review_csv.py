@@ -5,8 +5,9 @@ deliveries that holds one whole file per row. Both give the same *records*: ``fi
 delivery's id or the file's path), the 24 fields by position, and ``malformed_text``, which is
 null unless the record has the wrong number of fields.
 
-Lines end in LF or CRLF, and empty lines are skipped. Quoted fields may hold commas, line breaks
-and doubled quotes. Backslashes are ordinary, nothing is trimmed, and empty fields are null.
+Lines end in LF or CRLF. Empty lines are skipped, and so is a file's first record, whatever it says.
+Quoted fields may hold commas, line breaks and doubled quotes. Backslashes are ordinary, nothing is
+trimmed, and empty fields are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.scaling import spread_scan
 from shelfwise.sources import schemas
+from shelfwise.sources.csv_lines import record_texts, with_origin
 from shelfwise.sources.tables import STREAM_OPTIONS, is_parquet, read_table, stream_table
 
 RECORD_SCHEMA = f"{schemas.REVIEWS}, malformed_text string"
@@ -24,47 +26,42 @@ RECORD_OPTIONS = {
     # A record with more fields than this stops the job instead of being set aside.
     "maxColumns": "1000000",
 }
-# Left to detect the line ends, Spark would rewrite CRLF inside quoted fields as LF.
-FILE_OPTIONS = {**RECORD_OPTIONS, "header": "true", "lineSep": "\n"}
 
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD_PATTERN = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+RECORD_PATTERN = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
 
-def read_records(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
-    """All records of the review files at ``location``, malformed ones included.
-
-    Turn ``multi_line`` off if no field holds a line break; many tasks can then share a large file.
-    """
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """All records of the review files at ``location``, malformed ones included."""
     if is_parquet(location):
-        return parse_deliveries(spread_scan(read_table(spark, location, schemas.REVIEW_FILES)))
-    reader = spark.read.schema(RECORD_SCHEMA).options(**FILE_OPTIONS)
-    return _file_records(reader.csv(location, multiLine=multi_line))
+        return parse_records(spread_scan(read_table(spark, location, schemas.REVIEW_FILES)))
+    return parse_records(with_origin(spark.read.text(location, lineSep="\n")))
 
 
-def stream_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records of review files as they arrive. A file never spans two micro-batches."""
+def stream_review_text(spark: SparkSession, location: str) -> DataFrame:
+    """Review files as they arrive, for :func:`parse_records`. None spans two micro-batches."""
     if is_parquet(location):
-        return parse_deliveries(stream_table(spark, location, schemas.REVIEW_FILES))
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(**FILE_OPTIONS, **STREAM_OPTIONS)
-    return _file_records(reader.csv(location, multiLine=True))
+        return stream_table(spark, location, schemas.REVIEW_FILES)
+    return with_origin(spark.readStream.options(**STREAM_OPTIONS).text(location, lineSep="\n"))
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``file_id`` of every review file at ``location``, even of those without records."""
     if is_parquet(location):
         return read_table(spark, location, schemas.REVIEW_FILES).select("file_id")
-    paths = spark.read.text(location).inputFiles()
-    return spark.createDataFrame([(path,) for path in paths], "file_id string")
+    # Every scan skips empty files, so Spark's own listing becomes the table, inside the JVM.
+    jvm, scan = spark._jvm, spark.read.text(location)
+    paths = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_id")
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records in a table of ``file_id`` and ``csv_text``."""
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN)), "")
-    numbered = deliveries.select("file_id", F.posexplode(lines).alias("number", "line"))
+def parse_records(text: DataFrame) -> DataFrame:
+    """The records in whole files (``csv_text``), or in the lines of a folder's files."""
+    records = _delivered_texts(text) if "csv_text" in text.columns else record_texts(text)
     fields = F.from_csv("line", RECORD_SCHEMA, RECORD_OPTIONS)
     # Filters are not pushed through a generator, so each record is parsed only once.
-    return numbered.where(F.col("number") > 0).select("file_id", F.inline(F.array(fields)))
+    return records.select("file_id", F.inline(F.array(fields)))
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -77,19 +74,7 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where(F.col("malformed_text").isNotNull()).select("file_id", "malformed_text")
 
 
-def _file_records(scan: DataFrame) -> DataFrame:
-    """Clear away the CRs that remain when files with CRLF line ends are split at LF."""
-    *leading, last = schemas.REVIEW_COLUMNS
-    record = F.struct(
-        F.input_file_name().alias("file_id"),
-        *leading,
-        F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
-        "malformed_text",
-    )
-    # Spark counts a record's fields only if it reads them all; the generator prevents pruning.
-    records = scan.select(F.inline(F.array(record)))
-    empty_line = (F.col("id") == "\r") & F.col("malformed_text").isin("", "\r")
-    header_after_empty_line = (F.lower("asins") == "asins") & (
-        F.lower("reviews_rating") == "reviews.rating"
-    )
-    return records.where(~(empty_line | header_after_empty_line).eqNullSafe(True))
+def _delivered_texts(deliveries: DataFrame) -> DataFrame:
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN)), "")
+    numbered = deliveries.select("file_id", F.posexplode(lines).alias("number", "line"))
+    return numbered.where(F.col("number") > 0)

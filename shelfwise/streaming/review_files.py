@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.ratings import extract_ratings
 from shelfwise.scaling import materialize
-from shelfwise.sources.review_csv import malformed, stream_records, well_formed
+from shelfwise.sources.review_csv import malformed, parse_records, stream_review_text, well_formed
 from shelfwise.sources.store import Draft, Store
 from shelfwise.streaming.runner import start_stream
 
@@ -20,15 +20,14 @@ def follow_review_files(
 
     Maintains ``product_totals`` and appends to ``malformed_records``.
     """
-    records = stream_records(spark, review_files).select(
-        "file_id", "malformed_text", "reviews_username", "asins", "reviews_rating"
-    )
-    return start_stream(records, Store(spark, output), _add_to_totals, interval)
+    text = stream_review_text(spark, review_files)
+    return start_stream(text, Store(spark, output), _add_to_totals, interval)
 
 
-def _add_to_totals(records: DataFrame, draft: Draft) -> None:
+def _add_to_totals(text: DataFrame, draft: Draft) -> None:
     """A file lies in one batch only, so even the numbers of distinct files simply add up."""
-    records = materialize(records)
+    used = "file_id", "malformed_text", "reviews_username", "asins", "reviews_rating"
+    records = materialize(parse_records(text).select(*used))
     draft.append("malformed_records", malformed(records))
     totals = (
         extract_ratings(well_formed(records), keep=["file_id"])

@@ -7,6 +7,8 @@ import pytest
 
 from shelfwise.sources import schemas
 from shelfwise.sources.review_csv import list_files, malformed, read_records, well_formed
+from shelfwise.sources.store import Store
+from shelfwise.streaming.review_files import follow_review_files
 from tests.comparing import assert_rows
 from tests.shops import csv_text, minute, review, write_table
 
@@ -71,11 +73,30 @@ def test_files_without_records_are_still_listed(spark, deliver):
     assert read_records(spark, location).join(files, "file_id").count() == 1
 
 
-def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    written = [review(f"u{i}", 'a,"b"', "5") for i in range(500)]
-    (tmp_path / "large.csv").write_bytes(csv_text([*written, ("short",), ()], "\r\n").encode())
-    records = read_records(spark, str(tmp_path), multi_line=False)
-    assert records.rdd.getNumPartitions() > 4
-    assert_rows(well_formed(records).drop("file_id"), written)
-    assert malformed(records).count() == 1
+def test_the_header_is_found_by_position_in_batch_and_stream(spark, deliver, tmp_path_factory):
+    plain, last = review("ann", "P", "5"), review("bob", "Q", "4", source_urls="x\r")
+    header = tuple(csv_text([]).strip().split(","))
+    location = deliver(
+        csv_text([plain]) * 2,
+        "\r\n" + csv_text([plain], "\r\n").replace("reviews.", "reviews_"),
+        "\r\n" + csv_text([review("header", "H", "1"), last], "\r\n").partition("\n")[2],
+    )
+    found = well_formed(read_records(spark, location)).drop("file_id")
+    assert_rows(found, [plain, header, plain, plain, last])
+    store = Store(spark, str(tmp_path_factory.mktemp("totals")))
+    follow_review_files(spark, location, store.location).awaitTermination()
+    assert_rows(store.read("product_totals").select("asins", "n_ratings"), [("P", 3), ("Q", 1)])
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "4k"])
+def test_many_tasks_share_a_file_with_quoted_line_breaks(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    # Deliberately garbled text, made up for the test.
+    rng = random.Random(2)
+    texts = ["".join(rng.choices('",\n\ra', k=rng.choice([1, 5, 5, 900]))) for _ in range(90)]
+    written = [review("ann", 'a,"b"', "5", id=text[:3], source_urls=text) for text in texts]
+    text = "\r\n" * 400 + csv_text([*written[:50], ("short",), (), *written[50:]], "\r\n")
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+    records = read_records(spark, str(tmp_path)).drop("file_id")
+    assert_rows(records, [*((*r, None) for r in written), ("short", *[None] * 23, "short")])
