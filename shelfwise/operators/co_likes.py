@@ -1,11 +1,14 @@
 """Products liked by the same users: exact counts, without emitting each user's pairs as rows.
 
-Products are dealt into shards of about equal work. A shard receives its products' likers' lists,
-counts the partners in memory and returns only the best few. Two kinds of keys get special care:
-
-* A product with too much work for one shard is split by liker, and Spark adds up the parts.
-* The few users with the longest lists, the *hubs*, are not paired at all. Each product carries a
-  bit mask of the hubs who like it, and the hubs that a pair shares are read off the masks.
+Products are dealt into groups, and every two groups make a *tile* of about equal work. A tile
+receives only the parts of each user's list that lie in its two groups, counts its pairs in memory
+and returns the best few. An entry thus travels once per group, not once per partner or per tile.
+
+* Identical lists are merged into one with a weight.
+* A product with too much work for one group is split by liker, and Spark adds up the parts.
+* Users who would cause a large share of the work, the *hubs*, are not paired at all. Their support
+  is looked up only for pairs that it could lift into the best few, and partners who share nothing
+  but hubs come from a top-k search over the products' sets of hubs.
 """
 
 import math
@@ -13,43 +16,57 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import bucket_of
-from shelfwise.scaling import lookup, materialize, task_count, top_overall, top_per_group
+from shelfwise.scaling import (
+    lookup,
+    materialize,
+    materialize_measured,
+    task_count,
+    top_overall,
+    top_per_group,
+)
+from shelfwise.search.measures import SparseDotProduct
+from shelfwise.search.peers import PeerIndex
 from shelfwise.search.vectors import places_in_runs
 
-# A user's list travels in pages of about this many products; only longer lists make a hub.
-PAGE_SIZE = 1024
-MAX_HUBS = 12
-PAIRS_PER_SHARD = 2_000_000
+# A hub has a longer list than this, and at least one part in MAX_HUBS of the pairs of all users
+# who are no heavier.
+SHORT_LIST = 128
+MAX_HUBS = 1024
+PAIRS_PER_TILE = 2_000_000
+TILE = ("row", "column")
 
 
 def co_liked_products(liked: DataFrame, n: int = 10) -> DataFrame:
     """For each product, the ``n`` others with the most users, ``n_users``, who like both."""
     likes = materialize(liked.select("username", "asins").distinct())
-    lengths = materialize(likes.groupBy("username").agg(F.count("*").alias("length")))
-    long_lists = lengths.where(F.col("length") > PAGE_SIZE)
-    hubs = F.broadcast(top_overall(long_lists, [F.desc("length"), "username"], MAX_HUBS))
-    hub_bit = F.coalesce(F.pow(2, F.col("rank") - 1).cast("int"), F.lit(0))
-    users = lengths.join(hubs.drop("length"), "username", "left").select(
-        "username", "length", hub_bit.alias("hub_bit")
-    )
+    users, n_hubs = _weighted_users(likes)
     likes = lookup(likes, users, "username")
-    ordinary = F.col("hub_bit") == 0
-    products = materialize(
+    ordinary = F.col("hub").isNull()
+    products, work = materialize_measured(
         likes.groupBy("asins").agg(
-            F.bit_or("hub_bit").alias("hubs"),
+            F.sort_array(F.collect_list("hub")).alias("hubs"),
             F.sum(F.when(ordinary, F.col("length")).otherwise(0)).alias("work"),
-        )
+        ),
+        F.sum(F.col("work").cast("double")),
     )
-    work, any_hubs = products.agg(F.sum("work"), F.max("hubs")).first()
-    n_shards = max(task_count(liked.sparkSession), math.ceil((work or 0) / PAIRS_PER_SHARD))
+    n_groups = math.ceil(math.sqrt(max(task_count(liked.sparkSession), work / PAIRS_PER_TILE)))
+    products = products.withColumn("parts", F.ceil(F.col("work") / (n_groups * PAIRS_PER_TILE)))
 
-    partners = _count_in_shards(lookup(likes.where(ordinary), products, "asins"), n_shards, n)
-    if any_hubs:
-        partners = partners.unionByName(_best_through_hubs(products, n))
+    lists, members = tile_inputs(likes.where(ordinary), products, n_groups)
+    lists, members = (
+        side.repartition(task_count(liked.sparkSession), *TILE).groupBy(*TILE)
+        for side in (lists, members)
+    )
+    partners = lists.cogroup(members).applyInArrow(
+        lambda lists, members: _count_partners(lists, members, n),
+        "asins string, other_asins string, n_ordinary long, n_hubs long",
+    )
+    if n_hubs:
+        partners = partners.union(_best_through_hubs(products, n))
     totals = partners.groupBy("asins", "other_asins").agg(
         (F.sum("n_ordinary") + F.max("n_hubs")).alias("n_users")
     )
@@ -57,90 +74,108 @@ def co_liked_products(liked: DataFrame, n: int = 10) -> DataFrame:
     return best.select("asins", "rank", "other_asins", "n_users")
 
 
-def _count_in_shards(likes: DataFrame, n_shards: int, n: int) -> DataFrame:
-    """The contending partners among those that share an ordinary user with a product."""
-    likes = materialize(likes.withColumn("pages", F.ceil(F.col("length") / PAGE_SIZE)))
-    parts = F.ceil(F.col("work") / PAIRS_PER_SHARD)
-    entries = F.collect_list(F.struct("asins", "hubs", (parts > 1).alias("split")))
-    pages = likes.groupBy("username", bucket_of(F.col("pages"), "asins").alias("page")).agg(
-        entries.alias("partners")
+def tile_inputs(likes: DataFrame, products: DataFrame, n_groups: int) -> tuple[DataFrame, DataFrame]:
+    """What each tile receives: its parts of the users' lists, and its products' hubs."""
+    group = (bucket_of(n_groups, "asins") + bucket_of(F.col("parts"), "username")) % n_groups
+    parts = materialize(
+        lookup(likes, products.select("asins", "parts"), "asins")
+        .groupBy("username", "weight", group.alias("group"))
+        .agg(F.collect_list("asins").alias("products"))
     )
-    shard = (bucket_of(n_shards, "asins") + bucket_of(parts, "username", "page")) % n_shards
-    owned = (
-        likes.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)))
-        .groupBy("username", "page", shard.alias("shard"))
-        .agg(entries.alias("owned"))
+    owned = parts.toDF("username", "weight", "row", "owned")
+    lists = owned.join(parts.drop("weight").toDF("username", "column", "partners"), "username")
+
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1)))
+    members = (
+        parts.select("group", F.explode("products").alias("asins"))
+        .distinct()
+        .join(products.where((F.size("hubs") > 0) | (F.col("parts") > 1)), "asins")
+        .withColumn("other", other)
+        .select(F.stack(F.lit(2), "group", "other", "other", "group").alias(*TILE), "*")
+    )
+    return lists.drop("username"), members.select(*TILE, "asins", "hubs", "parts")
+
+
+def _weighted_users(likes: DataFrame) -> tuple[DataFrame, int]:
+    """The users who make pairs, and how many are hubs.
+
+    A hub has its number in ``hub``. Any other user stands for the ``weight`` users with their list.
+    """
+    content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "asins")) for half in range(2)))
+    pairs = F.pow("length", 2)
+    lists, all_pairs = materialize_measured(
+        likes.groupBy("username")
+        .agg(F.count("*").alias("length"), content.alias("content"))
+        .where(F.col("length") > 1),
+        F.sum(pairs),
     )
-    return (
-        owned.join(pages, ["username", "page"])
-        .select("shard", "owned", "partners")
-        .repartition(task_count(likes.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda lists: _count_partners(lists, n),
-            "asins string, other_asins string, n_ordinary long, n_hubs long",
-        )
+    long_lists = lists.where(F.col("length") > SHORT_LIST)
+    longest = top_overall(long_lists, [F.desc("length"), "username"], MAX_HUBS)
+    no_heavier = all_pairs - F.sum(pairs).over(Window.orderBy("rank")) + pairs
+    hubs = longest.select("username", F.when(pairs * MAX_HUBS >= no_heavier, F.col("rank") - 1))
+    return materialize_measured(
+        lists.join(F.broadcast(hubs.toDF("username", "hub")), "username", "left")
+        .groupBy("length", "content", "hub")
+        .agg(F.min("username").alias("username"), F.count("*").alias("weight"))
+        .drop("content"),
+        F.count("hub"),
     )
 
 
-def _count_partners(lists: pa.Table, n: int) -> pa.Table:
+def _count_partners(lists: pa.Table, members: pa.Table, n: int) -> pa.Table:
     """Count how often each ``owned`` product shares a row with each of the ``partners``.
 
-    Keeps a product's best ``n`` partners, or all of them if this is only one part of its likers.
+    Keeps a product's best ``n`` partners, and every pair of which other tiles hold further likers.
     """
     owned, partners = lists["owned"].combine_chunks(), lists["partners"].combine_chunks()
-    entries = pa.concat_arrays([partners.flatten(), owned.flatten()])
-    keys = entries.field("asins").unique().sort()
-    codes = np.asarray(pc.index_in(entries.field("asins"), keys), dtype=np.int64)
-    hubs, split = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    hubs[codes], split[codes] = entries.field("hubs"), entries.field("split")
+    sides = [owned.flatten(), partners.flatten(), members["asins"].combine_chunks()]
+    keys = pa.concat_arrays(sides).unique().sort()
+    left, right, member = (np.asarray(pc.index_in(side, keys), dtype=np.int64) for side in sides)
 
     lengths = np.asarray(partners.value_lengths())
     row = np.asarray(owned.value_parent_indices())
     owner = np.repeat(np.arange(len(row)), lengths[row])
-    partner = (np.cumsum(lengths) - lengths)[row[owner]] + places_in_runs(owner)
-    left, right = codes[lengths.sum() :][owner], codes[partner]
-    pairs, n_ordinary = np.unique((left * len(keys) + right)[left != right], return_counts=True)
-
+    row = row[owner]
+    left, right = left[owner], right[(np.cumsum(lengths) - lengths)[row] + places_in_runs(owner)]
+    pairs, pair_of = np.unique((left * len(keys) + right)[left != right], return_inverse=True)
+    weights = lists["weight"].to_numpy()[row[left != right]]
+    n_ordinary = np.bincount(pair_of, weights).astype(np.int64)
     product, other = np.divmod(pairs, len(keys))
-    n_hubs = np.bitwise_count(hubs[product] & hubs[other]).astype(np.int64)
-    n_users = n_ordinary + n_hubs
-    order = np.argsort(product * (n_users.max(initial=0) + 1) - n_users, kind="stable")
-    kept = order[(places_in_runs(product) < n) | split[product]]
-    return pa.table(
-        {
-            "asins": keys.take(product[kept]),
-            "other_asins": keys.take(other[kept]),
-            "n_ordinary": n_ordinary[kept],
-            "n_hubs": n_hubs[kept],
-        }
-    )
+
+    split = np.zeros(len(keys), bool)
+    split[member] = members["parts"].to_numpy() > 1
+    partial, place = split[product] | split[other], places_in_runs(product)
+    masks = _hub_masks(members["hubs"].combine_chunks(), member, len(keys))
+    hub_counts = np.bitwise_count(masks).sum(axis=0, dtype=np.int64)
+    to_beat = np.zeros(len(keys), np.int64)
+    to_beat[product[place == n - 1]] = n_ordinary[np.lexsort((-n_ordinary, product))[place == n - 1]]
+    ceiling = n_ordinary + np.minimum(hub_counts[product], hub_counts[other])
+    hopeful = np.flatnonzero(partial | (ceiling >= to_beat[product]))
+    n_hubs = np.zeros(len(pairs), np.int64)
+    for word in masks:
+        n_hubs[hopeful] += np.bitwise_count(word[product[hopeful]] & word[other[hopeful]])
+
+    order = np.lexsort((-(n_ordinary + n_hubs), product))
+    kept = order[(place < n) | partial[order]]
+    columns = [keys.take(product[kept]), keys.take(other[kept]), n_ordinary[kept], n_hubs[kept]]
+    return pa.table(columns, ["asins", "other_asins", "n_ordinary", "n_hubs"])
+
+
+def _hub_masks(hubs: pa.ListArray, member: np.ndarray, n_products: int) -> np.ndarray:
+    """The products' hubs as bits, in one row of 64-bit words per 64 hubs."""
+    word, bit = np.divmod(np.asarray(hubs.flatten()), 64)
+    masks = np.zeros((word.max(initial=0) + 1, n_products), np.uint64)
+    owners = member[np.asarray(hubs.value_parent_indices())]
+    np.bitwise_or.at(masks, (word, owners), np.uint64(1) << bit.astype(np.uint64))
+    return masks
 
 
 def _best_through_hubs(products: DataFrame, n: int) -> DataFrame:
     """Each product's best partners by shared hubs alone.
 
-    A partner that shares no ordinary user can win only if it is among these. They depend on the
-    mask alone, and of the products with one mask only the first ``n`` + 1 can be among them.
+    A partner that shares no ordinary user can win only if it is among these.
     """
-    products = products.where(F.col("hubs") != 0).select("asins", "hubs")
-    bits = F.explode(F.array(*(F.lit(1 << hub) for hub in range(MAX_HUBS)))).alias("bit")
-    has_bit = F.col("hubs").bitwiseAND(F.col("bit")) != 0
-    firsts = materialize(top_per_group(products, "hubs", ["asins"], n + 1))
-    masks = firsts.where(F.col("rank") == 1).repartition(task_count(products.sparkSession), "hubs")
-    # At most (n + 1) * 2**MAX_HUBS products, whatever the size of the data.
-    offers = firsts.select("asins", "hubs", bits).where(has_bit).toDF("other_asins", "other", "bit")
-    shared = F.col("hubs").bitwiseAND(F.col("other"))
-    meetings = (
-        masks.select("hubs", bits)
-        .where(has_bit)
-        .join(F.broadcast(offers), "bit")
-        .where(shared.bitwiseAND(-shared) == F.col("bit"))
-        .select("hubs", "other_asins", F.bit_count(shared).alias("n_hubs"))
-    )
-    best = top_per_group(meetings, "hubs", [F.desc("n_hubs"), "other_asins"], n + 1)
-    return (
-        lookup(products, best, "hubs")
-        .where(F.col("asins") != F.col("other_asins"))
-        .select("asins", "other_asins", F.lit(0).alias("n_ordinary"), "n_hubs")
-    )
+    ones = F.array_repeat(F.lit(1.0), F.size("hubs"))
+    sets = products.where(F.size("hubs") > 0).select("asins", "hubs", ones)
+    peers = PeerIndex(sets.toDF("key", "dims", "values"), SparseDotProduct(), n).peers()
+    return peers.select("key", "peer", F.lit(0), F.col("score").cast("long"))

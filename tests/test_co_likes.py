@@ -2,9 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import co_likes
 from tests.comparing import assert_rows, ranked
@@ -14,9 +14,9 @@ from tests.shops import ODD_KEYS, RATINGS
 @pytest.mark.parametrize(
     "limits",
     [
-        pytest.param({"PAGE_SIZE": 20}, id="hubs"),
-        pytest.param({"PAGE_SIZE": 10, "MAX_HUBS": 2, "PAIRS_PER_SHARD": 150}, id="all at once"),
-        pytest.param({"PAIRS_PER_SHARD": 150}, id="splits only"),
+        pytest.param({"SHORT_LIST": 20}, id="hubs"),
+        pytest.param({"SHORT_LIST": 10, "MAX_HUBS": 2, "PAIRS_PER_TILE": 15}, id="all at once"),
+        pytest.param({"SHORT_LIST": 1000, "PAIRS_PER_TILE": 150}, id="tiles only"),
     ],
 )
 def test_counts_are_exact(table, monkeypatch, limits):
@@ -27,10 +27,35 @@ def test_counts_are_exact(table, monkeypatch, limits):
     lists = {f"heavy{size}": rng.sample(products, size) for size in (145, 120, 60, 40, 25)}
     lists |= {f"u{i}": ["P0", *rng.sample(products[:70], rng.randrange(5))] for i in range(120)}
     lists |= {"loner": ["solo"], "hub alone": [f"Q{i}" for i in range(130)]}
+    assert_exact(table, lists)
+
+
+@pytest.mark.parametrize("max_hubs, share_sent", [(1024, 0.04), (1, 0.15)])
+def test_a_hundred_heavy_users_are_not_shuffled_as_pairs(table, monkeypatch, max_hubs, share_sent):
+    monkeypatch.setattr(co_likes, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(co_likes, "PAIRS_PER_TILE", 20_000)
+    rng = random.Random(4)
+    products = [f"P{i}" for i in range(600)]
+    lists = {f"heavy{i}": rng.sample(products, 150 + i) for i in range(100)}
+    lists |= {f"u{i}": rng.sample(products, 4) for i in range(300)}
+    sent, tile_inputs = [], co_likes.tile_inputs
+
+    def counted(*arguments):
+        parts, members = tile_inputs(*arguments)
+        sent.append(parts.agg(F.sum(F.size("owned") + F.size("partners"))).first()[0])
+        sent.append(members.agg(F.sum(F.size("hubs") + 1)).first()[0] or 0)
+        return parts, members
+
+    monkeypatch.setattr(co_likes, "tile_inputs", counted)
+    assert_exact(table, lists)
+    assert sum(sent) < share_sent * sum(len(liked) ** 2 for liked in lists.values())
+
+
+def assert_exact(table, lists):
     counts = defaultdict(Counter)
-    for liked in lists.values():
-        for product, other in permutations(set(liked), 2):
-            counts[product][other] += 1
+    for liked in map(set, lists.values()):
+        for product in liked:
+            counts[product].update(liked - {product})
 
     rows = [(user, product, 5) for user, liked in lists.items() for product in liked]
     found = co_likes.co_liked_products(table(rows + rows[::3], RATINGS), n=4)
