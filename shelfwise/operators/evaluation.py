@@ -3,14 +3,16 @@
 A *split* is a ratings table with the ``split`` column of ``split_ratings``.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import root_mean_square
-from shelfwise.operators.factorization import AlsSettings, FactorModel, TrainingSet
+from shelfwise.operators.factorization import FactorModel
+from shelfwise.operators.least_squares import AlsSettings, RatingBlocks
 from shelfwise.operators.ratings import held_out_part, training_part, user_means
 from shelfwise.scaling import lookup, materialize
 from shelfwise.session import run_together
@@ -72,6 +74,16 @@ def model_errors(model: FactorModel, split: DataFrame) -> DataFrame:
     )
 
 
+def model_size(model: FactorModel) -> Row:
+    """The model's training ratings ``n_train``, and their ``n_users`` and ``n_products``."""
+    is_user = F.col("side") == "user"
+    return model.factors.agg(
+        F.coalesce(F.sum(F.when(is_user, F.col("n_ratings"))), F.lit(0)).alias("n_train"),
+        F.count_if(is_user).alias("n_users"),
+        F.count_if(~is_user).alias("n_products"),
+    ).first()
+
+
 def search_parameters(
     split: DataFrame, grid: Sequence[AlsSettings] = DEFAULT_GRID
 ) -> tuple[FactorModel, DataFrame]:
@@ -81,14 +93,13 @@ def search_parameters(
     """
     spark = split.sparkSession
     split = materialize(split.select("username", "asins", "normalized", "split"))
-    training = TrainingSet(training_part(split))
 
     def trial(settings: AlsSettings) -> tuple[FactorModel, Row]:
-        model = training.fit(settings)
-        model = replace(model, factors=materialize(model.factors))
+        model = FactorModel(materialize(blocks.fit(settings)), settings)
         return model, model_errors(model, split).first()
 
-    trials = run_together(spark, trial, grid)
+    with RatingBlocks(training_part(split)) as blocks:
+        trials = run_together(spark, trial, grid)
     best, _ = min(trials, key=lambda outcome: outcome[1].test_rmse or 0)
     rows = [
         (model.settings.rank, float(model.settings.regularization), *errors, model is best)
@@ -127,3 +138,42 @@ def recall_report(recommendations: DataFrame, split: DataFrame) -> DataFrame:
         .where(F.col("n_relevant") > 0)
         .withColumn("recall", F.try_divide("n_hits", "n_relevant"))
     )
+
+
+def later_likes(ratings: DataFrame, later: DataFrame) -> DataFrame:
+    """The products that a user had not rated and ``later`` rated at or above their earlier mean."""
+    pair = ["username", "asins"]
+    with_means = lookup(later, user_means(ratings), "username")
+    liked = with_means.where(F.col("rating") >= F.col("mean_rating")).select(pair).distinct()
+    return liked.join(ratings.select(pair).distinct(), pair, "left_anti")
+
+
+def ranking_report(lists: DataFrame, relevant: DataFrame, names: Sequence[str], n: int) -> DataFrame:
+    """How well each ``recommender``'s lists of ``n`` find their users' ``relevant`` products.
+
+    One row for each of ``names``. ``recall`` and ``ndcg`` are means over all ``n_users`` with a
+    relevant product, whether or not they are among the ``n_served`` who have a list.
+    """
+    wanted = materialize(relevant.groupBy("username").agg(F.count("*").alias("n_relevant")))
+    n_users = F.lit(wanted.count()).cast("long")
+    ideals = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, n + 1))))
+    gain = 1 / F.log2(F.col("rank") + 1) / ideals[F.least("n_relevant", F.lit(n)) - 1]
+
+    def mean_over_users(per_hit: Column) -> Column:
+        total = F.sum(F.when(F.col("n_relevant").isNotNull(), per_hit).otherwise(0))
+        return F.try_divide(total, n_users)
+
+    everyone = lists.sparkSession.range(1).select(F.explode(F.lit(names)).alias("recommender"))
+    return (
+        lists.join(lookup(relevant, wanted, "username"), ["username", "asins"], "left")
+        .unionByName(everyone, allowMissingColumns=True)
+        .groupBy("recommender")
+        .agg(
+            n_users.alias("n_users"),
+            F.count_if(F.col("rank") == 1).alias("n_served"),
+            F.count_distinct("asins").alias("n_products"),
+            F.count("n_relevant").alias("n_hits"),
+            mean_over_users(1 / F.col("n_relevant")).alias("recall"),
+            mean_over_users(gain).alias("ndcg"),
+        )
+    )

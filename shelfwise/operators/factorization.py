@@ -4,41 +4,19 @@ It minimizes the squared error of user-product dot products, plus ``regularizati
 vector's squared length times its number of ratings.
 """
 
-import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import dot_product
-from shelfwise.functions.hashing import DEFAULT_SEED, bucket_of
-from shelfwise.operators.keys import RATING_KEYS, key_activity
-from shelfwise.scaling import lookup, materialize, with_position
+from shelfwise.operators.keys import RATING_KEYS
+from shelfwise.operators.least_squares import AlsSettings, RatingBlocks, solve_sums
+from shelfwise.scaling import lookup, materialize
 from shelfwise.sources.store import Draft, Snapshot
 
-# MLlib keeps all ratings of a key in one block, and a block in one task's memory.
-BLOCK_RATINGS = 2_000_000
-MAX_KEY_RATINGS = 5 * BLOCK_RATINGS
-MAX_INT_ID = 2**31 - 1
-
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """The factor model's parameters."""
-
-    rank: int = 4
-    iterations: int = 10
-    regularization: float = 0.01
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        if min(self.rank, self.iterations, self.regularization) <= 0:
-            raise ValueError(f"rank, iterations and regularization must be positive: {self}")
-
-
 DEFAULT_ALS = AlsSettings()
 
 
@@ -50,15 +28,19 @@ class FactorModel:
     settings: AlsSettings
 
     @classmethod
-    def read(cls, snapshot: Snapshot) -> "FactorModel":
+    def read(cls, snapshot: Snapshot, prefix: str = "") -> "FactorModel":
         """Load a model that :meth:`write` has stored."""
-        return cls(snapshot.read("factors"), AlsSettings(**snapshot.properties["als"]))
+        factors = snapshot.read(f"{prefix}factors")
+        return cls(factors, AlsSettings(**snapshot.properties[f"{prefix}als"]))
+
+    def write(self, draft: Draft, prefix: str = "") -> "FactorModel":
+        """Store the factors with their keys and settings, and return the model as read back.
 
-    def write(self, draft: Draft) -> "FactorModel":
-        """Store the factors with their keys and settings, and return the model as read back."""
-        draft.replace("factors", self.factors)
-        draft.properties["als"] = asdict(self.settings)
-        return self.read(draft)
+        A ``prefix`` lets a store hold further models beside the one in service.
+        """
+        draft.replace(f"{prefix}factors", self.factors)
+        draft.properties[f"{prefix}als"] = asdict(self.settings)
+        return self.read(draft, prefix)
 
     @property
     def users(self) -> DataFrame:
@@ -80,7 +62,7 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> "FactorModel":
         """A model with the same products, for the users of these normalized ``ratings``."""
-        users = materialize(_solve_side(ratings, "username", self.products, self.settings))
+        users = materialize(_best_users(ratings, self.products, self.settings))
         return FactorModel(_stack_sides(users, self.products), self.settings)
 
     def _side(self, side: str) -> DataFrame:
@@ -88,99 +70,30 @@ class FactorModel:
         return self.factors.where(F.col("side") == side).select(key, "n_ratings", "features")
 
 
-class TrainingSet:
-    """Ratings with a ``normalized`` value, prepared once for any number of fits.
-
-    MLlib does the fitting where it can. It cannot when one key has more ratings than fit a block
-    or there are more keys than 32-bit ids. The same steps then run as joins and partial sums,
-    which spread a hot key over many tasks and need no ids.
-    """
-
-    def __init__(self, ratings: DataFrame):
-        self._ratings = materialize(ratings.select("username", "asins", "normalized"))
-        self._keys = with_position(key_activity(self._ratings), ["key_text"], within=["side"])
-        last_id, busiest, both_sides = self._keys.agg(
-            F.max("position"), F.max("n_ratings"), F.sum("n_ratings")
-        ).first()
-        self._size = (both_sides or 0) // 2
-        suits_mllib = self._size > 0 and last_id <= MAX_INT_ID and busiest <= MAX_KEY_RATINGS
-        self._numbered = self._number_ratings() if suits_mllib else None
-
-    def fit(self, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
-        """Fit a model. Every user and product gets factors of its own; keys are never merged."""
-        fit = self._fit_by_joins if self._numbered is None else self._fit_with_mllib
-        return FactorModel(fit(settings), settings)
-
-    def _number_ratings(self) -> DataFrame:
-        numbered = self._ratings
-        for side, key in RATING_KEYS.items():
-            ids = self._keys.where(F.col("side") == side).select(
-                F.col("key_text").alias(key), F.col("position").cast("int").alias(side)
-            )
-            numbered = lookup(numbered, ids, key).drop(key)
-        return materialize(numbered)
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> DataFrame:
-        # The blocking seeds the start vectors, so it follows the data and not the cluster.
-        blocks = max(min(math.ceil(self._size / 50_000), 8), math.ceil(self._size / BLOCK_RATINGS))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            userCol="user",
-            itemCol="product",
-            ratingCol="normalized",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._numbered)
-        users = fitted.userFactors.withColumn("side", F.lit("user"))
-        factors = users.unionByName(fitted.itemFactors.withColumn("side", F.lit("product")))
-        features = F.col("features").cast("array<double>").alias("features")
-        keyed = self._keys.withColumnRenamed("position", "id").join(factors, ["side", "id"])
-        return keyed.select("side", "key_text", "n_ratings", features)
-
-    def _fit_by_joins(self, settings: AlsSettings) -> DataFrame:
-        start = [
-            bucket_of(2**20, F.lit(settings.seed), F.lit(axis), "username") / 2**20
-            for axis in range(settings.rank)
-        ]
-        users = self._ratings.select("username").distinct().withColumn("features", F.array(*start))
-        for _ in range(settings.iterations):
-            products = materialize(_solve_side(self._ratings, "asins", users, settings))
-            users = materialize(_solve_side(self._ratings, "username", products, settings))
-        return _stack_sides(users, products)
-
-
 def fit_factors(training: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
-    """Fit one model to ratings with a ``normalized`` value."""
-    return TrainingSet(training).fit(settings)
+    """Fit a model to ratings with a ``normalized`` value. Different keys are never merged."""
+    with RatingBlocks(training) as blocks:
+        return FactorModel(blocks.fit(settings), settings)
 
 
-def _solve_side(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best vector for each ``key``, given the ``fixed`` vectors of the other side."""
-    rank, regularization = settings.rank, settings.regularization
-    upper = np.triu_indices(rank)
+def _best_users(ratings: DataFrame, products: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best vector for each user, given those of the products."""
+    rank = settings.rank
 
     @F.arrow_udf("array<double>")
-    def solve(gram: pa.Array, target: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        halves = np.asarray(gram.flatten()).reshape(-1, len(upper[0]))
-        systems = np.zeros((len(gram), rank, rank))
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = halves
-        systems += regularization * np.asarray(n_ratings)[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(systems, np.asarray(target.flatten()).reshape(-1, rank, 1))
+    def solve(sums: pa.Array) -> pa.Array:
+        solved = solve_sums(np.asarray(sums.flatten()).reshape(len(sums), -1), settings)
         return pa.FixedSizeListArray.from_arrays(solved.ravel(), rank).cast(pa.list_(pa.float64()))
 
-    other = "asins" if key == "username" else "username"
-    x = F.col("features")
-    gram = F.array([F.sum(x[i] * x[j]) for i in range(rank) for j in range(i, rank)])
-    target = F.array([F.sum(x[i] * F.col("normalized")) for i in range(rank)])
-    sums = (
-        lookup(ratings, fixed.select(other, "features"), other)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_ratings"), gram.alias("gram"), target.alias("target"))
+    x, count = F.col("features"), F.count("*")
+    outer = [F.sum(x[i] * x[j]) for i in range(rank) for j in range(i, rank)]
+    weighted = [F.sum(x[i] * F.col("normalized")) for i in range(rank)]
+    return (
+        lookup(ratings, products.select("asins", "features"), "asins")
+        .groupBy("username")
+        .agg(count.alias("n_ratings"), F.array(count, *outer, *weighted).alias("sums"))
+        .select("username", "n_ratings", solve("sums").alias("features"))
     )
-    return sums.select(key, "n_ratings", solve("gram", "target", "n_ratings").alias("features"))
 
 
 def _stack_sides(users: DataFrame, products: DataFrame) -> DataFrame:
