@@ -18,15 +18,17 @@ def recommend_products(
     users: DataFrame | None = None,
     catalog: DataFrame | None = None,
     seen: DataFrame | None = None,
-    min_ratings: int = 1,
+    damping: float = 0,
 ) -> DataFrame:
     """Each user's ``n`` highest-scoring products: ``username``, ``rank``, ``asins``, ``score``.
 
     Where given, only ``users`` are served, only products in ``catalog`` compete, and the pairs in
-    ``seen`` do not. A product needs ``min_ratings`` training ratings; those with very few tend to
-    get extreme scores. Users whom the model does not know get no rows.
+    ``seen`` do not. Products with very few ratings tend to get extreme scores; ``damping`` scales
+    the score of one with m ratings by m / (m + damping). Users whom the model lacks get no rows.
     """
-    served, offered = model.users, model.products.where(F.col("n_ratings") >= min_ratings)
+    trust = F.col("n_ratings") / (F.col("n_ratings") + damping)
+    served = model.users
+    offered = model.products.withColumn("features", F.transform("features", lambda x: x * trust))
     if users is not None:
         served = served.join(users.select("username").distinct(), "username", "left_semi")
     if catalog is not None:

@@ -1,6 +1,7 @@
 """Blending the ranked lists of several recommenders into one."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,56 @@ from shelfwise.operators.factorization import FactorModel
 from shelfwise.operators.interests import Interests
 from shelfwise.operators.neighbor_products import recommend_unseen_to_all
 from shelfwise.operators.popularity import popular_unseen
-from shelfwise.scaling import top_per_group
+from shelfwise.scaling import materialize, top_per_group
 from shelfwise.session import run_together
 
 # The usual constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 RANK_DAMPING = 60
-MIN_RATINGS = 10
+# The factor model proposes this many times the places, so that neighbors can lift its runners-up.
+FACTOR_DEPTH = 2
+
+
+@dataclass(frozen=True)
+class BlendSettings:
+    """How the two recommenders are blended.
+
+    The factor model trusts a product with ``damping`` ratings by half, but every product competes.
+    A place in the neighbors' list counts ``neighbor_weight`` times one in the factor model's.
+    """
+
+    damping: float = 200.0
+    neighbor_weight: float = 0.2
+
+
+DEFAULT_BLEND = BlendSettings()
+
+
+@dataclass(frozen=True)
+class Proposals:
+    """Ranked lists of unrated products, from which a blend is made."""
+
+    factors: DataFrame
+    neighbors: DataFrame
+    popular: DataFrame
+
+    def blend(self, n: int, settings: BlendSettings) -> DataFrame:
+        """Each user's best ``n``, as :func:`blend_recommendations` returns them."""
+        lists = {"factors": self.factors, "neighbors": self.neighbors}
+        return blend_recommendations(lists, self.popular, n, {"neighbors": settings.neighbor_weight})
+
+
+def propose(
+    users: DataFrame, interests: Interests, model: FactorModel, n: int, settings: BlendSettings
+) -> Proposals:
+    """Ask both recommenders and the best sellers for the products of a blend of ``n``."""
+    ratings, catalog = interests.ratings, interests.catalog
+    choice = {"users": users, "catalog": catalog, "seen": ratings, "damping": settings.damping}
+    recommenders = [
+        partial(recommend_products, model, FACTOR_DEPTH * n, **choice),
+        partial(recommend_unseen_to_all, interests, n=n, users=users),
+        partial(popular_unseen, users, ratings, catalog, n),
+    ]
+    return Proposals(*run_together(users.sparkSession, lambda ask: materialize(ask()), recommenders))
 
 
 def recommend_hybrid(
@@ -25,44 +70,38 @@ def recommend_hybrid(
     interests: Interests,
     model: FactorModel,
     n: int = 10,
-    min_ratings: int = MIN_RATINGS,
+    settings: BlendSettings = DEFAULT_BLEND,
 ) -> DataFrame:
-    """Blend both recommenders' ``n`` best unrated products; popular ones fill up for ``users``.
-
-    The factor model proposes only products with ``min_ratings`` training ratings.
-    """
-    ratings, catalog = interests.ratings, interests.catalog
-    recommenders = [
-        partial(recommend_products, model, catalog=catalog, seen=ratings, min_ratings=min_ratings),
-        partial(recommend_unseen_to_all, interests),
-        partial(popular_unseen, users, ratings, catalog),
-    ]
-    factors, neighbors, popular = run_together(
-        users.sparkSession, lambda recommend: recommend(n=n), recommenders
-    )
-    blend = blend_recommendations({"factors": factors, "neighbors": neighbors}, popular, n)
-    return with_names(blend, catalog)
+    """Blend both recommenders into ``n`` unrated products for ``users``; popular ones fill up."""
+    blend = propose(users, interests, model, n, settings).blend(n, settings)
+    return with_names(blend, interests.catalog)
 
 
 def blend_recommendations(
-    lists: Mapping[str, DataFrame], fallback: DataFrame, n: int = 10
+    lists: Mapping[str, DataFrame],
+    fallback: DataFrame,
+    n: int = 10,
+    weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Merge named lists of ``username``, ``rank`` and ``asins`` into each user's best ``n``.
 
-    The recommenders' scores are on different scales, so ranks are blended: each list adds
-    1 / (60 + rank) to a product's ``score``, and ``sources`` names the lists that did. Places
-    that stay open go to the ``fallback`` list, in its order, with score 0 and source 'popular'.
+    The recommenders' scores are on different scales, so ranks are blended: each list adds its
+    weight (1 unless given) / (60 + rank) to a product's ``score``, and ``sources`` names the lists
+    that did. Open places go to the ``fallback`` list, in its order, with score 0 and source 'popular'.
     """
     entries = [
-        ranked.select("username", "asins", "rank", F.lit(name).alias("source"))
+        ranked.select("username", "asins", "rank").withColumns(
+            {"source": F.lit(name), "weight": F.lit(float((weights or {}).get(name, 1)))}
+        )
         for name, ranked in lists.items()
     ]
     entries.append(fallback.select("username", "asins", F.col("rank").alias("fallback_rank")))
     proposals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
     proposed_by = [F.when(F.bool_or(F.col("source") == name), name) for name in sorted(lists)]
     sources = F.when(F.count("rank") > 0, F.array_compact(F.array(*proposed_by)))
+    points = F.col("weight") / (RANK_DAMPING + F.col("rank"))
     blended = proposals.groupBy("username", "asins").agg(
-        F.coalesce(F.sum(1 / (RANK_DAMPING + F.col("rank"))), F.lit(0.0)).alias("score"),
+        F.coalesce(F.sum(points), F.lit(0.0)).alias("score"),
         sources.otherwise(F.lit(["popular"])).alias("sources"),
         F.min("fallback_rank").alias("fallback_rank"),
     )

@@ -13,7 +13,7 @@ from shelfwise.operators.neighbors import (
 )
 from shelfwise.operators.ratings import liked_ratings
 from shelfwise.operators.segments import segment_users
-from shelfwise.plans.export import ReviewExport
+from shelfwise.plans.export import USER_NAME, ReviewExport
 from shelfwise.plans.intake import DEFAULT_RULES, IntakeRules, take_in_reviews
 from shelfwise.sources.store import Store
 
@@ -33,10 +33,14 @@ def build_interest_profiles(
 
 
 def publish_neighbors(
-    spark: SparkSession, reviews: str, output: str, settings: NeighborSettings = DEFAULT_NEIGHBORS
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    settings: NeighborSettings = DEFAULT_NEIGHBORS,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Publish the most similar users of every user as ``neighbors``."""
-    index = NeighborIndex(ReviewExport(spark, reviews).vectors, settings)
+    index = NeighborIndex(ReviewExport(spark, reviews, user_column).vectors, settings)
     return Store(spark, output).publish("neighbors", index.nearest())
 
 
@@ -46,20 +50,28 @@ def publish_neighbor_recommendations(
     output: str,
     settings: NeighborSettings = OTHER_USERS,
     n: int = 10,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Publish for every user the unrated products that their neighbors liked best."""
-    best = recommend_unseen_to_all(ReviewExport(spark, reviews).compute_interests(), settings, n)
+    interests = ReviewExport(spark, reviews, user_column).compute_interests()
+    best = recommend_unseen_to_all(interests, settings, n)
     return Store(spark, output).publish("recommendations", best)
 
 
 def publish_segments(
-    spark: SparkSession, reviews: str, output: str, n_segments: int = 8, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    n_segments: int = 8,
+    seed: int = DEFAULT_SEED,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Group users by their mix of interests.
 
     Publishes ``segment_means`` and the returned ``segment_members``.
     """
-    segmentation = segment_users(ReviewExport(spark, reviews).vectors, n_segments, seed)
+    vectors = ReviewExport(spark, reviews, user_column).vectors
+    segmentation = segment_users(vectors, n_segments, seed)
     with Store(spark, output).commit() as draft:
         draft.replace("segment_means", segmentation.means)
         return draft.replace("segment_members", segmentation.members)

@@ -13,15 +13,19 @@ from shelfwise.sources.review_csv import well_formed
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import is_parquet, read_table
 
+USER_NAME = "reviews_username"
+
 
 class ReviewExport:
     """Raw ``reviews`` and the tables derived from them.
 
-    ``location`` is a Parquet table, or the output of ``convert_review_files``. The first use of
-    ``liked`` or ``vectors`` computes the users' means; everything else stays lazy.
+    ``location`` is a Parquet table, or the output of ``convert_review_files``, and ``user_column``
+    is the user key. The first use of ``liked`` or ``vectors`` computes the users' means; everything
+    else stays lazy.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, user_column: str = USER_NAME):
+        self.user_column = user_column
         if not is_parquet(location) and "records" in (stored := Store(spark, location).snapshot()):
             self.reviews = well_formed(stored.read("records")).drop("file_id")
         else:
@@ -30,7 +34,7 @@ class ReviewExport:
     @cached_property
     def ratings(self) -> DataFrame:
         """The typed ratings."""
-        return extract_ratings(self.reviews)
+        return extract_ratings(self.reviews, user_column=self.user_column)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -50,7 +54,7 @@ class ReviewExport:
     @cached_property
     def users(self) -> DataFrame:
         """The ``username`` of every review, usable or not."""
-        return self.reviews.select(F.col("reviews_username").alias("username"))
+        return self.reviews.select(F.col(self.user_column).alias("username"))
 
     def compute_interests(self) -> Interests:
         """Run the jobs that the neighborhood recommender builds on."""

@@ -1,20 +1,23 @@
 """Training, checking and publishing from the factor model."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.evaluation import actual_vs_predicted, search_parameters
 from shelfwise.operators.factor_ranking import recommend_products
 from shelfwise.operators.factorization import DEFAULT_ALS, AlsSettings, FactorModel, fit_factors
-from shelfwise.operators.hybrid import MIN_RATINGS, recommend_hybrid
+from shelfwise.operators.hybrid import DEFAULT_BLEND, BlendSettings, recommend_hybrid
 from shelfwise.operators.interests import Interests
 from shelfwise.operators.onboarding import seed_ratings
 from shelfwise.operators.ratings import (
+    DEFAULT_SPLIT,
+    SplitRules,
     normalize_ratings,
-    split_ratings,
     training_part,
     union_ratings,
 )
-from shelfwise.plans.export import ReviewExport
+from shelfwise.plans.export import USER_NAME, ReviewExport
 from shelfwise.scaling import materialize
 from shelfwise.sources import schemas
 from shelfwise.sources.store import Store
@@ -22,11 +25,17 @@ from shelfwise.sources.tables import read_table
 
 
 def train_model(
-    spark: SparkSession, reviews: str, output: str, settings: AlsSettings = DEFAULT_ALS
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    settings: AlsSettings = DEFAULT_ALS,
+    splitting: SplitRules = DEFAULT_SPLIT,
+    user_column: str = USER_NAME,
 ) -> FactorModel:
     """Fit the factor model to the normalized training ratings and publish its ``factors``."""
-    split = split_ratings(normalize_ratings(ReviewExport(spark, reviews).ratings))
+    split = splitting.apply(ReviewExport(spark, reviews, user_column).ratings)
     with Store(spark, output).commit() as draft:
+        draft.properties["training"] = {"user_column": user_column, **asdict(splitting)}
         return fit_factors(training_part(split), settings).write(draft)
 
 
@@ -41,25 +50,32 @@ def compare_held_out(
     answers: str,
     output: str,
     settings: AlsSettings = DEFAULT_ALS,
+    splitting: SplitRules = DEFAULT_SPLIT,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Train on reviews and answers, and pair each held-out rating with its prediction.
 
     Publishes the ``factors`` and the returned ``held_out_predictions``.
     """
     seeds = seed_ratings(read_table(spark, answers, schemas.ANSWERS))
-    ratings = union_ratings(ReviewExport(spark, reviews).ratings, seeds)
-    split = materialize(split_ratings(normalize_ratings(ratings)))
+    split = splitting.apply(union_ratings(ReviewExport(spark, reviews, user_column).ratings, seeds))
     with Store(spark, output).commit() as draft:
         model = fit_factors(training_part(split), settings).write(draft)
         return draft.replace("held_out_predictions", actual_vs_predicted(model, split))
 
 
-def tune_model(spark: SparkSession, reviews: str, output: str) -> DataFrame:
+def tune_model(
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    splitting: SplitRules = DEFAULT_SPLIT,
+    user_column: str = USER_NAME,
+) -> DataFrame:
     """Measure the held-out error of several settings and keep the best model.
 
     Publishes that model's ``factors`` and the returned ``trials``.
     """
-    split = split_ratings(normalize_ratings(ReviewExport(spark, reviews).ratings))
+    split = splitting.apply(ReviewExport(spark, reviews, user_column).ratings)
     best, trials = search_parameters(split)
     with Store(spark, output).commit() as draft:
         best.write(draft)
@@ -67,10 +83,15 @@ def tune_model(spark: SparkSession, reviews: str, output: str) -> DataFrame:
 
 
 def publish_model_recommendations(
-    spark: SparkSession, reviews: str, model: str, output: str, n: int = 10
+    spark: SparkSession,
+    reviews: str,
+    model: str,
+    output: str,
+    n: int = 10,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Publish a stored model's best unrated catalog products for every user it knows."""
-    export = ReviewExport(spark, reviews)
+    export = ReviewExport(spark, reviews, user_column)
     stored = load_model(spark, model)
     best = recommend_products(stored, n, catalog=export.catalog, seen=export.ratings)
     return Store(spark, output).publish("recommendations", best)
@@ -83,19 +104,20 @@ def publish_hybrid_recommendations(
     output: str,
     settings: AlsSettings = DEFAULT_ALS,
     n: int = 10,
-    min_ratings: int = MIN_RATINGS,
+    blending: BlendSettings = DEFAULT_BLEND,
+    user_column: str = USER_NAME,
 ) -> DataFrame:
     """Publish a blend of both recommenders for everybody who has reviewed or answered.
 
-    Each recommender learns from all ratings and proposes ``n`` unrated products, the factor model
-    only those with ``min_ratings``. Popular products fill the places that stay open.
+    Each recommender learns from all ratings and proposes unrated products. Popular products fill
+    the places that stay open.
     """
-    export = ReviewExport(spark, reviews)
+    export = ReviewExport(spark, reviews, user_column)
     lines = read_table(spark, answers, schemas.ANSWERS)
     ratings = materialize(union_ratings(export.ratings, seed_ratings(lines)).drop("source"))
     interests = Interests.build(ratings, export.catalog)
     everybody = export.users.unionByName(lines.select("username"))
     with Store(spark, output).commit() as draft:
         model = fit_factors(normalize_ratings(ratings), settings).write(draft)
-        blend = recommend_hybrid(everybody, interests, model, n, min_ratings)
+        blend = recommend_hybrid(everybody, interests, model, n, blending)
         return draft.replace("recommendations", blend)

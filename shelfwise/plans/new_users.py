@@ -13,14 +13,8 @@ from shelfwise.operators.neighbor_products import recommend_from_neighbors
 from shelfwise.operators.neighbors import DEFAULT_NEIGHBORS, NeighborSettings, nearest_users
 from shelfwise.operators.onboarding import QUESTIONS, draw_questionnaire
 from shelfwise.operators.popularity import named_pool
-from shelfwise.operators.ratings import (
-    normalize_ratings,
-    split_ratings,
-    training_part,
-    union_ratings,
-)
+from shelfwise.operators.ratings import DEFAULT_SPLIT, SplitRules, training_part, union_ratings
 from shelfwise.plans.intake import DEFAULT_RULES, IntakeRules, take_in_answers, take_in_reviews
-from shelfwise.scaling import materialize
 from shelfwise.sources.store import Store
 
 
@@ -53,6 +47,7 @@ def run_model_recommender(
     settings: AlsSettings = DEFAULT_ALS,
     n: int = 10,
     rules: IntakeRules = DEFAULT_RULES,
+    splitting: SplitRules = DEFAULT_SPLIT,
 ) -> DataFrame:
     """From review CSV files and answers to the factor model's best products for each new user.
 
@@ -65,7 +60,7 @@ def run_model_recommender(
         pool = named_pool(intake.ratings, intake.catalog)
         draft.replace("questionnaire", draw_questionnaire(pool, seed=settings.seed))
 
-        split = materialize(split_ratings(normalize_ratings(union_ratings(intake.ratings, seeds))))
+        split = splitting.apply(union_ratings(intake.ratings, seeds))
         model = fit_factors(training_part(split), settings).write(draft)
         draft.replace("held_out_predictions", actual_vs_predicted(model, split))
         best = recommend_products(model, n, users=seeds, catalog=intake.catalog)
