@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,8 @@ def best_vector(partners: list[np.ndarray], targets: Iterable, regularization: f
 
 
 def _plain(value: object) -> object:
+    if isinstance(value, datetime):
+        return value.timestamp()
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, list | tuple) else value

@@ -36,6 +36,8 @@ def table(spark):
 @pytest.fixture(scope="session")
 def sample_shop():
     """The sample tables with 10,000 reviews."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
