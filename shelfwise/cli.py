@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.plans import audience, audits, intake, models, new_users, upkeep
+from shelfwise.plans import audience, audits, intake, models, new_users, trials, upkeep
 from shelfwise.session import build_session
 from shelfwise.sources.store import Store
 from shelfwise.streaming import answers, review_feed, review_files
@@ -27,6 +27,9 @@ JOBS = (
     models.tune_model,
     models.publish_model_recommendations,
     models.publish_hybrid_recommendations,
+    trials.backtest_recommenders,
+    trials.refresh_model,
+    trials.compare_training_data,
     audience.build_interest_profiles,
     audience.publish_neighbors,
     audience.publish_neighbor_recommendations,

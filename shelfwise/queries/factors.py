@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, evaluation, factor_ranking, graph, onboarding, ratings
-from shelfwise.plans import models
+from shelfwise.plans import models, trials
 from shelfwise.queries import shared_sql as sql
 from shelfwise.queries.shop import Shop
 from shelfwise.scaling import lookup, materialize
@@ -61,7 +61,7 @@ def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's held-out liked products the model's top ten finds."""
     shop = Shop(spark, data_dir)
     model = shop.run(models.train_model, "reviews")
-    split = materialize(ratings.split_ratings(ratings.normalize_ratings(shop.ratings)))
+    split = materialize(ratings.DEFAULT_SPLIT.apply(shop.ratings))
     trained_on = ratings.training_part(split)
     lists = factor_ranking.recommend_products(model, catalog=shop.catalog, seen=trained_on)
     return evaluation.recall_report(lists, split).drop("n_recommended")
@@ -84,6 +84,21 @@ def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark, data_dir).run(models.publish_hybrid_recommendations, "reviews", "answers")
 
 
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well four recommenders foresee what users went on to like after the export."""
+    return Shop(spark, data_dir).run(trials.backtest_recommenders, "reviews", "review_feed")
+
+
+def model_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model against one retrained with the feed, and which of them is in service."""
+    return Shop(spark, data_dir).run(trials.refresh_model, "reviews", "review_feed")
+
+
+def training_data_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's coverage and errors under five choices of training data."""
+    return Shop(spark, data_dir).run(trials.compare_training_data, "reviews")
+
+
 def holdout_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out ratings no model can score, and the errors that a model should beat."""
     split = ratings.split_ratings(ratings.normalize_ratings(Shop(spark, data_dir).ratings))

@@ -5,6 +5,14 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.running import QUERIES, STATEMENTS, run_queries
 
+# These reports have a fixed number of rows, and this column is null when nothing can be measured.
+REPORTS = {
+    "als_parameter_search": (6, "test_rmse"),
+    "model_refresh_run": (2, "test_rmse"),
+    "recommender_backtest": (4, "recall"),
+    "training_data_ablation": (5, "test_rmse"),
+}
+
 
 @pytest.fixture(scope="module", params=["sample_shop", "odd_shop"])
 def shop_results(spark, request):
@@ -24,11 +32,17 @@ def test_query_matches_its_sql(shop_results, name):
     assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "als_parameter_search"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in REPORTS])
 def test_empty_tables_give_no_rows(empty_results, name):
     assert len(empty_results[name].result()) == 0
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_on_empty_tables_measure_nothing(empty_results, name):
+    n_rows, measure = REPORTS[name]
+    assert empty_results[name].result()[measure].to_pylist() == [None] * n_rows
+
+
 def test_parameter_search_without_ratings_has_no_errors_and_prefers_the_first(empty_results):
     trials = empty_results["als_parameter_search"].result().to_pylist()
     assert [(t["n_train"], t["test_rmse"]) for t in trials] == [(0, None)] * 6
