@@ -53,11 +53,3 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of many ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map 64-bit integers one-to-one to unsigned ones that look random (SplitMix64)."""
-    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return mixed ^ (mixed >> 31)

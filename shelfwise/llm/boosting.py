@@ -21,7 +21,7 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per array row, in which node ``n`` has children ``2n`` and ``2n + 1``.
+    """Complete binary trees, one per array row; node ``n`` has the children ``2n`` and ``2n + 1``.
 
     The root is node 1. A row goes right if its ``feature`` exceeds the node's ``threshold``.
     """

@@ -76,7 +76,8 @@ class ChatTemplate:
         return F.regexp_replace(content, rf"\\(?:{'|'.join(inside)})", "")
 
     def _escape(self, content: Column, backslashes: str) -> Column:
-        inside = (f"(?<={re.escape(c[0])})(?={backslashes}{re.escape(c[1:])})" for c in self.controls)
+        quote = re.escape
+        inside = (f"(?<={quote(c[0])})(?={backslashes}{quote(c[1:])})" for c in self.controls)
         return F.regexp_replace(content, "|".join(inside), r"\\")
 
     def _frame(self, role: Column, text: Column) -> Column:
@@ -92,10 +93,10 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: for each turn of the
-    ``loss_roles``, the code points of its text from ``start`` (from 0) up to ``end``. A part holds
-    ``part_turns`` turn numbers, so an ordinary conversation is one row and a huge one is spread over
-    many tasks. Each finished part is parsed once more, and a difference from its source is an error.
+    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: for each turn of
+    the ``loss_roles``, the code points of its text from ``start`` (from 0) up to ``end``. A part
+    holds ``part_turns`` turn numbers, so an ordinary conversation is one row and a huge one is
+    spread over many tasks. Each finished part is parsed once more, and must equal its source.
 
     Null roles and texts are empty, and no text is cut. Null turns come last, ties go by role and
     then text, and a repeated row is a repeated turn. A null id is a conversation like any other. An

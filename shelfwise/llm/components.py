@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import scramble
+from shelfwise.functions.hashing import scramble
 from shelfwise.scaling import lookup, materialize_as_table
 
 TASK_ARCS = 500_000

@@ -47,9 +47,9 @@ def benchmark_matches(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     kind = "struct<item_words: array<long>, seeds: array<long>>"
+    split = benchmark.withColumn("parts", per_text(partial(_item, min_match), "text", kind))
     items = materialize_as_table(
-        benchmark.select("item_id", per_text(partial(_item, min_match), "text", kind).alias("parts"))
-        .select("item_id", "parts.*", F.monotonically_increasing_id().alias("item"))
+        split.select("item_id", "parts.*", F.monotonically_increasing_id().alias("item"))
     )
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
     excerpts = materialize_as_table(
@@ -141,7 +141,8 @@ def _excerpts(
             covered[first[:, None] + np.arange(min_match)] = True
             # The word after each stretch stays as a zero, which no tile can cross.
             kept = np.flatnonzero(covered | np.r_[False, covered[:-1]])
-            n_kept, n_seeds = (np.bincount(words.owners[at], None, len(texts)) for at in (kept, first))
+            n_kept = np.bincount(words.owners[kept], minlength=len(texts))
+            n_seeds = np.bincount(words.owners[first], minlength=len(texts))
             excerpts = {
                 "doc_id": batch["doc_id"][rows],
                 "words": as_lists(words.hashes[kept] * covered[kept], n_kept),
@@ -155,7 +156,8 @@ def _excerpts(
 def _tile(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = []
-        for row in zip(*batch.select(["item_words", "words", "starts", "ends"]).columns, strict=True):
+        columns = batch.select(["item_words", "words", "starts", "ends"]).columns
+        for row in zip(*columns, strict=True):
             item, words, starts, ends = (cell.values.to_numpy() for cell in row)
             found = greedy_tiles(item, words, min_match)
             tiles.append(sorted((starts[at], ends[at + n - 1], word, n) for word, at, n in found))

@@ -148,7 +148,7 @@ class _Shard:
             self.stretches.append((stretch, np.linalg.norm(unseen, axis=1) + slack))
 
     def best(self, block: pa.Table, k: int) -> Iterator[np.ndarray]:
-        """For each query, its id, the ids of its best ``k`` vectors here, and their exact scores."""
+        """For each query: its id, those of its best ``k`` vectors here, and their scores."""
         width, limits = self.vectors.shape[1], np.iinfo(np.int64)
         for first in range(0, len(block), BATCH_QUERIES):
             batch = block.slice(first, BATCH_QUERIES)
@@ -158,7 +158,8 @@ class _Shard:
                 overflow = self.vectors[members] @ queries[number].astype(float) - scores
                 scores[overflow > 2.0**63], scores[overflow < -(2.0**63)] = limits.max, limits.min
                 top = np.argsort(~scores, kind="stable")[:k]
-                yield np.stack([np.full(len(top), ids[number]), self.ids[members[top]], scores[top]])
+                winners = self.ids[members[top]]
+                yield np.stack([np.full(len(top), ids[number]), winners, scores[top]])
 
     def possible_members(
         self, ids: np.ndarray, queries: np.ndarray, k: int

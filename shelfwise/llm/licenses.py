@@ -65,7 +65,7 @@ def _normalized(sentence: Column) -> Column:
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """A normalized sentence's identifiers, separated by spaces. Null stands for one without a cue."""
+    """A normalized sentence's identifiers, separated by spaces. One without a cue is null."""
     known = F.concat_ws(" ", *(F.when(sentence.rlike(p), name) for name, p in sentences.items()))
     other = F.when(sentence.rlike(OTHER_LICENSE), "OTHER_LICENSE").otherwise(UNRECOGNIZED)
     return F.when(sentence.isNull(), UNRECOGNIZED).when(known != "", known).otherwise(other)

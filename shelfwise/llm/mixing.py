@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import ranges, scramble
+from shelfwise.functions.hashing import scramble
+from shelfwise.llm.batches import ranges
 from shelfwise.scaling import materialize_as_table, task_count
 
 # A multinomial draw needs one number per source in one place.
@@ -32,7 +33,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``share`` times the corpus's words, and no source more than ``max_epochs`` times."""
+    """The mix has ``share`` times all words, and no source more than ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: float = 3.0
@@ -45,9 +46,9 @@ class MixSettings:
 class Mixture:
     """A mix of ``docs``. The column ``document`` links its two tables.
 
-    ``sizes`` has every document's ``doc_id``, ``source``, ``size``, ``source_size`` and its source's
-    ``target``. ``spans`` says that, at word ``place`` of a ``shard``'s ``slot``, the mix takes
-    ``n_words`` of a document from its ``first_word`` on, in the source's ``epoch``.
+    ``sizes`` has every document's ``doc_id``, ``source`` and ``size``, and its source's
+    ``source_size`` and ``target``. ``spans`` says that, at word ``place`` of a ``shard``'s
+    ``slot``, an ``epoch`` of the source takes ``n_words`` of a document from its ``first_word`` on.
     """
 
     docs: DataFrame
@@ -65,10 +66,11 @@ class Mixture:
         A line break separates documents. Only a source's last block and last draw may be short.
         """
         pieces = F.sort_array(F.collect_list(F.struct("span.place", "row.doc_id", "text")))
+        text = F.array_join(pieces["text"], "\n")
         return (
             self._with_texts(self.spans, "shard", "slot", "place")
             .groupBy("span.shard", "span.slot", "row.source")
-            .agg(pieces["doc_id"].alias("doc_ids"), F.array_join(pieces["text"], "\n").alias("text"))
+            .agg(pieces["doc_id"].alias("doc_ids"), text.alias("text"))
         )
 
     def documents(self) -> DataFrame:
@@ -87,10 +89,11 @@ class Mixture:
         return self._with_texts(stretches).select(row.alias("row")).select("row.*")
 
     def _with_texts(self, spans: DataFrame, *carried: str) -> DataFrame:
-        """Each ``span`` with its document's ``row`` and its ``text``; a document moves only once."""
-        span = F.struct("first_word", "n_words", (spans.n_words < spans.size).alias("cut"), *carried)
+        """Each ``span`` with its document's ``row`` and its ``text``. A document moves once."""
+        is_cut = F.col("n_words") < F.col("size")
+        span = F.struct("first_word", "n_words", is_cut.alias("cut"), *carried)
         wanted = spans.groupBy("document").agg(F.collect_list(span).alias("spans"))
-        rows = self.docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
+        rows = self.docs.select(_document(), F.struct("*").alias("row"))
         spaced_words = F.regexp_extract_all("row.text", F.lit(r"\s*+\S++\s*+"), 0)
 
         def piece(span: Column) -> Column:
@@ -99,7 +102,8 @@ class Mixture:
             return F.struct(span.alias("span"), text.alias("text"))
 
         return (
-            rows.join(wanted, "document")
+            rows.dropDuplicates(["document"])
+            .join(wanted, "document")
             .withColumn("words", F.when(F.array_contains("spans.cut", True), spaced_words))
             .withColumn("bare", F.col("row").withField("text", F.lit("")))
             .select(F.col("bare"), F.inline(F.transform("spans", piece)))
@@ -107,7 +111,9 @@ class Mixture:
         )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mixture:
+def mix_sources(
+    docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()
+) -> Mixture:
     """Mix ``docs`` so that each ``source`` supplies its target, to the nearest word.
 
     ``weights`` maps sources to weights, 0 where missing. A sequence is instead dealt out
@@ -131,10 +137,12 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     blocks = F.expr(f"sequence(`offset` div {length}, (`offset` + size - 1) div {length})")
     origin = F.col("block") * length
     first, last = F.greatest(start, origin), F.least(end, origin + F.col("slot_words"))
+    # Spark would size the slots by the few rows that they grow from, and broadcast them.
+    slots = _slots(spark, sources, settings).hint("merge")
     spans = (
         _with_offsets(sizes.where(F.col("size") > 0), settings.seed)
         .withColumn("block", F.explode(blocks))
-        .join(_slots(spark, sources, settings).hint("merge"), ["source_number", "block"])
+        .join(slots, ["source_number", "block"])
         .where(last > first)
         .select(
             *("shard", "slot", "source", "epoch", "block", "document", "doc_id", "size"),

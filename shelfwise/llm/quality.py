@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import as_lists, filled_parts, per_text, raw_bytes, scramble
+from shelfwise.functions.hashing import scramble
+from shelfwise.llm.batches import as_lists, filled_parts, per_text, raw_bytes
 from shelfwise.llm.boosting import BoostedTrees, BoostingSettings, fit_trees
 
 MAX_EXAMPLES = 50_000

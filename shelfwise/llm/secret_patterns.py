@@ -22,18 +22,21 @@ ANNOUNCED = {
     "url_password": (r"://[\w.-]{1,64}+:", r"[^\s/@]{4,256}+(?=@)"),
 }
 # Any other long run with a digit or an inner capital, unless a value is being assigned to it.
-OPAQUE = r"""(?=[\w+/-]{20})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}+(?![\w"']*+[ \t]?[:=]|\w)"""
+OPAQUE = (
+    r"(?=[\w+/-]{20})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}+"
+    r"""(?![\w"']*+[ \t]?[:=]|\w)"""
+)
 
 # Words that names and placeholders are made of, and random strings are not.
 DICTIONARY = """
     access account admin api app auth bucket build cache change class client code com config connect
-    content context create data default demo dummy element enter env error event example factory fake
-    false field file find form get handle here host http index input insert item java key list load
-    local login main manage message model module name new none null number object option order page
-    param pass path placeholder private process project public query read redacted replace request
-    resource response result sample secret self server service session set source src state store
-    string test text the this time todo token true type update url user util value version view with
-    word your
+    content context create data default demo dummy element enter env error event example factory
+    fake false field file find form get handle here host http index input insert item java key list
+    load local login main manage message model module name new none null number object option order
+    page param pass path placeholder private process project public query read redacted replace
+    request resource response result sample secret self server service session set source src state
+    store string test text the this time todo token true type update url user util value version
+    view with word your
 """.split()
 # The commonest pairs of letters in English.
 COMMON_PAIRS = """

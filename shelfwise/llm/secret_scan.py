@@ -42,7 +42,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Everything in the whole texts that might be a credential, ready to be labelled or judged.
 
     Returns ``doc_id``, the column named by ``path`` as ``path``, the ``kind``, the ``value``, its
-    code point range from ``start`` (from 0) up to ``end``, and the text ``before`` and ``after`` it.
+    code points from ``start`` (from 0) up to ``end``, and the text ``before`` and ``after`` it.
     Null and empty texts have no candidates. Null ids and paths are passed on, and rows equal in id,
     path and text count once.
     """
@@ -119,7 +119,9 @@ def train_secret_forest(
     return SecretForest(tuple(_tree_sql(lines, list(features)) for lines in descriptions))
 
 
-def judge_candidates(candidates: DataFrame, forest: SecretForest, min_score: float = 0.5) -> DataFrame:
+def judge_candidates(
+    candidates: DataFrame, forest: SecretForest, min_score: float = 0.5
+) -> DataFrame:
     """Add the forest's ``score``, and ``is_secret`` where it is ``min_score`` or more."""
     features = _features()
     judged = candidates.withColumns(features).withColumn("score", forest.vote()).drop(*features)
@@ -129,7 +131,7 @@ def judge_candidates(candidates: DataFrame, forest: SecretForest, min_score: flo
 def scan_secrets(
     docs: DataFrame, forest: SecretForest, path: str = "source", min_score: float = 0.5
 ) -> DataFrame:
-    """``doc_id``, ``kind``, ``start``, ``end`` and ``score`` of the candidates judged to be secrets.
+    """``doc_id``, ``kind``, ``start``, ``end`` and ``score`` of the candidates that are secrets.
 
     The values are left out, so that the report leaks nothing. A tied vote keeps its candidate. Odd
     rows are treated as in :func:`find_candidates`, and an empty table gives no rows.

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwise.llm.batches import scramble
+from shelfwise.functions.hashing import scramble
 
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15

@@ -48,7 +48,8 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
 
         packed, piece_bounds = raw_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         id_bounds = piece_bounds[np.searchsorted(cuts, bounds)] // 4

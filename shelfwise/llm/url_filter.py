@@ -35,8 +35,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     then the later text. Without a rule, the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. URLs of any length count whole.
-    Rows equal in id, host and path give one row, and a null id is passed on. A rule with a null host
-    or verdict is ignored, a null path fits all, and repeated rules count once. No pages, no rows.
+    Rows equal in id, host and path give one row, and a null id is passed on. A rule with a null
+    host or verdict is ignored, a null path fits all, and repeated rules count once. An empty table
+    of pages gives no rows.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
     urls = pages.select("page_id", _ascii_lower(host).alias("host"), path.alias("path"))

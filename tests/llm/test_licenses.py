@@ -37,7 +37,7 @@ LATER = "either version 3 of the License, or (at your option) any later version"
 
 
 def commented(text):
-    lines = (line for paragraph in text.split("\n") for line in textwrap.wrap(paragraph, 40) or [""])
+    lines = (line for part in text.split("\n") for line in textwrap.wrap(part, 40) or [""])
     return "/*\n" + "".join(f" * {line}\r\n" for line in lines) + " */ int main() {}"
 
 

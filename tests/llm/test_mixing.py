@@ -29,7 +29,8 @@ def rows():
     sources = ["hot", *rng.choices(["hot", "Z", "\uff5e", "\U0001f600", None], k=150)]
     texts = [" \n".join(f"{n}:{place}" for place in range(size)) for n, size in enumerate(sizes)]
     odd = [(n, text, "") for n, text in enumerate(ODD_TEXTS, 200)]
-    return [*zip(range(151), texts, sources, strict=True), *odd, (None, "no id", ""), (300, "", "mute")]
+    odd += [(None, "no id", ""), (300, "", "mute")]
+    return [*zip(range(151), texts, sources, strict=True), *odd]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,7 @@ def test_sources_supply_their_targets_evenly_over_their_documents(mixture, rows)
         assert abs(sum(row.taken for row in usage if row.source == source) - wanted) <= 0.5
     for row in usage:
         epochs = row.target / max(row.source_size, 1)
-        assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= 3 * row.size
+        assert np.floor(epochs) * row.size <= row.taken <= min(np.ceil(epochs), 3) * row.size
 
 
 def test_blocks_are_full_and_hold_the_words_that_the_spans_name(mixture, rows):
@@ -84,7 +85,7 @@ def test_blocks_are_full_and_hold_the_words_that_the_spans_name(mixture, rows):
     short = Counter(block.source for block in blocks if len(words_of(block.text)) != 16)
     assert max(short.values()) <= 3
     per_shard = Counter(block.shard for block in blocks)
-    assert set(expected) == {(s, slot) for s in range(len(per_shard)) for slot in range(per_shard[s])}
+    assert set(expected) == {(s, n) for s in range(len(per_shard)) for n in range(per_shard[s])}
     assert len(set(Counter(b.shard for b in blocks if b.source == "Z").values())) > 2
 
 

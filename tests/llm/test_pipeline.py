@@ -41,7 +41,8 @@ def outputs(spark, tmp_path_factory):
     }
     docs = [(n, text, ["a", "b", None][(n or 0) % 3]) for n, text in texts.items()]
     labels = [(n, int(n < 100)) for n in [*range(40), *range(100, 115)]]
-    data_dir = write_corpus(tmp_path_factory.mktemp("corpus"), [*docs, docs[2]], labels, [(1, item)])
+    folder = tmp_path_factory.mktemp("corpus")
+    data_dir = write_corpus(folder, [*docs, docs[2]], labels, [(1, item)])
     rows, found = corpus_table(spark, data_dir, "documents"), []
     columns = rows.dtypes
     for _, stage in corpus_pipeline.STAGES:

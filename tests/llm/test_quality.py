@@ -51,7 +51,8 @@ def test_trees_learn_an_interaction_and_the_arrays_equal_a_plain_walk():
     assert np.mean((scores >= 0.5) == labels[2000:]) > 0.93
     for row, score in zip(rows[2000:2020], scores, strict=False):
         margin = model.prior
-        for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf, strict=True):
+        trees = zip(model.feature, model.threshold, model.leaf, strict=True)
+        for feature, threshold, leaf in trees:
             node = 1
             while node < len(leaf):
                 node = 2 * node + int(row[feature[node]] > threshold[node])

@@ -89,7 +89,8 @@ def test_chains_and_hubs_are_contracted_across_many_tasks(table):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
-    rows = [(4, "a b c"), (2, "A b  c"), (2, "A b  c"), (None, "a b c"), (7, None), (8, ""), (9, "z")]
+    rows = [(4, "a b c"), (2, "A b  c"), (2, "A b  c"), (None, "a b c")]
+    rows += [(7, None), (8, ""), (9, "z")]
     kept = drop_near_duplicates(with_clashing(table(rows, TEXTS), "leads", "row"))
     assert_rows(kept, [(*row, "mine", "mine") for row in [(2, "A b  c"), (7, None), (9, "z")]])
 

@@ -18,7 +18,8 @@ RULES = "verdict string, host string, path string"
 ODD_URLS = [
     *(None, "", "example.net/en/", "://", "x://NET", "x://net/", "x://internet/", "x://net:80/"),
     *("x://É.Example.NET/en/", "x://a.net?/en/", "x://a.org/fr#/", "a?b=x://net/://org/fr/"),
-    *("x://a\n.net/\n", "x://org/.net/", "x://example.net/EN/", "x://a+b.io/(x", "x://a.io/x.exe\n"),
+    *("x://a\n.net/\n", "x://org/.net/", "x://example.net/EN/", "x://a+b.io/(x"),
+    "x://a.io/x.exe\n",
     "x://" + "a." * 20_000 + "net/" + "b/" * 20_000,
 ]
 
