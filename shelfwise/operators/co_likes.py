@@ -74,7 +74,9 @@ def co_liked_products(liked: DataFrame, n: int = 10) -> DataFrame:
     return best.select("asins", "rank", "other_asins", "n_users")
 
 
-def tile_inputs(likes: DataFrame, products: DataFrame, n_groups: int) -> tuple[DataFrame, DataFrame]:
+def tile_inputs(
+    likes: DataFrame, products: DataFrame, n_groups: int
+) -> tuple[DataFrame, DataFrame]:
     """What each tile receives: its parts of the users' lists, and its products' hubs."""
     group = (bucket_of(n_groups, "asins") + bucket_of(F.col("parts"), "username")) % n_groups
     parts = materialize(
@@ -148,7 +150,8 @@ def _count_partners(lists: pa.Table, members: pa.Table, n: int) -> pa.Table:
     masks = _hub_masks(members["hubs"].combine_chunks(), member, len(keys))
     hub_counts = np.bitwise_count(masks).sum(axis=0, dtype=np.int64)
     to_beat = np.zeros(len(keys), np.int64)
-    to_beat[product[place == n - 1]] = n_ordinary[np.lexsort((-n_ordinary, product))[place == n - 1]]
+    last_places = np.lexsort((-n_ordinary, product))[place == n - 1]
+    to_beat[product[last_places]] = n_ordinary[last_places]
     ceiling = n_ordinary + np.minimum(hub_counts[product], hub_counts[other])
     hopeful = np.flatnonzero(partial | (ceiling >= to_beat[product]))
     n_hubs = np.zeros(len(pairs), np.int64)

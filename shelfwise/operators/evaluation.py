@@ -148,7 +148,7 @@ def later_likes(ratings: DataFrame, later: DataFrame) -> DataFrame:
     return liked.join(ratings.select(pair).distinct(), pair, "left_anti")
 
 
-def ranking_report(lists: DataFrame, relevant: DataFrame, names: Sequence[str], n: int) -> DataFrame:
+def ranking_report(lists: DataFrame, relevant: DataFrame, names: list[str], n: int) -> DataFrame:
     """How well each ``recommender``'s lists of ``n`` find their users' ``relevant`` products.
 
     One row for each of ``names``. ``recall`` and ``ndcg`` are means over all ``n_users`` with a

@@ -48,7 +48,8 @@ class Proposals:
     def blend(self, n: int, settings: BlendSettings) -> DataFrame:
         """Each user's best ``n``, as :func:`blend_recommendations` returns them."""
         lists = {"factors": self.factors, "neighbors": self.neighbors}
-        return blend_recommendations(lists, self.popular, n, {"neighbors": settings.neighbor_weight})
+        weights = {"neighbors": settings.neighbor_weight}
+        return blend_recommendations(lists, self.popular, n, weights)
 
 
 def propose(
@@ -62,7 +63,8 @@ def propose(
         partial(recommend_unseen_to_all, interests, n=n, users=users),
         partial(popular_unseen, users, ratings, catalog, n),
     ]
-    return Proposals(*run_together(users.sparkSession, lambda ask: materialize(ask()), recommenders))
+    lists = run_together(users.sparkSession, lambda ask: materialize(ask()), recommenders)
+    return Proposals(*lists)
 
 
 def recommend_hybrid(
@@ -87,7 +89,7 @@ def blend_recommendations(
 
     The recommenders' scores are on different scales, so ranks are blended: each list adds its
     weight (1 unless given) / (60 + rank) to a product's ``score``, and ``sources`` names the lists
-    that did. Open places go to the ``fallback`` list, in its order, with score 0 and source 'popular'.
+    that did. Open places go to the ``fallback`` list, in order, with score 0 and source 'popular'.
     """
     entries = [
         ranked.select("username", "asins", "rank").withColumns(

@@ -54,12 +54,14 @@ def interest_lists(liked: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def interest_list_pages(liked: DataFrame, catalog: DataFrame, page_size: int = 1000) -> DataFrame:
-    """Every user's ``category_lists`` in rows of about ``page_size`` entries, however many there are.
+    """All of every user's ``category_lists``, in rows of about ``page_size`` entries.
 
     An entry is a distinct list of ``categories`` with its ``n_copies``.
     """
     listed = liked_categories(liked, catalog)
-    entries = materialize(listed.groupBy("username", "categories").agg(F.count("*").alias("n_copies")))
+    entries = materialize(
+        listed.groupBy("username", "categories").agg(F.count("*").alias("n_copies"))
+    )
     users = entries.groupBy("username").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
     page = F.sort_array(F.collect_list(F.struct("categories", "n_copies")))
     return (

@@ -5,7 +5,7 @@ half step, each block receives its partners' vectors, solves for its own keys, a
 vector once to every block that needs it. A key with too many ratings for one block is split over
 several. These send their parts of its normal equations to all blocks, which add and solve them.
 
-The number of blocks changes only the cost: start vectors depend on nothing but the key and the seed.
+The number of blocks changes only the cost: start vectors depend only on the key and the seed.
 """
 
 import math
@@ -34,6 +34,7 @@ BLOCKS = """block int, side string, ids array<long>, whole array<boolean>,
     route_block array<int>, route_owner array<int>"""
 MESSAGES = """block int, whole_ids array<long>, vectors array<double>,
     split_ids array<long>, sums array<double>"""
+FACTORS = "id long, features array<double>"
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class RatingBlocks:
             features = _lists(vectors, np.ones(len(ids), int))
             return pa.table({"id": ids, "features": features})
 
-        delivered = messages.groupBy("block").applyInArrow(unpack, "id long, features array<double>")
+        delivered = self._by_block(messages).groupBy("block").applyInArrow(unpack, FACTORS)
         factors = self._keys.join(delivered.dropDuplicates(["id"]), "id")
         return factors.select("side", "key_text", "n_ratings", "features")
 
@@ -199,7 +200,8 @@ def _received(inbox: pa.Table, settings: AlsSettings) -> tuple[np.ndarray, np.nd
     np.add.at(sums, part_of, mail.sums.reshape(-1, sums.shape[1]))
     ids = np.concatenate([mail.whole_ids, split_ids])
     order = np.argsort(ids)
-    return ids[order], np.vstack([mail.vectors.reshape(-1, rank), solve_sums(sums, settings)])[order]
+    vectors = np.vstack([mail.vectors.reshape(-1, rank), solve_sums(sums, settings)])
+    return ids[order], vectors[order]
 
 
 def _outbox(block: SimpleNamespace, partners: np.ndarray, settings: AlsSettings) -> pa.Table:

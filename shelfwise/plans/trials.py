@@ -16,7 +16,6 @@ from shelfwise.operators.ratings import (
     DEFAULT_SPLIT,
     SplitRules,
     extract_ratings,
-    held_out_part,
     training_part,
 )
 from shelfwise.plans.export import USER_NAME, ReviewExport
@@ -38,8 +37,9 @@ SETUPS = {
 }
 REFRESH_REPORT = """model string, n_train bigint, n_users bigint, n_products bigint, n_test bigint,
     constant_rmse double, test_rmse double, in_service boolean"""
-SETUP_REPORT = """setup string, n_users bigint, n_products bigint, n_train bigint, n_held_out bigint,
-    n_scored bigint, constant_rmse double, train_rmse double, test_rmse double"""
+SETUP_REPORT = """setup string, n_users bigint, n_products bigint, n_train bigint,
+    n_held_out bigint, n_scored bigint,
+    constant_rmse double, train_rmse double, test_rmse double"""
 
 
 def backtest_recommenders(
@@ -104,15 +104,16 @@ def refresh_model(
 
         stored = FactorModel.read(draft)
         fresh = fit_factors(training_part(split), settings).write(draft, STANDBY)
-        known = stored.predict(held_out_part(split)).drop("prediction")
-        test = materialize(fresh.predict(known).drop("prediction").withColumn("split", F.lit("test")))
+        known = stored.predict(split.where(F.col("split") == "test")).drop("prediction")
+        test = materialize(fresh.predict(known).drop("prediction"))
         old, new = (model_errors(model, test).first() for model in (stored, fresh))
         wins = new.n_scored > 0 and new.test_rmse <= old.test_rmse
         if wins:
             _promote_standby(draft)
+        shared = new.n_scored, new.constant_rmse
         rows = [
-            ("stored", *model_size(stored), old.n_scored, old.constant_rmse, old.test_rmse, not wins),
-            ("fresh", *model_size(fresh), new.n_scored, new.constant_rmse, new.test_rmse, wins),
+            ("stored", *model_size(stored), *shared, old.test_rmse, not wins),
+            ("fresh", *model_size(fresh), *shared, new.test_rmse, wins),
         ]
         report = spark.createDataFrame(rows, REFRESH_REPORT).coalesce(1)
         return draft.replace("refresh_report", report)

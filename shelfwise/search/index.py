@@ -10,7 +10,6 @@ from shelfwise.scaling import materialize, materialize_measured, task_count, top
 from shelfwise.search.cells import RIM, Boxes, Cells, gather_points, sample
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
-from shelfwise.search.vectors import Vectors
 
 # The items and the queries that one tile is meant to hold.
 BLOCK_ITEMS = 8192

@@ -35,7 +35,8 @@ def record_texts(lines: DataFrame) -> DataFrame:
     )
     chained = steps.withColumns(_chained(in_split))
     whole_splits = chained.groupBy(*SPLIT).agg(
-        *(F.max_by(name, "serial").alias(name) for name in ("serial", "from_outside", "from_inside"))
+        F.max("serial").alias("serial"),
+        *(F.max_by(name, "serial").alias(name) for name in ("from_outside", "from_inside")),
     )
     starts = whole_splits.withColumns(_chained(in_file)).select(
         *SPLIT, F.lag("from_outside", 1, False).over(in_file).alias("starts_inside")
@@ -79,11 +80,12 @@ def _chained(so_far: WindowSpec) -> dict[str, Column]:
 def _joined(rows: DataFrame, in_order: WindowSpec, within: tuple[str, ...]) -> DataFrame:
     """Join every row that ends ``open`` to the next one."""
     place = F.struct("split", "serial")
+    position = [f"start.{name}" for name in ("split", "serial") if name not in within]
     begins = ~F.lag("open", 1, False).over(in_order)
     parts = F.sort_array(F.collect_list(F.struct(place, "line")))
     return (
         rows.withColumn("start", F.max(F.when(begins, place)).over(in_order))
         .groupBy(*within, "start")
         .agg(F.array_join(parts["line"], "\n").alias("line"), F.max_by("open", place).alias("open"))
-        .select(*within, *(f"start.{n}" for n in ("split", "serial") if n not in within), "line", "open")
+        .select(*within, *position, "line", "open")
     )

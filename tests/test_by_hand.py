@@ -10,6 +10,7 @@ from datetime import date
 from hashlib import md5
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from shelfwise.operators.interests import interest_list_pages, interest_lists
@@ -99,7 +100,7 @@ EXPECTED = {
         ("bob", 4, 3, 3, [("x", 4), ("y", 2)]),
         ("cy", 3, 4, 3, [("", 1), ("x", 4), ("z", 1)]),
     ],
-    "stream_questionnaire_progress": [("fay", 5, 5, 1, 17 / 5, True), ("gus", 1, 0, 1, None, False)],
+    "stream_questionnaire_progress": [("fay", 5, 5, 1, 3.4, True), ("gus", 1, 0, 1, None, False)],
     "stream_feed_ratings": [
         (1, minute(0), "dee", "C", 3, "accepted"),
         (2, minute(3 * DAY), "eve", "C", 4, "accepted"),
@@ -177,7 +178,7 @@ def test_baseline_errors_equal_plain_loops(spark, sample_shop):
         guess = fmean(by_product.get(product, [1]))
         errors[kinds[user in trained][product in by_product]].append((value - 1, value - guess))
     expected = [
-        (kind, len(rows), *(math.hypot(*side) / len(rows) ** 0.5 for side in zip(*rows, strict=True)))
+        (kind, len(rows), *np.sqrt(np.mean(np.square(rows), axis=0)))
         for kind, rows in errors.items()
     ]
     assert_rows(holdout_baseline_report(spark, sample_shop), expected)

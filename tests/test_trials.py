@@ -66,7 +66,8 @@ def test_the_backtest_scores_its_written_lists(spark, shop, tmp_path):
 
     def judged(name):
         entries = [row for row in lists if row.recommender == name]
-        hits = [(e.rank, len(relevant[e.username])) for e in entries if e.asins in relevant[e.username]]
+        found = [entry for entry in entries if entry.asins in relevant[entry.username]]
+        hits = [(entry.rank, len(relevant[entry.username])) for entry in found]
         gains = [1 / math.log2(rank + 1) for rank in range(1, 11)]
         recall = sum(1 / wanted for _, wanted in hits) / len(relevant)
         ndcg = sum(gains[rank - 1] / sum(gains[:wanted]) for rank, wanted in hits) / len(relevant)
