@@ -46,8 +46,7 @@ class Cells:
 
     def __init__(self, items: DataFrame, n_items: int, measure: Measure):
         count = min(math.isqrt(n_items), MAX_CELLS, MAX_CENTER_NUMBERS // measure.axes)
-        drawn = sample(items, "item", n_items, count * SAMPLE_PER_CELL)
-        points = gather_points(drawn, measure.item_points, measure.axes)
+        points = sample_points(items, "item", n_items, count * SAMPLE_PER_CELL, measure.item_points)
         self.measure = measure
         self.centers = points[:count]
         extents = -np.sort(-_extents(points), axis=0)
@@ -155,19 +154,28 @@ class Cells:
 
 def sample(frame: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """Up to ``size`` of a table's ``n_rows``, drawn and ordered by a hash of ``key``."""
-    tickets = 2**48
-    ticket = bucket_of(tickets, key)
-    lucky = frame.where(ticket < tickets * min(1, 2 * size / n_rows))
-    return lucky.orderBy(ticket).limit(size)
+    return _lucky(frame, key, n_rows, size).orderBy("ticket").limit(size).drop("ticket")
 
 
-def gather_points(drawn: DataFrame, fold: Callable[[Vectors], np.ndarray], axes: int) -> np.ndarray:
-    """The points of a sample. Executors fold the vectors, so only ``axes`` numbers each arrive."""
+def sample_points(
+    frame: DataFrame, key: str, n_rows: int, size: int, fold: Callable[[Vectors], np.ndarray]
+) -> np.ndarray:
+    """The points of a :func:`sample`. Each task folds its own vectors, so no whole one travels."""
 
     def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"x": fold(Vectors.of(batch)).ravel()}) for batch in batches)
+        for batch in batches:
+            points = pa.array(list(fold(Vectors.of(batch))), pa.list_(pa.float64()))
+            yield pa.record_batch({"ticket": batch["ticket"], "point": points})
+
+    points = _lucky(frame, key, n_rows, size).mapInArrow(folded, "ticket long, point array<double>")
+    return np.stack(points.orderBy("ticket").limit(size).toArrow()["point"].to_numpy())
 
-    return drawn.mapInArrow(folded, "x double").toArrow()["x"].to_numpy().reshape(-1, axes)
+
+def _lucky(frame: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """About twice ``size`` rows: those whose key draws a low ``ticket``."""
+    tickets = 2**48
+    drawn = frame.withColumn("ticket", bucket_of(tickets, key))
+    return drawn.where(F.col("ticket") < tickets * min(1, 2 * size / n_rows))
 
 
 def _extents(points: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.scaling import materialize, materialize_measured, task_count, top_per_group
-from shelfwise.search.cells import RIM, Boxes, Cells, gather_points, sample
+from shelfwise.search.cells import RIM, Boxes, Cells, sample, sample_points
 from shelfwise.search.measures import Measure
 from shelfwise.search.tiles import in_blocks, score_tiles, skip_lists
 
@@ -66,9 +66,9 @@ class VectorIndex:
     def _group_for(self, queries: DataFrame, n_queries: int) -> "_GroupedItems":
         """Group the items when the first search needs it, in a way that suits its queries."""
         if self._grouped is None:
-            typical = sample(queries, "query", n_queries, QUERY_SAMPLE)
-            points = gather_points(typical, self._measure.query_points, self._measure.axes)
-            measure = self._measure.tuned_to(points)
+            fold = self._measure.query_points
+            typical = sample_points(queries, "query", n_queries, QUERY_SAMPLE, fold)
+            measure = self._measure.tuned_to(typical)
             self._grouped = _GroupedItems(self._items, Cells(self._items, self._n_items, measure))
         return self._grouped
 
