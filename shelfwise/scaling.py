@@ -1,6 +1,7 @@
 """DataFrame idioms that keep a job distributed when one key holds much of the data."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_measured(frame: DataFrame, total: Column) -> tuple[DataFrame, int | float]:
-    """:func:`materialize`, and a count or sum over all rows that is taken on the way."""
+def materialize_measured(frame: DataFrame, total: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and an aggregate of all rows that is taken on the way; 0 if null."""
     observation = Observation()
     stored = materialize(frame.observe(observation, total.alias("total")))
-    return stored, observation.get["total"] or 0
+    # The total comes by an event, which a busy application may delay or drop.
+    arrived = observation._jo.getRowOrEmpty().isDefined()
+    return stored, (observation.get["total"] if arrived else stored.agg(total).first()[0]) or 0
 
 
 def materialize_lookup(frame: DataFrame) -> DataFrame:
