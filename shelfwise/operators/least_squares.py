@@ -9,12 +9,12 @@ The number of blocks changes only the cost: start vectors depend only on the key
 """
 
 import math
+import pickle
 from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +27,10 @@ SMALL_BLOCK_PAIRS = 20_000
 BLOCK_PAIRS = 1_000_000
 # A key gives each of its blocks at most about this many pairs.
 KEY_PAIRS = 100_000
-STEPS_PER_CHECKPOINT = 10
-BLOCKS = """block int, side string, ids array<long>, whole array<boolean>,
-    partner_ids array<long>, partner_lots array<long>,
-    owner array<int>, partner array<int>, n array<long>, total array<double>,
-    route_block array<int>, route_owner array<int>"""
-MESSAGES = """block int, whole_ids array<long>, vectors array<double>,
-    split_ids array<long>, sums array<double>"""
+STEPS_PER_CHECKPOINT = 5
+# A block's or a message's arrays are one value, which Spark moves without looking inside.
+BLOCKS = "block int, side string, ratings binary"
+MESSAGES = "block int, message binary"
 FACTORS = "id long, features array<double>"
 
 
@@ -74,9 +71,13 @@ class RatingBlocks:
         )
         entries = self._by_block(self._entries(pairs)).groupBy("block", "side")
         packed = entries.applyInArrow(lambda rows: _pack(rows, n_blocks), BLOCKS)
-        self._blocks = self._by_block(packed).persist()
+        self._blocks = self._by_block(materialize(packed)).persist()
         # Once the cache is filled, Spark knows its partitioning and leaves the blocks in place.
         self._blocks.count()
+        self._sides = {
+            side: self._blocks.where(F.col("side") == side).drop("side").groupBy("block")
+            for side in RATING_KEYS
+        }
 
     def __enter__(self) -> "RatingBlocks":
         return self
@@ -95,8 +96,8 @@ class RatingBlocks:
 
         def unpack(inbox: pa.Table) -> pa.Table:
             ids, vectors = _received(inbox, settings)
-            features = _lists(vectors, np.ones(len(ids), int))
-            return pa.table({"id": ids, "features": features})
+            features = pa.FixedSizeListArray.from_arrays(vectors.ravel(), settings.rank)
+            return pa.table({"id": ids, "features": features.cast(pa.list_(pa.float64()))})
 
         delivered = self._by_block(messages).groupBy("block").applyInArrow(unpack, FACTORS)
         factors = self._keys.join(delivered.dropDuplicates(["id"]), "id")
@@ -111,23 +112,23 @@ class RatingBlocks:
         """
 
         def start(packed: pa.Table) -> pa.Table:
-            block = _unpacked(packed)
+            block = pickle.loads(packed["ratings"][0].as_py())
             axes = scramble(np.arange(settings.rank) + (settings.seed << 16))
             lots = scramble(scramble(block.partner_lots)[:, None] ^ axes)
             return _outbox(block, lots / 2**64, settings)
 
         def answer(packed: pa.Table, inbox: pa.Table) -> pa.Table:
-            block, (ids, vectors) = _unpacked(packed), _received(inbox, settings)
-            outbox = _outbox(block, vectors[np.searchsorted(ids, block.partner_ids)], settings)
-            return pa.concat_tables([outbox, inbox.cast(outbox.schema)]) if pass_on else outbox
+            sent = [inbox if pass_on else inbox[:0]]
+            for block in map(pickle.loads, packed["ratings"].to_pylist()):
+                ids, vectors = _received(inbox, settings)
+                partners = vectors[np.searchsorted(ids, block.partner_ids)]
+                sent.append(_outbox(block, partners, settings).cast(inbox.schema))
+            return pa.concat_tables(sent)
 
-        # Fresh aliases: Spark loses the columns of a cogroup whose two sides share a source.
-        blocks = self._blocks.where(f"side = '{side}'")
-        blocks = blocks.selectExpr(*(f"{name} AS {name}" for name in self._blocks.columns))
         if messages is None:
-            return blocks.groupBy("block").applyInArrow(start, MESSAGES)
+            return self._sides[side].applyInArrow(start, MESSAGES)
         inboxes = self._by_block(messages).groupBy("block")
-        return blocks.groupBy("block").cogroup(inboxes).applyInArrow(answer, MESSAGES)
+        return self._sides[side].cogroup(inboxes).applyInArrow(answer, MESSAGES)
 
     def _entries(self, pairs: DataFrame) -> DataFrame:
         """Every pair twice: in its user's block and in its product's."""
@@ -165,47 +166,44 @@ def solve_sums(sums: np.ndarray, settings: AlsSettings) -> np.ndarray:
 
 
 def _pack(entries: pa.Table, n_blocks: int) -> pa.Table:
+    """One block: its keys, their partners, a position in both per pair, and who needs which key."""
     entries = entries.sort_by([("id", "ascending"), ("other_id", "ascending")])
     column = {name: entries[name].to_numpy() for name in entries.column_names if name != "side"}
     ids, first, owner = np.unique(column["id"], return_index=True, return_inverse=True)
     _, first_met, partner = np.unique(column["other_id"], return_index=True, return_inverse=True)
     to_all = np.arange(n_blocks)[:, None] * len(ids) + np.flatnonzero(~column["whole"][first])
     routes = np.union1d(column["other_block"].astype(np.int64) * len(ids) + owner, to_all)
-    lists = {
-        "ids": ids,
-        "whole": column["whole"][first],
-        "partner_ids": column["other_id"][first_met],
-        "partner_lots": column["other_lot"][first_met],
-        "owner": owner.astype(np.int32),
-        "partner": partner.astype(np.int32),
-        "n": column["n"],
-        "total": column["total"],
-        "route_block": (routes // len(ids)).astype(np.int32),
-        "route_owner": (routes % len(ids)).astype(np.int32),
-    }
-    cells = {name: _lists(values, [len(values)]) for name, values in lists.items()}
-    return pa.table({"block": entries["block"][:1], "side": entries["side"][:1], **cells})
-
-
-def _unpacked(rows: pa.Table) -> SimpleNamespace:
-    names = set(rows.column_names) - {"block", "side"}
-    return SimpleNamespace(**{name: pc.list_flatten(rows[name]).to_numpy() for name in names})
+    receivers, first_route = np.unique(routes // len(ids), return_index=True)
+    block = SimpleNamespace(
+        ids=ids,
+        whole=column["whole"][first],
+        partner_ids=column["other_id"][first_met],
+        partner_lots=column["other_lot"][first_met],
+        owner=owner.astype(np.int32),
+        partner=partner.astype(np.int32),
+        n=column["n"],
+        total=column["total"],
+        receivers=receivers.astype(np.int32),
+        first_route=first_route,
+        routed=(routes % len(ids)).astype(np.int32),
+    )
+    return entries.select(["block", "side"])[:1].append_column("ratings", [[pickle.dumps(block)]])
 
 
 def _received(inbox: pa.Table, settings: AlsSettings) -> tuple[np.ndarray, np.ndarray]:
     """The ids in some messages, in ascending order, and their vectors."""
-    mail, rank = _unpacked(inbox), settings.rank
-    split_ids, part_of = np.unique(mail.split_ids, return_inverse=True)
-    sums = np.zeros((len(split_ids), 1 + rank * (rank + 3) // 2))
-    np.add.at(sums, part_of, mail.sums.reshape(-1, sums.shape[1]))
-    ids = np.concatenate([mail.whole_ids, split_ids])
+    messages = map(pickle.loads, inbox["message"].to_pylist())
+    whole_ids, vectors, part_ids, parts = map(np.concatenate, zip(*messages, strict=True))
+    split_ids, part_of = np.unique(part_ids, return_inverse=True)
+    sums = np.zeros((len(split_ids), parts.shape[1]))
+    np.add.at(sums, part_of, parts)
+    ids = np.concatenate([whole_ids, split_ids])
     order = np.argsort(ids)
-    vectors = np.vstack([mail.vectors.reshape(-1, rank), solve_sums(sums, settings)])
-    return ids[order], vectors[order]
+    return ids[order], np.vstack([vectors, solve_sums(sums, settings)])[order]
 
 
 def _outbox(block: SimpleNamespace, partners: np.ndarray, settings: AlsSettings) -> pa.Table:
-    """One message to each block that holds ratings of this block's keys."""
+    """One message to each block that needs any of this block's keys."""
     x = np.ascontiguousarray(partners.T).take(block.partner, axis=1)
     upper = zip(*np.triu_indices(settings.rank), strict=True)
     sums = np.column_stack(
@@ -214,16 +212,10 @@ def _outbox(block: SimpleNamespace, partners: np.ndarray, settings: AlsSettings)
             *(np.bincount(block.owner, block.n * x[i] * x[j]) for i, j in upper),
             *(np.bincount(block.owner, block.total * axis) for axis in x),
         ]
-    ).astype(float, copy=False)
-    receivers, receiver = np.unique(block.route_block, return_inverse=True)
-    whole, columns = block.whole[block.route_owner], [receivers]
-    for sent, payload in [(whole, solve_sums(sums, settings)), (~whole, sums)]:
-        owners, lengths = block.route_owner[sent], np.bincount(receiver[sent], None, len(receivers))
-        columns += [_lists(block.ids[owners], lengths), _lists(payload[owners], lengths)]
-    return pa.table(columns, ["block", "whole_ids", "vectors", "split_ids", "sums"])
-
-
-def _lists(rows: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Flat lists of so many consecutive rows each."""
-    bounds = np.concatenate([[0], np.cumsum(lengths)]) * math.prod(rows.shape[1:])
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), rows.ravel())
+    )
+    vectors, messages = solve_sums(sums, settings), []
+    for keys in np.split(block.routed, block.first_route[1:]):
+        whole, split = keys[block.whole[keys]], keys[~block.whole[keys]]
+        message = block.ids[whole], vectors[whole], block.ids[split], sums[split]
+        messages.append(pickle.dumps(message))
+    return pa.table({"block": block.receivers, "message": messages})
