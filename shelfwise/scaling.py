@@ -11,6 +11,8 @@ from shelfwise.functions.hashing import bucket_of
 from shelfwise.session import scratch_location, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
+# By default, Spark cuts no file into smaller pieces than this.
+SMALLEST_SPLIT = 4 * 2**20
 
 Ordering = Sequence[Column | str]
 
@@ -57,7 +59,8 @@ def task_count(spark: SparkSession) -> int:
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Shuffle a file scan only if it has too few splits to keep every core busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    is_small = scan._jdf.queryExecution().analyzed().stats().sizeInBytes() < cores * SMALLEST_SPLIT
+    return scan.repartition(cores) if is_small and len(scan.inputFiles()) < cores else scan
 
 
 def lookup(
