@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import extract_products
 from shelfwise.operators.ratings import extract_ratings
-from shelfwise.scaling import lookup
+from shelfwise.scaling import lookup, materialize
 
+PAIR = ["username", "asins"]
 MESSAGE_ORDER = ("received_at", "message_id")
 MESSAGE_TYPE = "struct<received_at: timestamp, message_id: bigint>"
 
@@ -45,19 +46,22 @@ def merge_catalog(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.join(latest, "asins", "full").select("asins", *current, change.alias("change"))
 
 
-def merge_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Let a pair's latest valid rating in the feed replace all its stored ratings."""
-    pair = ["username", "asins"]
-    latest = _latest(extract_ratings(feed, keep=MESSAGE_ORDER), pair, ["rating"])
-    kept = lookup(stored, latest, pair, "left").where(~_supersedes()).select(*stored.columns)
-    before = lookup(stored, latest, pair, "left_semi").select(*pair, "message", "change").distinct()
+def rating_updates(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each pair's latest valid rating in the feed, unless the stored ones are at least as new."""
+    latest = _latest(extract_ratings(feed, keep=MESSAGE_ORDER), PAIR, ["rating"])
+    before = lookup(stored, latest, PAIR, "left_semi").select(*PAIR, "message", "change").distinct()
     change = F.when(F.col("change").isNull(), "inserted").otherwise("replaced")
-    applied = (
-        latest.join(before, pair, "left")
+    return (
+        latest.join(before, PAIR, "left")
         .where(_supersedes())
-        .select(*pair, "latest.rating", "latest.message", change.alias("change"))
+        .select(*PAIR, "latest.rating", "latest.message", change.alias("change"))
     )
-    return kept.unionByName(applied)
+
+
+def merge_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Let a pair's latest valid rating in the feed replace all its stored ratings."""
+    updates = materialize(rating_updates(stored, feed))
+    return lookup(stored, updates.select(PAIR), PAIR, "left_anti").unionByName(updates)
 
 
 def vector_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -68,13 +72,6 @@ def vector_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.fillna(0).where(F.col("n_before") != F.col("n_after"))
 
 
-def apply_vector_changes(vectors: DataFrame, changes: DataFrame) -> DataFrame:
-    """The vectors after :func:`vector_changes`; entries that fall to 0 are deleted."""
-    changed = changes.select("username", "category", F.col("n_after").alias("n"))
-    untouched = vectors.join(changed, ["username", "category"], "left_anti")
-    return untouched.unionByName(changed.where(F.col("n") > 0))
-
-
 def _untouched(rows: DataFrame, change: str) -> DataFrame:
     return rows.withColumns({"message": F.lit(None).cast(MESSAGE_TYPE), "change": F.lit(change)})
 

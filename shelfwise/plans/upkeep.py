@@ -1,7 +1,8 @@
 """Keeping stored tables current with the review feed.
 
 Each update builds its table from the review export if ``output`` has none yet, and then applies
-the feed in a commit of its own. Applying a message a second time changes nothing.
+the feed in a commit of its own. Applying a message a second time changes nothing. Of the ratings,
+ids and vectors, only the changes are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,10 @@ def update_ratings(spark: SparkSession, reviews: str, feed: str, output: str) ->
     store = Store(spark, output)
     if "ratings" not in store.snapshot():
         store.publish("ratings", merges.mergeable_ratings(ReviewExport(spark, reviews).ratings))
-    merged = merges.merge_ratings(store.read("ratings"), _messages(spark, feed))
-    return store.publish("ratings", merged).drop("message")
+    with store.commit() as draft:
+        updates = merges.rating_updates(draft.read("ratings"), _messages(spark, feed))
+        draft.upsert("ratings", updates, merges.PAIR)
+        return draft.read("ratings").drop("message")
 
 
 def update_key_index(spark: SparkSession, reviews: str, feed: str, output: str) -> DataFrame:
@@ -82,7 +85,8 @@ def update_interest_vectors(spark: SparkSession, reviews: str, feed: str, output
         before = vectors.join(arrived.select("username").distinct(), "username", "left_semi")
         changes = merges.vector_changes(before, tallied_vectors(tallies))
         changes = draft.replace("vector_changes", changes)
-        draft.replace("vectors", merges.apply_vector_changes(vectors, changes))
+        entries = changes.select("username", "category", F.col("n_after").alias("n"))
+        draft.upsert("vectors", entries, ["username", "category"], removes=F.col("n") == 0)
         return changes
 
 

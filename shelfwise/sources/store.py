@@ -16,15 +16,19 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.scaling import lookup
 from shelfwise.session import run_together
 from shelfwise.sources.folder import Folder
 
 # A table that is written bit by bit has this many folders rewritten as one, so reads stay cheap.
 FOLDERS_PER_MERGE = 16
+# An upserted row knows its folder's place in the table, and whether it only removes its key.
+MARKS = ("_layer", "_removed")
+PRESENT = "_removed IS NOT TRUE"
 
 
 class Snapshot:
@@ -44,12 +48,20 @@ class Snapshot:
         """The rows of a table; for an upserted table, the newest row of each key."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been published at {self.location}")
-        keys, folders = self.tables[name]["keys"], self.tables[name]["folders"]
-        rows = self._scan(name, folders)
-        if keys and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_layer", "_age")
+        rows = self._newest(name, self.tables[name]["folders"])
+        return rows.where(PRESENT).drop(*MARKS) if "_removed" in rows.columns else rows.drop(*MARKS)
+
+    def _newest(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows of ``folders`` that no later one replaces. The large first one isn't ranked."""
+        keys = self.tables[name]["keys"]
+        if not keys or len(folders) == 1:
+            return self._scan(name, folders)
+        first, later = self._scan(name, folders[:1]), self._scan(name, folders[1:])
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+        changes = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        key = F.struct(*keys).alias("_key")
+        untouched = lookup(first.select("*", key), changes.select(key), "_key", "left_anti")
+        return untouched.select(first.columns).union(changes)
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.location}/data/{folder}" for folder in folders]
@@ -91,11 +103,25 @@ class Draft(Snapshot):
         self.tables[name]["n_appends"] = n_appends
         return added
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``rows``, one per key, in place of the stored rows with the same ``keys``."""
-        if len(self._folders(name)) >= FOLDERS_PER_MERGE:
-            self._write(name, self.read(name), keys, earlier=[])
-        return self._write(name, rows, keys, earlier=self._folders(name))
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], removes: Column | bool = False
+    ) -> DataFrame:
+        """Add ``rows``, one per key, in place of all stored rows with the same ``keys``.
+
+        A row for which ``removes`` holds only takes the stored ones away. When folders pile up, one
+        is rewritten only if those after it have as many rows, so small changes stay cheap.
+        """
+        folders = self._folders(name)
+        if len(folders) >= FOLDERS_PER_MERGE:
+            layers = self._scan(name, folders).fillna(0, "_layer").groupBy("_layer").count()
+            counts = dict(layers.collect())
+            sizes = [counts.get(layer, 0) for layer in range(len(folders))]
+            outgrown = (n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+            kept = next(outgrown, len(sizes) - 2)
+            merged = self._newest(name, folders[kept:])
+            self._write(name, merged if kept else merged.where(PRESENT), keys, folders[:kept])
+        marked = rows.withColumn("_removed", F.lit(removes))
+        return self._write(name, marked, keys, earlier=self._folders(name))
 
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []
@@ -112,7 +138,7 @@ class Draft(Snapshot):
             "keys": list(keys),
             "folders": [*earlier, folder],
         }
-        return self._scan(name, [folder]).drop("_layer")
+        return self._scan(name, [folder]).drop(*MARKS)
 
 
 class Store:

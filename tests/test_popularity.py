@@ -123,3 +123,11 @@ def test_activity_quantiles_sit_at_their_positions(spark, sample_shop):
         positions = np.flatnonzero(counts == row.est_ratings) + 1
         wanted = len(counts) * row.percentile / 100
         assert np.abs(positions - wanted).min() <= len(counts) / 1000 + 1
+
+
+def test_products_that_the_sketch_forgot_get_their_true_counts(spark):
+    # The sketch holds 768 products, so near the end it forgets nearly all of these.
+    product = F.when(F.col("id") < 10, 99_000 + F.col("id") % 5).otherwise(F.col("id"))
+    ratings = spark.range(0, 780, numPartitions=1).select(product.cast("string").alias("asins"))
+    true = dict(ratings.groupBy("asins").count().collect())
+    assert_rows(sketches.estimate_most_rated(ratings, 100, error=0.01), ranked(true, 100))

@@ -77,3 +77,15 @@ def test_upserts_keep_the_newest_row_across_compactions(table, store, monkeypatc
         expected |= rows
         assert_rows(store.read("values"), expected.items())
         assert len(store.snapshot().tables["values"]["folders"]) <= 3
+
+
+def test_small_changes_and_removals_leave_a_large_table_where_it_is(table, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    schema, stored = "key int, value int", [(key, 1) for key in [None, *range(20)]] * 2
+    store.publish("values", table(stored, schema))
+    (folder,) = store.snapshot().tables["values"]["folders"]
+    for changes in [[(0, 0), (1, 0)], [(None, 2)], [(1, 3)], [(2, 0)]]:
+        with store.commit() as draft:
+            draft.upsert("values", table(changes, schema), ["key"], removes=F.col("value") == 0)
+    assert draft.tables["values"]["folders"][0] == folder
+    assert_rows(store.read("values"), [(None, 2), (1, 3), *stored[4:21] * 2])
