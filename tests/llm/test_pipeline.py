@@ -40,7 +40,7 @@ def outputs(spark, tmp_path_factory):
         None: prose(rng, 900),
     }
     docs = [(n, text, ["a", "b", None][(n or 0) % 3]) for n, text in texts.items()]
-    labels = [(n, int(n < 100)) for n in [*range(40), *range(100, 115)]]
+    labels = [(n, int(n // 100 != 1)) for n in [*range(40), *range(100, 115), *range(400, 406)]]
     folder = tmp_path_factory.mktemp("corpus")
     data_dir = write_corpus(folder, [*docs, docs[2]], labels, [(1, item)])
     rows, found = corpus_table(spark, data_dir, "documents"), []
