@@ -190,7 +190,8 @@ def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 def _document() -> Column:
     """A key that tells apart rows which share an id or lack one."""
     digest = F.xxhash64(F.isnull("source"), "source", "text")
-    return F.struct("doc_id", digest.alias("digest")).alias("document")
+    # Unless its type equals that of the stored key, a join converts it and shuffles texts again.
+    return F.struct("doc_id", digest).cast("struct<doc_id: long, digest: long>").alias("document")
 
 
 def _source_targets(sized: DataFrame, weights: Weights, settings: MixSettings) -> pa.Table:
