@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**18
 # What a row counts for beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 256
 

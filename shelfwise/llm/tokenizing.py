@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.batches import as_lists, raw_bytes
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 100_000
 # Latin, Greek or Cyrillic letters after at most one space, which the pattern never splits.
 PLAIN_WORD = r"^ ?[^\P{L}\x{0530}-\x{10FFFF}]+$"
 # The first bytes of UTF-8 sequences that may be white space.
