@@ -19,7 +19,9 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.LargeStringArray]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     chunk = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
     for first, end in pairwise([0, *np.flatnonzero(np.diff(chunk)) + 1, len(texts)]):
-        yield slice(first, end), texts[first:end].cast(pa.large_string()).fill_null("")
+        # A copy, because some of Arrow's string functions misread a slice of a larger array.
+        copy = pa.concat_arrays([texts[first:end]])
+        yield slice(first, end), copy.cast(pa.large_string()).fill_null("")
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:

@@ -97,3 +97,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(table):
 
 def test_an_empty_table_has_no_groups(table):
     assert near_duplicate_groups(table([], TEXTS)).collect() == []
+
+
+def test_the_samples_groups_equal_a_comparison_of_all_pairs(spark, sample_shop):
+    docs = spark.read.parquet(f"{sample_shop}/documents.parquet")
+    prints = {row.doc_id: plain_simhash(row.text) for row in docs.collect()}
+    close = [(a, b) for a in prints for b in prints if distance(prints[a], prints[b]) <= 3]
+    expected = [(n, prints[n], min(group)) for n, group in components(close).items()]
+    assert_rows(near_duplicate_groups(docs), expected)
