@@ -31,6 +31,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
+        # A model's own cache outlives it, which would grow a worker by megabytes with every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._splits_plainly = _splits_plainly(self._tokenizer)
         self._alphabet = _byte_alphabet()
