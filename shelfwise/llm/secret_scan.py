@@ -94,7 +94,7 @@ def train_secret_forest(
     findings: DataFrame,
     max_findings: int = MAX_FINDINGS,
     n_trees: int = 25,
-    depth: int = 8,
+    depth: int = 10,
     seed: int = 42,
 ) -> SecretForest:
     """Fit a forest to candidates with a boolean ``is_secret``; null labels are skipped.
@@ -114,7 +114,9 @@ def train_secret_forest(
     if lowest == highest:
         return SecretForest(("0" if lowest == 0 else "1",))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed).fit(vectors)
+    forest = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
+    ).fit(vectors)
     descriptions = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
     return SecretForest(tuple(_tree_sql(lines, list(features)) for lines in descriptions))
 
