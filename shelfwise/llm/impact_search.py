@@ -66,11 +66,12 @@ def search_impact_index(
     index, queries = materialize_as_table(index), materialize_as_table(_one_per_id(queries))
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     n_blocks = -(-queries.count() // block_queries) or 1
+    n_tasks = min(n_shards * n_blocks, task_count(index.sparkSession))
 
     def tiles(side: DataFrame, copied: str, copies: int):
         dealt = side.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tile = ("shard", "block")
-        return dealt.repartition(task_count(index.sparkSession), *tile).groupBy(*tile)
+        dealt = dealt.withColumn("task", F.expr(f"int((block * {n_shards}L + shard) % {n_tasks})"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "shard", "block")
 
     def search(shards: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
