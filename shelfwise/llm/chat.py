@@ -16,6 +16,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.scaling import lookup, materialize_as_table, with_position
+
 LAST_PART = 2**63 - 1
 
 
@@ -95,7 +97,7 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: for each turn of
     the ``loss_roles``, the code points of its text from ``start`` (from 0) up to ``end``. A part
-    holds ``part_turns`` turn numbers, so an ordinary conversation is one row and a huge one is
+    holds at most ``part_turns`` turns, so an ordinary conversation is one row and a huge one is
     spread over many tasks. Each finished part is parsed once more, and must equal its source.
 
     Null roles and texts are empty, and no text is cut. Null turns come last, ties go by role and
@@ -103,9 +105,7 @@ def format_chats(
     empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(LAST_PART)).alias("part")
-    order = F.asc_nulls_last("turn"), "role", "text"
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order)
+    so_far = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     end = F.sum(F.length("rendered")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
 
     header = F.instr("rendered", template.separator) - 1 + len(template.separator)
@@ -120,7 +120,7 @@ def format_chats(
         F.raise_error(F.format_string("Conversation %s does not parse back.", "conv_id"))
     )
     return (
-        turns.select("conv_id", part, "turn", role, text)
+        _in_parts(turns.select("conv_id", "turn", role, text), part_turns)
         .repartition("conv_id", "part")
         .withColumn("rendered", template.render(F.col("role"), F.col("text")))
         .withColumn("end", end)
@@ -166,3 +166,34 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
             "formatted_chars",
         )
     )
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add a ``part`` that ascends within each conversation and has at most ``part_turns`` rows.
+
+    Turn numbers give it without a sort. Where too many rows share a number or lack one, their
+    conversation is instead counted off in order, by many tasks.
+    """
+    part = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(LAST_PART))
+    # Inside a struct, a null id joins like any other.
+    rows = turns.withColumns({"conversation": F.struct("conv_id"), "part": part})
+    overfull = rows.groupBy("conversation", "part").count().where(F.col("count") > part_turns)
+    crowded = materialize_as_table(overfull.select("conversation").distinct())
+    if crowded.isEmpty():
+        return rows.drop("conversation")
+
+    # Sorting by origin last lets even identical rows go to different tasks.
+    tagged = rows.withColumn("origin", F.spark_partition_id())
+    counted = with_position(
+        lookup(tagged, crowded, "conversation", "left_semi"), ["conv_id", *_turn_order(), "origin"]
+    )
+    starts = counted.groupBy("conversation").agg(F.min("position").alias("start"))
+    recut = lookup(counted, starts, "conversation").withColumn(
+        "part", F.expr(f"(position - start) div {part_turns}")
+    )
+    ordinary = lookup(rows, crowded, "conversation", "left_anti").drop("conversation")
+    return ordinary.union(recut.select(ordinary.columns))

@@ -79,6 +79,18 @@ def test_hostile_and_odd_turns_come_back(table, template):
     assert_rows(chat_digests(chats, template), [digests(*entry) for entry in source.items()])
 
 
+def test_rows_that_share_a_turn_number_or_lack_one_are_spread_over_parts(table):
+    unnumbered = [(None, None, "user", f"line {n:02}") for n in range(25)]
+    rows = [*reversed(unnumbered), *[(1, 3, "assistant", "again")] * 21, (2, 0, "user", "hello")]
+    chats = format_chats(table(rows, TURNS).repartition(4), part_turns=10).collect()
+    said = {(row.conv_id, row.part): plain_parse(row.formatted, ChatTemplate()) for row in chats}
+    assert said == {
+        **{(None, n): [row[2:] for row in unnumbered[10 * n : 10 * n + 10]] for n in range(3)},
+        **{(1, n): [("assistant", "again")] * size for n, size in enumerate([10, 10, 1])},
+        (2, 0): [("user", "hello")],
+    }
+
+
 @pytest.mark.parametrize("opener", ["###", "<", "<a\\", "<te"])
 def test_a_template_that_could_not_be_escaped_is_refused(opener):
     with pytest.raises(ValueError, match="control string"):
