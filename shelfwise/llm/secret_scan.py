@@ -75,7 +75,6 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy(row).orderBy("number"))
     return (
         pieces.select(*row, F.inline(F.transform("matches", in_context)))
-        .repartition(*row)
         .distinct()
         .select(
             "doc_id",
