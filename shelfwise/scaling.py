@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfwise.functions.hashing import bucket_of
 from shelfwise.session import scratch_location, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
@@ -143,17 +142,15 @@ def with_position(frame: DataFrame, order: Ordering, within: Sequence[str] = ())
 def sorted_lists(frame: DataFrame, group: str, entry: Column, name: str) -> DataFrame:
     """One row per group with the sorted list of all its entries, for reports that ask for one.
 
-    Equal entries are counted, and many tasks gather and sort runs of a group's distinct entries.
-    The group's own task only merges the sorted runs and spells the repeats out.
+    Many tasks count a group's equal entries, and each gathers its share as a sorted run. The
+    group's own task only merges the runs and spells the repeats out.
     """
-    run = bucket_of(task_count(frame.sparkSession), "entry")
-    merged = F.sort_array(F.flatten(F.collect_list("run")))
+    merged = F.sort_array(F.collect_list(F.struct("entry", "copies")))
     expanded = F.flatten(F.transform(merged, lambda one: F.array_repeat(one.entry, one.copies)))
     return (
         frame.groupBy(group, entry.alias("entry"))
         .agg(F.count("*").cast("int").alias("copies"))
-        .groupBy(group, run)
-        .agg(F.sort_array(F.collect_list(F.struct("entry", "copies"))).alias("run"))
+        .sortWithinPartitions(group, "entry")
         .groupBy(group)
         .agg(expanded.alias(name))
     )

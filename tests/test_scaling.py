@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import scaling
 from shelfwise.operators.ratings import normalize_ratings, user_means
-from shelfwise.scaling import fits_broadcast, lookup, top_per_group, with_position
+from shelfwise.scaling import fits_broadcast, lookup, sorted_lists, top_per_group, with_position
 from shelfwise.session import shared_folder
 from tests.comparing import assert_rows
 from tests.running import QUERIES, final_plan
@@ -56,6 +56,16 @@ def test_positions_run_on_across_partitions(spark, configure):
     assert_rows(numbered, [(i, i % 3, 999 - i // 3) for i in range(3000)])
 
 
+def test_a_hot_list_is_gathered_in_sorted_runs_before_its_last_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).withColumn("group", F.col("id") < 1000)
+    lists = sorted_lists(rows, "group", F.col("id") % 400, "entries")
+    plan = final_plan(lists)
+    assert len(re.findall("Exchange", plan)) == 2
+    assert re.search(r"partial_collect_list.*\n.*Sort \[", plan)
+    assert_rows(lists, [(True, sorted(n % 400 for n in range(900)))])
+
+
 def test_the_broadcast_check_counts_the_bytes_of_texts(table, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 1000)
     assert fits_broadcast(table([("short",), (None,)], "text string"))
