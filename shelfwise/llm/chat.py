@@ -16,9 +16,13 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.scaling import lookup, materialize_as_table, with_position
-
-LAST_PART = 2**63 - 1
+from shelfwise.scaling import (
+    broadcast_if_small,
+    lookup,
+    materialize_as_table,
+    materialize_lookup,
+    with_position,
+)
 
 
 @dataclass(frozen=True)
@@ -95,17 +99,18 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: for each turn of
-    the ``loss_roles``, the code points of its text from ``start`` (from 0) up to ``end``. A part
-    holds at most ``part_turns`` turns, so an ordinary conversation is one row and a huge one is
-    spread over many tasks. Each finished part is parsed once more, and must equal its source.
+    Returns ``conv_id``, ``part`` (from 0), the conversation's ``n_parts``, the ``formatted`` text
+    and its ``loss_spans``: for each turn of the ``loss_roles``, the code points of its text from
+    ``start`` (from 0) up to ``end``. A part holds at most ``part_turns`` turns, so an ordinary
+    conversation is one row and a huge one is spread over many tasks. Each finished part is parsed
+    once more, and must equal its source.
 
     Null roles and texts are empty, and no text is cut. Null turns come last, ties go by role and
     then text, and a repeated row is a repeated turn. A null id is a conversation like any other. An
     empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
+    so_far = Window.partitionBy("key").orderBy(*_turn_order())
     end = F.sum(F.length("rendered")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
 
     header = F.instr("rendered", template.separator) - 1 + len(template.separator)
@@ -117,52 +122,64 @@ def format_chats(
     entry = F.struct("end", "rendered", span, F.struct("role", "text").alias("source"))
     formatted = F.array_join("entries.rendered", "")
     checked = F.when(template.parse(formatted) == F.col("entries.source"), formatted).otherwise(
-        F.raise_error(F.format_string("Conversation %s does not parse back.", "conv_id"))
+        F.raise_error(F.format_string("Conversation %s does not parse back.", "key.conv_id"))
     )
+    # As separate columns, a constant part would be folded away and the texts shuffled twice.
+    key = F.struct("conv_id", "part", "n_parts").alias("key")
     return (
         _in_parts(turns.select("conv_id", "turn", role, text), part_turns)
-        .repartition("conv_id", "part")
+        .select(key, "turn", "role", "text")
+        .repartition("key")
         .withColumn("rendered", template.render(F.col("role"), F.col("text")))
         .withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumns({"formatted": checked, "loss_spans": F.array_compact("entries.span")})
-        .drop("entries")
+        .select("key.*", "formatted", "loss_spans")
     )
 
 
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Audit formatted chats from their text and spans alone, in one row per conversation.
+    """Audit formatted chats from their text and spans, in one row per conversation.
 
     ``turns_sha256`` covers role, line break, text and line break of all ``n_turns`` parsed turns.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the spans. SHA-256 cannot be
-    computed in pieces, so here the parts of a conversation do meet in one task.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the spans. A conversation of
+    one part is hashed where it lies. SHA-256 cannot be computed in pieces, so the parts of a longer
+    one do meet in one task.
     """
+    is_whole = F.col("n_parts") == 1
 
     def masked(span: Column) -> Column:
         return template.unescape(F.col("formatted").substr(span.start + 1, span.end - span.start))
 
-    def whole(field: str) -> Column:
-        return F.array_join(F.col("parts")[field], "")
+    def sent(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
+    def digest(field: str) -> Column:
+        received = F.array_join(F.col("parts")[field], "")
+        return F.when(is_whole, received).otherwise(F.sha2(received, 256))
 
     turns = template.parse(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    loss = F.array_join(F.transform("loss_spans", masked), "").alias("loss")
-    piece = F.struct("part", F.array_join("lines", "").alias("lines"), loss)
+    loss = F.array_join(F.transform("loss_spans", masked), "")
+    piece = F.struct(
+        "part", sent(F.array_join("lines", "")).alias("lines"), sent(F.col("loss")).alias("loss")
+    )
     return (
-        chats.withColumn("lines", lines)
-        .groupBy("conv_id")
+        chats.withColumns({"lines": lines, "loss": loss})
+        .groupBy("conv_id", "n_parts")
         .agg(
             F.sum(F.size("lines")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
             F.sort_array(F.collect_list(piece)).alias("parts"),
         )
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(whole("lines"), 256).alias("turns_sha256"),
-            F.length(whole("loss")).cast("long").alias("loss_chars"),
-            F.sha2(whole("loss"), 256).alias("loss_sha256"),
+            digest("lines").alias("turns_sha256"),
+            "loss_chars",
+            digest("loss").alias("loss_sha256"),
             "formatted_chars",
         )
     )
@@ -173,27 +190,24 @@ def _turn_order() -> list[Column | str]:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add a ``part`` that ascends within each conversation and has at most ``part_turns`` rows.
+    """Add each row's ``part`` and its conversation's ``n_parts``.
 
-    Turn numbers give it without a sort. Where too many rows share a number or lack one, their
-    conversation is instead counted off in order, by many tasks.
+    Only conversations of more than ``part_turns`` rows are sorted and counted off, by many tasks.
     """
-    part = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(LAST_PART))
     # Inside a struct, a null id joins like any other.
-    rows = turns.withColumns({"conversation": F.struct("conv_id"), "part": part})
-    overfull = rows.groupBy("conversation", "part").count().where(F.col("count") > part_turns)
-    crowded = materialize_as_table(overfull.select("conversation").distinct())
-    if crowded.isEmpty():
-        return rows.drop("conversation")
-
+    rows = turns.withColumn("conversation", F.struct("conv_id"))
+    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
+    long_chats = materialize_as_table(sizes.where(F.col("n_parts") > 1))
+    single = F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_parts")
+    if long_chats.isEmpty():
+        return turns.select("*", *single)
+
+    long_chats = broadcast_if_small(long_chats)
     # Sorting by origin last lets even identical rows go to different tasks.
-    tagged = rows.withColumn("origin", F.spark_partition_id())
-    counted = with_position(
-        lookup(tagged, crowded, "conversation", "left_semi"), ["conv_id", *_turn_order(), "origin"]
-    )
+    tagged = lookup(rows.withColumn("origin", F.spark_partition_id()), long_chats, "conversation")
+    counted = with_position(tagged, ["conv_id", *_turn_order(), "origin"])
     starts = counted.groupBy("conversation").agg(F.min("position").alias("start"))
-    recut = lookup(counted, starts, "conversation").withColumn(
-        "part", F.expr(f"(position - start) div {part_turns}")
-    )
-    ordinary = lookup(rows, crowded, "conversation", "left_anti").drop("conversation")
-    return ordinary.union(recut.select(ordinary.columns))
+    part = F.expr(f"(position - start) div {part_turns}").alias("part")
+    split = lookup(counted, materialize_lookup(starts), "conversation")
+    ordinary = lookup(rows, long_chats, "conversation", "left_anti").select(*turns.columns, *single)
+    return ordinary.union(split.select(*turns.columns, part, "n_parts"))

@@ -41,7 +41,7 @@ def test_only_conflicting_turns_are_escaped_and_the_mask_covers_the_answers(tabl
         "<turn>assistant<text>\U0001f600<\\/turn></turn>\n"
         "<turn>user<text><\\\\/turn> <\\text></turn>\n"
     )
-    assert_rows(chats, [(1, 0, formatted, [(52, 61)])])
+    assert_rows(chats, [(1, 0, 1, formatted, [(52, 61)])])
     assert not re.search("Python|InArrow", final_plan(chat_digests(chats)))
 
 
@@ -58,7 +58,7 @@ def test_hostile_and_odd_turns_come_back(table, template):
     roles = ["user", "assistant", "assistant", None, hostile(), template.separator]
     ids, turns = [None, *range(30), *[7] * 15], [None, *range(-6, 20)]
     rows = [(rng.choice(ids), rng.choice(turns), rng.choice(roles), text) for text in texts]
-    rows += rows[-20:]
+    rows += [*rows[-20:], *((100 + n // 3, *row[1:]) for n, row in enumerate(rows[:60]))]
     source = defaultdict(list)
     for row in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
         source[row[0]].append((row[2] or "", row[3] or ""))
@@ -91,6 +91,14 @@ def test_rows_that_share_a_turn_number_or_lack_one_are_spread_over_parts(table):
     }
 
 
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(table):
+    rows = [(1, turn, "user", str(turn)) for turn in (-(10**12), 0, 10**12, None)]
+    chats = format_chats(table(rows[::-1], TURNS))
+    (chat,) = chats.collect()
+    assert plain_parse(chat.formatted, ChatTemplate()) == [row[2:] for row in rows]
+    assert final_plan(chats).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("opener", ["###", "<", "<a\\", "<te"])
 def test_a_template_that_could_not_be_escaped_is_refused(opener):
     with pytest.raises(ValueError, match="control string"):
