@@ -18,8 +18,12 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every known sentence has one of these in its raw form. Other text is not examined further.
-CUE = r"(?i)licen[sc]|copyright|reserved|warrant|redistribut|domain|permission|notice|\bunder\b"
+# Text without a cue is skipped, so every alternative of every pattern below must require one.
+# It is sought in raw text, where "_" parts words too, which a word boundary would miss.
+CUE = (
+    r"(?i)licen[sc]|copyright|reserved|warrant|redistribut|domain|permission|notice"
+    r"|governed|covered|subject|under(?![a-z])"
+)
 
 _STATES = (
     r"(?:\b(?<!not |never |longer )(?:licensed|released|distributed|available|published|provided"

@@ -20,7 +20,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    cue: str = CUE,
+    cue: str | None = None,
 ) -> DataFrame:
     """The licenses that each row's text states.
 
@@ -30,7 +30,12 @@ def scan_licenses(
 
     A text that states none, null and empty ones included, has a null license, the class ``none``
     and empty lists. Every row gives one row, so repeats and null ids are passed on.
+
+    ``cue`` only saves work: the raw form of every sentence that fits a pattern must contain it. The
+    built-in ``sentences`` have their own; with others and no ``cue``, every sentence is examined.
     """
+    if cue is None:
+        cue = CUE if sentences == SENTENCES else ""
     pieces = F.split(F.when(F.col("text").rlike(cue), F.col("text")).otherwise(""), SENTENCE_END)
     identifiers = F.transform(
         F.transform(pieces, lambda piece: F.when(piece.rlike(cue), _normalized(piece))),

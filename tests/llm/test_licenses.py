@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from shelfwise.llm.license_rules import RULES, SENTENCES
+from shelfwise.llm.license_rules import RULES, SENTENCES, Rule
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.queries import corpus_table, license_scan
 from tests.comparing import assert_rows
@@ -86,6 +86,38 @@ def test_the_strictest_license_leads_and_the_sentences_are_shown(scanned):
     assert scanned[16][1:3] == ("All-Rights-Reserved", "proprietary")
 
 
+def test_every_way_to_state_a_license_is_found_with_and_without_the_cue(table):
+    verbs = ["licensed", "released", "distributed", "available", "published", "provided"]
+    openings = [f"This file is {verb} under" for verb in verbs] + [
+        "You may modify it under",
+        "This file is governed by",
+        "This file is covered by",
+        "Use of this text is subject to",
+        "SPDX License Identifier",
+        "License",
+    ]
+    names = {"the GNU GPL v3": "GPL-3.0-only", "CC BY-NC 4.0": "CC-BY-NC"}
+    stated = {
+        before + case(f"{opening} {name}.".replace(" ", gap)): [license]
+        for opening in openings
+        for name, license in names.items()
+        for gap in (" ", "_", "\n * ")
+        for case in (str, str.upper)
+        for before in ("", "Copyright Nobody. ")
+    } | CASES
+    docs = table(enumerate(stated), TEXTS)
+    found = sorted(scan_licenses(docs).collect())
+    assert [row.licenses for row in found] == list(stated.values())
+    assert found == sorted(scan_licenses(docs, cue="").collect())
+
+
+def test_own_sentences_need_none_of_the_usual_cues(table):
+    sentences = SENTENCES | {"BEER": "buy me a beer"}
+    rules = [*RULES, Rule("Beerware", "permissive", "BEER")]
+    found = scan_licenses(table([(1, "You can buy me a beer.")], TEXTS), sentences, rules)
+    assert_rows(found, [(1, "Beerware", "permissive", ["Beerware"], ["BEER"])])
+
+
 def test_rules_use_exactly_the_known_sentences():
     used = {name.rstrip("?") for rule in RULES for name in rule.sentences.split()}
     assert used == {*SENTENCES, "OTHER_LICENSE"}
