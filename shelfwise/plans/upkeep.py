@@ -1,8 +1,8 @@
 """Keeping stored tables current with the review feed.
 
 Each update builds its table from the review export if ``output`` has none yet, and then applies
-the feed in a commit of its own. Applying a message a second time changes nothing. Of the ratings,
-ids and vectors, only the changes are written.
+the feed in a commit of its own. Applying a message a second time changes nothing. Of the ids, only
+the new ones are written, and of the ratings and vectors, only the buckets that change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from shelfwise.sources import schemas
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_table
 
+VECTOR_KEYS = ("username", "category")
+
 
 def publish_catalog(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Publish the export's ``catalog``, ready for :func:`update_catalog`."""
@@ -37,7 +39,9 @@ def update_ratings(spark: SparkSession, reviews: str, feed: str, output: str) ->
     """Let each user's newest rating of a product replace their stored ``ratings`` of it."""
     store = Store(spark, output)
     if "ratings" not in store.snapshot():
-        store.publish("ratings", merges.mergeable_ratings(ReviewExport(spark, reviews).ratings))
+        initial = merges.mergeable_ratings(ReviewExport(spark, reviews).ratings)
+        with store.commit() as draft:
+            draft.upsert("ratings", initial, merges.PAIR)
     with store.commit() as draft:
         updates = merges.rating_updates(draft.read("ratings"), _messages(spark, feed))
         draft.upsert("ratings", updates, merges.PAIR)
@@ -72,7 +76,7 @@ def update_interest_vectors(spark: SparkSession, reviews: str, feed: str, output
         with store.commit() as draft:
             categories = draft.replace("categories", export.catalog.drop("product_name"))
             draft.upsert("tallies", rating_tallies(export.ratings, categories), TALLY_KEYS)
-            draft.replace("vectors", tallied_vectors(draft.read("tallies")))
+            draft.upsert("vectors", tallied_vectors(draft.read("tallies")), VECTOR_KEYS)
 
     with store.commit() as draft:
         if "applied_messages" in draft:
@@ -86,7 +90,7 @@ def update_interest_vectors(spark: SparkSession, reviews: str, feed: str, output
         changes = merges.vector_changes(before, tallied_vectors(tallies))
         changes = draft.replace("vector_changes", changes)
         entries = changes.select("username", "category", F.col("n_after").alias("n"))
-        draft.upsert("vectors", entries, ["username", "category"], removes=F.col("n") == 0)
+        draft.upsert("vectors", entries, VECTOR_KEYS, removes=F.col("n") == 0)
         return changes
 
 

@@ -9,6 +9,8 @@ every current table::
 Readers follow the newest manifest. A run that stops early leaves none, so the earlier tables
 stay readable and a rerun doubles nothing. No data is ever overwritten or deleted here.
 A location takes one writer at a time.
+
+An upserted table is partitioned by a hash of its keys, and the manifest names each bucket's folder.
 """
 
 import json
@@ -16,19 +18,19 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.functions.hashing import bucket_of
 from shelfwise.scaling import lookup
 from shelfwise.session import run_together
 from shelfwise.sources.folder import Folder
 
-# A table that is written bit by bit has this many folders rewritten as one, so reads stay cheap.
+# A table that is appended to has this many folders rewritten as one, so reads stay cheap.
 FOLDERS_PER_MERGE = 16
-# An upserted row knows its folder's place in the table, and whether it only removes its key.
-MARKS = ("_layer", "_removed")
-PRESENT = "_removed IS NOT TRUE"
+# An upserted table's buckets are doubled when they average this many rows.
+BUCKET_ROWS = 1_000_000
 
 
 class Snapshot:
@@ -45,23 +47,13 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table; for an upserted table, the newest row of each key."""
+        """The rows of a table."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been published at {self.location}")
-        rows = self._newest(name, self.tables[name]["folders"])
-        return rows.where(PRESENT).drop(*MARKS) if "_removed" in rows.columns else rows.drop(*MARKS)
-
-    def _newest(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders`` that no later one replaces. The large first one isn't ranked."""
-        keys = self.tables[name]["keys"]
-        if not keys or len(folders) == 1:
-            return self._scan(name, folders)
-        first, later = self._scan(name, folders[:1]), self._scan(name, folders[1:])
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-        changes = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        key = F.struct(*keys).alias("_key")
-        untouched = lookup(first.select("*", key), changes.select(key), "_key", "left_anti")
-        return untouched.select(first.columns).union(changes)
+        table = self.tables[name]
+        if table["keys"] and "buckets" not in table:
+            raise ValueError(f"Table {name!r} at {self.location} holds unmerged layers; rebuild it")
+        return self._scan(name, _current_folders(table))
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.location}/data/{folder}" for folder in folders]
@@ -81,7 +73,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, keys=(), earlier=[])
+        return self._write(name, rows, earlier=[])
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several independent tables, writing them side by side."""
@@ -93,12 +85,12 @@ class Draft(Snapshot):
         Folders merge as a counter's digits carry, so their number grows only logarithmically.
         """
         n_appends = self.tables.get(name, {}).get("n_appends", 0) + 1
-        added = self._write(name, rows, keys=(), earlier=self._folders(name))
+        added = self._write(name, rows, earlier=self._folders(name))
         carry = n_appends
         while carry % FOLDERS_PER_MERGE == 0:
             folders = self._folders(name)
             newest = self._scan(name, folders[-FOLDERS_PER_MERGE:])
-            self._write(name, newest, keys=(), earlier=folders[:-FOLDERS_PER_MERGE])
+            self._write(name, newest, earlier=folders[:-FOLDERS_PER_MERGE])
             carry //= FOLDERS_PER_MERGE
         self.tables[name]["n_appends"] = n_appends
         return added
@@ -106,39 +98,70 @@ class Draft(Snapshot):
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], removes: Column | bool = False
     ) -> DataFrame:
-        """Add ``rows``, one per key, in place of all stored rows with the same ``keys``.
+        """Add ``rows`` in place of all stored rows with the same ``keys``.
 
-        A row for which ``removes`` holds only takes the stored ones away. When folders pile up, one
-        is rewritten only if those after it have as many rows, so small changes stay cheap.
+        A row for which ``removes`` holds only takes the stored ones away. Only the buckets of these
+        keys are rewritten, unless the table outgrows its buckets or had other keys or types.
         """
-        folders = self._folders(name)
-        if len(folders) >= FOLDERS_PER_MERGE:
-            layers = self._scan(name, folders).fillna(0, "_layer").groupBy("_layer").count()
-            counts = dict(layers.collect())
-            sizes = [counts.get(layer, 0) for layer in range(len(folders))]
-            outgrown = (n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
-            kept = next(outgrown, len(sizes) - 2)
-            merged = self._newest(name, folders[kept:])
-            self._write(name, merged if kept else merged.where(PRESENT), keys, folders[:kept])
-        marked = rows.withColumn("_removed", F.lit(removes))
-        return self._write(name, marked, keys, earlier=self._folders(name))
+        staged, marked = self._new_folder(name), rows.withColumn("_removed", F.lit(removes))
+        marked.write.parquet(f"{self.location}/data/{staged}")
+        changes = self.spark.read.schema(marked.schema).parquet(f"{self.location}/data/{staged}")
+        added = changes.where("_removed IS NOT TRUE").drop("_removed")
+        stored = self.read(name) if name in self else added.limit(0)
+
+        table = self.tables.get(name, {})
+        buckets = table.get("buckets", [])
+        both = added.unionByName(stored)
+        n_buckets = max(len(buckets), 2 ** (both.count() // BUCKET_ROWS).bit_length())
+        same_types = dict(stored.dtypes) == dict(added.dtypes)
+        if n_buckets == len(buckets) and table["keys"] == list(keys) and same_types:
+            numbers = changes.select(bucket_of(n_buckets, *keys)).distinct()
+            touched = {n for (n,) in numbers.collect()}
+            stored = self._scan(name, [buckets[n] for n in touched if buckets[n]])
+            kept = [None if n in touched else folder for n, folder in enumerate(buckets)]
+        else:
+            kept = [None] * n_buckets
+
+        # Equal keys hash alike only if they have the same type.
+        key = F.struct(*keys).cast(both.select(*keys).schema).alias("_key")
+        others = lookup(stored.select("*", key), changes.select(key), "_key", "left_anti")
+        self._write_buckets(name, added.unionByName(others.drop("_key")), keys, kept)
+        return changes.drop("_removed")
 
     def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if name in self else []
+        return _current_folders(self.tables[name]) if name in self else []
 
-    def _write(
-        self, name: str, rows: DataFrame, keys: Sequence[str], earlier: list[str]
-    ) -> DataFrame:
-        folder = f"{name}-{self.number:06d}-{uuid.uuid4().hex[:12]}"
-        if keys:
-            rows = rows.withColumn("_layer", F.lit(len(earlier)))
+    def _new_folder(self, name: str) -> str:
+        return f"{name}-{self.number:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.location}/data/{folder}")
         self.tables[name] = {
             "schema": rows.schema.jsonValue(),
-            "keys": list(keys),
+            "keys": [],
             "folders": [*earlier, folder],
         }
-        return self._scan(name, [folder]).drop(*MARKS)
+        return self._scan(name, [folder])
+
+    def _write_buckets(
+        self, name: str, rows: DataFrame, keys: Sequence[str], kept: list[str | None]
+    ) -> None:
+        """Write ``rows`` as the buckets that have no folder in ``kept``. Empty ones get none."""
+        folder = self._new_folder(name)
+        path = f"{self.location}/data/{folder}"
+        dealt = rows.withColumn("_bucket", bucket_of(len(kept), *keys)).hint("rebalance", "_bucket")
+        dealt.write.partitionBy("_bucket").parquet(path)
+        buckets = list(kept)
+        for part in Folder(self.spark, path).names():
+            if part.startswith("_bucket="):
+                buckets[int(part.removeprefix("_bucket="))] = f"{folder}/{part}"
+        self.tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "keys": list(keys),
+            "folders": sorted({bucket.rpartition("/")[0] for bucket in buckets if bucket}),
+            "buckets": buckets,
+        }
 
 
 class Store:
@@ -174,8 +197,16 @@ class Store:
             return draft.replace(name, rows)
 
     def unused_folders(self) -> list[str]:
-        """The data of replaced tables and stopped runs, removable while no job is running."""
-        tables = self.snapshot().tables.values()
-        used = {folder for table in tables for folder in table["folders"]}
-        stored = Folder(self.spark, f"{self.location}/data").names()
-        return sorted(f"{self.location}/data/{name}" for name in stored if name not in used)
+        """Replaced tables and buckets and stopped runs' data, removable while no job is running."""
+        tables, data = self.snapshot().tables.values(), f"{self.location}/data"
+        used = {folder for table in tables for folder in table["folders"] + _current_folders(table)}
+        stored = Folder(self.spark, data).names()
+        for folder in used.intersection(stored):
+            parts = Folder(self.spark, f"{data}/{folder}").names()
+            stored += [f"{folder}/{part}" for part in parts if part.startswith("_bucket=")]
+        return sorted(f"{data}/{name}" for name in stored if name not in used)
+
+
+def _current_folders(table: dict) -> list[str]:
+    """The folders whose files hold exactly a table's rows."""
+    return [folder for folder in table.get("buckets", table["folders"]) if folder]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.sources import store as store_module
 from shelfwise.sources.store import Store
 from tests.comparing import assert_rows
+from tests.running import final_plan
 
 
 @pytest.fixture
@@ -80,12 +81,58 @@ def test_upserts_keep_the_newest_row_across_compactions(table, store, monkeypatc
 
 
 def test_small_changes_and_removals_leave_a_large_table_where_it_is(table, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(store_module, "BUCKET_ROWS", 4)
     schema, stored = "key int, value int", [(key, 1) for key in [None, *range(20)]] * 2
-    store.publish("values", table(stored, schema))
+    with store.commit() as draft:
+        draft.upsert("values", table(stored, schema), ["key"])
     (folder,) = store.snapshot().tables["values"]["folders"]
     for changes in [[(0, 0), (1, 0)], [(None, 2)], [(1, 3)], [(2, 0)]]:
         with store.commit() as draft:
             draft.upsert("values", table(changes, schema), ["key"], removes=F.col("value") == 0)
     assert draft.tables["values"]["folders"][0] == folder
     assert_rows(store.read("values"), [(None, 2), (1, 3), *stored[4:21] * 2])
+
+
+def test_the_files_of_an_upserted_table_hold_only_its_current_rows(spark, table, store):
+    schema = "key int, value int"
+    store.publish("values", table([(1, 1), (1, 1), (2, 1), (3, 1), (3, 1)], schema))
+    with store.commit() as draft:
+        changes = table([(1, 2), (2, 0), (4, None)], schema)
+        draft.upsert("values", changes, ["key"], removes=F.col("value") == 0)
+    files = store.read("values").inputFiles()
+    assert_rows(spark.read.schema(schema).parquet(*files), [(1, 2), (3, 1), (3, 1), (4, None)])
+    assert "Exchange" not in final_plan(store.read("values"))
+
+
+def test_buckets_grow_with_the_table_and_one_key_rewrites_one(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_ROWS", 16)
+    layouts = []
+    for n_keys in (10, 100, 1, 0):
+        with store.commit() as draft:
+            draft.upsert("numbers", spark.range(n_keys), ["id"])
+        layouts.append(set(draft.tables["numbers"]["buckets"]))
+    small, grown, changed, unchanged = layouts
+    assert (len(small), len(grown)) == (1, 8)
+    (replaced,) = grown - changed
+    assert unchanged == changed
+    unused = {folder.removeprefix(f"{store.location}/data/") for folder in store.unused_folders()}
+    assert replaced in unused and unused.isdisjoint([*changed, *draft.tables["numbers"]["folders"]])
+    assert_rows(store.read("numbers"), [(number,) for number in range(100)])
+
+
+def test_keys_of_another_type_are_found_and_a_table_may_run_empty(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_ROWS", 4)
+    with store.commit() as draft:
+        draft.upsert("numbers", spark.range(20), ["id"])
+        draft.upsert("numbers", spark.range(2).select(F.col("id").cast("int")), ["id"], True)
+        assert_rows(draft.read("numbers"), [(number,) for number in range(2, 20)])
+        draft.upsert("numbers", spark.range(20), ["id"], removes=True)
+    assert store.read("numbers").collect() == []
+
+
+def test_a_table_of_unmerged_layers_is_refused_rather_than_misread(spark, store):
+    with store.commit() as draft:
+        draft.replace("numbers", spark.range(1))
+        draft.tables["numbers"]["keys"] = ["id"]
+    with pytest.raises(ValueError, match="rebuild"):
+        store.read("numbers")
