@@ -4,9 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.search import index, vectors
+from shelfwise.search import index, sweep, vectors
 from shelfwise.search.index import VectorIndex
-from shelfwise.search.measures import DenseCosine, DotProduct, RootOverlap, SparseCosine
+from shelfwise.search.measures import (
+    DenseCosine,
+    DotProduct,
+    RootOverlap,
+    SparseCosine,
+    WideCosine,
+)
 from shelfwise.search.peers import PeerIndex
 from shelfwise.search.vectors import Vectors
 from tests.comparing import assert_rows, ranked
@@ -113,3 +119,19 @@ def test_sparse_products_do_not_depend_on_how_many_coordinates_fit(monkeypatch):
     columns = {"dims": [np.flatnonzero(r) for r in matrix], "values": [r[r > 0] for r in matrix]}
     sparse = Vectors.of(pa.table(columns))
     assert (sparse.dot(sparse) == matrix @ matrix.T).all()
+
+
+@pytest.mark.parametrize("common_dims", [0, 7, 512])
+def test_a_sweep_tells_apart_scores_that_single_precision_cannot(monkeypatch, common_dims):
+    monkeypatch.setattr(sweep, "COMMON_DIMS", common_dims)
+    monkeypatch.setattr(sweep, "SCORES_AT_ONCE", 2**13)
+    rng = np.random.default_rng(8)
+    matrix = rng.random((300, 60)) * (rng.random((300, 60)) < 2 / np.arange(2, 62))
+    matrix[:90] = rng.random(60) + 3e-4 * rng.random((90, 60))
+    columns = {"dims": [np.flatnonzero(r) for r in matrix], "values": [r[r > 0] for r in matrix]}
+    sparse = Vectors.of(pa.table(columns))
+    found = sweep._Cosines(sparse, sparse).best(WideCosine(), 5, np.full(300, -np.inf))
+    scores = SparseCosine().scores(sparse, sparse)
+    expected = np.argsort(-scores.round(9), kind="stable")[:, :5]
+    assert found.columns.tolist() == expected.ravel().tolist()
+    np.testing.assert_allclose(found.scores, scores[found.rows, found.columns], rtol=1e-14)
