@@ -4,6 +4,7 @@ Items are grouped into cells of similar vectors (``cells``). Each query is shuff
 cells that can hold one of its winners (``index``) and scored there in tiles of bounded size
 (``tiles``), by one of the ``measures``. ``peers`` uses this to find a table's own look-alikes.
 Where vectors are too wide for cells to help, ``sweep`` scores all pairs in bounded memory.
+Where they are short, a task searches its tile through a ``tree`` of boxes.
 
 A vector is a column ``values``; a sparse one also has the integer coordinates ``dims``.
 """

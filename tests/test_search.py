@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.search import index, sweep, vectors
+from shelfwise.search import cells, index, sweep, tree, vectors
 from shelfwise.search.index import VectorIndex
 from shelfwise.search.measures import (
     DenseCosine,
     DotProduct,
+    NarrowCosine,
     RootOverlap,
     SparseCosine,
     WideCosine,
@@ -135,3 +136,42 @@ def test_a_sweep_tells_apart_scores_that_single_precision_cannot(monkeypatch, co
     expected = np.argsort(-scores.round(9), kind="stable")[:, :5]
     assert found.columns.tolist() == expected.ravel().tolist()
     np.testing.assert_allclose(found.scores, scores[found.rows, found.columns], rtol=1e-14)
+
+
+@pytest.mark.usefixtures("small_tiles")
+def test_short_vectors_visit_few_cells_and_find_their_exact_peers(dense_table, monkeypatch):
+    monkeypatch.setattr(cells, "TREE_CELL_ITEMS", 100)
+    visits, score_tiles = [], index.score_tiles
+
+    def counting(probes, *others):
+        visits.append(probes.count())
+        return score_tiles(probes, *others)
+
+    monkeypatch.setattr(index, "score_tiles", counting)
+    matrix = np.random.default_rng(9).poisson(4 / np.arange(1, 9), (800, 8)).astype(float)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-30)
+    found = PeerIndex(dense_table(matrix, "key"), NarrowCosine(8), 5).peers()
+    expected = [
+        (str(query), *match)
+        for query, row in enumerate((unit @ unit.T).tolist())
+        for match in ranked({str(i): x for i, x in enumerate(row) if i != query and x}, 5, digits=9)
+    ]
+    assert_rows(found.drop("grade"), expected)
+    assert sum(visits) < 6 * 800
+
+
+@pytest.mark.parametrize("k", [1, 11, 70])
+def test_a_tree_keeps_ties_and_floors_as_scoring_all_pairs_does(monkeypatch, k):
+    for name, value in {"LEAF_ITEMS": 16, "HOME_ITEMS": 64, "PENDING_MATCHES": 5000}.items():
+        monkeypatch.setattr(tree, name, value)
+    matrix = np.random.default_rng(10).poisson(0.3, (900, 9))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-30)
+    floors = np.where(np.arange(900) % 3, -np.inf, round(0.5**0.5, 9))
+    found = tree.best_by_tree(NarrowCosine(9), k, unit, unit, floors)
+    expected = [
+        (row, column)
+        for row, grades in enumerate((unit @ unit.T).round(9))
+        for column in np.argsort(-grades, kind="stable")[:k]
+        if grades[column] > 0 and grades[column] >= floors[row]
+    ]
+    assert list(zip(found.rows, found.columns, strict=True)) == expected
