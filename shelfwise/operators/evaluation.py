@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import root_mean_square
 from shelfwise.operators.factorization import FactorModel
-from shelfwise.operators.least_squares import AlsSettings, RatingBlocks
+from shelfwise.operators.least_squares import NumberedRatings, RatingBlocks
+from shelfwise.operators.rating_pages import AlsSettings
 from shelfwise.operators.ratings import held_out_part, training_part, user_means
 from shelfwise.scaling import lookup, materialize
 from shelfwise.session import run_together
@@ -22,6 +23,8 @@ DEFAULT_GRID = tuple(
     for rank in (4, 8)
     for regularization in (0.01, 0.03, 0.1)
 )
+TRIALS_AT_ONCE = 6
+TRIAL_ERRORS = "n_train", "n_scored", "constant_rmse", "train_rmse", "test_rmse", "test_mae"
 TRIAL_SCHEMA = (
     "model_rank int, regularization double, n_train bigint, n_scored bigint, "
     "constant_rmse double, train_rmse double, test_rmse double, test_mae double, is_best boolean"
@@ -92,18 +95,14 @@ def search_parameters(
     The lowest held-out error wins, and among equals the earlier setting.
     """
     spark = split.sparkSession
-    split = materialize(split.select("username", "asins", "normalized", "split"))
-
-    def trial(settings: AlsSettings) -> tuple[FactorModel, Row]:
-        model = FactorModel(materialize(blocks.fit(settings)), settings)
-        return model, model_errors(model, split).first()
-
-    with RatingBlocks(training_part(split)) as blocks:
-        trials = run_together(spark, trial, grid)
-    best, _ = min(trials, key=lambda outcome: outcome[1].test_rmse or 0)
+    numbered, at_once = NumberedRatings.of(split, "split"), min(len(grid), TRIALS_AT_ONCE)
+    with RatingBlocks(numbered, max(settings.rank for settings in grid), at_once) as blocks:
+        trials = run_together(spark, blocks.fit_and_measure, grid, at_once)
+    winner = min(range(len(grid)), key=lambda number: trials[number][1].test_rmse or 0)
+    best = FactorModel(materialize(trials[winner][0]), grid[winner])
     rows = [
-        (model.settings.rank, float(model.settings.regularization), *errors, model is best)
-        for model, errors in trials
+        (tried.rank, float(tried.regularization), *(errors[e] for e in TRIAL_ERRORS), n == winner)
+        for n, (tried, (_, errors)) in enumerate(zip(grid, trials, strict=True))
     ]
     return best, spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1)
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import dot_product
 from shelfwise.operators.keys import RATING_KEYS
-from shelfwise.operators.least_squares import AlsSettings, RatingBlocks, solve_sums
+from shelfwise.operators.least_squares import RatingBlocks
+from shelfwise.operators.rating_pages import AlsSettings, solve_sums
 from shelfwise.scaling import lookup, materialize
 from shelfwise.sources.store import Draft, Snapshot
 
@@ -72,7 +73,7 @@ class FactorModel:
 
 def fit_factors(training: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
     """Fit a model to ratings with a ``normalized`` value. Different keys are never merged."""
-    with RatingBlocks(training) as blocks:
+    with RatingBlocks(training, settings.rank) as blocks:
         return FactorModel(blocks.fit(settings), settings)
 
 

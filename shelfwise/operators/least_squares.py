@@ -1,83 +1,97 @@
 """Alternating least squares in which the ratings stay in place and only the factors move.
 
-The ratings are laid out once by user and once by product, in cached blocks of bounded size. In a
-half step, each block receives its partners' vectors, solves for its own keys, and sends each new
-vector once to every block that needs it. A key with too many ratings for one block is split over
-several. These send their parts of its normal equations to all blocks, which add and solve them.
+The ratings are laid out once by user and once by product, in cached pages of bounded size. A task
+has a block of pages and opens one at a time. In a half step, each block receives its partners'
+vectors, solves for its own keys, and sends each new vector once to every block that needs it. So
+there are only as many blocks as the cores and a task's memory call for. A key with too many ratings
+for one page is split over several. These send their parts of its normal equations to all blocks,
+which add and solve them.
 
 The number of blocks changes only the cost: start vectors depend only on the key and the seed.
 """
 
 import math
-import pickle
 from dataclasses import dataclass
-from types import SimpleNamespace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from shelfwise.functions.hashing import DEFAULT_SEED, bucket_of, scramble
+from shelfwise.functions.hashing import bucket_of
+from shelfwise.operators import rating_pages as pages
 from shelfwise.operators.keys import RATING_KEYS
+from shelfwise.operators.rating_pages import AlsSettings
 from shelfwise.scaling import lookup, materialize, materialize_measured
 
 # Blocks have between these many rated pairs, as far as the cores and the data allow.
 SMALL_BLOCK_PAIRS = 20_000
-BLOCK_PAIRS = 1_000_000
-# A key gives each of its blocks at most about this many pairs.
+BLOCK_PAIRS = 2**25
+# A block receives at most about this many bytes in a half step.
+INBOX_BYTES = 2**29
+PAGE_PAIRS = 2**16
+# A key gives each of its pages at most about this many pairs.
 KEY_PAIRS = 100_000
+PAGES_PER_TASK = 8
 STEPS_PER_CHECKPOINT = 5
-# A block's or a message's arrays are one value, which Spark moves without looking inside.
-BLOCKS = "block int, side string, ratings binary"
-MESSAGES = "block int, message binary"
-FACTORS = "id long, features array<double>"
 
 
 @dataclass(frozen=True)
-class AlsSettings:
-    """The factor model's parameters."""
+class NumberedRatings:
+    """``size`` distinct ratings with their copies ``n``, and the ``keys`` that number both sides.
 
-    rank: int = 4
-    iterations: int = 10
-    regularization: float = 0.01
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        if min(self.rank, self.iterations, self.regularization) <= 0:
-            raise ValueError(f"rank, iterations and regularization must be positive: {self}")
+    Rows whose ``split`` is 'test' are held out.
+    """
 
+    rows: DataFrame
+    keys: DataFrame
+    size: int
 
-class RatingBlocks:
-    """Ratings with a ``normalized`` value, laid out for any number of fits in a ``with`` block."""
-
-    def __init__(self, ratings: DataFrame):
-        pairs, n_pairs = materialize_measured(
-            ratings.groupBy("username", "asins").agg(
-                F.count("*").alias("n"), F.sum("normalized").cast("double").alias("total")
-            ),
-            F.count("*"),
-        )
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = n_blocks = max(
-            1, min(cores, n_pairs // SMALL_BLOCK_PAIRS), math.ceil(n_pairs / BLOCK_PAIRS)
-        )
+    @classmethod
+    def of(cls, ratings: DataFrame, *keep: str) -> "NumberedRatings":
+        """Number ratings with a ``normalized`` value. Of other columns, only ``keep`` stay."""
+        value = F.col("normalized").cast("double").alias("normalized")
+        counted = ratings.groupBy("username", "asins", value, *keep).agg(F.count("*").alias("n"))
+        rows, size = materialize_measured(counted, F.count("*"))
         both_keys = F.stack(F.lit(2), F.lit("user"), "username", F.lit("product"), "asins")
-        self._keys = materialize(
-            pairs.select(both_keys.alias("side", "key_text"), "n")
+        keys = materialize(
+            rows.select(both_keys.alias("side", "key_text"))
             .groupBy("side", "key_text")
-            .agg(F.sum("n").alias("n_ratings"), F.ceil(F.count("*") / KEY_PAIRS).alias("parts"))
+            .agg(F.count("*").alias("n_pairs"))
             .withColumn("id", F.monotonically_increasing_id())
         )
-        entries = self._by_block(self._entries(pairs)).groupBy("block", "side")
-        packed = entries.applyInArrow(lambda rows: _pack(rows, n_blocks), BLOCKS)
+        for side, key in reversed(RATING_KEYS.items()):
+            numbers = keys.where(F.col("side") == side).select(
+                F.col("key_text").alias(key),
+                F.col("id").alias(f"{side}_id"),
+                F.ceil(F.col("n_pairs") / KEY_PAIRS).alias(f"{side}_parts"),
+            )
+            rows = lookup(rows, numbers, key)
+        return cls(rows, keys, size)
+
+
+class RatingBlocks:
+    """Ratings with a ``normalized`` value, laid out for any number of fits in a ``with`` block.
+
+    The layout suits ``at_once`` fits that share the cores, with vectors of up to ``rank`` numbers.
+    """
+
+    def __init__(
+        self, ratings: DataFrame | NumberedRatings, rank: int = AlsSettings.rank, at_once: int = 1
+    ):
+        if isinstance(ratings, DataFrame):
+            ratings = NumberedRatings.of(ratings)
+        cores = ratings.rows.sparkSession.sparkContext.defaultParallelism
+        self._keys = ratings.keys
+        self._n_blocks = n_blocks = _block_count(ratings, rank, max(2, cores // at_once))
+        n_pages = n_blocks * max(1, math.ceil(ratings.size / n_blocks / PAGE_PAIRS))
+        packed = (
+            self._entries(ratings.rows, n_pages)
+            .repartitionById(max(min(n_pages, cores), n_pages // PAGES_PER_TASK), "page")
+            .groupBy("page", "side")
+            .applyInArrow(lambda entries: pages.pack_page(entries, n_blocks), pages.PAGES)
+        )
         self._blocks = self._by_block(materialize(packed)).persist()
         # Once the cache is filled, Spark knows its partitioning and leaves the blocks in place.
         self._blocks.count()
-        self._sides = {
-            side: self._blocks.where(F.col("side") == side).drop("side").groupBy("block")
-            for side in RATING_KEYS
-        }
 
     def __enter__(self) -> "RatingBlocks":
         return self
@@ -87,135 +101,103 @@ class RatingBlocks:
 
     def fit(self, settings: AlsSettings) -> DataFrame:
         """``side``, ``key_text``, ``n_ratings`` and ``features``. The users are solved last."""
+        return self._factors(self._last_messages(settings), settings)
+
+    def fit_and_measure(self, settings: AlsSettings) -> tuple[DataFrame, Row]:
+        """:meth:`fit`, and the factors' ``model_errors`` with ``n_held_out``. No rating moves."""
+        messages = self._last_messages(settings)
+        sums = (
+            self._pages("user")
+            .cogroup(self._inboxes(messages))
+            .applyInArrow(lambda own, got: pages.error_sums(own, got, settings), pages.ERROR_SUMS)
+        )
+
+        def mean(total: str, count: str = "n_scored") -> Column:
+            return F.try_divide(F.sum(total), F.sum(count))
+
+        errors = sums.agg(
+            *(F.zeroifnull(F.sum(n)).alias(n) for n in ("n_train", "n_held_out", "n_scored")),
+            F.sqrt(mean("constant")).alias("constant_rmse"),
+            F.sqrt(mean("train", "n_train")).alias("train_rmse"),
+            F.sqrt(mean("test")).alias("test_rmse"),
+            mean("absolute").alias("test_mae"),
+        )
+        return self._factors(messages, settings), errors.first()
+
+    def half_step(
+        self, side: str, messages: DataFrame | None, settings: AlsSettings, last: bool = False
+    ) -> DataFrame:
+        """The messages that one side sends after those of the other, or after start vectors.
+
+        The ``last`` iteration leaves each block of users with their vectors and their products'.
+        """
+        if messages is None:
+            return self._pages(side, "lots").applyInArrow(
+                lambda own: pages.start_messages(own, settings, last), pages.MESSAGES
+            )
+        stay = last and side == "user"
+        with_inboxes = self._pages(side).cogroup(self._inboxes(messages))
+        return with_inboxes.applyInArrow(
+            lambda own, got: pages.answers(own, got, settings, last, stay), pages.MESSAGES
+        )
+
+    def _last_messages(self, settings: AlsSettings) -> DataFrame:
         messages, n_steps = None, 2 * settings.iterations
         for step in range(1, n_steps + 1):
             side = "product" if step % 2 else "user"
-            messages = self.half_step(side, messages, settings, pass_on=step == n_steps)
+            messages = self.half_step(side, messages, settings, last=step >= n_steps - 1)
             if step % STEPS_PER_CHECKPOINT == 0 or step == n_steps:
                 messages = materialize(messages)
+        return messages
 
-        def unpack(inbox: pa.Table) -> pa.Table:
-            ids, vectors = _received(inbox, settings)
-            features = pa.FixedSizeListArray.from_arrays(vectors.ravel(), settings.rank)
-            return pa.table({"id": ids, "features": features.cast(pa.list_(pa.float64()))})
-
-        delivered = self._by_block(messages).groupBy("block").applyInArrow(unpack, FACTORS)
+    def _factors(self, messages: DataFrame, settings: AlsSettings) -> DataFrame:
+        delivered = self._inboxes(messages).applyInArrow(
+            lambda got: pages.factor_table(got, settings), pages.FACTORS
+        )
         factors = self._keys.join(delivered.dropDuplicates(["id"]), "id")
         return factors.select("side", "key_text", "n_ratings", "features")
 
-    def half_step(
-        self, side: str, messages: DataFrame | None, settings: AlsSettings, pass_on: bool = False
-    ) -> DataFrame:
-        """The messages that one side sends after those of the other, or after start vectors.
+    def _entries(self, rows: DataFrame, n_pages: int) -> DataFrame:
+        """Every rating twice: in its user's page and in its product's."""
+        held_out = F.col("split") == "test" if "split" in rows.columns else F.lit(False)
 
-        With ``pass_on``, the received messages are returned as well.
-        """
+        def page(side: str, other: str) -> Column:
+            part = bucket_of(F.col(f"{side}_parts"), F.lit(side), f"{other}_id", "normalized")
+            return ((bucket_of(n_pages, f"{side}_id") + part) % n_pages).cast("int")
 
-        def start(packed: pa.Table) -> pa.Table:
-            block = pickle.loads(packed["ratings"][0].as_py())
-            axes = scramble(np.arange(settings.rank) + (settings.seed << 16))
-            lots = scramble(scramble(block.partner_lots)[:, None] ^ axes)
-            return _outbox(block, lots / 2**64, settings)
+        def end(side: str, other: str, lot: Column) -> list[Column | str]:
+            own = page(side, other), F.lit(side), f"{side}_id", F.col(f"{side}_parts") == 1
+            return [*own, f"{other}_id", page(other, side) % self._n_blocks, lot.cast("long")]
 
-        def answer(packed: pa.Table, inbox: pa.Table) -> pa.Table:
-            sent = [inbox if pass_on else inbox[:0]]
-            for block in map(pickle.loads, packed["ratings"].to_pylist()):
-                ids, vectors = _received(inbox, settings)
-                partners = vectors[np.searchsorted(ids, block.partner_ids)]
-                sent.append(_outbox(block, partners, settings).cast(inbox.schema))
-            return pa.concat_tables(sent)
+        lot = F.when(held_out, 0).otherwise(F.xxhash64("username"))
+        ends = F.stack(F.lit(2), *end("user", "product", F.lit(0)), *end("product", "user", lot))
+        names = "page", "side", "id", "whole", "other_id", "other_block", "lot"
+        return rows.select(ends.alias(*names), "n", "normalized", held_out.alias("held_out"))
 
-        if messages is None:
-            return self._sides[side].applyInArrow(start, MESSAGES)
-        inboxes = self._by_block(messages).groupBy("block")
-        return self._sides[side].cogroup(inboxes).applyInArrow(answer, MESSAGES)
-
-    def _entries(self, pairs: DataFrame) -> DataFrame:
-        """Every pair twice: in its user's block and in its product's."""
-        for (side, key), partner in zip(RATING_KEYS.items(), ["asins", "username"], strict=True):
-            keys = self._keys.where(F.col("side") == side)
-            home = bucket_of(self._n_blocks, key) + bucket_of(F.col("parts"), F.lit(side), partner)
-            end = F.struct(
-                (home % self._n_blocks).cast("int").alias("block"),
-                F.lit(side).alias("side"),
-                "id",
-                (F.col("parts") == 1).alias("whole"),
-                F.xxhash64(key).alias("lot"),
-            )
-            pairs = lookup(pairs, keys.select(F.col("key_text").alias(key), "id", "parts"), key)
-            pairs = pairs.withColumn(side, end).drop("id", "parts")
-        ends = F.stack(F.lit(2), "user", "product", "product", "user").alias("own", "other")
-        others = (F.col("other")[name].alias(f"other_{name}") for name in ("id", "block", "lot"))
-        return pairs.select(ends, "n", "total").select("own.*", *others, "n", "total").drop("lot")
+    def _pages(self, side: str, *more: str) -> GroupedData:
+        own = self._blocks.where(F.col("side") == side)
+        return own.select("block", "ratings", *more).groupBy("block")
+
+    def _inboxes(self, messages: DataFrame) -> GroupedData:
+        return self._by_block(messages).groupBy("block")
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block")
 
 
-def solve_sums(sums: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """The best vectors, from rows of sums over each key's ratings.
+def _block_count(ratings: NumberedRatings, rank: int, cores: int) -> int:
+    """About the fewest blocks that keep ``cores`` busy and whose pages and inboxes fit a task."""
+    busy = min(cores, ratings.size // SMALL_BLOCK_PAIRS)
+    count = max(1, busy, math.ceil(ratings.size / BLOCK_PAIRS))
+    most_vectors = INBOX_BYTES / (8 * rank + 24)
+    if ratings.size <= count * most_vectors:
+        return count
+    alike = ratings.keys.groupBy("side", F.ceil(4 * F.log2("n_pairs")))
+    groups = alike.agg(F.count("*").alias("n_keys"), F.avg("n_pairs").alias("n_pairs")).collect()
 
-    A row has the count, the upper triangle of the partners' outer products, and the partners
-    weighted by rating.
-    """
-    rank, (rows, columns) = settings.rank, np.triu_indices(settings.rank)
-    systems = np.zeros((len(sums), rank, rank))
-    systems[:, rows, columns] = systems[:, columns, rows] = sums[:, 1:-rank]
-    systems += settings.regularization * sums[:, 0, None, None] * np.eye(rank)
-    return np.linalg.solve(systems, sums[:, -rank:, None])[..., 0]
-
-
-def _pack(entries: pa.Table, n_blocks: int) -> pa.Table:
-    """One block: its keys, their partners, a position in both per pair, and who needs which key."""
-    entries = entries.sort_by([("id", "ascending"), ("other_id", "ascending")])
-    column = {name: entries[name].to_numpy() for name in entries.column_names if name != "side"}
-    ids, first, owner = np.unique(column["id"], return_index=True, return_inverse=True)
-    _, first_met, partner = np.unique(column["other_id"], return_index=True, return_inverse=True)
-    to_all = np.arange(n_blocks)[:, None] * len(ids) + np.flatnonzero(~column["whole"][first])
-    routes = np.union1d(column["other_block"].astype(np.int64) * len(ids) + owner, to_all)
-    receivers, first_route = np.unique(routes // len(ids), return_index=True)
-    block = SimpleNamespace(
-        ids=ids,
-        whole=column["whole"][first],
-        partner_ids=column["other_id"][first_met],
-        partner_lots=column["other_lot"][first_met],
-        owner=owner.astype(np.int32),
-        partner=partner.astype(np.int32),
-        n=column["n"],
-        total=column["total"],
-        receivers=receivers.astype(np.int32),
-        first_route=first_route,
-        routed=(routes % len(ids)).astype(np.int32),
-    )
-    return entries.select(["block", "side"])[:1].append_column("ratings", [[pickle.dumps(block)]])
-
-
-def _received(inbox: pa.Table, settings: AlsSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in some messages, in ascending order, and their vectors."""
-    messages = map(pickle.loads, inbox["message"].to_pylist())
-    whole_ids, vectors, part_ids, parts = map(np.concatenate, zip(*messages, strict=True))
-    split_ids, part_of = np.unique(part_ids, return_inverse=True)
-    sums = np.zeros((len(split_ids), parts.shape[1]))
-    np.add.at(sums, part_of, parts)
-    ids = np.concatenate([whole_ids, split_ids])
-    order = np.argsort(ids)
-    return ids[order], np.vstack([vectors, solve_sums(sums, settings)])[order]
-
-
-def _outbox(block: SimpleNamespace, partners: np.ndarray, settings: AlsSettings) -> pa.Table:
-    """One message to each block that needs any of this block's keys."""
-    x = np.ascontiguousarray(partners.T).take(block.partner, axis=1)
-    upper = zip(*np.triu_indices(settings.rank), strict=True)
-    sums = np.column_stack(
-        [
-            np.bincount(block.owner, block.n),
-            *(np.bincount(block.owner, block.n * x[i] * x[j]) for i, j in upper),
-            *(np.bincount(block.owner, block.total * axis) for axis in x),
-        ]
-    )
-    vectors, messages = solve_sums(sums, settings), []
-    for keys in np.split(block.routed, block.first_route[1:]):
-        whole, split = keys[block.whole[keys]], keys[~block.whole[keys]]
-        message = block.ids[whole], vectors[whole], block.ids[split], sums[split]
-        messages.append(pickle.dumps(message))
-    return pa.table({"block": block.receivers, "message": messages})
+    def received(side: str) -> float:
+        return sum(g.n_keys * (1 - (1 - 1 / count) ** g.n_pairs) for g in groups if g.side == side)
+
+    while max(map(received, RATING_KEYS)) > most_vectors:
+        count += 1 + count // 8
+    return count
