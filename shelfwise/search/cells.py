@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -18,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfwise.functions.hashing import bucket_of
 from shelfwise.search.matches import SCORES_AT_ONCE, just_below
 from shelfwise.search.measures import Measure
-from shelfwise.search.vectors import Vectors
+from shelfwise.search.vectors import Vectors, bounded_slices
 
 # The cell of the outermost items, which hold most winners unless the measure is scale free.
 RIM = -1
@@ -30,6 +31,8 @@ LLOYD_STEPS = 5
 # The rim begins beyond this many sampled points by length, or along either end of any axis.
 RIM_BY_LENGTH = 64
 RIM_BY_AXIS = 3
+# A task makes copies of vectors for their cells in batches of about this many numbers.
+COPIED_AT_ONCE = 2**16
 
 Choice = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -163,8 +166,7 @@ class Cells:
             for batch in batches:
                 for start in range(0, len(batch), self._rows_at_once()):
                     part = batch.slice(start, self._rows_at_once())
-                    rows, cells = choose(part)
-                    yield part.take(rows).append_column("cell", pa.array(cells, pa.int64()))
+                    yield from _copies(part, *choose(part))
 
         return frame.mapInArrow(route, StructType([*frame.schema, StructField("cell", LongType())]))
 
@@ -188,6 +190,13 @@ def sample_points(
     return np.stack(points.orderBy("ticket").limit(size).toArrow()["point"].to_numpy())
 
 
+def _copies(batch: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``rows`` of a batch with their ``cells``, a bounded amount at a time."""
+    sizes = np.asarray(pc.list_value_length(batch["values"])) + batch.num_columns
+    for some in bounded_slices(sizes[rows], COPIED_AT_ONCE):
+        yield batch.take(rows[some]).append_column("cell", pa.array(cells[some], pa.int64()))
+
+
 def _lucky(frame: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """About twice ``size`` rows: those whose key draws a low ``ticket``."""
     tickets = 2**48

@@ -175,3 +175,12 @@ def test_a_tree_keeps_ties_and_floors_as_scoring_all_pairs_does(monkeypatch, k):
         if grades[column] > 0 and grades[column] >= floors[row]
     ]
     assert list(zip(found.rows, found.columns, strict=True)) == expected
+
+
+def test_vectors_are_copied_for_their_cells_in_bounded_batches():
+    batch = pa.record_batch({"query": range(100), "values": [np.ones(n) for n in range(100)]})
+    rows, targets = np.divmod(np.arange(100 * 500), 500)
+    copies = list(cells._copies(batch, rows, targets))
+    assert max(copy.nbytes for copy in copies) < 2**20
+    expected = batch.take(rows).append_column("cell", pa.array(targets))
+    assert pa.Table.from_batches(copies) == pa.table(expected)
