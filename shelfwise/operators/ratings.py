@@ -37,6 +37,11 @@ class SplitRules:
         split = split.select("username", "asins", "rating", "normalized", "split")
         return split.distinct() if self.distinct else split
 
+    def apply_to_counted(self, counted: DataFrame) -> DataFrame:
+        """Split normalized ratings that are listed once each, with their copies ``n``."""
+        split = split_ratings(counted, self.train_share, self.split_seed)
+        return split.withColumn("n", F.lit(1)) if self.distinct else split
+
 
 DEFAULT_SPLIT = SplitRules()
 

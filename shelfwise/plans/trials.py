@@ -1,6 +1,6 @@
 """Deciding what to serve: comparing recommenders, retrained models and choices of training data."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,17 @@ from shelfwise.operators.factor_ranking import recommend_products
 from shelfwise.operators.factorization import DEFAULT_ALS, AlsSettings, FactorModel, fit_factors
 from shelfwise.operators.hybrid import DEFAULT_BLEND, BlendSettings, propose
 from shelfwise.operators.interests import Interests
+from shelfwise.operators.least_squares import NumberedRatings, RatingBlocks
 from shelfwise.operators.ratings import (
     DEFAULT_SPLIT,
     SplitRules,
     extract_ratings,
+    normalize_ratings,
     training_part,
 )
 from shelfwise.plans.export import USER_NAME, ReviewExport
 from shelfwise.plans.models import train_model
-from shelfwise.scaling import materialize, materialize_measured
+from shelfwise.scaling import materialize
 from shelfwise.session import run_together
 from shelfwise.sources import schemas
 from shelfwise.sources.store import Draft, Store
@@ -125,20 +127,28 @@ def compare_training_data(
     """Measure how the user key, distinct ratings and the split change coverage and error.
 
     Publishes each of ``SETUPS`` as ``<setup>_factors``, with its settings, and the returned
-    ``setups`` with their sizes and errors.
+    ``setups`` with their sizes and errors. Setups with the same user key share the work of
+    normalizing and numbering its ratings.
     """
+
+    def numbered_by(user_column: str) -> tuple[str, NumberedRatings]:
+        ratings = normalize_ratings(ReviewExport(spark, reviews, user_column).ratings)
+        numbered = NumberedRatings.of(ratings, "rating")
+        return user_column, replace(numbered, rows=materialize(numbered.rows))
+
+    shared = dict(run_together(spark, numbered_by, {column for column, _ in SETUPS.values()}))
     with Store(spark, output).commit() as draft:
 
         def trial(name: str) -> tuple:
             user_column, splitting = SETUPS[name]
-            split, n_held_out = materialize_measured(
-                splitting.apply(ReviewExport(spark, reviews, user_column).ratings),
-                F.count_if(F.col("split") == "test"),
-            )
-            model = fit_factors(training_part(split), settings).write(draft, f"{name}_")
+            ratings = shared[user_column]
+            split = replace(ratings, rows=splitting.apply_to_counted(ratings.rows))
+            with RatingBlocks(split, settings.rank, at_once=len(SETUPS)) as blocks:
+                factors, errors = blocks.fit_and_measure(settings)
+            model = FactorModel(factors, settings).write(draft, f"{name}_")
             draft.properties[f"{name}_training"] = {"user_column": user_column, **asdict(splitting)}
-            size, errors = model_size(model), model_errors(model, split).first()
-            counts = size.n_users, size.n_products, size.n_train, n_held_out, errors.n_scored
+            size = model_size(model)
+            counts = size.n_users, size.n_products, size.n_train, errors.n_held_out, errors.n_scored
             return name, *counts, errors.constant_rmse, errors.train_rmse, errors.test_rmse
 
         rows = run_together(spark, trial, SETUPS, at_once=len(SETUPS))

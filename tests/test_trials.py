@@ -132,3 +132,15 @@ def test_each_setup_changes_its_one_choice(spark, shop, tmp_path):
         expected.append((name, *keys, len(training), len(held_out), len(test), *errors))
     assert_rows(found, expected)
     assert written.properties["seed_7_training"]["split_seed"] == 7
+
+
+def test_setups_with_one_user_key_read_its_ratings_once(spark, shop, tmp_path, monkeypatch):
+    opened, export = [], trials.ReviewExport
+
+    def recording(spark, reviews, user_column):
+        opened.append(user_column)
+        return export(spark, reviews, user_column)
+
+    monkeypatch.setattr(trials, "ReviewExport", recording)
+    found = trials.compare_training_data(spark, shop.location("reviews"), str(tmp_path), QUICK)
+    assert found.count() == 5 and sorted(opened) == ["id", "reviews_username"]
