@@ -184,3 +184,19 @@ def test_vectors_are_copied_for_their_cells_in_bounded_batches():
     assert max(copy.nbytes for copy in copies) < 2**20
     expected = batch.take(rows).append_column("cell", pa.array(targets))
     assert pa.Table.from_batches(copies) == pa.table(expected)
+
+
+def test_queries_that_reach_every_cell_leave_a_task_in_small_batches(dense_table, monkeypatch):
+    matrix = np.random.default_rng(11).normal(size=(2500, 4))
+    grouping = cells.Cells(dense_table(matrix, "item"), 2500, DotProduct(4))
+    boxes = cells.Boxes(np.arange(50), -np.ones((50, 4)), np.ones((50, 4)))
+    queries = dense_table(matrix, "query").selectExpr("*", "-1e9 AS floor", "-1 AS visited")
+    batches, sent = queries.toArrow().combine_chunks().to_batches(), []
+
+    def run_here(frame, route, _):
+        sent.extend(route(batches))
+        return frame
+
+    monkeypatch.setattr(type(queries), "mapInArrow", run_here)
+    grouping.within_reach(queries, boxes)
+    assert sum(map(len, sent)) == 2500 * 50 and max(batch.nbytes for batch in sent) < 2**20
