@@ -11,8 +11,10 @@ The number of blocks changes only the cost: start vectors depend only on the key
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
@@ -151,9 +153,10 @@ class RatingBlocks:
         return messages
 
     def _factors(self, messages: DataFrame, settings: AlsSettings) -> DataFrame:
-        delivered = self._inboxes(messages).applyInArrow(
-            lambda got: pages.factor_table(got, settings), pages.FACTORS
-        )
+        def unpack(got: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return pages.factor_batches(got, settings)
+
+        delivered = self._inboxes(messages).applyInArrow(unpack, pages.FACTORS)
         factors = self._keys.join(delivered.dropDuplicates(["id"]), "id")
         return factors.select("side", "key_text", "n_ratings", "features")
 

@@ -1,6 +1,7 @@
 """What a task of ``least_squares`` does with one page of ratings at a time."""
 
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Any
@@ -131,13 +132,18 @@ def answers(
     return pa.concat_tables(sent)
 
 
-def factor_table(messages: pa.Table, settings: AlsSettings) -> pa.Table:
-    """The ``FACTORS`` in a block's last messages."""
-    keys = list(map(_decode, messages["keys"]))
-    split_ids, sums = _added([(some.split_ids, some.sums) for some in keys])
-    ids = np.concatenate([*(np.cumsum(some.gaps) for some in keys), split_ids])
-    counts = np.concatenate([*(some.counts for some in keys), sums[:, 0]])
-    return pa.table(_factors(ids, counts, Inbox(messages, settings).vectors(ids)[0]))
+def factor_batches(
+    messages: Iterator[pa.RecordBatch], settings: AlsSettings
+) -> Iterator[pa.RecordBatch]:
+    """The ``FACTORS`` in a block's last messages, one message at a time."""
+    split_parts = []
+    for batch in messages:
+        for keys, numbers in zip(map(_decode, batch["keys"]), batch["vectors"], strict=True):
+            vectors = np.asarray(numbers.values).reshape(-1, settings.rank)
+            yield _factors(np.cumsum(keys.gaps), keys.counts, vectors)
+            split_parts.append((keys.split_ids, keys.sums))
+    ids, sums = _added(split_parts)
+    yield _factors(ids, sums[:, 0], solve_sums(sums, settings))
 
 
 def error_sums(pages: pa.Table, messages: pa.Table, settings: AlsSettings) -> pa.Table:
