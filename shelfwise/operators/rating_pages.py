@@ -205,7 +205,8 @@ def _outbox(
         )
         keys.append(_encode(some))
         sent.append(vectors[whole].ravel())
-    sent = pa.array(sent, pa.list_(pa.float64()))
+    offsets = np.cumsum([0, *map(len, sent)], dtype=np.int32)
+    sent = pa.ListArray.from_arrays(offsets, np.concatenate(sent))
     return pa.table({"block": receivers.astype(np.int32), "keys": keys, "vectors": sent})
 
 
