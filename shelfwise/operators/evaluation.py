@@ -65,9 +65,14 @@ def baseline_report(split: DataFrame) -> DataFrame:
 
 def model_errors(model: FactorModel, split: DataFrame) -> DataFrame:
     """One row with the model's training and held-out errors, on the normalized scale."""
+    return prediction_errors(model.predict(split))
+
+
+def prediction_errors(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """:func:`model_errors` for a split that has its ``prediction`` column already."""
     trains = F.col("split") == "train"
-    error = F.col("prediction") - F.col("normalized")
-    return model.predict(split).agg(
+    error = F.col(prediction) - F.col("normalized")
+    return scored.agg(
         F.count_if(trains).alias("n_train"),
         F.count_if(~trains).alias("n_scored"),
         root_mean_square(F.when(~trains, F.col("normalized") - 1)).alias("constant_rmse"),

@@ -71,9 +71,14 @@ class FactorModel:
         return self.factors.where(F.col("side") == side).select(key, "n_ratings", "features")
 
 
-def fit_factors(training: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
-    """Fit a model to ratings with a ``normalized`` value. Different keys are never merged."""
-    with RatingBlocks(training, settings.rank) as blocks:
+def fit_factors(
+    training: DataFrame, settings: AlsSettings = DEFAULT_ALS, at_once: int = 1
+) -> FactorModel:
+    """Fit a model to ratings with a ``normalized`` value. Different keys are never merged.
+
+    As one of ``at_once`` fits that share the cores, it uses fewer tasks and shuffles less.
+    """
+    with RatingBlocks(training, settings.rank, at_once) as blocks:
         return FactorModel(blocks.fit(settings), settings)
 
 

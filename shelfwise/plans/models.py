@@ -31,12 +31,16 @@ def train_model(
     settings: AlsSettings = DEFAULT_ALS,
     splitting: SplitRules = DEFAULT_SPLIT,
     user_column: str = USER_NAME,
+    at_once: int = 1,
 ) -> FactorModel:
-    """Fit the factor model to the normalized training ratings and publish its ``factors``."""
+    """Fit the factor model to the normalized training ratings and publish its ``factors``.
+
+    ``at_once`` is the number of fits that share the cores; it changes only the cost.
+    """
     split = splitting.apply(ReviewExport(spark, reviews, user_column).ratings)
     with Store(spark, output).commit() as draft:
         draft.properties["training"] = {"user_column": user_column, **asdict(splitting)}
-        return fit_factors(training_part(split), settings).write(draft)
+        return fit_factors(training_part(split), settings, at_once).write(draft)
 
 
 def load_model(spark: SparkSession, location: str) -> FactorModel:

@@ -1,13 +1,18 @@
 """Deciding what to serve: comparing recommenders, retrained models and choices of training data."""
 
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merges
-from shelfwise.operators.evaluation import later_likes, model_errors, model_size, ranking_report
+from shelfwise.operators.evaluation import (
+    later_likes,
+    model_size,
+    prediction_errors,
+    ranking_report,
+)
 from shelfwise.operators.factor_ranking import recommend_products
 from shelfwise.operators.factorization import DEFAULT_ALS, AlsSettings, FactorModel, fit_factors
 from shelfwise.operators.hybrid import DEFAULT_BLEND, BlendSettings, propose
@@ -91,24 +96,34 @@ def refresh_model(
     Afterwards ``factors`` is the model in service and ``standby_factors`` the other. All of it,
     with the returned ``refresh_report``, is one commit.
     """
-    store = Store(spark, output)
+
+    def retrain(user_column: str, rules: SplitRules, at_once: int) -> tuple[FactorModel, DataFrame]:
+        stored = merges.mergeable_ratings(ReviewExport(spark, reviews, user_column).ratings)
+        messages = read_table(spark, feed, schemas.REVIEW_FEED)
+        merged = merges.merge_ratings(stored, messages.withColumn(USER_NAME, F.col(user_column)))
+        split = rules.apply(materialize(merged.drop("message", "change")))
+        return fit_factors(training_part(split), settings, at_once), split
+
+    store, retrained = Store(spark, output), None
     if "factors" not in store.snapshot():
-        train_model(spark, reviews, output, settings)
+        fits = [
+            partial(train_model, spark, reviews, output, settings, DEFAULT_SPLIT, USER_NAME),
+            partial(retrain, USER_NAME, DEFAULT_SPLIT),
+        ]
+        _, retrained = run_together(spark, lambda fit: fit(at_once=len(fits)), fits)
     with store.commit() as draft:
         if "training" not in draft.properties:
             raise LookupError(f"The model at {output} does not say what it was trained on")
         choices = dict(draft.properties["training"])
-        export = ReviewExport(spark, reviews, choices.pop("user_column"))
-        messages = read_table(spark, feed, schemas.REVIEW_FEED)
-        messages = messages.withColumn(USER_NAME, F.col(export.user_column))
-        merged = merges.merge_ratings(merges.mergeable_ratings(export.ratings), messages)
-        split = SplitRules(**choices).apply(materialize(merged.drop("message", "change")))
-
-        stored = FactorModel.read(draft)
-        fresh = fit_factors(training_part(split), settings).write(draft, STANDBY)
-        known = stored.predict(split.where(F.col("split") == "test")).drop("prediction")
-        test = materialize(fresh.predict(known).drop("prediction"))
-        old, new = (model_errors(model, test).first() for model in (stored, fresh))
+        trained_on = choices.pop("user_column"), SplitRules(**choices)
+        if retrained is None or trained_on != (USER_NAME, DEFAULT_SPLIT):
+            retrained = retrain(*trained_on, at_once=1)
+        fitted, split = retrained
+
+        stored, fresh = FactorModel.read(draft), fitted.write(draft, STANDBY)
+        known = stored.predict(split.where(F.col("split") == "test").drop("rating"))
+        test = materialize(fresh.predict(known.withColumnRenamed("prediction", "earlier")))
+        old, new = (prediction_errors(test, name).first() for name in ("earlier", "prediction"))
         wins = new.n_scored > 0 and new.test_rmse <= old.test_rmse
         if wins:
             _promote_standby(draft)

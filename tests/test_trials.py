@@ -144,3 +144,21 @@ def test_setups_with_one_user_key_read_its_ratings_once(spark, shop, tmp_path, m
     monkeypatch.setattr(trials, "ReviewExport", recording)
     found = trials.compare_training_data(spark, shop.location("reviews"), str(tmp_path), QUICK)
     assert found.count() == 5 and sorted(opened) == ["id", "reviews_username"]
+
+
+def test_a_first_refresh_scores_each_model_once(spark, shop, tmp_path, monkeypatch):
+    scoring, predict = [], FactorModel.predict
+
+    def recording(model, pairs):
+        scoring.append(model)
+        return predict(model, pairs)
+
+    def refresh(output):
+        tables = shop.location("reviews"), shop.location("review_feed")
+        return trials.refresh_model(spark, *tables, str(tmp_path / output), QUICK)
+
+    train_model(spark, shop.location("reviews"), str(tmp_path / "trained"), QUICK)
+    expected = [tuple(row) for row in refresh("trained").collect()]
+    monkeypatch.setattr(FactorModel, "predict", recording)
+    assert_rows(refresh("empty"), expected)
+    assert len(scoring) == 2
