@@ -7,6 +7,10 @@ there are only as many blocks as the cores and a task's memory call for. A key w
 for one page is split over several. These send their parts of its normal equations to all blocks,
 which add and solve them.
 
+Spark hands Python each group whole, and a task's groups in ascending order. So a block is taken in
+turns: one group with its messages, then one group per page. Only the received vectors are kept
+between turns; what a page sends leaves the task before the next page is read.
+
 The number of blocks changes only the cost: start vectors depend only on the key and the seed.
 """
 
@@ -91,7 +95,7 @@ class RatingBlocks:
             .groupBy("page", "side")
             .applyInArrow(lambda entries: pages.pack_page(entries, n_blocks), pages.PAGES)
         )
-        self._blocks = self._by_block(materialize(packed)).persist()
+        self._blocks = materialize(packed).repartitionById(n_blocks, "turn").persist()
         # Once the cache is filled, Spark knows its partitioning and leaves the blocks in place.
         self._blocks.count()
 
@@ -107,11 +111,11 @@ class RatingBlocks:
 
     def fit_and_measure(self, settings: AlsSettings) -> tuple[DataFrame, Row]:
         """:meth:`fit`, and the factors' ``model_errors`` with ``n_held_out``. No rating moves."""
-        messages = self._last_messages(settings)
+        messages, inbox = self._last_messages(settings), pages.Inbox(settings)
         sums = (
             self._pages("user")
             .cogroup(self._inboxes(messages))
-            .applyInArrow(lambda own, got: pages.error_sums(own, got, settings), pages.ERROR_SUMS)
+            .applyInArrow(lambda own, got: pages.error_sums(own, got, inbox), pages.ERROR_SUMS)
         )
 
         def mean(total: str, count: str = "n_scored") -> Column:
@@ -137,10 +141,10 @@ class RatingBlocks:
             return self._pages(side, "lots").applyInArrow(
                 lambda own: pages.start_messages(own, settings, last), pages.MESSAGES
             )
-        stay = last and side == "user"
+        stay, inbox = last and side == "user", pages.Inbox(settings)
         with_inboxes = self._pages(side).cogroup(self._inboxes(messages))
         return with_inboxes.applyInArrow(
-            lambda own, got: pages.answers(own, got, settings, last, stay), pages.MESSAGES
+            lambda own, got: pages.answers(own, got, inbox, last, stay), pages.MESSAGES
         )
 
     def _last_messages(self, settings: AlsSettings) -> DataFrame:
@@ -179,13 +183,10 @@ class RatingBlocks:
 
     def _pages(self, side: str, *more: str) -> GroupedData:
         own = self._blocks.where(F.col("side") == side)
-        return own.select("block", "ratings", *more).groupBy("block")
+        return own.select("turn", "ratings", *more).groupBy("turn")
 
     def _inboxes(self, messages: DataFrame) -> GroupedData:
-        return self._by_block(messages).groupBy("block")
-
-    def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._n_blocks, "block")
+        return messages.repartitionById(self._n_blocks, "block").groupBy("block")
 
 
 def _block_count(ratings: NumberedRatings, rank: int, cores: int) -> int:

@@ -11,7 +11,8 @@ import pyarrow as pa
 
 from shelfwise.functions.hashing import DEFAULT_SEED, scramble
 
-PAGES = "block int, side string, ratings binary, lots binary"
+# A page's turn equals its block modulo the number of blocks, and is greater than any block.
+PAGES = "block int, turn int, side string, ratings binary, lots binary"
 # Vectors travel in a column of their own, so that the receiver can read them where they arrive.
 MESSAGES = "block int, keys binary, vectors array<double>"
 FACTORS = "id long, n_ratings long, features array<double>"
@@ -73,14 +74,20 @@ def pack_page(entries: pa.Table, n_blocks: int) -> pa.Table:
         n_fitted=n_fitted,
     )
     lots = column["lot"][first_met].tobytes() if side == "product" else b""
-    block = pa.array([page.block], pa.int32())
-    return pa.table({"block": block, "side": [side], "ratings": [_encode(page)], "lots": [lots]})
+    place = {"block": np.int32([page.block]), "turn": np.int32([n_blocks + column["page"][0]])}
+    return pa.table(place | {"side": [side], "ratings": [_encode(page)], "lots": [lots]})
 
 
 class Inbox:
-    """The vectors that a block has received."""
+    """The vectors that a block has received: all that its task keeps from one page to the next."""
 
-    def __init__(self, messages: pa.Table, settings: AlsSettings):
+    def __init__(self, settings: AlsSettings):
+        self.settings = settings
+        self._block: int | None = None
+
+    def receive(self, messages: pa.Table) -> None:
+        """Take in all messages to one block."""
+        self._block = messages["block"][0].as_py()
         ids, split_parts = [], []
         for keys in map(_decode, messages["keys"]):
             ids.append(np.cumsum(keys.gaps))
@@ -91,8 +98,15 @@ class Inbox:
         self._places = _narrow(np.argsort(self._ids))
         self._ids.sort()
         arrived = (np.asarray(chunk.flatten()) for chunk in messages["vectors"].chunks)
-        self._chunks = [numbers.reshape(-1, settings.rank) for numbers in arrived]
-        self._chunks.append(solve_sums(sums, settings))
+        self._chunks = [numbers.reshape(-1, self.settings.rank) for numbers in arrived]
+        self._chunks.append(solve_sums(sums, self.settings))
+
+    def open_page(self, packed: pa.Table) -> SimpleNamespace:
+        """The one page in ``packed``, which must belong to this block."""
+        (page,) = map(_decode, packed["ratings"])
+        if page.block != self._block:
+            raise RuntimeError(f"A page of block {page.block} came before the block's messages.")
+        return page
 
     def vectors(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of ``ids``, and which of them are known. The others are zero."""
@@ -118,18 +132,20 @@ def start_messages(pages: pa.Table, settings: AlsSettings, last: bool) -> pa.Tab
     return pa.concat_tables(sent)
 
 
-def answers(
-    pages: pa.Table, messages: pa.Table, settings: AlsSettings, last: bool, stay: bool
-) -> pa.Table:
-    """What a block sends after ``messages``; if they ``stay``, it keeps these and its own keys."""
-    inbox, sent = Inbox(messages, settings), [messages if stay else messages.schema.empty_table()]
-    for page in map(_decode, pages["ratings"]):
-        if stay:
-            to_all = page.routes[~page.whole[page.routes % len(page.ids)]]
-            page.routes = np.union1d(page.block * len(page.ids) + np.arange(len(page.ids)), to_all)
-        partners, _ = inbox.vectors(np.cumsum(page.partner_gaps))
-        sent.append(_outbox(page, partners, settings, last).cast(messages.schema))
-    return pa.concat_tables(sent)
+def answers(packed: pa.Table, messages: pa.Table, inbox: Inbox, last: bool, stay: bool) -> pa.Table:
+    """What a block sends in one turn, which brings either its ``messages`` or one page.
+
+    If the messages ``stay``, the block keeps these and its own keys.
+    """
+    if len(messages):
+        inbox.receive(messages)
+        return messages if stay else messages.schema.empty_table()
+    page = inbox.open_page(packed)
+    if stay:
+        to_all = page.routes[~page.whole[page.routes % len(page.ids)]]
+        page.routes = np.union1d(page.block * len(page.ids) + np.arange(len(page.ids)), to_all)
+    partners, _ = inbox.vectors(np.cumsum(page.partner_gaps))
+    return _outbox(page, partners, inbox.settings, last)
 
 
 def factor_batches(
@@ -146,27 +162,27 @@ def factor_batches(
     yield _factors(ids, sums[:, 0], solve_sums(sums, settings))
 
 
-def error_sums(pages: pa.Table, messages: pa.Table, settings: AlsSettings) -> pa.Table:
-    """The ``ERROR_SUMS`` of each page in a block of users, given the block's last messages."""
-    inbox, rows = Inbox(messages, settings), []
-    for page in map(_decode, pages["ratings"]):
-        users, known_users = inbox.vectors(page.ids)
-        products, known_products = inbox.vectors(np.cumsum(page.partner_gaps))
-        errors = np.einsum("ij,ij->i", users[page.owner], products[page.partner]) - page.values
-        n, trains = page.n.astype(np.int64), np.arange(len(errors)) < page.n_fitted
-        scored = ~trains & known_users[page.owner] & known_products[page.partner]
-        rows.append(
-            {
-                "n_train": n[trains].sum(),
-                "n_held_out": n[~trains].sum(),
-                "n_scored": n[scored].sum(),
-                "constant": n[scored] @ (page.values[scored] - 1) ** 2,
-                "train": n[trains] @ errors[trains] ** 2,
-                "test": n[scored] @ errors[scored] ** 2,
-                "absolute": n[scored] @ np.abs(errors[scored]),
-            }
-        )
-    return pa.Table.from_pylist(rows)
+def error_sums(packed: pa.Table, messages: pa.Table, inbox: Inbox) -> pa.Table:
+    """The ``ERROR_SUMS`` of a page of users; none in the turn that brings the last ``messages``."""
+    if len(messages):
+        inbox.receive(messages)
+        return pa.table({})
+    page = inbox.open_page(packed)
+    users, known_users = inbox.vectors(page.ids)
+    products, known_products = inbox.vectors(np.cumsum(page.partner_gaps))
+    errors = np.einsum("ij,ij->i", users[page.owner], products[page.partner]) - page.values
+    n, trains = page.n.astype(np.int64), np.arange(len(errors)) < page.n_fitted
+    scored = ~trains & known_users[page.owner] & known_products[page.partner]
+    sums = {
+        "n_train": n[trains].sum(),
+        "n_held_out": n[~trains].sum(),
+        "n_scored": n[scored].sum(),
+        "constant": n[scored] @ (page.values[scored] - 1) ** 2,
+        "train": n[trains] @ errors[trains] ** 2,
+        "test": n[scored] @ errors[scored] ** 2,
+        "absolute": n[scored] @ np.abs(errors[scored]),
+    }
+    return pa.Table.from_pylist([sums])
 
 
 def _outbox(
