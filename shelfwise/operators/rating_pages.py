@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from types import SimpleNamespace
 from typing import Any
 
@@ -86,21 +87,29 @@ class Inbox:
         self._block: int | None = None
 
     def receive(self, messages: pa.Table) -> None:
-        """Take in all messages to one block."""
+        """Take in all messages to one block. Their vectors stay where they have arrived."""
         self._block = messages["block"][0].as_py()
-        ids, split_parts = [], []
-        for keys in map(_decode, messages["keys"]):
-            ids.append(np.cumsum(keys.gaps))
-            split_parts.append((keys.split_ids, keys.sums))
+        split_parts = [(keys.split_ids, keys.sums) for keys in map(_decode, messages["keys"])]
         split_ids, sums = _added(split_parts)
-        self._ids = np.concatenate([*ids, split_ids])
-        del ids
-        self._places = _narrow(np.argsort(self._ids))
-        self._ids.sort()
         arrived = (np.asarray(chunk.flatten()) for chunk in messages["vectors"].chunks)
         self._chunks = [numbers.reshape(-1, self.settings.rank) for numbers in arrived]
         self._chunks.append(solve_sums(sums, self.settings))
 
+        def placed_ids() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            start, whole_ids = 0, (np.cumsum(_decode(keys).gaps) for keys in messages["keys"])
+            for ids in chain(whole_ids, [split_ids]):
+                yield np.arange(start, start + len(ids)), ids
+                start += len(ids)
+
+        # Reading the messages again costs less memory than keeping their ids beside the index.
+        size = sum(map(len, self._chunks))
+        self._ids, self._places = np.empty(size, np.int64), np.empty(size, np.min_scalar_type(size))
+        for places, ids in placed_ids():
+            self._ids[places] = ids
+        self._ids.sort()
+        for places, ids in placed_ids():
+            self._places[np.searchsorted(self._ids, ids)] = places
+
     def open_page(self, packed: pa.Table) -> SimpleNamespace:
         """The one page in ``packed``, which must belong to this block."""
         (page,) = map(_decode, packed["ratings"])
