all_users_unseen_recommend: shuffle only what the picks need

Symptom: Recommending to every user shuffled 343 MB for 57 MB of reviews.
Evidence: All ratings were shuffled twice (60 MB) and all likes once (15 MB) for joins that keep a fraction of them, neighbors' names rode along in four shuffles (71 MB), and every pick moved once more to get its name (22 MB).
Fix: Keep those rows and columns out of the joins' shuffles: thin out ratings and likes where they lie, send a panel's id in place of its members' names, and name the most picked products in place. The new broadcasts have a fixed limit, 262,144 hash buckets or 10,000 products.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1520 -> 1565 s, shuffle 4.30 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6810 -> 6456 s, shuffle 26.80 -> 18.04 GB, spill 0.34 -> 0.04 GB, read 2.76 -> 1.89 GB, longest task 778 -> 747 s, peak JVM execution memory of a task 1378 -> 1378 MB; with hot keys, at 1 GB of input CPU 1128 -> 1144 s, shuffle 3.20 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.27 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -19,6 +19,7 @@ from shelfwise.scaling import (
     lookup,
     materialize,
     materialize_measured,
+    prefilter,
     task_count,
     total_bytes,
 )
@@ -29,6 +30,8 @@ SHORTLIST_FACTORS = (3, 30)
 FEW_BALLOTS = 2_000_000
 # A neighbor's votes are copied so often that each copy joins to about this many rows.
 BALLOTS_PER_SALT = 500_000
+# The names of this many products, the most picked ones, are broadcast.
+COMMON_PICKS = 10_000
 
 
 def neighbor_scores(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
@@ -69,11 +72,12 @@ def recommend_from_neighbors(
 
     scores = _scores(ballots(waiting, votes, n_bytes)).drop("n_votes")
     if seen is not None:
-        theirs = lookup(seen, waiting.select("query_user").distinct(), "query_user", "left_semi")
+        queries = waiting.select("query_user").distinct()
+        theirs = lookup(prefilter(seen, waiting, "query_user"), queries, "query_user", "left_semi")
         scores = scores.join(theirs.distinct(), ["query_user", "asins"], "left_anti")
-    picks.append(best_by("score", scores, "query_user", n))
-    columns = [F.col("query_user").alias("username"), "rank", "asins", "score", "n_neighbors"]
-    return with_names(reduce(DataFrame.unionByName, picks).select(*columns), catalog)
+    named = _named(picks, best_by("score", scores, "query_user", n), catalog)
+    username = F.col("query_user").alias("username")
+    return named.select(username, "rank", "asins", "product_name", "score", "n_neighbors")
 
 
 def recommend_unseen_to_all(
@@ -140,7 +144,7 @@ def _votes(neighbors: DataFrame, liked: DataFrame) -> DataFrame:
     """Per neighbor and liked product: the ratings' number, ``n_votes``, and mean, ``stars``."""
     voters = neighbors.select("username").distinct()
     return (
-        lookup(liked, voters, "username", "left_semi")
+        lookup(prefilter(liked, neighbors, "username"), voters, "username", "left_semi")
         .groupBy("username", "asins")
         .agg(F.count("*").alias("n_votes"), weighted_mean(F.col("rating")).alias("stars"))
     )
@@ -152,6 +156,21 @@ def _scores(ballots: DataFrame) -> DataFrame:
     return scores.toDF("query_user", "asins", "n_votes", "score", "n_neighbors")
 
 
+def _named(settled: list[DataFrame], others: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The picks that shortlists have ``settled``, and the ``others``, with their ``product_name``.
+
+    Shared shortlists give many queries the same products. Picks of the most common ones are named
+    where they lie, and only the rest are shuffled to the catalog.
+    """
+    if not settled:
+        return with_names(others, catalog)
+    picks = reduce(DataFrame.unionByName, settled)
+    top = picks.groupBy("asins").count().orderBy(F.desc("count"), "asins").limit(COMMON_PICKS)
+    common = F.broadcast(materialize(with_names(F.broadcast(top.select("asins")), catalog)))
+    rare = picks.join(common, "asins", "left_anti").unionByName(others)
+    return picks.join(common, "asins").unionByName(with_names(rare, catalog))
+
+
 def _loads(neighbors: DataFrame, votes: DataFrame) -> DataFrame:
     """Per neighbor: in how many queries they have ``seats``, and the ``count`` of their votes."""
     seats = neighbors.groupBy("username").agg(F.count("*").cast("double").alias("seats"))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arithmetic import grade
 from shelfwise.functions.hashing import fingerprint
-from shelfwise.scaling import broadcast_if_small, lookup, materialize, task_count, top_per_group
+from shelfwise.scaling import (
+    broadcast_if_small,
+    lookup,
+    materialize,
+    prefilter,
+    task_count,
+    top_per_group,
+)
 
 SCORE_DIGITS = 6
 
@@ -39,28 +46,41 @@ def settle_on_shortlists(
     )
     panels = queries.select("panel", F.col("seats.username").alias("members")).distinct()
     shortlists = materialize(_with_votes(_shortlists(panels, votes, length), votes))
-    offers = lookup(queries, shortlists, "panel")
+    # The panel stands for the neighbors' names, so only their similarities travel.
+    asking = queries.select("query_user", "panel", F.col("seats.similarity").alias("similarities"))
+    offers = lookup(asking, shortlists, "panel")
     if seen is not None:
         rated = _rated_on_shortlist(seen, queries, shortlists)
-        offers = lookup(queries.join(rated, "query_user", "left"), shortlists, "panel").withColumn(
+        offers = lookup(asking.join(rated, "query_user", "left"), shortlists, "panel").withColumn(
             "shortlist",
             F.filter("shortlist", lambda p: ~F.array_contains("rated", p.asins).eqNullSafe(True)),
         )
     picks = F.slice(F.sort_array(F.transform(F.transform("shortlist", _scored), _ranked)), 1, n)
-    outcomes = materialize(offers.select("query_user", "seats", "bar", picks.alias("picks")))
-
     clears_bar = (F.get("picks", n - 1)["standing"] <= F.col("bar")).eqNullSafe(True)
-    is_settled = F.col("bar").isNull() | clears_bar
+    is_settled = (F.col("bar").isNull() | clears_bar).alias("is_settled")
+    outcomes = materialize(
+        offers.withColumn("picks", picks).select("query_user", is_settled, "picks.product")
+    )
     settled = (
-        outcomes.where(is_settled)
-        .select("query_user", F.posexplode("picks.product").alias("index", "product"))
+        outcomes.where("is_settled")
+        .select("query_user", F.posexplode("product").alias("index", "product"))
         .select("query_user", (F.col("index") + 1).alias("rank"), "product.*")
     )
-    return settled, outcomes.where(~is_settled).select("query_user", F.inline("seats"))
+    return settled, materialize(_neighbors_of(outcomes.where("NOT is_settled"), queries))
+
+
+def _neighbors_of(unsettled: DataFrame, queries: DataFrame) -> DataFrame:
+    """The ``seats`` of the ``unsettled`` queries, as rows of a neighbor table again."""
+    users = unsettled.select(F.col("query_user").alias("user"))
+    return (
+        prefilter(queries, unsettled, "query_user")
+        .join(users, F.col("query_user").eqNullSafe(F.col("user")), "left_semi")
+        .select("query_user", F.inline("seats"))
+    )
 
 
 def _shortlists(panels: DataFrame, votes: DataFrame, length: int) -> DataFrame:
-    """Add each panel's ``shortlist`` and ``bar``, which is null if nothing was left off."""
+    """A panel's ``voters``, ``shortlist`` and ``bar``, which is null if nothing was left off."""
     standing = _standing(F.col("stars"), F.col("asins"))
     favorites = (
         best_by("stars", votes, "username", length)
@@ -68,13 +88,17 @@ def _shortlists(panels: DataFrame, votes: DataFrame, length: int) -> DataFrame:
         .agg(F.collect_list(standing).alias("favorites"))
     )
     last_ceiling = F.array_position("merged.asins", F.get("shortlist", length - 1)).cast("int")
+    seats = panels.select("panel", F.posexplode("members").alias("seat", "username"))
     return (
-        lookup(panels.withColumn("username", F.explode("members")), favorites, "username")
+        lookup(seats, favorites, "username")
         .repartition(task_count(panels.sparkSession), "panel")
-        .groupBy("panel", "members")
-        .agg(F.sort_array(F.flatten(F.collect_list("favorites"))).alias("merged"))
+        .groupBy("panel")
+        .agg(
+            F.collect_list(F.struct("seat", "username")).alias("voters"),
+            F.sort_array(F.flatten(F.collect_list("favorites"))).alias("merged"),
+        )
         .withColumn("shortlist", F.slice(F.array_distinct("merged.asins"), 1, length))
-        .select("panel", "members", "shortlist", F.get("merged", last_ceiling - 1).alias("bar"))
+        .select("panel", "voters", "shortlist", F.get("merged", last_ceiling - 1).alias("bar"))
     )
 
 
@@ -82,7 +106,7 @@ def _with_votes(shortlists: DataFrame, votes: DataFrame) -> DataFrame:
     """Give each listed product the votes of all the panel's members, by their ``seat``."""
     return (
         shortlists.withColumn("asins", F.explode("shortlist"))
-        .select("panel", "bar", "asins", F.posexplode("members").alias("seat", "username"))
+        .select("panel", "bar", "asins", F.inline("voters"))
         .join(broadcast_if_small(votes), ["username", "asins"])
         .repartition(task_count(votes.sparkSession), "panel")
         .groupBy("panel", "bar", "asins")
@@ -93,20 +117,22 @@ def _with_votes(shortlists: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def _rated_on_shortlist(seen: DataFrame, queries: DataFrame, shortlists: DataFrame) -> DataFrame:
-    listed = shortlists.select("panel", F.explode("shortlist.asins").alias("asins"))
+    listed = shortlists.select("panel", F.col("shortlist.asins").alias("listed"))
+    seen = prefilter(seen, listed.select(F.explode("listed").alias("asins")), "asins")
     return (
         lookup(seen, broadcast_if_small(queries.select("query_user", "panel")), "query_user")
-        .transform(lookup, listed, ["panel", "asins"], "left_semi")
+        .transform(lookup, listed, "panel")
+        .where(F.array_contains("listed", F.col("asins")))
         .groupBy("query_user")
         .agg(F.collect_set("asins").alias("rated"))
     )
 
 
 def _scored(product: Column) -> Column:
-    """Weigh a listed product's votes by the similarities in the query's ``seats``."""
+    """Weigh a listed product's votes by the query's ``similarities``."""
 
     def weight(vote: Column) -> Column:
-        return F.col("seats")[vote.seat].similarity * vote.n_votes
+        return F.col("similarities")[vote.seat] * vote.n_votes
 
     votes, zero = product.votes, F.lit(0.0)
     mean = F.try_divide(

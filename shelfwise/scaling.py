@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shelfwise.functions.hashing import bucket_of
 from shelfwise.session import scratch_location, shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
 # By default, Spark cuts no file into smaller pieces than this.
 SMALLEST_SPLIT = 4 * 2**20
+# A prefilter broadcasts at most this many numbers, however many keys it stands for.
+PREFILTER_BUCKETS = 2**18
 
 Ordering = Sequence[Column | str]
 
@@ -77,6 +80,17 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out ``rows`` where they lie, ahead of a join that keeps only the ``wanted`` keys.
+
+    A row stays if its ``key`` shares a hash bucket with a wanted one. So none is lost that the
+    join would keep, but the join is still needed. The fewer keys are wanted, the more rows go.
+    """
+    bucket = bucket_of(PREFILTER_BUCKETS, key)
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """Aggregate to about the memory that the rows of ``frame`` take."""
     row_bytes = F.lit(8 * (len(frame.columns) + 1))

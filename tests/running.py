@@ -3,10 +3,12 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
+import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 import shelfwise.queries
@@ -46,3 +48,33 @@ def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and describe the plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles_of(spark: SparkSession, job: Callable[[], DataFrame]) -> list[tuple[set[str], int]]:
+    """Run ``job``; list the columns and row count of each shuffle, also those of checkpoints."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def note_and_checkpoint(frame: DataFrame) -> DataFrame:
+        frames.append(frame)
+        return checkpoint(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", note_and_checkpoint)
+        frames.append(job())
+    frames[-1].collect()
+    plans = [frame._jdf.queryExecution().executedPlan() for frame in frames]
+    return [shuffle for plan in plans for shuffle in _shuffles(plan)]
+
+
+def _shuffles(node: JavaObject) -> Iterator[tuple[set[str], int]]:
+    name = node.nodeName()
+    if name == "Exchange":
+        n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+        yield set(node.schema().fieldNames()), n_rows
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffles(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles(node.plan())
+    for number in range(node.children().size()):
+        yield from _shuffles(node.children().apply(number))

@@ -19,8 +19,11 @@ from shelfwise.operators.neighbors import (
     user_similarity,
 )
 from tests.comparing import assert_rows, ranked
+from tests.running import shuffles_of
 from tests.shops import CATALOG, ODD_KEYS, RATINGS, VECTORS
 
+NEIGHBORS = "query_user string, username string, similarity double"
+
 
 @pytest.fixture(scope="module")
 def tiny(tiny_ratings, tiny_catalog):
@@ -197,3 +200,59 @@ def test_everybodys_neighbor_is_spread_over_tasks(table, monkeypatch, configure,
     expected = [(f"q{n}", 1, f"P{n:03}", (4998 + n / 200) / 1000, 2) for n in range(200)]
     expected += [(f"q{n}", 2, "P399", 4.995, 1) for n in range(200)]
     assert_rows(found.drop("product_name"), expected)
+
+
+def test_shortlists_shuffle_neither_all_ratings_nor_all_picks(spark, table, monkeypatch, configure):
+    monkeypatch.setattr(neighbor_products, "FEW_BALLOTS", 0)
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    products, users = [f"P{n:03}" for n in range(100)], [f"q{n}" for n in range(200)]
+    rated = [(voter, product, 5) for voter in "ab" for product in products]
+    rated += [(user, product, 4) for user in users for product in products[50:]]
+    ratings = table(rated, RATINGS)
+    neighbors = table([(user, voter, 1) for user in users for voter in "ab"], NEIGHBORS)
+    catalog = table([(product, "Widget", []) for product in products], CATALOG)
+
+    shuffles = shuffles_of(
+        spark, lambda: recommend_from_neighbors(neighbors, ratings, catalog, seen=ratings)
+    )
+    assert max(n_rows for _, n_rows in shuffles) == neighbors.count()
+    assert not any(n_rows for columns, n_rows in shuffles if {"query_user", "seats"} <= columns)
+
+
+@pytest.mark.parametrize("common_picks", [1, 100])
+def test_shortlists_keep_null_and_repeated_keys(table, monkeypatch, common_picks):
+    monkeypatch.setattr(neighbor_products, "FEW_BALLOTS", 0)
+    monkeypatch.setattr(neighbor_products, "SHORTLIST_FACTORS", (2,))
+    monkeypatch.setattr(neighbor_products, "COMMON_PICKS", common_picks)
+    liked = [("b", f"P{n}", 5) for n in range(9)]
+    liked += [("b", None, 5), (None, "P8", 9), ("c", "P0", 8), ("c", "P0", 8)]
+    neighbors = [("twice", "b", 1), ("twice", "b", 1), ("twice", "c", 1), (None, "b", 1)]
+    neighbors += [("gaps", None, 7), ("gaps", "a", 9), ("gaps", "b", 4), ("gaps", "c", 1)]
+    neighbors += [("sated", "b", 1), ("unserved", "a", 1), ("unweighted", "b", None)]
+    seen = [("sated", f"P{n // 2}") for n in range(10)] + [(None, "P0"), ("gaps", None)]
+    catalog = [(f"P{n}", "Widget", []) for n in range(9)] + [("P1", None, []), (None, "Odd", [])]
+
+    found = recommend_from_neighbors(
+        table(neighbors, NEIGHBORS),
+        table(liked, RATINGS),
+        table(catalog, CATALOG),
+        n=2,
+        seen=table(seen, "username string, asins string"),
+    )
+    expected = [("sated", 1, "P5", "Widget", 5, 1), ("sated", 2, "P6", "Widget", 5, 1)]
+    for user, score, n_neighbors in [("twice", 6.5, 3), ("gaps", 6, 2), (None, 5, 1)]:
+        expected.append((user, 1, "P0", "Widget", score, n_neighbors))
+        expected += [(user, 2, "P1", name, 5, max(1, n_neighbors - 1)) for name in ("Widget", None)]
+    assert_rows(found, expected)
+
+
+def test_a_nameless_query_that_no_shortlist_settles_is_scored_in_full(table, monkeypatch):
+    monkeypatch.setattr(neighbor_products, "FEW_BALLOTS", 0)
+    monkeypatch.setattr(neighbor_products, "SHORTLIST_FACTORS", (1,))
+    liked = table([("a", "P", 5), ("b", "P", 1), ("a", "Q", 4)], RATINGS)
+    catalog = table([("P", "Widget", []), ("Q", "Widget", [])], CATALOG)
+    neighbors = table([(None, "a", 1), (None, "b", 1)], NEIGHBORS)
+    found = recommend_from_neighbors(neighbors, liked, catalog, n=1)
+    assert_rows(found, [(None, 1, "Q", "Widget", 4, 1)])
+    assert_rows(recommend_from_neighbors(neighbors.limit(0), liked, catalog, seen=liked), [])

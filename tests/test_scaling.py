@@ -41,6 +41,18 @@ def test_a_user_with_a_third_of_all_rows_is_split_over_tasks(spark, configure, m
     assert tasks.value_counts().max() < 4_000
 
 
+@pytest.mark.parametrize("buckets", [1, 16, 2**18])
+def test_a_prefilter_keeps_all_wanted_rows_with_a_bounded_broadcast(table, monkeypatch, buckets):
+    monkeypatch.setattr(scaling, "PREFILTER_BUCKETS", buckets)
+    keys = [None, "", *(f"k{n}" for n in range(398))]
+    rows = table([(key,) for key in keys * 2], "key string")
+    wanted = table([(key,) for key in keys[:3] * 2], "key string")
+    kept = [key for (key,) in scaling.prefilter(rows, wanted, "key").collect()]
+    assert [kept.count(key) for key in keys[:3]] == [2, 2, 2]
+    assert len(kept) <= 6 + 800 * 4 / buckets
+    assert scaling.prefilter(rows, wanted.limit(0), "key").isEmpty()
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("group", F.col("id") % 2)
     best = top_per_group(rows, "group", [F.desc("id")], 2)
