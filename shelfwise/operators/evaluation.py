@@ -126,20 +126,18 @@ def recall_report(recommendations: DataFrame, split: DataFrame) -> DataFrame:
         .select("username", "asins")
         .distinct()
     )
-    marked = recommendations.select("username", "rank", "asins").join(
-        relevant.withColumn("relevant", F.lit(True)), ["username", "asins"], "full"
-    )
-    listed = F.col("rank").isNotNull()
-    in_order = F.sort_array(F.collect_list(F.when(listed, F.struct("rank", "asins"))))
+    # Lists are short, so each travels as one row. Relevant products may be many, and stay rows.
+    entries = F.sort_array(F.collect_list(F.struct("rank", "asins"))).alias("entries")
+    lists = recommendations.groupBy("username").agg(entries)
+    listed = F.filter("entries", lambda entry: entry.rank.isNotNull())["asins"]
+    matches = F.filter("entries", lambda entry: entry.asins == F.col("asins"))
+    n_recommended = F.size("recommended").cast("long").alias("n_recommended")
     return (
-        marked.groupBy("username")
-        .agg(
-            F.count("relevant").alias("n_relevant"),
-            in_order["asins"].alias("recommended"),
-            F.count_if(listed).alias("n_recommended"),
-            F.count_if(listed & F.col("relevant")).alias("n_hits"),
-        )
-        .where(F.col("n_relevant") > 0)
+        lookup(relevant, lists, "username", "left")
+        .withColumn("match", F.explode_outer(matches))
+        .groupBy("username", F.coalesce(listed, F.array()).alias("recommended"))
+        .agg(F.count("*").alias("n_relevant"), F.count("match.rank").alias("n_hits"))
+        .select("username", "n_relevant", "recommended", n_recommended, "n_hits")
         .withColumn("recall", F.try_divide("n_hits", "n_relevant"))
     )
 
