@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 
-from shelfwise.search.vectors import Vectors
+from shelfwise.search.vectors import Vectors, places_in_runs
 
 
 class Measure(ABC):
@@ -60,8 +60,7 @@ class RootOverlap(Measure):
         return scores
 
     def item_points(self, items: Vectors) -> np.ndarray:
-        roots = items.row_sums(np.sqrt(items.values))
-        return items.with_values(items.values**2 / roots[items.rows]).folded(self.axes)
+        return items.with_values(self._strengths(items)).folded(self.axes)
 
     def query_points(self, queries: Vectors) -> np.ndarray:
         return queries.with_values(queries.values**1.5).folded(self.axes)
@@ -69,6 +68,28 @@ class RootOverlap(Measure):
     def ceilings(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return np.sqrt(super().ceilings(points, low, high))
 
+    def leaders(self, items: Vectors, k: int) -> np.ndarray:
+        """The positions of the likely winners: the ``k`` strongest items in each coordinate."""
+        _, dims = np.unique(items.dims, return_inverse=True)
+        order = np.lexsort((-self._strengths(items), dims))
+        return np.unique(items.rows[order][places_in_runs(dims[order]) < k])
+
+    def rivals(self, queries: Vectors, items: Vectors, needed: np.ndarray) -> np.ndarray:
+        """The positions of all items that may reach the score ``needed`` by any of the queries.
+
+        Divided by the square of that score, a pair's bound must reach 1. Taking each axis from
+        the query that makes the most of it bounds all queries at once.
+        """
+        shares = queries.values**1.5 / needed.clip(min=1e-50)[queries.rows] ** 2
+        most = np.zeros(self.axes)
+        np.maximum.at(most, queries.dims % self.axes, shares)
+        bounds = items.row_sums(self._strengths(items) * most[items.dims % self.axes])
+        return np.flatnonzero(bounds >= 1)
+
+    def _strengths(self, items: Vectors) -> np.ndarray:
+        """B**2/t for every entry."""
+        return items.values**2 / items.row_sums(np.sqrt(items.values))[items.rows]
+
 
 class SparseCosine(Measure):
     """The cosine of sparse positive vectors; those that share no coordinate do not match."""

@@ -20,9 +20,9 @@ from shelfwise.search.matches import (
     match_schema,
     match_table,
 )
-from shelfwise.search.measures import Measure
+from shelfwise.search.measures import Measure, RootOverlap
 from shelfwise.search.tree import best_by_tree
-from shelfwise.search.vectors import Vectors
+from shelfwise.search.vectors import Vectors, places_in_runs
 
 TILE = ("cell", "block", "shard")
 
@@ -72,14 +72,43 @@ def _by_tile(side: DataFrame) -> GroupedData:
 
 
 def _best_in_tile(measure: Measure, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
-    items = items.sort_by("item")
-    candidates = Vectors.of(items)
-    if measure.by_tree and len(probes) and len(items) and "skip" not in probes.column_names:
-        points = measure.query_points(Vectors.of(probes)), measure.item_points(candidates)
-        best = best_by_tree(measure, k, *points, np.asarray(probes["floor"]))
-        return match_table(measure, best, probes, items)
-    matches = []
+    items, floors = items.sort_by("item"), np.asarray(probes["floor"])
+    n_pairs, has_skips = len(probes) * len(items), "skip" in probes.column_names
     step = max(1, SCORES_AT_ONCE // max(1, len(items)))
+    if measure.by_tree and n_pairs and not has_skips:
+        points = measure.query_points(Vectors.of(probes)), measure.item_points(Vectors.of(items))
+        best = best_by_tree(measure, k, *points, floors)
+    elif isinstance(measure, RootOverlap) and n_pairs > SCORES_AT_ONCE and not has_skips:
+        best = _best_by_leaders(measure, k, probes, items, floors, step)
+    else:
+        best = _best_of_all(measure, k, probes, items, floors, step)
+    return match_table(measure, best, probes, items)
+
+
+def _best_by_leaders(
+    measure: RootOverlap, k: int, probes: pa.Table, items: pa.Table, floors: np.ndarray, step: int
+) -> Matches:
+    """Score the likely winners first, and then only the items that could still displace one."""
+
+    def best_among(columns: np.ndarray, floors: np.ndarray) -> Matches:
+        best = _best_of_all(measure, k, probes, items.take(columns), floors, step)
+        return best._replace(columns=columns[best.columns])
+
+    candidates = Vectors.of(items)
+    leaders = measure.leaders(candidates, k)
+    first = best_among(leaders, floors)
+    last, raised = places_in_runs(first.rows) == k - 1, floors.copy()
+    raised[first.rows[last]] = first.scores[last]
+    rivals = measure.rivals(Vectors.of(probes), candidates, just_below(raised))
+    second = best_among(np.setdiff1d(rivals, leaders), raised)
+    return best_matches(measure, k, Matches.joined([first, second]))
+
+
+def _best_of_all(
+    measure: Measure, k: int, probes: pa.Table, items: pa.Table, floors: np.ndarray, step: int
+) -> Matches:
+    """Score every pair, for ``step`` probes at a time."""
+    candidates, matches = Vectors.of(items), []
     for start in range(0, len(probes) if len(items) else 0, step):
         chunk = probes.slice(start, step)
         scores = measure.scores(Vectors.of(chunk), candidates)
@@ -87,9 +116,9 @@ def _best_in_tile(measure: Measure, k: int, probes: pa.Table, items: pa.Table) -
             skip = chunk["skip"].combine_chunks()
             columns = pc.index_in(skip.flatten(), items["item"])
             scores[np.asarray(pc.list_parent_indices(skip)), np.asarray(columns)] = -np.inf
-        best = _best_per_row(measure, k, scores, np.asarray(chunk["floor"]))
+        best = _best_per_row(measure, k, scores, floors[start : start + step])
         matches.append(best._replace(rows=best.rows + start))
-    return match_table(measure, Matches.joined(matches), probes, items)
+    return Matches.joined(matches)
 
 
 def _best_per_row(measure: Measure, k: int, scores: np.ndarray, floors: np.ndarray) -> Matches:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.search import cells, index, sweep, tree, vectors
+from shelfwise.search import cells, index, sweep, tiles, tree, vectors
 from shelfwise.search.index import VectorIndex
 from shelfwise.search.measures import (
     DenseCosine,
@@ -200,3 +200,48 @@ def test_queries_that_reach_every_cell_leave_a_task_in_small_batches(dense_table
     monkeypatch.setattr(type(queries), "mapInArrow", run_here)
     grouping.within_reach(queries, boxes)
     assert sum(map(len, sent)) == 2500 * 50 and max(batch.nbytes for batch in sent) < 2**20
+
+
+def interest_counts(size, n_dims, key):
+    """Mostly light users, among them many equal and some empty ones, and a few heavy ones."""
+    rng = np.random.default_rng(size)
+    counts = rng.poisson(rng.pareto(1.2, (size, 1)) / np.arange(1, n_dims + 1))
+    dims = [np.flatnonzero(row) * 96 - 1000 for row in counts]
+    values = [row[row > 0].astype(float) for row in counts]
+    return pa.table({key: [f"u{n:04}" for n in range(size)], "dims": dims, "values": values})
+
+
+@pytest.mark.parametrize(("k", "n_dims"), [(1, 1), (11, 8), (11, 700), (600, 8)])
+def test_leaders_keep_ties_and_floors_as_scoring_all_pairs_does(monkeypatch, k, n_dims):
+    monkeypatch.setattr(tiles, "SCORES_AT_ONCE", 20_000)
+    items, probes = interest_counts(500, n_dims, "item"), interest_counts(200, n_dims + 2, "query")
+    twins = items.set_column(0, "item", pa.array([f"a{n:04}" for n in range(500)]))
+    items = pa.concat_tables([twins, items])
+    keys = [None, "twice", "twice", *map(str, range(197))]
+    grades = RootOverlap().scores(Vectors.of(probes), Vectors.of(items)).round(9)
+    floors = np.where(np.arange(200) % 3, -np.inf, np.sort(grades)[:, -5])
+    probes = probes.set_column(0, "query", pa.array(keys)).append_column("floor", pa.array(floors))
+
+    found = tiles._best_in_tile(RootOverlap(), k, probes, items)
+    expected = [
+        {"query": keys[row], "item": items["item"][column].as_py(), "rank": rank}
+        for row in range(200)
+        for rank, column in enumerate(np.argsort(-grades[row], kind="stable")[:k], 1)
+        if grades[row, column] > 0 and grades[row, column] >= floors[row]
+    ]
+    assert found.select(["query", "item", "rank"]).to_pylist() == expected
+    assert len(tiles._best_in_tile(RootOverlap(), k, probes, items.slice(0, 0))) == 0
+    assert len(tiles._best_in_tile(RootOverlap(), k, probes.slice(0, 0), items)) == 0
+
+
+def test_users_too_light_to_be_a_neighbor_are_not_scored(monkeypatch):
+    n_scored, scores = [], RootOverlap.scores
+
+    def counting(measure, queries, items):
+        n_scored.append(queries.size * items.size)
+        return scores(measure, queries, items)
+
+    monkeypatch.setattr(RootOverlap, "scores", counting)
+    probes = interest_counts(400, 12, "query").append_column("floor", pa.repeat(-np.inf, 400))
+    tiles._best_in_tile(RootOverlap(), 11, probes, interest_counts(5000, 12, "item"))
+    assert 0 < sum(n_scored) < 400 * 5000 / 5
